@@ -5,6 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Stored concentrations have four decimals, so each is a whole number of this many parts.
+PARTS = 10_000
+
 
 def usable(name: str) -> Column:
     """A measure where it is at least 0. Negative values, such as the marker -9999, become null."""
@@ -16,6 +19,11 @@ def all_usable(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{name} >= 0" for name in names))
 
 
+def in_parts(concentration: Column) -> Column:
+    """A stored concentration as an integer, which adds and compares as exactly as a decimal, but faster."""
+    return F.rint(concentration.cast("double") * PARTS).cast("bigint")
+
+
 def nan_as_null(names: Iterable[str]) -> dict[str, Column]:
     """Replacements, for `withColumns`, that turn NaN into null in the named double columns."""
     return {name: F.expr(f"nanvl({name}, NULL)") for name in names}

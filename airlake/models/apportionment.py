@@ -166,14 +166,23 @@ def _strengths(values: np.ndarray, present: np.ndarray, profiles: np.ndarray) ->
 
 
 def _non_negative_fit(gram: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """Exact non-negative least squares for each row of `products`, by trying every subset of a few unknowns."""
-    best, best_gain = np.zeros_like(products), np.zeros(len(products))
-    for size in range(1, len(gram) + 1):
-        for subset in combinations(range(len(gram)), size):
+    """Non-negative least squares in a few unknowns, for each row of `products`.
+
+    Subsets of the unknowns are tried from the largest down. A row is settled by the first subset whose
+    solution is non-negative and which no other unknown would improve.
+    """
+    n_unknowns = len(gram)
+    gram = gram + _RIDGE * (1 + gram.max()) * np.eye(n_unknowns)
+    best, open_rows, wanted = np.zeros_like(products), np.arange(len(products)), products.T
+    for size in range(n_unknowns, 0, -1):
+        for subset in combinations(range(n_unknowns), size):
             chosen, inverse = np.ix_(subset, subset), np.zeros_like(gram)
-            inverse[chosen] = np.linalg.inv(gram[chosen] + _RIDGE * (1 + gram.max()) * np.eye(size))
-            solution = products @ inverse
-            gain = np.where((solution >= 0).all(axis=1), (solution * products).sum(axis=1), 0)
-            better = gain > best_gain
-            best[better], best_gain[better] = solution[better], gain[better]
+            inverse[chosen] = np.linalg.inv(gram[chosen])
+            solution = inverse @ wanted
+            pull = np.delete(wanted - gram @ solution, subset, axis=0)
+            settled = (solution >= 0).all(axis=0) & (pull <= _RIDGE * wanted.sum(axis=0)).all(axis=0)
+            best[open_rows[settled]] = solution[:, settled].T
+            open_rows, wanted = open_rows[~settled], wanted[:, ~settled]
+            if not len(open_rows):
+                return best
     return best

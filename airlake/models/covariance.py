@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlake.functions.evaluation import once
 from airlake.functions.numbers import all_usable
-from airlake.operators.moments import covariance_matrices, moments, standardised_ridge
+from airlake.operators.moments import covariance_matrices, moments, small_moments, standardised_ridge
 from airlake.schemas import AQI_LEVELS, POLLUTANTS
 from airlake.sources.folders import materialize
 from airlake.sources.tables import no_rows
@@ -48,7 +49,7 @@ def principal_components(facts: DataFrame, n_components: int = 3) -> DataFrame:
     There are no rows if a pollutant is constant, or if there are too few facts for a matrix of full rank.
     """
     spark, size = facts.sparkSession, len(POLLUTANTS)
-    summary = moments(_log_mix(facts), POLLUTANTS).first()
+    summary = small_moments(_log_mix(facts), POLLUTANTS).first()
     if summary.n_rows <= size:
         return no_rows(spark, _COMPONENTS)
     covariance = covariance_matrices([summary.covariance], size)[0]
@@ -82,15 +83,22 @@ def unusual_mixes(
         return pd.Series(list(np.linalg.inv(factors).reshape(len(factors), -1)))
 
     mixes = _log_mix(facts)
-    cities = moments(mixes, POLLUTANTS, ["id_city"]).where(F.col("n_rows") >= min_facts)
+    cities = small_moments(mixes, POLLUTANTS, ["id_city"]).where(F.col("n_rows") >= min_facts)
     models = materialize(cities.select("id_city", "mean", whitening("covariance").alias("whitening")))
+    ids = ["id_fact", "id_city", "id_time"]
+    deviations = (f"{name} - get(mean, {i}) AS d{i}" for i, name in enumerate(POLLUTANTS))
     whitened = (
-        " + ".join(f"whitening[{i * size + j}] * ({POLLUTANTS[j]} - mean[{j}])" for j in range(i + 1))
+        " + ".join(f"get(whitening, {i * size + j}) * d{j}" for j in range(i + 1)) + f" AS z{i}"
         for i in range(size)
     )
-    score = F.expr(" + ".join(f"pow({deviation}, 2)" for deviation in whitened))
-    scored = mixes.join(models, "id_city").select("id_fact", "id_city", "id_time", score.alias("score"))
-    return scored.where(F.col("score") > min_score)
+    score = F.expr(" + ".join(f"z{i} * z{i}" for i in range(size)))
+    return (
+        mixes.join(models, "id_city")
+        .selectExpr(*ids, "whitening", *deviations)
+        .selectExpr(*ids, *whitened)
+        .select(*ids, once(score).alias("score"))
+        .where(F.col("score") > min_score)
+    )
 
 
 def _log_mix(facts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airlake.functions.clock import hour_start
 from airlake.functions.numbers import all_usable, usable
 from airlake.operators.moments import LinearModel
-from airlake.operators.timeline import sliding
+from airlake.operators.timeline import sliding, trailing
 from airlake.schemas import AQI_LEVELS, POLLUTANTS
 from airlake.sources.folders import materialize
 from airlake.warehouse.star import Star
@@ -48,7 +48,10 @@ def forecast_fine_particles(star: Star, cutoff: date) -> DataFrame:
     """
 
     def history_and_outcome(series: WindowSpec) -> dict[str, Column]:
-        means = {f"mean_{n}h": F.avg("level").over(series.rangeBetween(1 - n, 0)) for n in _MEMORY_HOURS}
+        means = {
+            f"mean_{n}h": trailing(F.sum("level"), series, n) / trailing(F.count("*"), series, n)
+            for n in _MEMORY_HOURS
+        }
         return means | {"actual": F.max("pm2_5").over(series.rangeBetween(HORIZON_HOURS, HORIZON_HOURS))}
 
     levels = star.series("pm2_5").withColumn("level", F.log1p("pm2_5"))
@@ -68,24 +71,27 @@ def forecast_fine_particles(star: Star, cutoff: date) -> DataFrame:
 def impute_coarse_particles(star: Star, cutoff: date) -> DataFrame:
     """Estimate pm10 where it is 'missing', and for the facts from `cutoff` on, which are 'held_out'.
 
-    The model is linear on a log scale. Beside the other pollutants it uses the city's usual ratio of coarse
-    to fine particles. An absent input has a flag of its own, so every fact with pm2_5 gets an estimate.
+    The model is linear on a log scale. Its inputs are pm2_5, the city's usual ratio of coarse to fine
+    particles, and how far each gas is from the city's usual level. What is unknown counts as usual, so every
+    fact with pm2_5 gets an estimate.
     """
-    others = [name for name in POLLUTANTS if name not in ("pm2_5", "pm10")]
-    logs = {f"log_{name}": F.expr(f"IF({name} >= 0, log1p({name}), 0)") for name in POLLUTANTS}
-    flags = {f"no_{name}": F.expr(f"IF({name} >= 0, 0D, 1D)") for name in others}
-    facts = star.timed_facts().where("pm2_5 >= 0").withColumns(logs | flags | {"pm10": usable("pm10")})
+    gases = [name for name in POLLUTANTS if name not in ("pm2_5", "pm10")]
+    logs = {f"log_{name}": F.log1p(usable(name)) for name in POLLUTANTS}
+    facts = star.timed_facts().where("pm2_5 >= 0").withColumns(logs | {"pm10": usable("pm10")})
     trains = F.col("pm10").isNotNull() & (F.col("date") < cutoff)
 
     weight = F.count("*") + _CITY_PRIOR_FACTS
-    ratios = facts.where(trains).groupBy("id_city").agg(
+    cities = facts.where(trains).groupBy("id_city").agg(
         (F.sum(F.col("log_pm10") - F.col("log_pm2_5")) / weight).alias("city_ratio"),
         (F.count("*") / weight).alias("city_trust"),
+        *(F.avg(f"log_{name}").alias(f"usual_{name}") for name in gases),
     )
-    facts = facts.join(materialize(ratios), "id_city", "left").fillna(0.0, ["city_ratio", "city_trust"])
+    context = {name: F.expr(f"coalesce({name}, 0)") for name in ("city_ratio", "city_trust")} | {
+        f"excess_{name}": F.expr(f"coalesce(log_{name} - usual_{name}, 0)") for name in gases
+    }
+    facts = facts.join(materialize(cities), "id_city", "left").withColumns(context)
 
-    inputs = ["log_pm2_5", *(f"log_{name}" for name in others), *flags, "city_ratio", "city_trust"]
-    model = LinearModel.fit(facts.where(trains), inputs, "log_pm10")
+    model = LinearModel.fit(facts.where(trains), ["log_pm2_5", *context], "log_pm10")
     return facts.where(~trains).select(
         "id_fact",
         F.when(F.col("pm10").isNull(), "missing").otherwise("held_out").alias("role"),

@@ -1,40 +1,74 @@
 """Connected components of a graph given as a table of edges."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.sources.folders import Staging, materialize
 
+EDGES_PER_CHUNK = 1_000_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges `(a, b)`, each `node` that has an edge to another, with one node of its `component`.
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """For bigint edges `(a, b)`, each `node` that has an edge to another, with one node of its `component`.
 
-    The graph is contracted until no edge is left: every node merges into the member of its neighbourhood
-    with the least hash. With a fresh hash per pass, a constant share of the nodes goes each time, so even
-    a chain takes a logarithmic number of passes. A hub's edges are reduced before they are shuffled.
+    The graph is contracted until no edge is left. Each task finds what its own edges connect, a bounded chunk
+    at a time, and every node merges into the node of least hash that any task connected it with. With a fresh
+    hash per pass a constant share of the nodes goes each time, so even a scattered chain takes a logarithmic
+    number of passes. A hub's edges stay spread over the tasks that hold them.
     """
     with Staging(edges.sparkSession) as staging:
-        edges = staging.keep(_simplified(edges))
+        edges = edges.where("a <> b")
         merges = []
         while not edges.isEmpty():
-            leaders = staging.keep(_leaders(edges, seed=len(merges)))
-            edges = staging.keep(_simplified(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+            leaders = staging.keep(_leaders(edges, len(merges), edges_per_chunk))
+            contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a <> b")
+            edges = staging.keep(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
             merges.append(leaders)
 
-        components = edges.selectExpr("a AS node", "b AS component")
+        components = edges.selectExpr("a AS node", "b AS component").limit(0)
         for leaders in reversed(merges):
             components = _relabel(leaders, "component", components)
         return materialize(components)
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, edges_per_chunk):
+            yield _local_leaders(chunk)
+
+    ranked = edges.hint("rebalance", "b").selectExpr("a", "b", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
+    proposals = ranked.mapInArrow(propose, "node BIGINT, leader BIGINT")
+    return proposals.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS component"))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*(held.to_batches() if held else ()), batch])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if held:
+        yield held
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    stronger = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS candidate"
-    candidates = edges.selectExpr("explode(array(a, b)) AS node", stronger)
-    return candidates.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS component"))
+def _local_leaders(chunk: pa.Table) -> pa.RecordBatch:
+    """For each node of some edges, the node of least hash that these edges connect it with."""
+    a, b, hash_a, hash_b = (column.to_numpy() for column in chunk.columns)
+    nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+    by_hash = np.argsort(np.concatenate([hash_a, hash_b])[first_seen])
+    nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+    leader = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+        ends = leader[ends]
+    return pa.record_batch({"node": nodes, "leader": nodes[leader]})
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement as pairs_of
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,17 +12,26 @@ from pyspark.sql import functions as F
 def moments(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Per group: `n_rows`, the array `mean`, and the population `covariance` as its upper triangle.
 
-    The columns are non-null doubles. A constant one has a variance of exactly 0.
+    The columns are non-null doubles of any size. A constant one has a variance of exactly 0.
     """
-    triangle = [
-        f"IF(min({a}) < max({a}), var_pop({a}), 0)" if a == b else f"covar_pop({a}, {b})"
-        for i, a in enumerate(columns)
-        for b in columns[i:]
-    ]
+    return _moments(rows, columns, keys, "covar_pop({0}, {1})")
+
+
+def small_moments(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """`moments` of values near 0, such as logarithms, for which plain sums of products are precise enough.
+
+    Those need a quarter of the buffers, which keeps up to ten columns within whole-stage code generation.
+    """
+    return _moments(rows, columns, keys, "(sum({0} * {1}) - sum({0}) * sum({1}) / count(*)) / count(*)")
+
+
+def _moments(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], covariance: str) -> DataFrame:
+    variance = f"IF(min({{0}}) < max({{0}}), greatest({covariance}, 0), 0)"
+    triangle = ((variance if a == b else covariance).format(a, b) for a, b in pairs_of(columns, 2))
     return rows.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
-        F.expr("array({})".format(", ".join(f"avg({name})" for name in columns))).alias("mean"),
-        F.expr("array({})".format(", ".join(triangle))).alias("covariance"),
+        F.expr(f"array({', '.join(f'sum({name}) / count(*)' for name in columns)}) AS mean"),
+        F.expr(f"array({', '.join(triangle)}) AS covariance"),
     )
 
 
@@ -63,11 +73,11 @@ class LinearModel:
     def fit(
         cls, rows: DataFrame, inputs: Sequence[str], target: str, penalty: float = 1e-4
     ) -> "LinearModel | None":
-        """Fit by ridge regression in one pass over all rows; None if there are none.
+        """Fit values near 0 by ridge regression, in one pass over all rows; None if there are none.
 
         The figures are rounded, so that the order in which tasks finish does not show in predictions.
         """
-        summary = moments(rows, [*inputs, target]).first()
+        summary = small_moments(rows, [*inputs, target]).first()
         if not summary.n_rows:
             return None
         covariances = covariance_matrices([summary.covariance], len(inputs) + 1)

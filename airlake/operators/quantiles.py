@@ -17,7 +17,7 @@ def exact_percentiles(
     parts that hold a wanted position; the second counts the distinct values in those. Windows see only
     these two histograms, whose sizes are bounded by the digits of the decimal type.
     """
-    binned = rows.withColumn("_bin", F.col(value).cast("bigint"))
+    binned = rows.withColumn("_bin", F.floor(F.col(value).cast("double")))
     group = Window.partitionBy(*keys)
     bins = binned.groupBy(*keys, "_bin").count()
     bins = bins.withColumns(

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airlake.functions.clock import hour_start
 from airlake.operators.groups import Reducer
 
 BLOCK = 2048
@@ -43,6 +44,16 @@ def sliding(
     )
 
 
+def trailing(total: Column, series: WindowSpec, length: int) -> Column:
+    """A sum or count over the last `length` positions, for `sliding`.
+
+    As a difference of two running totals it costs the same for any length, whereas Spark adds up a sliding
+    frame anew for every row.
+    """
+    so_far, long_ago = (series.rangeBetween(Window.unboundedPreceding, end) for end in (0, -length))
+    return total.over(so_far) - F.coalesce(total.over(long_ago), F.lit(0))
+
+
 def with_next(
     rows: DataFrame, keys: Sequence[str], position: str, values: Sequence[str] = (), block: int = BLOCK
 ) -> DataFrame:
@@ -60,17 +71,32 @@ def with_next(
     return paired.where("NOT _closes").unionByName(bridged).drop("_opens", "_closes")
 
 
-def running_max(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, block: int = BLOCK
-) -> DataFrame:
+def running_max(rows: DataFrame, keys: Sequence[str], position: str, value: str, block: int = BLOCK) -> DataFrame:
     """Replace `value` by the greatest non-null one at or before each row's position."""
+    return _running(rows, keys, position, value, block, F.max, F.greatest)
+
+
+def running_sum(rows: DataFrame, keys: Sequence[str], position: str, value: str, block: int = BLOCK) -> DataFrame:
+    """Replace `value`, which is never null, by the sum of those at or before each row's position."""
+    return _running(rows, keys, position, value, block, F.sum, lambda own, carried: own + F.zeroifnull(carried))
+
+
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: str,
+    block: int,
+    reduce: Reducer,
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     blocked = rows.withColumn("_block", _block_of(F.col(position), block))
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocked.groupBy(*keys, "_block").agg(F.max(F.max(value)).over(earlier_blocks).alias("_carried"))
-    so_far = F.max(value).over(Window.partitionBy(*keys, "_block").orderBy(position))
+    carried = blocked.groupBy(*keys, "_block").agg(reduce(reduce(value)).over(earlier_blocks).alias("_carried"))
+    so_far = reduce(value).over(Window.partitionBy(*keys, "_block").orderBy(position))
     return (
         blocked.join(carried, [*keys, "_block"])
-        .withColumn(value, F.greatest(so_far, "_carried"))
+        .withColumn(value, combine(so_far, F.col("_carried")))
         .drop("_block", "_carried")
     )
 
@@ -107,6 +133,15 @@ def find_runs(
     return merge_spans(pieces, [*keys, "_block"], max_step, totals).where(long_enough).drop("_block")
 
 
+def run_hours() -> list[Column]:
+    """`first_hour`, `last_hour` and `n_hours` of a run of consecutive epoch hours."""
+    return [
+        hour_start(F.col("first")).alias("first_hour"),
+        hour_start(F.col("last")).alias("last_hour"),
+        F.col("n_rows").alias("n_hours"),
+    ]
+
+
 def merge_spans(
     spans: DataFrame, keys: Sequence[str], max_step: int, totals: Mapping[str, Reducer] | None = None
 ) -> DataFrame:

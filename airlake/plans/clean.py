@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlake.functions.clock import epoch_hour, hour_start
 from airlake.operators.latest import keep_last
-from airlake.schemas import CLEAN_COLUMNS, CLEAN_KEY, CLEAN_WITH_DELIVERY, DELIVERY_ORDER, MEASURES, PLACE
+from airlake.schemas import CLEAN, CLEAN_COLUMNS, CLEAN_KEY, DELIVERY, MEASURES, PLACE
 from airlake.session import concurrently, configure
 from airlake.sources import clean_csv
 from airlake.sources.folders import Staging
@@ -155,10 +155,8 @@ def import_clean(lines: DataFrame, path: str) -> DataFrame:
     Malformed lines go to `<path>/quarantine` with their text.
     """
     spark = configure(lines.sparkSession)
-    parsed = clean_csv.parse_lines(lines).withColumns(
-        {name: F.col(name).cast("double") for name in clean_csv.DECIMAL_COLUMNS}
-        | {"line_text": F.expr("IF(verdict = 'malformed', line_text, NULL)")}
-    )
+    numbers = {name: F.col(name).cast("double") for name in clean_csv.DECIMAL_COLUMNS}
+    parsed = clean_csv.parse_lines(lines).withColumns(numbers)
     writer = parsed.write.option("partitionOverwriteMode", "static")
     writer.parquet(f"{path}/lines", "overwrite", partitionBy="verdict")
     stored = spark.read.schema(parsed.schema).parquet(f"{path}/lines")
@@ -187,16 +185,11 @@ class CleanTable(PartitionedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = MONTHLY):
-        super().__init__(spark, path, CLEAN_WITH_DELIVERY, "observed_at", "city", layout)
-
-    def restore(self, clean: DataFrame) -> "CleanTable":
-        """Replace the table by the rows of an export."""
-        self.overwrite(clean.withColumns(dict.fromkeys(DELIVERY_ORDER, F.lit(None))))
-        return self
+        super().__init__(spark, path, f"{CLEAN}, {DELIVERY}, call_id BIGINT", "observed_at", "city", layout)
 
     def absorb(self, readings: DataFrame) -> list[str]:
         """Merge readings that have their registry columns; return the partitions touched."""
-        return self.merge_latest(readings, CLEAN_KEY, DELIVERY_ORDER)
+        return self.merge_latest(readings, CLEAN_KEY, _DOCUMENT_ORDER)
 
     def hours_touched_by(self, readings: DataFrame, partitions: list[str]) -> DataFrame:
         """All stored rows of the city-hours in which `readings` fall, with their `epoch_hour`.

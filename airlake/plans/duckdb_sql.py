@@ -58,6 +58,13 @@ SELECT call_id, city_slug, fetched_at,
        IF(doc IS NULL, NULL, {_FILE_PATH}) AS file_path, IF(doc IS NULL, NULL, {_N_ENTRIES}) AS n_entries
 FROM calls SEMI JOIN city_registry USING (city_slug) WHERE NOT {IS_HISTORY}"""
 
+BACKFILL_PLAN = f"""
+WITH {_WINDOWS}
+SELECT city_slug, window_no, start_epoch, end_epoch,
+       concat('/air_pollution/history?lat=', {decimal_of("latitude", "18,6")},
+              '&lon=', {decimal_of("longitude", "18,6")}, '&start=', start_epoch, '&end=', end_epoch) AS request
+FROM windows"""
+
 BACKFILL_HISTORY = f"""
 WITH {CALLS}, {_WINDOWS},
 tried AS (SELECT city_slug, start_epoch, end_epoch, count(*) AS n FROM calls GROUP BY ALL),

@@ -20,7 +20,7 @@ from airlake.sources import clean_csv
 from airlake.sources.database import Database
 from airlake.sources.dataset import Dataset
 from airlake.sources.folders import Folder, materialize, new_folder
-from airlake.sources.provider import RecordedProvider
+from airlake.sources.provider import WINDOW, RecordedProvider, request_path
 from airlake.sources.raw_zone import LandingZone
 from airlake.sources.tables import PARTITION, no_rows, store
 from airlake.warehouse.rules import DIM_CITY, DIM_TIME, FACT_AQI, TABLES, TableRules
@@ -47,6 +47,12 @@ def collect_current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.calls().select("call_id", "city_slug", "fetched_at", "outcome", "file_path", "n_entries")
 
 
+def backfill_plan(spark: SparkSession, data_dir: str, as_of: int = BACKFILL_AS_OF) -> DataFrame:
+    """A dry run of the backfill: every call that it would make, with its endpoint and query string."""
+    requests = collect.history_requests(Dataset(spark, data_dir).registry(), as_of)
+    return requests.select("city_slug", "window_no", *WINDOW, request_path().alias("request"))
+
+
 def backfill_history(spark: SparkSession, data_dir: str, as_of: int = BACKFILL_AS_OF) -> DataFrame:
     """Backfill a year from the recorded calls; one row per city and 30-day window, with its outcome."""
     data = Dataset(spark, data_dir)
@@ -100,7 +106,8 @@ def clean_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw readings into the clean data as late arrivals; the city-hours that they touch."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "replay")
-    table = clean.CleanTable(spark, f"{folder}/clean", data.layout_for("raw_readings")).restore(data.clean())
+    table = clean.CleanTable(spark, f"{folder}/clean", data.layout_for("raw_readings"))
+    table.overwrite(data.clean())
     hours = clean.replay_late_readings(data.raw_readings(), data.registry(), table, f"{folder}/hours")
     return hours.select(*PLACE, "hour_start", "observed_at", "origin", *MEASURES)
 
@@ -154,6 +161,8 @@ def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
         _new_landing_zone(data),
         clean.CleanFolder(spark, new_folder(spark, "clean")),
         warehouse,
+        # Recorded calls have no outage to wait out.
+        hourly.Retry(delay_seconds=0),
     )
     return warehouse.star().flat().select(*PLACE, "date", "hour", *MEASURES)
 

@@ -6,11 +6,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlake.operators.latest import keep_last
 from airlake.session import concurrently
 from airlake.sources.folders import Folder, Staging
 from airlake.sources.tables import store
-from airlake.warehouse.changes import INSERTED, dimension_changes
+from airlake.warehouse.changes import INSERTED
 from airlake.warehouse.rules import DIM_CITY, DIM_TIME, FACT_AQI, TableRules, accepted, conform
 from airlake.warehouse.star import Star
 from airlake.warehouse.store import PARTITIONS_PER_STEP, StagedChanges, Warehouse
@@ -19,37 +18,35 @@ from airlake.warehouse.store import PARTITIONS_PER_STEP, StagedChanges, Warehous
 def merge_dimension(rules: TableRules, staged: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Insert the unseen keys of a dimension from their first acceptable row; count the keys by action."""
     with Staging(warehouse.spark) as staging:
-        _, changes = _stage_dimension(rules, staged, warehouse, staging)
-        warehouse.publish_dimension(rules, changes)
+        changes, _ = _screen_dimension(rules, staged, warehouse, staging)
+        warehouse.publish_dimension(changes)
         return dict(changes.counts)
 
 
 def upsert_staged_facts(staged: DataFrame, warehouse: Warehouse, report_path: str) -> DataFrame:
     """Upsert the last acceptable row of each key. Writes and returns a report of each key's `action`."""
     with Staging(warehouse.spark) as staging:
-        _, changes = _stage_facts(staged, warehouse.cities.read(), warehouse.hours.read(), warehouse, staging)
+        changes, _ = _screen_facts(staged, warehouse.cities.read(), warehouse.hours.read(), warehouse, staging)
         warehouse.publish_facts(changes)
         return store(changes.rows.select(*FACT_AQI.key, "action"), report_path)
 
 
-def _stage_dimension(
+def _screen_dimension(
     rules: TableRules, staged: DataFrame, warehouse: Warehouse, staging: Staging
-) -> tuple[DataFrame, StagedChanges]:
-    """Quarantine the rejected rows; return all conformed rows and the changes that the others make."""
+) -> tuple[StagedChanges, int]:
+    """The changes that the acceptable rows make, and the number of the others, which are quarantined."""
     rows = conform(staged, rules.fields)
-    changes = dimension_changes(rules, accepted(rows), warehouse.table(rules).read(), ["row_no"])
-    staged_changes, _ = concurrently(
+    return concurrently(
         warehouse.spark,
-        lambda: StagedChanges(staging, changes),
-        lambda: warehouse.quarantine.add(rules.name, rows),
+        lambda: warehouse.stage_dimension(staging, rules, accepted(rows), ["row_no"]),
+        lambda: warehouse.quarantine.add(rules.staged_as, rows),
     )
-    return rows, staged_changes
 
 
-def _stage_facts(
+def _screen_facts(
     staged: DataFrame, cities: DataFrame, hours: DataFrame, warehouse: Warehouse, staging: Staging
-) -> tuple[DataFrame, StagedChanges]:
-    """Like `_stage_dimension`. Facts are also rejected for ids that `cities` and `hours` lack."""
+) -> tuple[StagedChanges, int]:
+    """Like `_screen_dimension`. Facts are also rejected for ids that `cities` and `hours` lack."""
     resolved = staged.join(cities.selectExpr("id_city", "true AS city_found"), "id_city", "left")
     resolved = resolved.join(hours.select("id_time", "date"), "id_time", "left")
     unknown_ids = (
@@ -57,13 +54,11 @@ def _stage_facts(
         ("id_time unknown", "id_time IS NOT NULL AND date IS NULL"),
     )
     rows = staging.keep(conform(resolved, FACT_AQI.fields, *unknown_ids).drop("city_found"))
-
-    def stage() -> StagedChanges:
-        latest = keep_last(accepted(rows), FACT_AQI.key, ["row_no"])
-        return StagedChanges(staging, warehouse.fact_changes(latest, warehouse.facts.partitions_of(accepted(rows))))
-
-    staged_changes, _ = concurrently(warehouse.spark, stage, lambda: warehouse.quarantine.add(FACT_AQI.name, rows))
-    return rows, staged_changes
+    return concurrently(
+        warehouse.spark,
+        lambda: warehouse.stage_facts(staging, accepted(rows), ["row_no"]),
+        lambda: warehouse.quarantine.add(FACT_AQI.staged_as, rows),
+    )
 
 
 @dataclass(frozen=True)
@@ -106,34 +101,32 @@ class ResumableLoad:
 
     def _publish_dimension(self, rules: TableRules) -> None:
         with Staging(self._warehouse.spark) as staging:
-            rows, changes = _stage_dimension(rules, self._staged[rules.name], self._warehouse, staging)
-            self._note_start(rules, rows, changes)
-            self._warehouse.publish_dimension(rules, changes)
+            changes, n_rejected = _screen_dimension(rules, self._staged[rules.name], self._warehouse, staging)
+            self._note_start(changes, n_rejected)
+            self._warehouse.publish_dimension(changes)
         self._journal.write_note(f"{rules.name}_done", True)
 
     def _publish_facts(self, partitions_per_step: int, after_step: Callable[[], None]) -> None:
         # A staged id that was unknown must stay so, even if this load has since given it to a new row.
-        cities, hours = self._rows_before(DIM_CITY), self._rows_before(DIM_TIME)
+        staged, cities, hours = self._staged[FACT_AQI.name], *map(self._rows_before, (DIM_CITY, DIM_TIME))
         with Staging(self._warehouse.spark) as staging:
-            rows, changes = _stage_facts(self._staged[FACT_AQI.name], cities, hours, self._warehouse, staging)
-            self._note_start(FACT_AQI, rows, changes)
+            changes, n_rejected = _screen_facts(staged, cities, hours, self._warehouse, staging)
+            self._note_start(changes, n_rejected)
             self._warehouse.publish_facts(changes, partitions_per_step, after_step)
         self._journal.write_note(f"{FACT_AQI.name}_done", True)
 
     def _is_done(self, rules: TableRules) -> bool:
         return bool(self._journal.read_note(f"{rules.name}_done"))
 
-    def _note_start(self, rules: TableRules, rows: DataFrame, changes: StagedChanges) -> None:
+    def _note_start(self, changes: StagedChanges, n_rejected: int) -> None:
         """Record how a table stands before the load first changes it."""
+        rules = changes.rules
         if self._journal.read_note(rules.name):
             return
-        (rows_before, last_id), (rows_staged, rows_rejected) = concurrently(
-            self._warehouse.spark,
-            self._warehouse.table(rules).read().select(F.count("*"), F.max(rules.id)).first,
-            rows.select(F.count("*"), F.count("reason")).first,
-        )
-        inserted = changes.counts[INSERTED]
-        counts = TableCounts(rows_before, rows_staged, rows_rejected, inserted, changes.counts.total() - inserted)
+        stored = self._warehouse.table(rules).read().select(F.count("*"), F.max(rules.id))
+        (n_before, last_id), n_staged = concurrently(stored.sparkSession, stored.first, self._staged[rules.name].count)
+        n_inserted = changes.counts[INSERTED]
+        counts = TableCounts(n_before, n_staged, n_rejected, n_inserted, changes.counts.total() - n_inserted)
         self._journal.write_note(rules.name, {"last_id": last_id, "counts": asdict(counts)})
 
     def _rows_before(self, rules: TableRules) -> DataFrame:

@@ -52,10 +52,9 @@ def newest_reading_at_failure(calls: DataFrame, readings: DataFrame) -> DataFram
     reading = F.struct("observed_at", *DELIVERY_ORDER, "aqi", "pm2_5").alias("newest")
 
     events = deliveries.select(*moment, reading).unionByName(failures.select(moment), allowMissingColumns=True)
-    timeline = events.groupBy(moment).agg(
-        F.max("newest").alias("newest"), F.bool_or(F.col("newest").isNull()).alias("has_failure")
-    )
-    in_hand = running_max(timeline, ["city_slug"], "at", "newest", block=DAY_MICROS).where("has_failure")
+    is_failure = F.col("newest").isNull().alias("is_failure")
+    timeline = events.groupBy(*moment, is_failure).agg(F.max("newest").alias("newest"))
+    in_hand = running_max(timeline, ["city_slug"], "at", "newest", block=DAY_MICROS).where("is_failure")
     return failures.join(in_hand, moment).select(
         "call_id",
         "city_slug",

@@ -201,6 +201,19 @@ SELECT count(*) AS n_facts, count(DISTINCT id_time) AS n_hours, count(DISTINCT i
        n_hours * n_cities AS expected, expected - n_facts AS missing, n_facts / nullif(expected, 0) AS coverage
 FROM fact_aqi"""
 
+CLEAN_REJECTION_REPORT = f"""
+WITH reasons AS (
+    SELECT *, unnest([
+        IF(length(ville) > 100, 'name too_long', NULL), IF(length(pays) > 100, 'country too_long', NULL),
+        IF(aqi NOT BETWEEN -32768 AND 32767, 'aqi overflow', NULL),
+        {each("IF(isnan(@), '@ missing', NULL)", ("latitude", "longitude"))},
+        {each(f"IF({fits('@', '9,6')}, NULL, '@ overflow')", ("latitude", "longitude"))},
+        {each(f"IF({fits('@')}, NULL, '@ overflow')")}]) AS reason
+    FROM clean_readings)
+SELECT ville AS city, pays AS country, reason, count(*) AS n_rows, min(date_heure) AS first_observed_at,
+       max(date_heure) AS last_observed_at
+FROM reasons WHERE reason IS NOT NULL GROUP BY ALL"""
+
 CLEAN_WAREHOUSE_DIFF = f"""
 WITH {STAR},
 clean AS (

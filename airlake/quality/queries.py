@@ -126,6 +126,11 @@ def volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.volume(Dataset(spark, data_dir).facts())
 
 
+def clean_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cities would lose clean rows in a load, and to which rule."""
+    return reconciliation.rejections(Dataset(spark, data_dir).clean())
+
+
 def clean_warehouse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the clean data would add or change, by city and day."""
     data = Dataset(spark, data_dir)

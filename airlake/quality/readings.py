@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airlake.functions.clock import DAY_SECONDS, HOUR_SECONDS, epoch_hour, utc_date
 from airlake.functions.numbers import nan_as_null
 from airlake.schemas import AQI_LEVELS, DELIVERY_ORDER, MEASURES, PLACE, POLLUTANTS
+from airlake.sources.folders import materialize
 
 _READING = ("city_slug", "observed_at")
 
@@ -52,8 +53,13 @@ def plausibility(readings: DataFrame) -> DataFrame:
 
 
 def revisions(readings: DataFrame) -> DataFrame:
-    """The readings that were delivered with different values, with their first and last delivery."""
-    deliveries = readings.select(*_READING, *MEASURES, *DELIVERY_ORDER).distinct()
+    """The readings that were delivered with different values, with their first and last delivery.
+
+    Few readings are ever revised. A cheap aggregate finds them, and only their deliveries are put in order.
+    """
+    differs = (f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in MEASURES)
+    revised = readings.groupBy(*_READING).agg(F.expr(" OR ".join(differs)).alias("revised")).where("revised")
+    deliveries = readings.join(materialize(revised), list(_READING), "left_semi").distinct()
     delivery = F.struct(*DELIVERY_ORDER, "aqi", "pm2_5")
     groups = deliveries.groupBy(*_READING).agg(
         F.count("*").alias("n_deliveries"),
@@ -66,7 +72,7 @@ def revisions(readings: DataFrame) -> DataFrame:
         for end in ("first", "last")
         for name, column in (("file", "source_file"), ("aqi", "aqi"), ("pm2_5", "pm2_5"))
     )
-    return groups.where("n_versions > 1").selectExpr(*_READING, "n_deliveries", "n_versions", *ends)
+    return groups.selectExpr(*_READING, "n_deliveries", "n_versions", *ends)
 
 
 def arrival_lags(readings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airlake.functions.clock import utc_date, utc_hour
 from airlake.operators.latest import keep_last
 from airlake.schemas import MEASURES, PLACE
-from airlake.warehouse.rules import MEASURE_FIELDS, conform
+from airlake.warehouse.rules import MEASURE_FIELDS, conform, conform_clean
 from airlake.warehouse.star import Star
 
 
@@ -21,6 +21,16 @@ def volume(facts: DataFrame) -> DataFrame:
     )
 
 
+def rejections(clean: DataFrame) -> DataFrame:
+    """Per city and `reason`, the clean rows that a load would reject and the time that they span."""
+    rejected = conform_clean(clean).withColumn("reason", F.explode(F.split("reason", ", ")))
+    return rejected.groupBy(F.col("name").alias("city"), "country", "reason").agg(
+        F.count("*").alias("n_rows"),
+        F.min("observed_at").alias("first_observed_at"),
+        F.max("observed_at").alias("last_observed_at"),
+    )
+
+
 def differences(clean: DataFrame, star: Star) -> DataFrame:
     """Per city and date, the hours on which the clean data and the stored facts agree, differ or stand alone.
 

@@ -34,7 +34,6 @@ RAW_READINGS = f"city_slug STRING, observed_at TIMESTAMP, {_MEASURES}, {DELIVERY
 CLEAN = f"city STRING, country STRING, {_POSITION}, observed_at TIMESTAMP, {_MEASURES}"
 CLEAN_COLUMNS = (*PLACE, "latitude", "longitude", "observed_at", *MEASURES)
 CLEAN_KEY = (*PLACE, "observed_at")
-CLEAN_WITH_DELIVERY = f"{CLEAN}, {DELIVERY}"
 
 # The exchange format of clean data names three of its columns in French.
 EXCHANGE_NAMES = {"city": "ville", "country": "pays", "observed_at": "date_heure"}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.clock import hour_start
-from airlake.operators.timeline import BLOCK, with_next
+from airlake.operators.timeline import BLOCK, find_runs, run_hours, running_sum, with_next
 from airlake.schemas import MEASURES, PLACE
 from airlake.sources.folders import materialize
 from airlake.warehouse.star import Star
@@ -22,6 +22,27 @@ def outages(star: Star) -> DataFrame:
     )
 
 
+def network_outages(star: Star, min_share: float = 0.5) -> DataFrame:
+    """Stretches of hours in which less than `min_share` of the monitored cities have a fact.
+
+    A city is monitored from its first fact to its last. Such an outage points at the provider or the scheduler
+    rather than at one feed. `n_cities` is the most that were monitored in it, and `n_missing` the facts it cost.
+    """
+    facts = star.timed_facts()
+    spans = facts.groupBy("id_city").agg(F.min("epoch_hour").alias("since"), F.max("epoch_hour").alias("until"))
+    events = spans.selectExpr("stack(2, since, 1, until + 1, -1) AS (hour, n_cities)", "0 AS n_facts")
+    events = events.union(facts.selectExpr("epoch_hour", "0", "1")).groupBy("hour")
+    changes = materialize(events.agg(F.sum("n_cities").alias("n_cities"), F.sum("n_facts").alias("n_facts")))
+
+    # An hour without any fact has no row, so each row also speaks for the silent hours after it.
+    monitored = with_next(running_sum(changes, [], "hour", "n_cities"), [], "hour").where("n_cities > 0")
+    hours = monitored.withColumn("at", F.expr("explode(sequence(hour, next.hour - 1))"))
+    hours = hours.withColumn("n_missing", F.expr("n_cities - IF(at = hour, n_facts, 0)"))
+    down = hours.where(F.col("n_missing") > (1 - min_share) * F.col("n_cities"))
+    outage = find_runs(down, [], "at", {"n_cities": F.max, "n_missing": F.sum})
+    return outage.select(*run_hours(), "n_cities", "n_missing")
+
+
 def by_month(star: Star) -> DataFrame:
     """Each city's facts against its clock hours, for every month from its first fact to its last."""
     months = star.timed_facts().groupBy("id_city", F.trunc("date", "month").alias("filled_month")).agg(

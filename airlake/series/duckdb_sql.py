@@ -9,11 +9,22 @@ SELECT city, country, lag(hour_start) OVER (PARTITION BY id_city ORDER BY hour_s
        date_diff('hour', first_missing, hour_start) AS n_hours
 FROM star QUALIFY n_hours > 0"""
 
-MONTHLY_COVERAGE = f"""
-WITH {STAR},
-monitored AS (
+_MONITORED = """monitored AS (
     SELECT city, country, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
-    FROM star GROUP BY 1, 2)
+    FROM star GROUP BY 1, 2)"""
+
+NETWORK_OUTAGES = f"""
+WITH {STAR}, {_MONITORED},
+down AS (
+    SELECT hour_start, count(*) AS expected, count(id_fact) AS present,
+           epoch(hour_start) / 3600 - row_number() OVER (ORDER BY hour_start) AS outage
+    FROM monitored LEFT JOIN star USING (city, country, hour_start) GROUP BY 1 HAVING 2 * present < expected)
+SELECT min(hour_start) AS first_hour, max(hour_start) AS last_hour, count(*) AS n_hours,
+       max(expected) AS n_cities, sum(expected - present)::BIGINT AS n_missing
+FROM down GROUP BY outage"""
+
+MONTHLY_COVERAGE = f"""
+WITH {STAR}, {_MONITORED}
 SELECT city, country, date_trunc('month', hour_start)::DATE AS month_start, count(*) AS expected_hours,
        count(id_fact) AS n_facts, count(*) FILTER (list_count([{MEASURE_LIST}]) = 9) AS n_complete,
        n_facts / expected_hours AS coverage
@@ -58,6 +69,17 @@ FROM usable
 WINDOW d AS (PARTITION BY id_city ORDER BY epoch(hour_start) / 3600 RANGE 23 PRECEDING),
        e AS (PARTITION BY id_city ORDER BY epoch(hour_start) / 3600 RANGE 7 PRECEDING)"""
 
+GUIDELINE_EXCEEDANCES = f"""
+WITH {STAR},
+days AS (
+    SELECT city, country, date, pollutant, sum(value) AS total, count(*) AS n,
+           MAP {{'pm2_5': 15, 'pm10': 45, 'no2': 25, 'so2': 40, 'co': 4000}}[pollutant] AS daily_limit
+    FROM (UNPIVOT star ON pm2_5, pm10, no2, so2, co INTO NAME pollutant VALUE value)
+    WHERE value >= 0 GROUP BY 1, 2, 3, 4 HAVING n >= 18)
+SELECT city, country, year(date)::INT AS year, pollutant, daily_limit, count(*) AS n_days,
+       count(*) FILTER (total > n * daily_limit) AS n_days_over, max(total / n) AS worst_daily_mean
+FROM days GROUP BY ALL"""
+
 SMOOTHED_PM_LEVEL = f"""
 WITH {STAR},
 histories AS (

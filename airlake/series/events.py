@@ -4,24 +4,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from airlake.functions.clock import hour_start
-from airlake.functions.numbers import plain_numbers
-from airlake.operators.timeline import find_runs, sliding
+from airlake.functions.numbers import PARTS, in_parts, plain_numbers
+from airlake.operators.timeline import find_runs, run_hours, sliding
 from airlake.schemas import BAD_LEVELS
 from airlake.warehouse.star import Star
 
 _WATCHED_FOR_FREEZING = ["pm2_5", "pm10", "no2"]
 
-# Stored concentrations are whole numbers of this many parts, in which they compare exactly and fast.
-_PARTS = 10_000
-
-
-def _span() -> list[Column]:
-    return [
-        hour_start(F.col("first")).alias("first_hour"),
-        hour_start(F.col("last")).alias("last_hour"),
-        F.col("n_rows").alias("n_hours"),
-    ]
-
 
 def bad_air_spells(star: Star) -> DataFrame:
     """Each city's runs of consecutive hours at index 4 or 5, with their earliest peak of fine particles."""
@@ -30,7 +19,7 @@ def bad_air_spells(star: Star) -> DataFrame:
     spells = find_runs(bad, ["id_city"], "epoch_hour", {"aqi": F.max, "peak": F.max})
     return spells.select(
         "id_city",
-        *_span(),
+        *run_hours(),
         F.col("aqi").cast("int").alias("max_aqi"),
         F.col("peak.pm2_5").cast("double").alias("peak_pm2_5"),
         hour_start(-F.col("peak.earliness")).alias("peak_hour"),
@@ -41,7 +30,7 @@ def frozen_runs(star: Star, min_hours: int = 4) -> DataFrame:
     """Runs of consecutive hours in which a city's particles and nitrogen dioxide did not change at all."""
     facts = star.timed_facts().dropna(subset=_WATCHED_FOR_FREEZING)
     runs = find_runs(facts, ["id_city", *_WATCHED_FOR_FREEZING], "epoch_hour", min_rows=min_hours)
-    return plain_numbers(runs.select("id_city", *_span(), *_WATCHED_FOR_FREEZING))
+    return plain_numbers(runs.select("id_city", *run_hours(), *_WATCHED_FOR_FREEZING))
 
 
 def spikes(star: Star, reach_hours: int = 12, min_neighbours: int = 12, factor: int = 3) -> DataFrame:
@@ -53,7 +42,7 @@ def spikes(star: Star, reach_hours: int = 12, min_neighbours: int = 12, factor:
         return {"around": F.concat(earlier, later)}
 
     values = star.timed_facts().where("pm2_5 >= 0")
-    values = values.select("id_city", "epoch_hour", (F.col("pm2_5") * _PARTS).cast("bigint").alias("parts"))
+    values = values.select("id_city", "epoch_hour", in_parts(F.col("pm2_5")).alias("parts"))
     surrounded = sliding(values, ["id_city"], "epoch_hour", neighbours, before=reach_hours, after=reach_hours)
 
     # Most values do not even tower over their least neighbour, and need no sorting.
@@ -67,8 +56,8 @@ def spikes(star: Star, reach_hours: int = 12, min_neighbours: int = 12, factor:
         .select(
             "id_city",
             hour_start(F.col("epoch_hour")).alias("hour_start"),
-            (parts / _PARTS).alias("pm2_5"),
-            (F.col("twice_median") / (2 * _PARTS)).alias("local_median"),
+            (parts / PARTS).alias("pm2_5"),
+            (F.col("twice_median") / (2 * PARTS)).alias("local_median"),
             n.alias("n_neighbours"),
         )
     )

@@ -1,17 +1,23 @@
 """Running levels of pollution. Spans are clock hours, so an outage never widens one."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from airlake.functions.clock import hour_start
-from airlake.functions.numbers import usable
-from airlake.operators.timeline import decayed_mean, sliding
+from airlake.functions.numbers import PARTS, in_parts, usable
+from airlake.operators.timeline import decayed_mean, sliding, trailing
+from airlake.schemas import PLACE
 from airlake.warehouse.star import Star
 
 # The averaging time, in hours, by which exposure to each pollutant is usually judged.
 AVERAGING_HOURS = {"pm2_5": 24, "pm10": 24, "o3": 8}
 MIN_SHARE_OF_HOURS = 0.75
 
+# The World Health Organization's 2021 guideline levels for 24-hour means, in µg/m³.
+DAILY_GUIDELINES = {"pm2_5": 15, "pm10": 45, "no2": 25, "so2": 40, "co": 4000}
+
 
 def trailing_means(star: Star) -> DataFrame:
     """For every fact, each pollutant's mean over its averaging time; null if too few hours have a value."""
@@ -19,12 +25,11 @@ def trailing_means(star: Star) -> DataFrame:
     def means(series: WindowSpec) -> dict[str, Column]:
         columns = {}
         for name, hours in AVERAGING_HOURS.items():
-            span = series.rangeBetween(1 - hours, 0)
-            enough = F.count(name).over(span) >= MIN_SHARE_OF_HOURS * hours
-            columns[f"{name}_{hours}h"] = F.when(enough, F.avg(name).over(span))
+            total, count = (trailing(aggregate(name), series, hours) for aggregate in (F.sum, F.count))
+            columns[f"{name}_{hours}h"] = F.when(count >= MIN_SHARE_OF_HOURS * hours, total / (count * PARTS))
         return columns
 
-    values = (usable(name).cast("double").alias(name) for name in AVERAGING_HOURS)
+    values = (in_parts(usable(name)).alias(name) for name in AVERAGING_HOURS)
     facts = star.timed_facts().select("id_city", "epoch_hour", *values)
     averaged = sliding(facts, ["id_city"], "epoch_hour", means, before=max(AVERAGING_HOURS.values()) - 1)
     return averaged.select(
@@ -34,6 +39,29 @@ def trailing_means(star: Star) -> DataFrame:
     )
 
 
+def days_over_limits(star: Star, limits: Mapping[str, int] = DAILY_GUIDELINES) -> DataFrame:
+    """Per city, year and pollutant: the dates with enough values, and how many had a mean above the limit."""
+    totals = (
+        F.struct(F.sum(in_parts(usable(name))).alias("total"), F.count(usable(name)).alias("n")).alias(name)
+        for name in limits
+    )
+    pollutants = ", ".join(f"'{name}', {limit}, {name}" for name, limit in limits.items())
+    years = (
+        star.timed_facts()
+        .groupBy("id_city", "date")
+        .agg(*totals)
+        .selectExpr("id_city", "date", f"stack({len(limits)}, {pollutants}) AS (pollutant, daily_limit, day)")
+        .where(F.col("day.n") >= MIN_SHARE_OF_HOURS * 24)
+        .groupBy("id_city", F.year("date").alias("year"), "pollutant", "daily_limit")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.expr(f"count_if(day.total > day.n * daily_limit * {PARTS}) AS n_days_over"),
+            F.expr(f"max(day.total / (day.n * {PARTS})) AS worst_daily_mean"),
+        )
+    )
+    return star.named(years).select(*PLACE, *years.columns[1:])
+
+
 def smoothed_level(star: Star, pollutant: str = "pm2_5", half_life_hours: int = 6) -> DataFrame:
     """For every usable value, a running level in which the past loses half its weight per half-life."""
     levels = decayed_mean(star.series(pollutant), ["id_city"], "epoch_hour", pollutant, half_life_hours)

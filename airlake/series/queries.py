@@ -11,6 +11,11 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.outages(Dataset(spark, data_dir).star())
 
 
+def network_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which most monitored cities were missing at once."""
+    return coverage.network_outages(Dataset(spark, data_dir).star())
+
+
 def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each city's series is in every month that it was monitored."""
     return coverage.by_month(Dataset(spark, data_dir).star())
@@ -32,6 +37,11 @@ def rolling_pollutant_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.trailing_means(Dataset(spark, data_dir).star())
 
 
+def guideline_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many days a year each city's air exceeded the health guidelines."""
+    return exposure.days_over_limits(Dataset(spark, data_dir).star())
+
+
 def smoothed_pm_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running fine-particle level per city, with a half-life of six clock hours."""
     return exposure.smoothed_level(Dataset(spark, data_dir).star())

@@ -27,11 +27,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions at once and return their results in order.
 
     All of them have ended when this returns or raises, so none outlives the caller's staging data.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    return tuple(action.result() for action in running)

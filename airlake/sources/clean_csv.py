@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airlake.functions.evaluation import once
 from airlake.functions.numbers import nan_as_null
 from airlake.schemas import CLEAN_COLUMNS, EXCHANGE, EXCHANGE_NAMES, POLLUTANTS
 from airlake.session import configure
@@ -89,7 +90,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add a `verdict` ('blank', 'header', 'ok' or 'malformed') and, for lines that are ok, the 14 fields.
+    """Each line's `verdict`: 'blank', 'header', 'ok' with the 14 fields, or 'malformed' with its text.
 
     Spark's CSV reader forgives missing fields and spellings such as `NaN` or `1d`, so a pattern checks the
     shape of the line first. The `DECIMAL_COLUMNS` stay text, so that a load can round them as written.
@@ -97,16 +98,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     schema = ", ".join(f"{name} STRING" for name in COLUMNS)
     fields = F.from_csv(F.when(text.rlike(_LINE), text), schema, _DIALECT)
-    # Filters cannot pass a generator, so Spark does not copy the parsing into each of them.
-    split = lines.withColumn("fields", F.explode(F.array(fields)))
-    typed = F.col("fields").withField("date_heure", F.try_to_timestamp("fields.date_heure", F.lit(TIME_FORMAT)))
-    typed = typed.withField("aqi", F.expr("try_cast(CAST(fields.aqi AS DOUBLE) AS INT)"))
+    typed = (
+        F.col("fields")
+        .withField("date_heure", F.try_to_timestamp("fields.date_heure", F.lit(TIME_FORMAT)))
+        .withField("aqi", F.expr("try_cast(CAST(fields.aqi AS DOUBLE) AS INT)"))
+    )
     ok = F.expr("typed.date_heure IS NOT NULL AND typed.aqi <=> CAST(fields.aqi AS DOUBLE)")
     verdict = F.when(text == "", "blank").when(text == HEADER, "header").when(ok, "ok").otherwise("malformed")
     return (
-        split.withColumn("typed", F.explode(F.array(typed)))
-        .withColumns({"verdict": verdict, "row": F.when(ok, F.col("typed"))})
-        .select("line_no", "line_text", "verdict", "row.*")
+        lines.withColumn("fields", once(fields))
+        .withColumn("typed", once(typed))
+        .select(
+            "line_no",
+            verdict.alias("verdict"),
+            F.when(verdict == "malformed", text).alias("line_text"),
+            F.inline_outer(F.when(ok, F.array("typed"))),
+        )
     )
 
 

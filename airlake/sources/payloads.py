@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlake.functions.evaluation import once
 from airlake.schemas import PAYLOAD, POLLUTANTS
 
 # 9999-12-31 23:59:59 UTC, the latest time that a payload may hold.
@@ -23,8 +24,7 @@ def with_payload(rows: DataFrame, text: Column | str = "content") -> DataFrame:
     envelope, which closes properly only if nothing does follow.
     """
     wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    # Filters cannot pass a generator, so Spark does not copy the parsing into each of them.
-    parsed = rows.withColumn("_envelope", F.explode(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
+    parsed = rows.withColumn("_envelope", once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
     document = "get(_envelope.documents, 0)"
     readable = (
         "_envelope.damage IS NULL AND _envelope.closed AND array_size(_envelope.documents) = 1"

@@ -45,7 +45,7 @@ def succeeded() -> Column:
 
 def request_path() -> Column:
     """The endpoint and query string of a request, without the key."""
-    position = "'?lat=', latitude, '&lon=', longitude"
+    position = "'?lat=', format_string('%.6f', latitude), '&lon=', format_string('%.6f', longitude)"
     history = F.expr(f"concat('{HISTORY_PATH}', {position}, '&start=', start_epoch, '&end=', end_epoch)")
     return F.when(is_history(), history).otherwise(F.expr(f"concat('{CURRENT_PATH}', {position})"))
 
@@ -96,6 +96,10 @@ class HttpProvider:
     connections: int = 8
     transport: Callable[[str, float], tuple[int, str]] = http_get
 
+    def __post_init__(self):
+        if not self.key or urllib.parse.urlsplit(self.base_url).scheme not in ("http", "https"):
+            raise ValueError("a provider needs an http(s) base URL and a key")
+
     def answer(self, requests: DataFrame) -> DataFrame:
         """One call per request. A call without an answer is a row with an `error`, and stops no other."""
         asked = requests.select("city_slug", *WINDOW, request_path().alias("path"))
@@ -140,7 +144,3 @@ class HttpProvider:
 
     def _without_key(self, text: str) -> str:
         return text.replace(self.key, "***").replace(urllib.parse.quote_plus(self.key), "***")
-
-    def __post_init__(self):
-        if not self.key or urllib.parse.urlsplit(self.base_url).scheme not in ("http", "https"):
-            raise ValueError("a provider needs an http(s) base URL and a key")

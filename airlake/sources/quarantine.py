@@ -14,18 +14,20 @@ class Quarantine:
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, _SCHEMA)
 
-    def add(self, source: str, rows: DataFrame) -> None:
-        """Keep the `record` of the rows that have a `reason`.
+    def add(self, source: str, rows: DataFrame) -> int:
+        """Keep the `record` of the rows that have a `reason`, and return the number of those rows.
 
         Records are recognised by their digest, so a repeated load or a replayed batch adds nothing.
         """
         refused = rows.where(F.col("reason").isNotNull())
-        if refused.isEmpty():
-            return
-        entries = refused.select(F.lit(source).alias("source"), "reason", "record").withColumn(
-            "digest", F.unhex(F.sha2(F.concat_ws("\n", "source", "reason", "record"), 256))
-        )
-        self._table.append(entries.distinct().join(self._table.read(), "digest", "left_anti"))
+        n_refused = refused.count()
+        if n_refused:
+            digest = F.unhex(F.sha2(F.concat_ws("\n", F.lit(source), "reason", "record"), 256))
+            entries = refused.select(F.lit(source).alias("source"), "reason", "record", digest.alias("digest"))
+            unseen = entries.join(self._table.read(), "digest", "left_anti")
+            if not unseen.isEmpty():
+                self._table.append(unseen.distinct())
+        return n_refused
 
     def read(self) -> DataFrame:
         """All refused records: source, reason, record."""

@@ -7,8 +7,9 @@ which hold many payloads per file. Both are read as *documents*: `file_path`, `c
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from airlake.functions.paths import fetch_time_of, folder_of, raw_file_path
 from airlake.schemas import CALLS, RAW_FILES
@@ -16,10 +17,12 @@ from airlake.session import concurrently
 from airlake.sources.folders import Folder
 from airlake.sources.payloads import entry_count, with_payload
 from airlake.sources.provider import succeeded
-from airlake.sources.tables import MONTHLY, PARTITION, Layout, PartitionedTable, no_rows
+from airlake.sources.tables import ANY_FILE_AGE, MONTHLY, PARTITION, Layout, PartitionedTable, no_rows
 
 _JUDGED_CALLS = f"{CALLS}, outcome STRING, file_path STRING, n_entries INT"
+_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _CALL_KEY = ("call_id", "city_slug", "fetched_at")
+_AS_DOCUMENT = ("file_path", "city_slug", "fetched_at", "call_id", "body AS content")
 
 
 def read_file_tree(spark: SparkSession, path: str) -> DataFrame:
@@ -30,7 +33,18 @@ def read_file_tree(spark: SparkSession, path: str) -> DataFrame:
     folder = Folder(spark, path)
     if not folder.exists():
         return no_rows(spark, RAW_FILES)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
+    return _tree_files(spark.read, folder)
+
+
+def stream_file_tree(spark: SparkSession, path: str) -> DataFrame:
+    """`read_file_tree` as a stream of the files as they appear."""
+    folder = Folder(spark, path)
+    folder.create()
+    return _tree_files(spark.readStream.schema(_BINARY_FILES).options(**ANY_FILE_AGE), folder)
+
+
+def _tree_files(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
+    files = reader.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
     relative = F.substr("path", F.lit(len(folder.qualified()) + 1))
     return files.select(F.concat(F.lit("raw"), relative).alias("file_path"), F.col("content").cast("string"))
 
@@ -99,6 +113,8 @@ class LandingZone:
 
     def documents(self) -> DataFrame:
         """The landed payloads as documents."""
-        return self.payloads.read().selectExpr(
-            "file_path", "city_slug", "fetched_at", "call_id", "body AS content"
-        )
+        return self.payloads.read().selectExpr(*_AS_DOCUMENT)
+
+    def stream_documents(self) -> DataFrame:
+        """A stream of the payloads as they land, as documents."""
+        return self.payloads.stream_appends().selectExpr(*_AS_DOCUMENT)

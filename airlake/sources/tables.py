@@ -14,6 +14,9 @@ from airlake.sources.folders import Folder, Staging
 
 PARTITION = "part"
 
+# By default a file stream passes over files that are a week older than the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 _PARTITION_BYTES = 4 << 30
 
@@ -60,9 +63,8 @@ MONTHLY = Layout()
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    schema = _parsed(schema)
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    return spark.range(0).selectExpr(*nulls).limit(0).to(schema)
+    nulls = (F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in _parsed(schema))
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def _parsed(schema: StructType | str) -> StructType:
@@ -70,7 +72,10 @@ def _parsed(schema: StructType | str) -> StructType:
 
 
 class Table:
-    """A table that is appended to or replaced whole. An absent folder reads as an empty table."""
+    """A table that is appended to or replaced whole. An absent folder reads as an empty table.
+
+    Rows are matched to the schema by column name: others are left out, and absent ones are null.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = configure(spark)
@@ -84,6 +89,11 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def stream_appends(self) -> DataFrame:
+        """A stream of the rows of a table that is only ever appended to."""
+        self.folder.create()
+        return self.spark.readStream.schema(self.schema).options(**ANY_FILE_AGE).parquet(self.path)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
         self._writer(rows).mode("append").parquet(self.path)
@@ -94,7 +104,7 @@ class Table:
 
     def reset(self) -> None:
         """Replace the table, if there is one, by an empty one that still shows its schema."""
-        self.overwrite(no_rows(self.spark, self.schema))
+        no_rows(self.spark, self.schema).write.parquet(self.path, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.to(self.schema).hint("rebalance").write
@@ -144,7 +154,7 @@ class PartitionedTable(Table):
 
     def reset(self) -> None:
         """Replace the table by an empty one. One empty partition shows its schema and layout."""
-        super().reset()
+        self.overwrite(no_rows(self.spark, self.schema))
         first_partition = self.layout.partition(F.timestamp_seconds("id"), "id")
         self._blank(self.spark.range(1).select(first_partition).first()[0])
 
@@ -202,8 +212,8 @@ class PartitionedTable(Table):
         self.folder.write_note("pending", None)
 
     def _blank(self, partition: str) -> None:
-        empty = no_rows(self.spark, self.schema).drop(PARTITION)
-        empty.write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={partition}")
+        empty = no_rows(self.spark, self.schema[:-1])
+        empty.write.parquet(f"{self.path}/{PARTITION}={partition}", "overwrite")
 
     def _overwrite_dynamically(self, writer: DataFrameWriter) -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlake.sources.dataset import Dataset
 from airlake.sources.folders import new_folder
+from airlake.sources.raw_zone import file_documents
 from airlake.streaming.boards import DailyIndex, FeedStatus, FetchHealth, LiveHistoryMatch
 from airlake.streaming.refresh import CleanUpsert, RawLanding, WarehouseRefresh
 from airlake.streaming.spells import BadAirAlerts, FeedSessions
@@ -14,7 +15,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw files into an empty warehouse; every fact at the end."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "refresh")
     warehouse = Warehouse(spark, f"{folder}/warehouse", data.layout_for("raw_files"))
-    return WarehouseRefresh(folder, data.registry(), warehouse).replay(data.raw_files())
+    return WarehouseRefresh(folder, data.registry(), warehouse).replay(file_documents(data.raw_files()))
 
 
 def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from airlake.plans.load import load_clean
 from airlake.schemas import MEASURES, PLACE
 from airlake.session import concurrently
 from airlake.sources.folders import Staging
-from airlake.sources.raw_zone import LandingZone, found_documents, judge_calls
+from airlake.sources.raw_zone import LandingZone, judge_calls
 from airlake.sources.tables import MONTHLY, PARTITION, Layout
 from airlake.streaming.job import StreamJob
 from airlake.warehouse.store import Warehouse
@@ -42,11 +42,11 @@ class CleanUpsert(StreamJob):
         self.clean.absorb(batch.join(self.registry, "city_slug"))
 
     def result(self) -> DataFrame:
-        return self.clean.read().drop(PARTITION)
+        return self.clean.read().drop(PARTITION, "call_id")
 
 
 class WarehouseRefresh(StreamJob):
-    """Keeps clean data and a warehouse current from a stream of raw files.
+    """Keeps clean data and a warehouse current from a stream of raw documents.
 
     After any batches in any order, the facts equal those of a full rebuild and load. So if a correction makes
     the last acceptable reading of an hour unfit to store, the hour's fact is withdrawn.
@@ -60,7 +60,7 @@ class WarehouseRefresh(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         with Staging(self.spark) as staging:
-            triaged = staging.keep(triage(found_documents(batch), self.registry))
+            triaged = staging.keep(triage(batch, self.registry))
             readings = readings_of(triaged)
             partitions, _ = concurrently(
                 self.spark, lambda: self.clean.absorb(readings), lambda: self.warehouse.quarantine.add("raw", triaged)

@@ -39,9 +39,9 @@ def dimension_changes(
 def fact_changes(rows: DataFrame, stored: DataFrame, last_id: int) -> DataFrame:
     """Each row, one per key, inserts a fact or overwrites all its measures, nulls included.
 
-    A row with a true `vacant` column withdraws its fact instead, if one is stored.
+    A row with a false `is_accepted` column withdraws its fact instead, if one is stored.
     """
-    vacant = F.col("vacant") if "vacant" in rows.columns else F.lit(False)
+    vacant = ~F.col("is_accepted") if "is_accepted" in rows.columns else F.lit(False)
     before = stored.select(FACT_AQI.id, *FACT_AQI.key, F.struct(*MEASURES).alias("before"))
     is_new = F.col(FACT_AQI.id).isNull()
     action = (
@@ -51,7 +51,7 @@ def fact_changes(rows: DataFrame, stored: DataFrame, last_id: int) -> DataFrame:
         .otherwise(UPDATED)
     )
     paired = rows.join(before, list(FACT_AQI.key), "left").where(~(vacant & is_new))
-    changes = paired.withColumn("action", action).drop("before", "vacant")
+    changes = paired.withColumn("action", action).drop("before", "is_accepted")
     return fill_ids(changes, FACT_AQI.id, FACT_AQI.key, F.lit(last_id).cast("bigint"))
 
 
@@ -60,10 +60,10 @@ def with_action(changes: DataFrame, *actions: str) -> DataFrame:
     return changes.where(F.col("action").isin(*actions)).drop("action")
 
 
-def violations(star: Star) -> DataFrame:
+def violations(star: Star, checked: Sequence[TableRules] = TABLES) -> DataFrame:
     """One row per broken rule, with the number of rows or keys that break it: `rule`, `n_violations`."""
     tables, found = star.tables(), []
-    for rules in TABLES:
+    for rules in checked:
         rows = tables[rules.name]
         row_rules = (
             f"IF({condition}, '{rules.name}.{field.name} {problem}', NULL)"
@@ -81,8 +81,8 @@ def violations(star: Star) -> DataFrame:
     return reduce(DataFrame.union, found).groupBy("rule").agg(F.count("*").alias("n_violations"))
 
 
-def require_integrity(star: Star) -> None:
-    """Raise `IntegrityError` if any rule is broken."""
-    broken = sorted(violations(star).collect())
+def require_integrity(star: Star, checked: Sequence[TableRules] = TABLES) -> None:
+    """Raise `IntegrityError` if any rule of the checked tables is broken."""
+    broken = sorted(violations(star, checked).collect())
     if broken:
         raise IntegrityError("; ".join(f"{rule}: {count}" for rule, count in broken))

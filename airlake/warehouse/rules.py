@@ -150,6 +150,11 @@ def conform(rows: DataFrame, fields: Iterable[Field], *more_problems: tuple[str,
     )
 
 
+def conform_clean(clean: DataFrame) -> DataFrame:
+    """`conform` clean rows, whose `city` becomes the dimension's `name`, to a city and its measures."""
+    return conform(clean.withColumnRenamed("city", "name"), (*DIM_CITY.fields, *MEASURE_FIELDS))
+
+
 def accepted(conformed: DataFrame) -> DataFrame:
     """The rows that `conform` found fit to store."""
     return conformed.where("reason IS NULL").drop("reason", "record")

@@ -1,17 +1,18 @@
 """The stored warehouse: three Parquet tables and a quarantine below one folder."""
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake.operators.latest import keep_last
 from airlake.session import concurrently
 from airlake.sources.folders import Folder, Staging
 from airlake.sources.quarantine import Quarantine
 from airlake.sources.tables import MONTHLY, PARTITION, Layout, PartitionedTable, Table
-from airlake.warehouse.changes import INSERTED, UPDATED, WITHDRAWN, fact_changes, with_action
+from airlake.warehouse.changes import INSERTED, UPDATED, WITHDRAWN, dimension_changes, fact_changes, with_action
 from airlake.warehouse.rules import DIM_CITY, DIM_TIME, FACT_AQI, TABLES, TableRules
 from airlake.warehouse.star import Star
 
@@ -26,17 +27,19 @@ _DESCRIPTION = (
 class StagedChanges:
     """A table of changes, written to staging so that it stays the same while its target changes."""
 
-    def __init__(self, staging: Staging, changes: DataFrame):
+    def __init__(self, staging: Staging, rules: TableRules, changes: DataFrame):
+        self.rules = rules
         self.rows = staging.keep(changes)
-        partition = PARTITION if PARTITION in changes.columns else F.lit("")
-        self._tally = self.rows.groupBy(partition, "action").count().collect()
+        groups = self.rows.groupBy(*(name for name in (PARTITION, "action") if name in changes.columns))
+        self._tally = groups.agg(F.count("*").alias("n_keys"), F.max(rules.id).alias("last_id")).collect()
+        self.last_id = max((group.last_id for group in self._tally), default=None)
         self.counts = Counter()
-        for _, action, count in self._tally:
-            self.counts[action] += count
+        for group in self._tally:
+            self.counts[group.action] += group.n_keys
 
     def partitions(self, *actions: str) -> set[str]:
         """The partitions in which any of the actions occurs."""
-        return {partition for partition, action, _ in self._tally if action in actions}
+        return {group[PARTITION] for group in self._tally if group.action in actions}
 
 
 class Warehouse:
@@ -95,15 +98,23 @@ class Warehouse:
         )
         return self
 
-    def fact_changes(self, rows: DataFrame, partitions: list[str]) -> DataFrame:
-        """What upserting `rows` would do. They hold one row per key, all within `partitions`."""
+    def stage_dimension(
+        self, staging: Staging, rules: TableRules, rows: DataFrame, order: Sequence[str] = ()
+    ) -> StagedChanges:
+        """Work out which keys of `rows` are unseen. Each takes its first row in `order`, and a new id."""
+        return StagedChanges(staging, rules, dimension_changes(rules, rows, self.table(rules).read(), order))
+
+    def stage_facts(self, staging: Staging, rows: DataFrame, order: Sequence[str]) -> StagedChanges:
+        """Work out what upserting each key's last row in `order` does. Rows need the `date` of their hour."""
         self.facts.recover()
-        return fact_changes(self.facts.locate(rows), self.facts.read(partitions), self._last_fact_id())
+        partitions, last_id = concurrently(self.spark, lambda: self.facts.partitions_of(rows), self._last_fact_id)
+        latest = self.facts.locate(keep_last(rows, FACT_AQI.key, order))
+        return StagedChanges(staging, FACT_AQI, fact_changes(latest, self.facts.read(partitions), last_id))
 
-    def publish_dimension(self, rules: TableRules, changes: StagedChanges) -> None:
+    def publish_dimension(self, changes: StagedChanges) -> None:
         """Append the inserted rows."""
         if changes.counts[INSERTED]:
-            self.table(rules).append(with_action(changes.rows, INSERTED))
+            self.table(changes.rules).append(with_action(changes.rows, INSERTED))
 
     def publish_facts(
         self,
@@ -117,7 +128,7 @@ class Warehouse:
         to, and one without changes is left alone, so repeating a load writes nothing.
         """
         if changes.counts[INSERTED]:
-            self.facts.folder.write_note(_LAST_ID, changes.rows.select(F.max(FACT_AQI.id)).first()[0])
+            self.facts.folder.write_note(_LAST_ID, changes.last_id)
         rewritten = changes.partitions(UPDATED, WITHDRAWN)
         changed = sorted(rewritten | changes.partitions(INSERTED))
         for start in range(0, len(changed), partitions_per_step):

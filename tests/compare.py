@@ -33,6 +33,8 @@ WITH_SQL = [name for name in QUERIES if statement_for(name)]
 def run_sql(folder: Path, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
+        # Parquet statistics leave out NaN, which would make DuckDB skip its tests for it.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for table in Path(folder).glob("*.parquet"):
             connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()

@@ -6,12 +6,16 @@ from pyspark.sql import SparkSession
 
 from airlake.session import configure
 
+# The tests plan far more than they compute, so the optimising compiler would cost more than it saves.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", SHORT_LIVED_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -28,3 +32,18 @@ def spark(tmp_path_factory) -> SparkSession:
 def data_root() -> Path:
     """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def settings(spark):
+    """Sets Spark options for the length of one test."""
+    changed = set()
+
+    def apply(options: dict[str, str]) -> None:
+        changed.update(options)
+        for key, value in options.items():
+            spark.conf.set(key, value)
+
+    yield apply
+    for key in changed:
+        spark.conf.unset(key)

@@ -1,0 +1,60 @@
+"""Properties of the physical plans that decide whether the jobs scale, and the order of the sorted reports."""
+
+import re
+
+import pytest
+
+from airlake.catalog import named_queries
+from airlake.reports import cities
+from tests.builders import at, star_of
+
+QUERIES = named_queries()
+
+
+@pytest.fixture
+def plan_of(spark, data_root, settings, capsys):
+    """The plan that a query gets when no table is small enough to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def explain(name: str) -> str:
+        QUERIES[name](spark, str(data_root / "sf0.001")).explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["city_overview", "pollutant_correlations", "pm_spikes", "smoothed_pm_level", "last_known_at_failure"]
+    + ["fetch_failure_report", "coverage_gaps", "union_raw_batches", "backfill_plan", "check_foreign_keys"],
+)
+def test_no_forced_broadcast_product_single_task_or_python(plan_of, name):
+    assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["rolling_pollutant_means", "pm_spikes"])
+def test_a_series_is_shuffled_by_blocks_and_not_by_city(plan_of, name):
+    keys = re.findall(r"hashpartitioning\((id_city.*?)\)", plan_of(name))
+    assert len(keys) == 1 and "_block" in keys[0]
+
+
+def test_scans_read_only_what_they_need(plan_of):
+    assert "ReadSchema: struct<id_city:bigint,aqi:smallint>" in plan_of("avg_aqi_by_city")
+    assert "ReadSchema: struct<file_path:string>" in plan_of("unknown_city_report")
+    assert "EqualTo(name,Vessary Quay)" in plan_of("daily_aqi_trend")
+
+
+@pytest.mark.parametrize("name", ["component_census", "coordinate_drift"])
+def test_a_document_is_parsed_once_and_never_shuffled(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("from_json(") == 1
+    assert not re.search(r"Exchange\nInput .*content#", plan)
+
+
+def test_sorted_reports_come_in_order(spark):
+    facts = [(1, "03-03", 1), (1, "03-01", 2), (1, "03-02", 3), (2, "03-01", 5), (3, "03-01", None), (3, "03-02", None)]
+    star = star_of(spark, [{"id_city": city, "start": at(f"2024-{day}"), "aqi": aqi} for city, day, aqi in facts])
+    assert [row.n_readings for row in cities.overview(star).collect()] == [3, 2, 1]
+    assert [row.avg_aqi for row in cities.mean_index(star).collect()] == [None, 5, 2]
+    assert [row.avg_aqi for row in cities.daily_index(star, "City 1").collect()] == [2, 3, 1]
+    assert cities.daily_index(star, "city 1").isEmpty()
