@@ -18,6 +18,7 @@ from airlake.sources.raw_zone import LandingZone, file_documents, stream_file_tr
 from airlake.sources.registry import read_registry
 from airlake.sources.tables import Layout
 from airlake.streaming.refresh import WarehouseRefresh
+from airlake.warehouse.star import Star
 from airlake.warehouse.store import Warehouse
 
 # Secrets are taken from the environment, because arguments show in process lists and logs.
@@ -46,7 +47,7 @@ class _Commands:
         return collect.fetch_history(requests, self._provider(), self._zone())
 
     def clean(self):
-        """Rebuild the clean CSV from the whole raw zone."""
+        """Rebuild the clean data from the whole raw zone."""
         return clean.rebuild_clean(self._path("raw"), self._registry(), self._clean(), self._zone())
 
     def create(self):
@@ -56,10 +57,10 @@ class _Commands:
         return warehouse.describe()
 
     def load(self):
-        """Load the lake's clean CSV, or another, into the warehouse."""
+        """Load the lake's clean data, or a CSV export, into the warehouse."""
         if self.options.csv:
             return load.load_csv(self.options.csv, self._warehouse())
-        return load.load_clean(self._clean().read(), self._warehouse())
+        return load.load_clean(self._clean().table.read(), self._warehouse())
 
     def hourly(self):
         """Collect, clean and load, retrying a stage that fails."""
@@ -77,28 +78,28 @@ class _Commands:
         """Publish the warehouse to a relational database, and show the totals that it then holds."""
         credentials = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
         database = Database(self.spark, self.options.jdbc_url, credentials)
-        publish.publish_star(self._warehouse().star(), database)
+        publish.publish_star(self._star(), database)
         return publish.control_totals(publish.read_star(database))
 
     def overview(self):
         """Report each city's number of facts and the dates that they span."""
-        return cities.overview(self._warehouse().star())
+        return cities.overview(self._star())
 
     def ranking(self):
         """Report the mean index per city, worst first."""
-        return cities.mean_index(self._warehouse().star())
+        return cities.mean_index(self._star())
 
     def trend(self):
         """Report one city's mean index per day."""
-        return cities.daily_index(self._warehouse().star(), self.options.city)
+        return cities.daily_index(self._star(), self.options.city)
 
     def pollutants(self):
         """Report the mean particles and nitrogen dioxide per city."""
-        return cities.mean_concentrations(self._warehouse().star())
+        return cities.mean_concentrations(self._star())
 
     def sql(self):
         """Run SQL on the warehouse's tables dim_city, dim_time and fact_aqi."""
-        return self._warehouse().star().sql(self.options.statement)
+        return self._star().sql(self.options.statement)
 
     def query(self):
         """Run a named query on a folder of Parquet snapshots."""
@@ -122,6 +123,9 @@ class _Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self._path("warehouse"), self._layout())
 
+    def _star(self) -> Star:
+        return self._warehouse().star(self.options.since, self.options.until)
+
     def _provider(self) -> Provider:
         if self.options.recorded:
             return RecordedProvider(self.spark.read.parquet(self.options.recorded))
@@ -136,12 +140,14 @@ class _Commands:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, registry, provider = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    common, dates, registry, provider = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     common.add_argument("folder", help="the lake, or for `query` the folder of snapshots")
     common.add_argument("--output", help="write a table result to this new Parquet folder instead of showing it")
     common.add_argument("--rows", type=int, default=20, help="how many rows of a table result to show")
     common.add_argument("--period", choices=("month", "day"), default="month", help="partitions of new tables")
     common.add_argument("--buckets", type=int, default=1, help="city buckets per period of new tables")
+    dates.add_argument("--since", type=date.fromisoformat, help="use only the facts from this date on")
+    dates.add_argument("--until", type=date.fromisoformat, help="use only the facts up to this date")
     registry.add_argument("--registry", help="a .csv or Parquet table of cities (default: registry.csv in the lake)")
     source = provider.add_mutually_exclusive_group(required=True)
     source.add_argument("--provider-url", help=f"the base URL of the API; its key is in {PROVIDER_KEY_VARIABLE}")
@@ -167,12 +173,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_Commands.load).add_argument("--csv", help="CSV files in the exchange format, possibly damaged")
     command(_Commands.hourly, registry, provider)
     command(_Commands.refresh, registry).add_argument("--every", help="keep running, such as every '1 hour'")
-    command(_Commands.publish).add_argument("jdbc_url")
-    command(_Commands.overview)
-    command(_Commands.ranking)
-    command(_Commands.trend).add_argument("city")
-    command(_Commands.pollutants)
-    command(_Commands.sql).add_argument("statement")
+    command(_Commands.publish, dates).add_argument("jdbc_url")
+    command(_Commands.overview, dates)
+    command(_Commands.ranking, dates)
+    command(_Commands.trend, dates).add_argument("city")
+    command(_Commands.pollutants, dates)
+    command(_Commands.sql, dates).add_argument("statement")
     command(_Commands.query).add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
     return parser
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.numbers import usable
+from airlake.operators.groups import in_fixed_order
 from airlake.sources.folders import Staging, materialize
 
 PROFILE = ("pm2_5", "pm10", "no2", "o3", "so2")
 
-_CITIES_PER_TASK = 500_000
 _SEEDS = range(42, 52)
 
 
@@ -39,8 +39,7 @@ def _assign(cities: DataFrame, n_types: int) -> DataFrame:
     if cities.select(*PROFILE).distinct().limit(n_types + 1).count() <= n_types:
         return cities.withColumn("prediction", F.struct(*PROFILE))
 
-    # k-means draws its first centres by partition and place, so both are made to follow from the ids.
-    ordered = cities.repartition(cities.count() // _CITIES_PER_TASK + 2, "id_city").sortWithinPartitions("id_city")
+    ordered = in_fixed_order(cities, "id_city", cities.count())
     points = ordered.withColumn("features", array_to_vector(F.array(*map(F.log1p, PROFILE))))
     for seed in _SEEDS:
         model = KMeans(k=n_types, seed=seed, initSteps=n_types, maxIter=300, tol=1e-6).fit(points)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airlake.functions.clock import hour_start
 from airlake.functions.numbers import all_usable, usable
+from airlake.operators.groups import in_fixed_order
 from airlake.operators.moments import LinearModel
 from airlake.operators.timeline import sliding, trailing
 from airlake.schemas import AQI_LEVELS, POLLUTANTS
@@ -33,10 +34,11 @@ def classify_index(star: Star, cutoff: date) -> DataFrame:
     features = array_to_vector(F.array(*POLLUTANTS).cast("array<double>")).alias("features")
     later = facts.where(F.col("date") >= cutoff).select("id_fact", F.col("aqi").cast("int"), features)
     labelled = facts.where((F.col("date") < cutoff) & F.col("aqi").isin(*AQI_LEVELS))
-    if labelled.isEmpty():
+    n_labelled = labelled.count()
+    if not n_labelled:
         return later.select("id_fact", "aqi", F.lit(None).cast("int").alias("predicted_aqi"))
     tree = DecisionTreeClassifier(labelCol="aqi", maxDepth=10, maxBins=128, minInstancesPerNode=3, seed=42)
-    predicted = tree.fit(labelled.select("aqi", features)).transform(later)
+    predicted = tree.fit(in_fixed_order(labelled, "id_fact", n_labelled).select("aqi", features)).transform(later)
     return predicted.select("id_fact", "aqi", F.col("prediction").cast("int").alias("predicted_aqi"))
 
 

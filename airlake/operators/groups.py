@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # An aggregate that can be applied again to its own results, such as `F.sum`, `F.min` or `F.max`.
 Reducer = Callable[[Column | str], Column]
 
+_MAX_TASKS = 200_000
+
 
 def _salt(rows: DataFrame, columns: Sequence[str]) -> tuple[Column, int]:
     """A repeatable number per row that spreads rows over all shuffle partitions, and its range."""
@@ -63,3 +65,11 @@ def fill_ids(rows: DataFrame, id_column: str, keys: Sequence[str], last_id: Colu
     in_lane = Window.partitionBy("_lane").orderBy(F.asc_nulls_first(id_column), *keys)
     new_id = last_id + 1 + (F.row_number().over(in_lane).cast("bigint") - 1) * n_lanes + F.col("_lane")
     return rows.withColumn("_lane", lane).withColumn(id_column, F.coalesce(id_column, new_id)).drop("_lane")
+
+
+def in_fixed_order(rows: DataFrame, key: str, n_rows: int, rows_per_task: int = 200_000) -> DataFrame:
+    """Partition and sort rows by a unique key alone.
+
+    MLlib draws its random samples by partition and place. This makes them the same however the input is stored.
+    """
+    return rows.repartition(min(n_rows // rows_per_task + 2, _MAX_TASKS), key).sortWithinPartitions(key)

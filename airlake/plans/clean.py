@@ -15,7 +15,7 @@ from airlake.sources.payloads import entries, flatten, is_complete, reading_colu
 from airlake.sources.provider import succeeded
 from airlake.sources.quarantine import Quarantine
 from airlake.sources.raw_zone import LandingZone, found_documents, read_file_tree
-from airlake.sources.tables import MONTHLY, Layout, PartitionedTable, store
+from airlake.sources.tables import MONTHLY, Layout, PartitionedTable, Table, store
 
 # At one fetch time a landed call, which has an id, beats a file, which has none.
 _DOCUMENT_ORDER = ("fetched_at", "call_id", "source_file", "pos")
@@ -87,28 +87,25 @@ class CleanCounts:
 
 
 class CleanFolder:
-    """The output of a rebuild: the CSV export, the report of skipped folders and a quarantine."""
+    """The output of a rebuild: the clean rows as Parquet and as CSV, the skipped folders and a quarantine."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.table = Table(spark, f"{path}/parquet", CLEAN)
         self.csv_path = f"{path}/csv"
         self.skipped_path = f"{path}/skipped_folders"
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
-    def read(self) -> DataFrame:
-        """The clean rows of the export."""
-        return clean_csv.read_export(self.spark, self.csv_path)
-
 
 def rebuild_clean(
     raw: DataFrame | str, registry: DataFrame, output: CleanFolder, landed: LandingZone | None = None
 ) -> CleanCounts:
-    """Rebuild the clean CSV from a whole raw zone: a tree or table of files, and any landed payloads.
+    """Rebuild the clean data from a whole raw zone: a tree or table of files, and any landed payloads.
 
     Of several deliveries of one second, the latest fetch wins whole. Without a single reading the earlier
-    export stays, since an empty raw zone is more likely a wrong path than the truth.
+    output stays, since an empty raw zone is more likely a wrong path than the truth.
     """
-    spark = configure(output.spark)
+    spark = output.spark
     documents = found_documents(read_file_tree(spark, raw) if isinstance(raw, str) else raw)
     if landed:
         documents = documents.unionByName(landed.documents())
@@ -117,7 +114,7 @@ def rebuild_clean(
         skipped = folder_summary(documents_of(triaged).where("state = 'unknown_city'"))
         clean_rows, files, rows, *_ = concurrently(
             spark,
-            lambda: _replace_export(readings_of(triaged), output),
+            lambda: _replace_output(readings_of(triaged), output),
             lambda: dict(documents_of(triaged).groupBy("state").count().collect()),
             lambda: dict(triaged.groupBy("state").count().collect()),
             lambda: output.quarantine.add("raw", triaged),
@@ -133,11 +130,13 @@ def rebuild_clean(
     )
 
 
-def _replace_export(readings: DataFrame, output: CleanFolder) -> int:
+def _replace_output(readings: DataFrame, output: CleanFolder) -> int:
     if readings.isEmpty():
         return 0
-    clean_csv.write_export(keep_last(readings, CLEAN_KEY, _DOCUMENT_ORDER), output.csv_path)
-    return output.read().count()
+    output.table.overwrite(keep_last(readings, CLEAN_KEY, _DOCUMENT_ORDER))
+    clean = output.table.read()
+    clean_csv.write_export(clean, output.csv_path)
+    return clean.count()
 
 
 def export_clean(clean: DataFrame, path: str) -> bool:

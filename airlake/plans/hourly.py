@@ -47,11 +47,11 @@ DEFAULT_RETRY = Retry()
 
 @dataclass(frozen=True)
 class RunCounts:
-    """The counts of each stage. `load` is None if there was no reading to load."""
+    """The counts of each stage."""
 
     collect: dict[str, int]
     clean: CleanCounts
-    load: LoadCounts | None
+    load: LoadCounts
 
 
 def run_hourly(
@@ -70,5 +70,5 @@ def run_hourly(
     """
     collected = retry.run("collect", lambda: collect_current(registry, provider, zone))
     cleaned = retry.run("clean", lambda: rebuild_clean(raw_files, registry, clean, zone))
-    loaded = retry.run("load", lambda: load_clean(clean.read(), warehouse)) if cleaned.clean_rows else None
+    loaded = retry.run("load", lambda: load_clean(clean.table.read(), warehouse))
     return RunCounts(collected, cleaned, loaded)

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from airlake.functions.clock import hour_start
 from airlake.functions.numbers import plain_numbers
 from airlake.plans import clean, collect, exports, hourly, load, publish, staged
-from airlake.schemas import EXCHANGE, MEASURES, PLACE
+from airlake.schemas import MEASURES, PLACE
 from airlake.sources import clean_csv
 from airlake.sources.database import Database
 from airlake.sources.dataset import Dataset
 from airlake.sources.folders import Folder, materialize, new_folder
 from airlake.sources.provider import WINDOW, RecordedProvider, request_path
 from airlake.sources.raw_zone import LandingZone
-from airlake.sources.tables import PARTITION, no_rows, store
+from airlake.sources.tables import PARTITION, store
 from airlake.warehouse.rules import DIM_CITY, DIM_TIME, FACT_AQI, TABLES, TableRules
 from airlake.warehouse.star import Star
 from airlake.warehouse.store import Warehouse
@@ -83,11 +83,11 @@ def union_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the clean CSV from all raw files; one row per city and second."""
+    """Rebuild the clean data and its CSV from all raw files; one row per city and second."""
     data = Dataset(spark, data_dir)
     output = clean.CleanFolder(spark, new_folder(spark, "clean"))
-    counts = clean.rebuild_clean(data.raw_files(), data.registry(), output)
-    return clean_csv.to_exchange(output.read()) if counts.clean_rows else no_rows(spark, EXCHANGE)
+    clean.rebuild_clean(data.raw_files(), data.registry(), output)
+    return clean_csv.to_exchange(output.table.read())
 
 
 def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 _PARTITION_BYTES = 4 << 30
+_FEW_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,7 @@ class Table:
         no_rows(self.spark, self.schema).write.parquet(self.path, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.to(self.schema).hint("rebalance").write
+        return rows.to(self.schema).write
 
 
 class PartitionedTable(Table):
@@ -152,6 +154,11 @@ class PartitionedTable(Table):
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
 
+    def read_dates(self, first: date, last: date) -> DataFrame:
+        """The rows of the partitions that overlap a range of dates. No others are read."""
+        periods = (F.date_format(F.lit(str(day)), _PERIOD_FORMATS[self.layout.period]) for day in (first, last))
+        return self.read().where(F.substring_index(PARTITION, "_", 1).between(*periods))
+
     def reset(self) -> None:
         """Replace the table by an empty one. One empty partition shows its schema and layout."""
         self.overwrite(no_rows(self.spark, self.schema))
@@ -178,9 +185,10 @@ class PartitionedTable(Table):
         """
         return self.merge(rows, lambda candidates: keep_last(candidates, keys, order))
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which rows fall, for rows that could be computed again after a crash."""
-        self._overwrite_dynamically(self._writer(rows))
+    def overwrite_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Replace those of `partitions` in which rows fall, for rows that can be computed again after a crash."""
+        if partitions:
+            self._overwrite_dynamically(self._writer_for(rows, partitions))
 
     def replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Make `rows` the whole content of `partitions`; they may be computed from what is stored there.
@@ -188,14 +196,12 @@ class PartitionedTable(Table):
         Spark's overwrite deletes a partition before it moves the new files in, so a crash between the two
         would lose rows. They are therefore staged first, and `recover` can finish the change from there.
         """
-        if not partitions:
-            return
         if not _present(self.folder, partitions):
-            self.overwrite_partitions(rows)
+            self.overwrite_partitions(rows, partitions)
             return
         with Staging(self.spark, keep_on_error=True) as staging:
             staged = f"{staging.path}/rows"
-            self._writer(rows).parquet(staged)
+            self._writer_for(rows, partitions).parquet(staged)
             self.folder.write_note("pending", {"staged": staged, "partitions": list(partitions)})
             self.recover()
 
@@ -222,6 +228,12 @@ class PartitionedTable(Table):
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return self._sorted_writer(self.locate(rows).to(self.schema).hint("rebalance", PARTITION))
 
+    def _writer_for(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrameWriter:
+        # A file per task for each of a few partitions is cheaper than another shuffle.
+        if len(partitions) <= _FEW_PARTITIONS:
+            return self._sorted_writer(self.locate(rows).to(self.schema))
+        return self._writer(rows)
+
     def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.sortWithinPartitions(*self._file_order).write.partitionBy(PARTITION)
 

@@ -46,7 +46,10 @@ def agreement(star: Star, km: float = NEIGHBOUR_KM) -> DataFrame:
 
 def homes_for_stray_files(files: DataFrame, registry: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """For each file in an unregistered folder, the registered slug nearest to its payload's coordinates."""
-    strays = with_payload(found_documents(files).join(registry, "city_slug", "left_anti"))
+    # The unknown folders are far fewer than the registered ones, so the documents can usually stay put.
+    documents = found_documents(files)
+    unknown = materialize(documents.select("city_slug").distinct().join(registry, "city_slug", "left_anti"))
+    strays = with_payload(documents.join(unknown, "city_slug", "left_semi"))
     strays = materialize(strays.select("file_path", "payload.coord.lat", "payload.coord.lon"))
     strays = strays.toDF("file_path", *POSITION)
     nearest = nearest_within(strays.where(on_map()), registry.where(on_map()), "city_slug", km)

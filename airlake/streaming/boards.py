@@ -31,10 +31,12 @@ class DailyIndex(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         readings = batch.join(self.registry, "city_slug").withColumn("hour", epoch_hour("observed_at"))
         partitions = self.hours.merge_latest(readings, [*PLACE, "hour"], _LATEST_IN_HOUR)
-        days = self.hours.read(partitions).groupBy(*PLACE, utc_date("observed_at").alias("date"))
-        self.days.overwrite_partitions(
-            days.agg(F.count("*").alias("n_hours"), F.avg("aqi").alias("avg_aqi"), F.max("aqi").alias("max_aqi"))
+        days = (
+            self.hours.read(partitions)
+            .groupBy(*PLACE, utc_date("observed_at").alias("date"))
+            .agg(F.count("*").alias("n_hours"), F.avg("aqi").alias("avg_aqi"), F.max("aqi").alias("max_aqi"))
         )
+        self.days.overwrite_partitions(days, partitions)
 
     def result(self) -> DataFrame:
         return self.days.read().drop(PARTITION)
@@ -62,7 +64,7 @@ class FeedStatus(StreamJob):
             F.count("*").alias("n_24h"),
             F.max("aqi").alias("max_aqi_24h"),
         )
-        self.board.overwrite_partitions(feeds)
+        self.board.overwrite_partitions(feeds, partitions)
 
     @staticmethod
     def _last_day(readings: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ class LiveHistoryMatch(StreamJob):
         )
         hours = self.sides.read(partitions).groupBy(city_hour).agg(*side_by_side)
         matched = hours.dropna(subset=["live_observed_at", "history_observed_at"])
-        self.matches.overwrite_partitions(matched.withColumn("same_aqi", F.expr("live_aqi = history_aqi")))
+        self.matches.overwrite_partitions(matched.withColumn("same_aqi", F.expr("live_aqi = history_aqi")), partitions)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop(PARTITION)

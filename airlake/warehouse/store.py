@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +63,15 @@ class Warehouse:
         """The stored table that the rules describe."""
         return {DIM_CITY.name: self.cities, DIM_TIME.name: self.hours, FACT_AQI.name: self.facts}[rules.name]
 
-    def star(self) -> Star:
-        """The rows stored at this moment."""
-        return Star(self.cities.read(), self.hours.read(), self.facts.read().drop(PARTITION))
+    def star(self, since: date | None = None, until: date | None = None) -> Star:
+        """The rows stored at this moment. With dates, which are included, only their partitions are read."""
+        hours = self.hours.read()
+        if not (since or until):
+            return Star(self.cities.read(), hours, self.facts.read().drop(PARTITION))
+        dates = (since or date.min, until or date.max)
+        hours = hours.where(F.col("date").between(*map(str, dates)))
+        facts = self.facts.read_dates(*dates).join(hours, "id_time", "left_semi")
+        return Star(self.cities.read(), hours, facts.select(FACT_AQI.schema().names))
 
     def create(self) -> None:
         """Drop the tables and create them again, empty. Facts go first, so none is ever left dangling."""
@@ -114,7 +121,7 @@ class Warehouse:
     def publish_dimension(self, changes: StagedChanges) -> None:
         """Append the inserted rows."""
         if changes.counts[INSERTED]:
-            self.table(changes.rules).append(with_action(changes.rows, INSERTED))
+            self.table(changes.rules).append(with_action(changes.rows, INSERTED).hint("rebalance"))
 
     def publish_facts(
         self,
