@@ -175,5 +175,5 @@ def _look_inside(
 ) -> DataFrame:
     """Split the undecided cells of one side, and join the points that stand for their parts to `pairs`."""
     parent = [*by, f"cell_{side}"]
-    inside = spots.withColumn(f"cell_{side}", _cell(depth)).join(undecided.select(parent).distinct(), parent)
+    inside = spots.withColumn(f"cell_{side}", _cell(depth)).join(undecided, parent, "left_semi")
     return pairs.join(_show(inside, depth + 1, by).select(*parent, F.struct("*").alias(side)), parent)

@@ -1,6 +1,7 @@
 """Stored tables: plain Parquet folders with a declared schema, changed by one writer at a time."""
 
 import math
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -98,7 +99,10 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Hadoop commits every finished task that it finds under the same attempt number, also those of a
+        # writer that died. A number of its own keeps this write from adding their rows a second time.
+        attempt = secrets.randbits(31)
+        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows by others that are not computed from this table."""

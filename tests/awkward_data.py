@@ -169,7 +169,8 @@ class _Maker:
                 fresh = [self.pick([1, 2, 3, 4, 5, 5, 0, 6, None]), *(stored(self.pick(STORABLE)) for _ in range(8))]
                 measures = self.rarely(measures, fresh, 0.5)
                 if self.rarely(False, True):
-                    rows.append((2**33 + 3 * len(rows), id_time, id_city, None if n == 4 else measures[0], *measures[1:]))
+                    aqi = None if n == 4 else measures[0]
+                    rows.append((2**33 + 3 * len(rows), id_time, id_city, aqi, *measures[1:]))
         return rows
 
     def staged(self, rows: list[tuple], odd: list[list]) -> list[tuple]:

@@ -1,7 +1,5 @@
 """The clean data set: rebuilt from raw files, exported, imported, and corrected by late readings."""
 
-from pathlib import Path
-
 from airlake import schemas
 from airlake.plans import clean
 from airlake.plans.exports import archive_raw_files
@@ -56,7 +54,8 @@ def test_a_file_tree_becomes_sorted_csv_and_an_empty_one_leaves_it(spark, tmp_pa
 
 
 def test_any_name_survives_an_export(spark, tmp_path):
-    names = ["", " ", '"', '""', "a,b", "#a", "a\\", '\\"', "a\r\nb", "a\rb", "\n", " a\t", "NaN", "null", "ville", "新港"]
+    names = ["", " ", '"', '""', "a,b", "#a", "a\\", '\\"', "a\r\nb", "a\rb", "\n", " a\t"]
+    names += ["NaN", "null", "ville", "新港"]
     rows = frame(spark, schemas.CLEAN, [clean_row("2024-03-01", city=name, co=5e-05) for name in names])
     assert clean.export_clean(rows.limit(1), str(tmp_path))
     assert clean.export_clean(rows, str(tmp_path))
@@ -102,7 +101,7 @@ def test_a_late_reading_never_displaces_a_later_stored_one(spark, tmp_path):
         assert rows_of(table.read(), "aqi") == [(1,), (3,), (5,), (5,)]
 
 
-def test_the_archive_packs_files_by_month_and_only_once(spark, tmp_path: Path):
+def test_the_archive_packs_files_by_month_and_only_once(spark, tmp_path):
     files = frame(spark, schemas.RAW_FILES, [*FILES, ("empty", "")])
     for _ in range(2):
         assert rows_of(archive_raw_files(files, str(tmp_path)), "file_path", "content") == rows_of(files)

@@ -73,7 +73,8 @@ def test_a_second_backfill_asks_only_for_the_windows_that_failed(spark, zone):
 
 def test_a_repeated_backfill_from_recorded_calls_reports_the_same(spark, zone):
     window = ("alder", AS_OF - WINDOW_SECONDS, AS_OF, at("2024-03-04"))
-    provider = RecordedProvider(frame(spark, schemas.CALLS, [(i, *window, s, "{}") for i, s in enumerate([200, 200, 500])]))
+    calls = [(call_id, *window, status, "{}") for call_id, status in enumerate([200, 200, 500])]
+    provider = RecordedProvider(frame(spark, schemas.CALLS, calls))
     for _ in range(2):
         outcomes = backfill(registry(spark), provider, zone, AS_OF, n_windows=1)
         assert rows_of(outcomes, "outcome", "n_calls", "call_id") == [("landed", 3, 1), ("unanswered", 0, None)]

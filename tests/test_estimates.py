@@ -19,7 +19,8 @@ def readings(spark):
         "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 2250 THEN '' WHEN id < 4005 THEN 'near'"
         " ELSE concat('small', id % 5000) END AS city_slug",
         "timestamp_seconds(1706000000 + id * 97) AS observed_at",
-        "element_at(array(double('nan'), double('inf'), -9999, NULL, 0, exp(id % 1009 / 99)), least(id % 50 + 1, 6)::INT) co",
+        "CASE id % 50 WHEN 0 THEN double('nan') WHEN 1 THEN double('inf') WHEN 2 THEN -9999 WHEN 3 THEN NULL"
+        " ELSE exp(id % 1009 / 99) - 1 END AS co",
         *(f"CAST(NULL AS DOUBLE) AS {name}" for name in POLLUTANTS[1:]),
     )
     return rows.union(rows)

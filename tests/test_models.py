@@ -148,7 +148,8 @@ def test_the_classifier_beats_guessing_and_ignores_later_labels(star):
 
 def test_the_forecast_beats_persistence_and_never_looks_ahead(star):
     found = prediction.forecast_fine_particles(star, CUTOFF)
-    error, persistence = found.selectExpr(*(f"avg(pow(log1p({c}) - log1p(actual), 2))" for c in ("forecast", "pm2_5"))).first()
+    errors = (f"avg(pow(log1p({guess}) - log1p(actual), 2))" for guess in ("forecast", "pm2_5"))
+    error, persistence = found.selectExpr(*errors).first()
     assert error < 0.7 * persistence
     altered = prediction.forecast_fine_particles(changed_from(star, date(2024, 3, 2), pm2_5=500), CUTOFF)
     first_day = (rows_of(rows.where("day(hour_start) = 1").drop("actual")) for rows in (found, altered))
@@ -185,7 +186,8 @@ def test_the_predictions_also_hold_on_the_sample_data(spark, data_root):
 
 def test_apportionment_recovers_the_planted_sources(star, facts):
     sources = apportionment.learn_sources(star.facts.where("id_city <> 3"), n_sources=3)
-    planted, learned = (rows / np.linalg.norm(rows, axis=1)[:, None] for rows in (SOURCES / sources.scale, sources.profiles))
+    profiles = (SOURCES / sources.scale, sources.profiles)
+    planted, learned = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in profiles)
     assert (planted @ learned.T).max(axis=1).min() > 0.98
     assert sorted(sources.kinds()) == ["industry", "photochemistry", "traffic"]
 

@@ -64,7 +64,8 @@ def test_new_ids_are_unique_nearly_dense_and_independent_of_partitioning(spark):
 
 def test_percentiles_are_exact(spark):
     chance = random.Random(2)
-    groups = {n: sorted(Decimal(chance.choice([5, chance.randint(0, 900)])) / 100 for _ in range(n)) for n in (1, 50, 333)}
+    choices = [Decimal(cents) / 100 for cents in [*range(900), *[5] * 900]]
+    groups = {n: sorted(chance.choices(choices, k=n)) for n in (1, 50, 333)}
     rows = frame(spark, "key INT, value DECIMAL(10,4)", [(n, value) for n in groups for value in groups[n]])
     expected = [(n, n, *(values[math.ceil(n * p / 100) - 1] for p in (1, 50, 100))) for n, values in groups.items()]
     assert rows_of(exact_percentiles(rows, ["key"], "value", {"low": 1, "middle": 50, "top": 100})) == expected
@@ -78,7 +79,8 @@ def test_sliding_frames_cross_blocks(series, block):
     def with_trailing(window):
         return columns(window) | {"behind": timeline.trailing(F.sum("value"), window, 6)}
 
-    naive = series.withColumns(columns(whole_series()) | {"behind": F.sum("value").over(whole_series().rangeBetween(-5, 0))})
+    behind = F.sum("value").over(whole_series().rangeBetween(-5, 0))
+    naive = series.withColumns(columns(whole_series()) | {"behind": behind})
     assert rows_of(timeline.sliding(series, ["key"], "at", with_trailing, 5, 3, block)) == rows_of(naive)
 
 

@@ -7,14 +7,14 @@ import pytest
 
 from airlake.sources.folders import Folder, Staging, shared_folder
 from airlake.sources.quarantine import Quarantine
-from airlake.sources.tables import Layout, PartitionedTable
+from airlake.sources.tables import MONTHLY, Layout, PartitionedTable
 from tests.builders import at, files_in, frame, rows_of
 
 SCHEMA = "city STRING, t TIMESTAMP, version INT"
 JANUARY, FEBRUARY = at("2024-01-31 23:59:59"), at("2024-02-01")
 
 
-def table_at(spark, path: Path, layout: Layout = Layout()) -> PartitionedTable:
+def table_at(spark, path: Path, layout: Layout = MONTHLY) -> PartitionedTable:
     return PartitionedTable(spark, str(path), SCHEMA, "t", "city", layout)
 
 
@@ -70,6 +70,14 @@ def test_no_row_is_lost_when_a_writer_dies_with_a_partition_cleared(spark, tmp_p
     assert rows_of(table.read(), "city") == [("a",), ("b",), ("c",)]
 
 
+def test_an_append_ignores_the_uncommitted_files_of_a_writer_that_died(spark, tmp_path):
+    rows = frame(spark, SCHEMA, [("a", JANUARY, 1)])
+    rows.write.parquet(str(tmp_path / "_temporary/0/task_202403010000_0001_m_000000/part=2024-01"))
+    table = table_at(spark, tmp_path)
+    table.append_unseen(rows, ["city"])
+    assert table.read().count() == 1
+
+
 def test_staging_lies_in_the_shared_folder_and_goes_even_after_an_error(spark):
     with pytest.raises(KeyError), Staging(spark) as staging:
         assert staging.keep(spark.range(3)).count() == 3
@@ -79,7 +87,8 @@ def test_staging_lies_in_the_shared_folder_and_goes_even_after_an_error(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

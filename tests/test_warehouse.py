@@ -1,6 +1,7 @@
 """Loads: repeatable, checked before they publish, and safe to stop."""
 
 from contextlib import nullcontext
+from datetime import date
 from decimal import Decimal
 from unittest.mock import Mock
 
@@ -99,6 +100,15 @@ def test_csv_files_load_in_order_into_a_reset_warehouse(warehouse, tmp_path):
     assert rows_of(warehouse.quarantine.read(), "reason") == [("malformed",)]
 
 
+def test_a_range_of_dates_reads_only_its_partitions(warehouse, tmp_path):
+    # Made-up damage to January's files, which would raise if they were opened.
+    for file in files_in(tmp_path / "fact_aqi/part=2024-01"):
+        file.write_text("damaged")
+    assert rows_of(warehouse.star(since=date(2024, 2, 1)).facts, "aqi") == [(2,), (3,)]
+    assert rows_of(warehouse.star(date(2024, 2, 2), date(2024, 3, 1)).facts, "aqi") == [(3,)]
+    assert warehouse.star(until=date(2023, 12, 31)).facts.isEmpty()
+
+
 def test_merging_a_dimension_again_keeps_its_ids(spark, warehouse):
     staged = frame(spark, schemas.STAGED_CITIES, [(n, f"City {n}", "Norland", 5.0, 5.0) for n in range(4)])
     assert merge_dimension(DIM_CITY, staged, warehouse) == {"inserted": 3, "unchanged": 1}
@@ -150,8 +160,8 @@ def test_a_flat_export_replaces_the_one_before(star, tmp_path):
     assert [file.parent.name for file in files_in(tmp_path)] == ["part=2024-02"]
 
 
-@pytest.mark.parametrize(("n_failures", "expected"), [(2, "collect clean clean clean load"), (3, "collect clean clean clean")])
-def test_a_stage_is_retried_twice_and_none_starts_after_one_gave_up(monkeypatch, n_failures, expected):
+@pytest.mark.parametrize(("n_failures", "afterwards"), [(2, ["load"]), (3, [])])
+def test_a_stage_is_retried_twice_and_none_starts_after_one_gave_up(monkeypatch, n_failures, afterwards):
     started, waits = [], []
 
     def stage(name: str):
@@ -168,4 +178,4 @@ def test_a_stage_is_retried_twice_and_none_starts_after_one_gave_up(monkeypatch,
     monkeypatch.setattr(hourly, "time", Mock(sleep=waits.append))
     with pytest.raises(OSError) if n_failures > 2 else nullcontext():
         hourly.run_hourly(*[Mock()] * 6)
-    assert started == expected.split() and waits == [300, 300]
+    assert started == ["collect", "clean", "clean", "clean", *afterwards] and waits == [300, 300]
