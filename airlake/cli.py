@@ -13,6 +13,7 @@ from airlake.plans import clean, collect, hourly, load, publish
 from airlake.reports import cities
 from airlake.session import configure
 from airlake.sources.database import Database
+from airlake.sources.folders import Folder
 from airlake.sources.provider import HttpProvider, Provider, RecordedProvider
 from airlake.sources.raw_zone import LandingZone, file_documents, stream_file_tree
 from airlake.sources.registry import read_registry
@@ -60,7 +61,9 @@ class _Commands:
         """Load the lake's clean data, or a CSV export, into the warehouse."""
         if self.options.csv:
             return load.load_csv(self.options.csv, self._warehouse())
-        return load.load_clean(self._clean().table.read(), self._warehouse())
+        table = self._clean().table
+        _require(table.folder, "clean")
+        return load.load_clean(table.read(), self._warehouse())
 
     def hourly(self):
         """Collect, clean and load, retrying a stage that fails."""
@@ -124,7 +127,9 @@ class _Commands:
         return Warehouse(self.spark, self._path("warehouse"), self._layout())
 
     def _star(self) -> Star:
-        return self._warehouse().star(self.options.since, self.options.until)
+        warehouse = self._warehouse()
+        _require(warehouse.folder, "load")
+        return warehouse.star(self.options.since, self.options.until)
 
     def _provider(self) -> Provider:
         if self.options.recorded:
@@ -139,6 +144,12 @@ class _Commands:
         )
 
 
+def _require(folder: Folder, made_by: str) -> None:
+    """An absent table reads as empty, which would make a mistyped path look like a lake without data."""
+    if not folder.exists():
+        raise SystemExit(f"{folder.path} does not exist; check the path, or run `{made_by}` first")
+
+
 def _parser() -> argparse.ArgumentParser:
     common, dates, registry, provider = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     common.add_argument("folder", help="the lake, or for `query` the folder of snapshots")

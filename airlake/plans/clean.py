@@ -10,7 +10,7 @@ from airlake.operators.latest import keep_last
 from airlake.schemas import CLEAN, CLEAN_COLUMNS, CLEAN_KEY, DELIVERY, MEASURES, PLACE
 from airlake.session import concurrently, configure
 from airlake.sources import clean_csv
-from airlake.sources.folders import Staging
+from airlake.sources.folders import Folder, Staging
 from airlake.sources.payloads import entries, flatten, is_complete, reading_columns, with_payload
 from airlake.sources.provider import succeeded
 from airlake.sources.quarantine import Quarantine
@@ -156,6 +156,7 @@ def import_clean(lines: DataFrame, path: str) -> DataFrame:
     spark = configure(lines.sparkSession)
     numbers = {name: F.col(name).cast("double") for name in clean_csv.DECIMAL_COLUMNS}
     parsed = clean_csv.parse_lines(lines).withColumns(numbers)
+    Folder(spark, f"{path}/lines").require_replaceable()
     writer = parsed.write.option("partitionOverwriteMode", "static")
     writer.parquet(f"{path}/lines", "overwrite", partitionBy="verdict")
     stored = spark.read.schema(parsed.schema).parquet(f"{path}/lines")

@@ -7,6 +7,7 @@ from airlake.functions.evaluation import once
 from airlake.functions.numbers import nan_as_null
 from airlake.schemas import CLEAN_COLUMNS, EXCHANGE, EXCHANGE_NAMES, POLLUTANTS
 from airlake.session import configure
+from airlake.sources.folders import Folder
 
 # The agreed columns and the agreed spelling of times, such as 2024-03-05 07:00:41+00:00.
 COLUMNS = tuple(EXCHANGE_NAMES.get(name, name) for name in CLEAN_COLUMNS)
@@ -53,6 +54,7 @@ def write_export(clean: DataFrame, path: str) -> None:
 
     Files are cut by ranges of that whole order, so a city with much data spreads over many of them.
     """
+    Folder(clean.sparkSession, path).require_replaceable()
     rows = to_exchange(clean).select(*COLUMNS).withColumns(nan_as_null(DECIMAL_COLUMNS))
     rows.orderBy("ville", "date_heure", "pays").write.options(**_DIALECT).csv(path, "overwrite", header=True)
 

@@ -1,13 +1,19 @@
 """Folders on any file system that Spark can reach, and working space in the cluster's shared folder."""
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Data files, partition folders, and the markers and work folders of a commit.
+_SPARK_OUTPUT = re.compile(r"part-\d+-.+|\w+=.+|_SUCCESS|_temporary|_\w+\.json|\..+\.crc|\.spark-staging-.+")
+_NAMES_INSPECTED = 1000
+
 
 class Folder:
     """The few file-system calls that Spark's readers and writers do not offer."""
@@ -35,6 +41,12 @@ class Folder:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
+    def require_replaceable(self) -> None:
+        """Raise unless the folder is absent or looks like Spark's own output, since an overwrite clears it."""
+        for name in islice(self.names(), _NAMES_INSPECTED):
+            if not _SPARK_OUTPUT.fullmatch(name):
+                raise FileExistsError(f"will not replace {self.path}: it holds {name}, which no job wrote")
+
     def size(self, name: str = "") -> int:
         """The bytes stored in the folder, or in the named entry."""
         return self._fs.getContentSummary(self._at(name)).getLength()
@@ -104,7 +116,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 class Staging(Folder):
     """Working space for the length of a `with` block: a new folder that is removed at its end.
 
-    This is the only place where airlake deletes anything, and it deletes only the folder that it made.
+    Apart from Spark replacing a job's earlier output, this is the only place where anything is deleted.
     """
 
     def __init__(self, spark: SparkSession, keep_on_error: bool = False):

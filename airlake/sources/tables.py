@@ -106,10 +106,12 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows by others that are not computed from this table."""
+        self.folder.require_replaceable()
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def reset(self) -> None:
         """Replace the table, if there is one, by an empty one that still shows its schema."""
+        self.folder.require_replaceable()
         no_rows(self.spark, self.schema).write.parquet(self.path, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

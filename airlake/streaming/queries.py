@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlake.schemas import DELIVERY_ORDER
 from airlake.sources.dataset import Dataset
 from airlake.sources.folders import new_folder
 from airlake.sources.raw_zone import file_documents
@@ -11,6 +12,11 @@ from airlake.streaming.spells import BadAirAlerts, FeedSessions
 from airlake.warehouse.store import Warehouse
 
 
+def _readings(data: Dataset, *measures: str) -> DataFrame:
+    """All raw readings, without the measures that a job does not look at."""
+    return data.raw_readings().select("city_slug", "observed_at", *DELIVERY_ORDER, *measures)
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw files into an empty warehouse; every fact at the end."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "refresh")
@@ -38,21 +44,21 @@ def stream_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's daily index, kept live and corrected when late readings arrive."""
     data = Dataset(spark, data_dir)
     job = DailyIndex(spark, new_folder(spark, "daily"), data.registry(), data.layout_for("raw_readings"))
-    return job.replay(data.raw_readings())
+    return job.replay(_readings(data, "aqi"))
 
 
 def stream_city_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each feed's newest reading and the day before it."""
     data = Dataset(spark, data_dir)
     job = FeedStatus(spark, new_folder(spark, "status"), data.layout_for("raw_readings"))
-    return job.replay(data.raw_readings())
+    return job.replay(_readings(data, "aqi", "pm2_5"))
 
 
 def stream_live_history_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live readings beside the history that came later for the same city and hour."""
     data = Dataset(spark, data_dir)
     job = LiveHistoryMatch(spark, new_folder(spark, "matches"), data.layout_for("raw_readings"))
-    return job.replay(data.raw_readings())
+    return job.replay(_readings(data, "aqi", "pm2_5"))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +70,11 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's stretches of uninterrupted collection."""
     data = Dataset(spark, data_dir)
     job = FeedSessions(spark, new_folder(spark, "sessions"), data.layout_for("raw_readings"))
-    return job.replay(data.raw_readings())
+    return job.replay(_readings(data))
 
 
 def stream_bad_air_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each city's air turned bad, and when it was good again."""
     data = Dataset(spark, data_dir)
     job = BadAirAlerts(spark, new_folder(spark, "alerts"), data.registry(), data.layout_for("raw_readings"))
-    return job.replay(data.raw_readings())
+    return job.replay(_readings(data, "aqi"))

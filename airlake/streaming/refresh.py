@@ -1,5 +1,7 @@
 """The pipeline itself as streams: calls to the raw zone, readings to clean data, raw files to the warehouse."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airlake.plans.clean import CleanTable, readings_of, triage
@@ -12,6 +14,8 @@ from airlake.sources.tables import MONTHLY, PARTITION, Layout
 from airlake.streaming.job import StreamJob
 from airlake.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class RawLanding(StreamJob):
     """Lands a stream of provider calls in a `LandingZone`, each exactly once."""
@@ -66,7 +70,8 @@ class WarehouseRefresh(StreamJob):
                 self.spark, lambda: self.clean.absorb(readings), lambda: self.warehouse.quarantine.add("raw", triaged)
             )
             if partitions:
-                load_clean(self.clean.hours_touched_by(readings, partitions), self.warehouse, withdraw=True)
+                counts = load_clean(self.clean.hours_touched_by(readings, partitions), self.warehouse, withdraw=True)
+                log.info("refreshed: %s", counts)
 
     def result(self) -> DataFrame:
         return self.warehouse.star().flat().select(*PLACE, "date", "hour", *MEASURES)

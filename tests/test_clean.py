@@ -1,5 +1,7 @@
 """The clean data set: rebuilt from raw files, exported, imported, and corrected by late readings."""
 
+import pytest
+
 from airlake import schemas
 from airlake.plans import clean
 from airlake.plans.exports import archive_raw_files
@@ -63,6 +65,13 @@ def test_any_name_survives_an_export(spark, tmp_path):
     assert rows_of(clean_csv.read_export(spark, str(tmp_path))) == rows_of(rows)
 
 
+def test_an_export_never_clears_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        clean.export_clean(frame(spark, schemas.CLEAN, [clean_row("2024-03-01")]), str(tmp_path))
+    assert (tmp_path / "thesis.txt").read_text() == "keep"
+
+
 def test_an_export_is_ordered_across_its_files(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     keys = [(city, f"2024-03-{day:02} 00:00:00+00:00") for city in ("Z", "a", "Ｗ", "🌫") for day in range(1, 30)]
