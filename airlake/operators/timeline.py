@@ -17,7 +17,8 @@ BLOCK = 2048
 
 
 def _block_of(position: Column, block: int) -> Column:
-    return F.call_function("div", position - F.pmod(position, block), F.lit(block))
+    # Were it nullable, a join on it would get a filter on one side, and the two could not share a shuffle.
+    return F.zeroifnull(F.call_function("div", position - F.pmod(position, block), F.lit(block)))
 
 
 def sliding(

@@ -1,5 +1,6 @@
 """From raw documents to the clean data set: one reading per registered city and second."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from airlake.sources.quarantine import Quarantine
 from airlake.sources.raw_zone import LandingZone, found_documents, read_file_tree
 from airlake.sources.tables import MONTHLY, Layout, PartitionedTable, Table, store
 
+log = logging.getLogger(__name__)
+
 # At one fetch time a landed call, which has an id, beats a file, which has none.
 _DOCUMENT_ORDER = ("fetched_at", "call_id", "source_file", "pos")
 
@@ -120,7 +123,7 @@ def rebuild_clean(
             lambda: output.quarantine.add("raw", triaged),
             lambda: store(skipped, output.skipped_path),
         )
-    return CleanCounts(
+    counts = CleanCounts(
         files_found=sum(files.values()),
         files_skipped=files.get("unknown_city", 0),
         files_unreadable=files.get("unreadable", 0),
@@ -128,6 +131,8 @@ def rebuild_clean(
         readings=rows.get("ok", 0),
         clean_rows=clean_rows,
     )
+    log.info("rebuilt %s: %s", output.csv_path, counts)
+    return counts
 
 
 def _replace_output(readings: DataFrame, output: CleanFolder) -> int:
@@ -210,6 +215,6 @@ def replay_late_readings(arrivals: DataFrame, registry: DataFrame, clean: CleanT
     """
     readings = arrivals.join(registry, "city_slug")
     touched = clean.hours_touched_by(readings, clean.absorb(readings))
-    origin = F.expr("IF(source_file IS NULL, 'stored', 'late') AS origin")
-    rows = touched.select(*CLEAN_COLUMNS, hour_start(F.col("epoch_hour")).alias("hour_start"), origin)
-    return store(keep_last(rows, [*PLACE, "hour_start"], ["observed_at"]), path)
+    rows = touched.selectExpr(*CLEAN_COLUMNS, "epoch_hour", "IF(source_file IS NULL, 'stored', 'late') AS origin")
+    latest = keep_last(rows, [*PLACE, "epoch_hour"], ["observed_at"])
+    return store(latest.withColumn("hour_start", hour_start(F.col("epoch_hour"))).drop("epoch_hour"), path)

@@ -28,18 +28,14 @@ class Retry:
     delay_seconds: float = 300.0
 
     def run(self, name: str, stage: Callable[[], Counts]) -> Counts:
-        """Run a stage until it succeeds, and log its counts. The last failure is raised."""
-        for retries_left in range(self.times, -1, -1):
+        """Run a stage until it succeeds. The last failure is raised."""
+        for _ in range(self.times):
             try:
-                counts = stage()
-                break
+                return stage()
             except Exception:
-                if not retries_left:
-                    raise
                 log.warning("%s failed; trying again in %s s", name, self.delay_seconds, exc_info=True)
                 time.sleep(self.delay_seconds)
-        log.info("%s: %s", name, counts)
-        return counts
+        return stage()
 
 
 DEFAULT_RETRY = Retry()

@@ -36,19 +36,28 @@ def differences(clean: DataFrame, star: Star) -> DataFrame:
 
     Clean values are compared as a load would store them; one that cannot be stored differs from everything.
     """
-    city_hour = [*PLACE, "date", "hour"]
     timed = clean.withColumns({"date": utc_date("observed_at"), "hour": utc_hour("observed_at")})
-    latest = keep_last(timed.select(*city_hour, "observed_at", *MEASURES), city_hour, ["observed_at"])
-    incoming = conform(latest, MEASURE_FIELDS).select(*city_hour, "reason", F.struct(*MEASURES).alias("clean"))
-    stored = star.named(star.timed_facts()).select(*city_hour, F.struct(*MEASURES).alias("stored"))
+    # The sides meet by id, so that facts never carry names. Only a city without an id keeps its name for that.
+    cities = star.cities.selectExpr("id_city", "name AS city", "country")
+    new_city = F.when(F.col("id_city").isNull(), F.struct(*PLACE)).alias("new_city")
+    city_hour = ["id_city", "date", "hour"]
+    keyed = timed.join(cities, list(PLACE), "left").select(*city_hour, new_city, "observed_at", *MEASURES)
+    latest = conform(keep_last(keyed, [*city_hour, "new_city"], ["observed_at"]), MEASURE_FIELDS)
+
+    incoming = latest.select(*city_hour, "new_city", "reason", F.struct(*MEASURES).alias("clean"))
+    stored = star.timed_facts().select(*city_hour, F.struct(*MEASURES).alias("stored"))
     outcome = (
-        F.when(F.col("stored").isNull(), "clean_only")
-        .when(F.col("clean").isNull(), "stored_only")
-        .when(F.expr("reason IS NULL AND clean = stored"), "same")
-        .otherwise("different")
+        F.when(F.col("stored").isNull(), "n_clean_only")
+        .when(F.col("clean").isNull(), "n_stored_only")
+        .when(F.expr("reason IS NULL AND clean = stored"), "n_same")
+        .otherwise("n_different")
     )
-    paired = incoming.join(stored, city_hour, "full").withColumn("outcome", outcome)
-    outcomes = ("same", "different", "clean_only", "stored_only")
-    return paired.groupBy(*PLACE, "date").agg(
-        *(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in outcomes)
+    outcomes = ("n_same", "n_different", "n_clean_only", "n_stored_only")
+    days = (
+        incoming.join(stored, city_hour, "full")
+        .withColumn("outcome", outcome)
+        .groupBy("id_city", "new_city", "date")
+        .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))
     )
+    names = (f"coalesce({name}, new_city.{name}) AS {name}" for name in PLACE)
+    return days.join(cities, "id_city", "left").selectExpr(*names, "date", *outcomes)

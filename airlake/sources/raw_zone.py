@@ -5,6 +5,7 @@ which hold many payloads per file. Both are read as *documents*: `file_path`, `c
 `call_id` and `content`.
 """
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -19,6 +20,8 @@ from airlake.sources.payloads import entry_count, with_payload
 from airlake.sources.provider import succeeded
 from airlake.sources.tables import ANY_FILE_AGE, MONTHLY, PARTITION, Layout, PartitionedTable, no_rows
 
+log = logging.getLogger(__name__)
+
 _JUDGED_CALLS = f"{CALLS}, outcome STRING, file_path STRING, n_entries INT"
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _CALL_KEY = ("call_id", "city_slug", "fetched_at")
@@ -104,6 +107,7 @@ class LandingZone:
             if counts.keys() & outcomes
         )
         concurrently(self.spark, *appends)
+        log.info("calls by outcome: %s", counts)
         return counts
 
     def calls(self) -> DataFrame:

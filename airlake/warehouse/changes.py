@@ -51,7 +51,9 @@ def fact_changes(rows: DataFrame, stored: DataFrame, last_id: int) -> DataFrame:
         .otherwise(UPDATED)
     )
     paired = rows.join(before, list(FACT_AQI.key), "left").where(~(vacant & is_new))
-    changes = paired.withColumn("action", action).drop("before", "is_accepted")
+    # Most rows of a full reload are unchanged. They are only counted, so their measures go no further.
+    new_values = {name: F.expr(f"IF(action = '{UNCHANGED}', NULL, {name})") for name in MEASURES}
+    changes = paired.withColumn("action", action).withColumns(new_values).drop("before", "is_accepted")
     return fill_ids(changes, FACT_AQI.id, FACT_AQI.key, F.lit(last_id).cast("bigint"))
 
 
