@@ -45,7 +45,7 @@ class _Commands:
             requests = collect.gap_requests(self._registry(), self._warehouse().star(), as_of, self.options.windows)
         else:
             requests = collect.history_requests(self._registry(), as_of, self.options.windows)
-        return collect.fetch_history(requests, self._provider(), self._zone())
+        return collect.fetch_history(requests, self._provider(), self._zone(), window_by_window=True)
 
     def clean(self):
         """Rebuild the clean data from the whole raw zone."""

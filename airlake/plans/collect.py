@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airlake.functions.clock import DAY_SECONDS, HOUR_SECONDS
 from airlake.operators.latest import keep_last
 from airlake.schemas import PLACE
-from airlake.sources.folders import Staging
+from airlake.sources.folders import Staging, materialize
 from airlake.sources.provider import WINDOW, Provider, is_history
 from airlake.sources.raw_zone import LandingZone, judge_calls
 from airlake.warehouse.star import Star
@@ -81,11 +81,24 @@ def backfill(
     return fetch_history(history_requests(registry, as_of, n_windows), provider, zone)
 
 
-def fetch_history(requests: DataFrame, provider: Provider, zone: LandingZone) -> DataFrame:
+def fetch_history(
+    requests: DataFrame, provider: Provider, zone: LandingZone, window_by_window: bool = False
+) -> DataFrame:
     """Land the latest good answer to each history request, and return what has become of every request.
 
-    Windows that have landed before are not asked for again, so a second run only retries the others.
+    Windows that have landed before are not asked for again, so a second run only retries the others. With
+    `window_by_window`, each lands before the next is fetched, so that a stop wastes few calls to a slow provider.
     """
+    if window_by_window:
+        requests = materialize(requests)
+        for (window_no,) in sorted(requests.select("window_no").distinct().collect()):
+            _fetch_open(requests.where(F.col("window_no") == window_no), provider, zone)
+    else:
+        _fetch_open(requests, provider, zone)
+    return _window_outcomes(requests, zone)
+
+
+def _fetch_open(requests: DataFrame, provider: Provider, zone: LandingZone) -> None:
     open_requests = requests.join(zone.payloads.read().where(is_history()), _CITY_WINDOW, "left_anti")
     with Staging(zone.spark) as staging:
         judged = staging.keep(judge_calls(provider.answer(open_requests)))
@@ -94,7 +107,6 @@ def fetch_history(requests: DataFrame, provider: Provider, zone: LandingZone) ->
         latest = staging.keep(latest.selectExpr("city_slug", "call_id", "true AS is_latest"))
         outcome = F.expr("IF(outcome = 'landed' AND is_latest IS NULL, 'superseded', outcome)")
         zone.land(judged.join(latest, ["city_slug", "call_id"], "left").withColumn("outcome", outcome))
-    return _window_outcomes(requests, zone)
 
 
 def _window_outcomes(requests: DataFrame, zone: LandingZone) -> DataFrame:

@@ -4,12 +4,13 @@ import io
 import json
 import urllib.error
 import urllib.request
+from unittest.mock import Mock
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
 from airlake import schemas
-from airlake.plans.collect import WINDOW_SECONDS, backfill, collect_current
+from airlake.plans.collect import WINDOW_SECONDS, backfill, collect_current, fetch_history, history_requests
 from airlake.sources.provider import HttpProvider, RecordedProvider, http_get
 from airlake.sources.raw_zone import LandingZone
 from tests.builders import at, files_in, frame, payload, registry, rows_of
@@ -71,6 +72,14 @@ def test_a_second_backfill_asks_only_for_the_windows_that_failed(spark, zone):
     assert [float(value) for _, value in parse_qsl(url.query)[:4]] == [48.8, 2.3, AS_OF - WINDOW_SECONDS, AS_OF]
 
 
+def test_windows_fetched_before_a_stop_stay_landed(spark, zone):
+    requests = history_requests(registry(spark), AS_OF, n_windows=2)
+    stopping = Mock(answer=Mock(side_effect=[echo_provider().answer(requests.where("window_no = 1")), OSError]))
+    with pytest.raises(OSError):
+        fetch_history(requests, stopping, zone, window_by_window=True)
+    assert rows_of(zone.payloads.read(), "end_epoch") == [(AS_OF - WINDOW_SECONDS,)] * 2
+
+
 def test_a_repeated_backfill_from_recorded_calls_reports_the_same(spark, zone):
     window = ("alder", AS_OF - WINDOW_SECONDS, AS_OF, at("2024-03-04"))
     calls = [(call_id, *window, status, "{}") for call_id, status in enumerate([200, 200, 500])]
