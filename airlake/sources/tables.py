@@ -15,6 +15,8 @@ from airlake.session import configure
 from airlake.sources.folders import Folder, Staging
 
 PARTITION = "part"
+# What the name of a daily partition has beyond that of the monthly one around it.
+DAY_IN_PARTITION = r"-\d\d(?=_|$)"
 
 # By default a file stream passes over files that are a week older than the newest.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}

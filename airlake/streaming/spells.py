@@ -1,50 +1,63 @@
 """Stretches of time per feed, which late data can move, join or split: collection sessions and alerts.
 
-Both jobs work in two levels. A batch cuts the partitions that it touches into *pieces* again. Most pieces are
-whole stretches; only the few at the edge of a partition, at most two per slug, may go on in another. Those
-alone are stitched together, so no batch rereads a feed's history and no task holds it.
+A batch cuts the partitions that it touches into *pieces* again. Most pieces are whole stretches; only those at the
+edge of a partition, at most two per slug, may go on in another. Those alone are stitched together, from days to
+months and from months to the whole feed. So no batch rereads a feed's history, and no task holds it.
 """
 
+import re
 from abc import abstractmethod
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlake.functions.clock import DAY_MICROS, SECOND_MICROS, utc_date
-from airlake.operators.timeline import find_runs, merge_spans
+from airlake.functions.clock import SECOND_MICROS, utc_date
+from airlake.operators.timeline import merge_spans
 from airlake.schemas import BAD_LEVELS, DELIVERY, DELIVERY_ORDER, GOOD_LEVELS
-from airlake.sources.tables import MONTHLY, PARTITION, Layout, PartitionedTable, Table
+from airlake.sources.tables import DAY_IN_PARTITION, MONTHLY, PARTITION, Layout, PartitionedTable, Table
 from airlake.streaming.job import StreamJob
 
 
 class _SpellJob(StreamJob):
-    """Stores de-duplicated `events`, the `pieces` of each of their partitions, and the `stitched` edges."""
+    """Stores the de-duplicated `events`, their pieces at each of the `levels`, and the `stitched` last edges."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, events: str, time: str, spell: str):
         super().__init__(spark, path)
         self.events = PartitionedTable(spark, f"{path}/events", events, time, "city_slug", layout)
-        self.pieces = PartitionedTable(
-            spark, f"{path}/pieces", f"{spell}, on_edge BOOLEAN", None, "city_slug", self.events.layout, ["on_edge"]
-        )
+        piece = f"{spell}, on_edge BOOLEAN"
+        self.levels = [
+            PartitionedTable(spark, f"{path}/{level.period}_pieces", piece, None, "city_slug", level, ["on_edge"])
+            for level in dict.fromkeys([self.events.layout, Layout("month", self.events.layout.buckets)])
+        ]
         self.stitched = Table(spark, f"{path}/stitched", spell)
         self._event_key = ["city_slug", time]
 
     @abstractmethod
     def _cut(self, events: DataFrame) -> DataFrame:
-        """The pieces of some whole partitions of events."""
+        """Reduce events to pieces within each partition, without gathering more than a day of them."""
 
     @abstractmethod
-    def _stitch(self, edges: DataFrame) -> DataFrame:
-        """The stretches that the pieces at the edges of all partitions make up."""
+    def _stitch(self, pieces: DataFrame, layout: Layout) -> DataFrame:
+        """Join the adjoining pieces of each slug and partition, and mark those `on_edge`."""
 
     def _update(self, events: DataFrame, order: tuple[str, ...] = ()) -> None:
         partitions = self.events.merge_latest(events, self._event_key, order)
-        if partitions:
-            self.pieces.replace(self._cut(self.events.read(partitions)), partitions)
-            self.stitched.overwrite(self._stitch(self.pieces.read().where("on_edge")))
+        if not partitions:
+            return
+        finest, monthly = self.levels[0], self.levels[-1]
+        finest.replace(self._stitch(self._cut(self.events.read(partitions)), finest.layout), partitions)
+        if monthly is not finest:
+            months = sorted({re.sub(DAY_IN_PARTITION, "", name) for name in partitions})
+            month = F.regexp_replace(PARTITION, DAY_IN_PARTITION, "")
+            edges = finest.read().where(F.col("on_edge") & month.isin(months)).withColumn(PARTITION, month)
+            monthly.replace(self._stitch(edges, monthly.layout), months)
+        edges = monthly.read().where("on_edge").withColumn(PARTITION, F.lit("all"))
+        self.stitched.overwrite(self._stitch(edges, monthly.layout))
 
     def _spells(self) -> DataFrame:
-        return self.pieces.read().where("NOT on_edge").drop("on_edge", PARTITION).unionByName(self.stitched.read())
+        whole = (level.read().where("NOT on_edge").drop("on_edge", PARTITION) for level in self.levels)
+        return reduce(DataFrame.unionByName, whole, self.stitched.read())
 
 
 class FeedSessions(_SpellJob):
@@ -61,16 +74,16 @@ class FeedSessions(_SpellJob):
         self._update(batch.where("fetched_at IS NOT NULL"))
 
     def _cut(self, events: DataFrame) -> DataFrame:
-        def partition_at(micros: Column) -> Column:
-            return self.events.layout.partition(F.timestamp_micros(micros), "city_slug")
-
-        fetches = events.withColumn("at", F.unix_micros("fetched_at"))
-        pieces = find_runs(fetches, ["city_slug", PARTITION], "at", max_step=self._max_gap, block=DAY_MICROS)
-        on_edge = partition_at(F.col("first") - self._max_gap) != partition_at(F.col("last") + self._max_gap)
-        return pieces.withColumn("on_edge", on_edge)
+        fetches = events.withColumns(
+            {"date": utc_date("fetched_at"), "n_rows": F.lit(1)}
+            | dict.fromkeys(("first", "last"), F.unix_micros("fetched_at"))
+        )
+        return merge_spans(fetches, ["city_slug", PARTITION, "date"], self._max_gap)
 
-    def _stitch(self, edges: DataFrame) -> DataFrame:
-        return merge_spans(edges, ["city_slug"], self._max_gap)
+    def _stitch(self, pieces: DataFrame, layout: Layout) -> DataFrame:
+        reach = (F.col("first") - self._max_gap, F.col("last") + self._max_gap)
+        before, after = (layout.partition(F.timestamp_micros(end), "city_slug") for end in reach)
+        return merge_spans(pieces, ["city_slug", PARTITION], self._max_gap).withColumn("on_edge", before != after)
 
     def result(self) -> DataFrame:
         return self._spells().selectExpr(
@@ -86,7 +99,7 @@ class BadAirAlerts(_SpellJob):
 
     A bad index raises an alert and only a good one clears it, so middling values cause no flapping. A stretch
     is any number of bad readings and the good one, if any, that ends them. A single reading is a stretch, and
-    adjoining stretches fold into longer ones: first within a day, then a partition, then the whole feed.
+    adjoining stretches fold into longer ones.
     """
 
     _READING = f"city_slug STRING, observed_at TIMESTAMP, aqi INT, {DELIVERY}"
@@ -110,10 +123,10 @@ class BadAirAlerts(_SpellJob):
                 "max_aqi": F.when(bad, F.col("aqi")),
             }
         )
-        return self._fold(self._fold(readings, [PARTITION, "date"]), [PARTITION])
+        return self._fold(readings, [PARTITION, "date"])
 
-    def _stitch(self, edges: DataFrame) -> DataFrame:
-        return self._fold(edges, []).where("n_bad > 0")
+    def _stitch(self, pieces: DataFrame, layout: Layout) -> DataFrame:
+        return self._fold(pieces, [PARTITION])
 
     @staticmethod
     def _fold(stretches: DataFrame, scope: list[str]) -> DataFrame:
@@ -136,4 +149,4 @@ class BadAirAlerts(_SpellJob):
         return merged.where("n_bad > 0 OR on_edge")
 
     def result(self) -> DataFrame:
-        return self._spells()
+        return self._spells().where("n_bad > 0")

@@ -43,11 +43,11 @@ def test_corrections_move_a_fact_back_and_then_withdraw_it(spark, tmp_path):
 def test_late_readings_split_and_withdraw_alerts_across_partitions(spark, tmp_path):
     job = BadAirAlerts(spark, str(tmp_path), registry(spark), FINE)
     alerts = ("day(raised_at)", "day(cleared_at)", "n_bad", "max_aqi")
-    feed(job, ("2024-03-01", 4), ("2024-03-02", 3), ("2024-03-05", 5))
+    feed(job, ("2024-01-01", 4), ("2024-03-02", 3), ("2024-03-05", 5))
     assert rows_of(job.result(), *alerts) == [(1, None, 2, 5)]
     feed(job, ("2024-03-03", 1))
     assert rows_of(job.result(), *alerts) == [(1, 3, 1, 4), (5, None, 1, 5)]
-    feed(job, ("2024-03-01", None, "2024-04-01"))
+    feed(job, ("2024-01-01", None, "2024-04-01"))
     assert rows_of(job.result(), *alerts) == [(5, None, 1, 5)]
 
 
