@@ -20,9 +20,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _keep(F.min, rows, keys, order)
 
 
-def _keep(
-    extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def _keep(extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
     kept = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_kept"))
     return kept.selectExpr(*(name if name in keys else f"_kept.{name}" for name in rows.columns))

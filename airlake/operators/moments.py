@@ -70,9 +70,7 @@ class LinearModel:
     weights: dict[str, float]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, inputs: Sequence[str], target: str, penalty: float = 1e-4
-    ) -> "LinearModel | None":
+    def fit(cls, rows: DataFrame, inputs: Sequence[str], target: str, penalty: float = 1e-4) -> "LinearModel | None":
         """Fit values near 0 by ridge regression, in one pass over all rows; None if there are none.
 
         The figures are rounded, so that the order in which tasks finish does not show in predictions.

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from airlake.sources.folders import materialize
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group, `n_values` and the value at position `ceil(n_values * percent / 100)` for each percent.
 
     `value` is a non-null decimal. The first pass counts values by their whole part and finds the few whole

@@ -183,9 +183,7 @@ def decayed_mean(rows: DataFrame, keys: Sequence[str], position: str, value: str
     blocked = rows.withColumn("_start", _block_of(at, block) * block)
     in_block = Window.partitionBy(*keys, "_start").orderBy(position)
     previous = F.lag(position).over(in_block)
-    gains = blocked.withColumn(
-        "_gain", F.when(previous.isNotNull(), gain(at, previous, F.col(value))).otherwise(0.0)
-    )
+    gains = blocked.withColumn("_gain", F.when(previous.isNotNull(), gain(at, previous, F.col(value))).otherwise(0.0))
 
     # The gain of a block's first row depends on where the block before it ended.
     blocks = gains.groupBy(*keys, "_start").agg(
@@ -195,9 +193,7 @@ def decayed_mean(rows: DataFrame, keys: Sequence[str], position: str, value: str
         F.sum("_gain").alias("later_gains"),
     )
     in_series = Window.partitionBy(*keys).orderBy("_start")
-    blocks = blocks.withColumn(
-        "first_gain", gain(F.col("first"), F.lag("last").over(in_series), F.col("first_value"))
-    )
+    blocks = blocks.withColumn("first_gain", gain(F.col("first"), F.lag("last").over(in_series), F.col("first_value")))
     totals = F.collect_list(F.struct("_start", (F.col("first_gain") + F.col("later_gains")).alias("gains")))
     opening = F.aggregate(
         totals.over(in_series.rowsBetween(-_BLOCKS_REMEMBERED, -1)),

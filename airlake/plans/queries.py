@@ -250,9 +250,7 @@ def star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_flat(Dataset(spark, data_dir).star(), new_folder(spark, "flat"))
 
 
-def daily_summary_refresh(
-    spark: SparkSession, data_dir: str, first_until: datetime = FIRST_SUMMARY_UNTIL
-) -> DataFrame:
+def daily_summary_refresh(spark: SparkSession, data_dir: str, first_until: datetime = FIRST_SUMMARY_UNTIL) -> DataFrame:
     """Summarise the facts before `first_until` by city and day, then refresh that with the later ones."""
     data = Dataset(spark, data_dir)
     facts, is_later = data.star().timed_facts(), hour_start(F.col("epoch_hour")) >= F.lit(first_until)

@@ -13,7 +13,7 @@ _ESTIMATES = ("est_cities", "est_clean_rows", "est_facts")
 _REGISTER_BITS = 14
 
 
-def monthly_quantiles(readings: DataFrame, accuracy: int = 2000) -> DataFrame:
+def monthly_quantiles(readings: DataFrame, accuracy: int = 5000) -> DataFrame:
     """Quantiles of each pollutant's finite, non-negative values per month, right to 1/`accuracy` in rank."""
 
     def profile(name: str):

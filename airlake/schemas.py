@@ -41,7 +41,5 @@ EXCHANGE = f"ville STRING, pays STRING, {_POSITION}, date_heure TIMESTAMP, {_MEA
 CSV_LINES = "line_no BIGINT, line_text STRING"
 
 STAGED_CITIES = f"row_no BIGINT, name STRING, country STRING, {_POSITION}"
-STAGED_HOURS = (
-    "row_no BIGINT, date DATE, hour INT, day_of_week STRING, is_weekend BOOLEAN, month INT, year INT"
-)
+STAGED_HOURS = "row_no BIGINT, date DATE, hour INT, day_of_week STRING, is_weekend BOOLEAN, month INT, year INT"
 STAGED_FACTS = f"row_no BIGINT, id_time BIGINT, id_city BIGINT, {_MEASURES}"

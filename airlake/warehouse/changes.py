@@ -25,9 +25,7 @@ class IntegrityError(Exception):
     """A load would leave the warehouse breaking its own rules."""
 
 
-def dimension_changes(
-    rules: TableRules, rows: DataFrame, stored: DataFrame, order: Sequence[str] = ()
-) -> DataFrame:
+def dimension_changes(rules: TableRules, rows: DataFrame, stored: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Unseen keys are inserted with their first row in `order`. Stored rows never change."""
     first = keep_first(rows.select(*(field.name for field in rules.fields), *order), rules.key, order)
     known = first.drop(*order).join(stored.select(rules.id, *rules.key), list(rules.key), "left")

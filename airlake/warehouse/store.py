@@ -54,9 +54,7 @@ class Warehouse:
         self.folder = Folder(spark, path)
         self.cities = Table(spark, f"{path}/{DIM_CITY.name}", DIM_CITY.schema())
         self.hours = Table(spark, f"{path}/{DIM_TIME.name}", DIM_TIME.schema())
-        self.facts = PartitionedTable(
-            spark, f"{path}/{FACT_AQI.name}", FACT_AQI.schema(), "date", "id_city", layout
-        )
+        self.facts = PartitionedTable(spark, f"{path}/{FACT_AQI.name}", FACT_AQI.schema(), "date", "id_city", layout)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
     def table(self, rules: TableRules) -> Table:

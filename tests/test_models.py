@@ -110,6 +110,13 @@ def test_there_are_no_more_clusters_than_profiles(spark):
     assert rows_of(found, "id_city", "cluster_no") == [(n, n % 2 + 1) for n in range(6)]
 
 
+def test_rare_profiles_get_clusters_beside_a_very_common_one(spark):
+    facts = spark.range(3000).selectExpr(
+        "id AS id_city", *(f"CAST(5 + least(id, 4) / 10000 AS DECIMAL(10,4)) AS {name}" for name in ALL)
+    )
+    assert rows_of(clusters.city_types(facts), "count(DISTINCT cluster_no)") == [(4,)]
+
+
 def test_steady_periods_equal_a_search_of_all_cuts(spark):
     def cost(values):
         return np.var(values) * len(values)
@@ -173,6 +180,16 @@ def test_predictions_without_anything_to_train_on(star):
     assert rows_of(prediction.forecast_fine_particles(star, early), "every(forecast = pm2_5)") == [(True,)]
 
 
+@pytest.mark.parametrize("level", [0, 7])
+def test_models_cope_with_a_single_training_fact_and_constant_values(spark, level):
+    constant = {"id_city": 1, "aqi": 2, **dict.fromkeys(ALL, level)}
+    star = star_of(spark, [{**constant, "start": at(day)} for day in ("2024-02-29", "2024-03-01")])
+    assert rows_of(prediction.classify_index(star, CUTOFF), "predicted_aqi") == [(2,)]
+    assert rows_of(prediction.impute_coarse_particles(star, CUTOFF), "round(estimate, 3)") == [(level,)]
+    shares = apportionment.apportion(star, apportionment.learn_sources(star.facts))
+    assert rows_of(shares, "round(sum(pm10), 3)") == [(2 * level,)]
+
+
 def test_the_predictions_also_hold_on_the_sample_data(spark, data_root):
     star = Dataset(spark, str(data_root / "sf0.1")).star()
     commonest = star.timed_facts().where(F.col("date") < CUTOFF).select(F.mode("aqi")).first()[0]
