@@ -31,13 +31,12 @@ def triage(documents: DataFrame, registry: DataFrame) -> DataFrame:
     of a reading comes from the registry, because the coordinates in payloads drift. Unreadable documents and
     incomplete entries get a `reason` and a `record` for the quarantine.
     """
-    flat = entries(with_payload(documents).withColumn("readable", F.col("payload").isNotNull()))
-    unreadable = ~F.col("readable")
+    # The JSON text goes no further than this, so it is neither repeated per entry nor shuffled by the join.
+    whole_record = F.when(F.col("payload").isNull(), F.to_json(F.struct("file_path", "call_id", "content")))
+    flat = entries(with_payload(documents).withColumn("whole_record", whole_record).drop("content"))
+    unreadable = F.col("whole_record").isNotNull()
     incomplete = F.col("pos").isNotNull() & ~is_complete(F.col("entry"))
-    record = F.when(unreadable, F.to_json(F.struct("file_path", "call_id", "content"))).when(
-        incomplete, F.to_json(F.struct("file_path", "call_id", "pos", "entry"))
-    )
-    # The JSON text is dropped before the join, which has to shuffle if the registry is large.
+    entry_record = F.when(incomplete, F.to_json(F.struct("file_path", "call_id", "pos", "entry")))
     parsed = flat.select(
         "city_slug",
         "fetched_at",
@@ -46,7 +45,7 @@ def triage(documents: DataFrame, registry: DataFrame) -> DataFrame:
         "pos",
         *reading_columns(),
         F.when(unreadable, "unreadable").when(incomplete, "incomplete").alias("reason"),
-        record.alias("record"),
+        F.coalesce("whole_record", entry_record).alias("record"),
     )
     registered = F.col("city").isNotNull()
     state = F.coalesce("reason", F.when(F.col("pos").isNull(), "no_entries").otherwise("ok"))

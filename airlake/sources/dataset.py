@@ -1,4 +1,7 @@
-"""A folder of Parquet snapshots of every stage, `<table>.parquet` each. The named queries run on one."""
+"""A folder of Parquet snapshots of the pipeline's stages. The named queries run on one.
+
+Each is called `<table>.parquet` or just `<table>`, so a stored warehouse is such a folder too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -7,7 +10,7 @@ from airlake import schemas
 from airlake.session import configure
 from airlake.sources.clean_csv import from_exchange
 from airlake.sources.folders import Folder
-from airlake.sources.tables import Layout
+from airlake.sources.tables import PARTITION, Layout
 from airlake.warehouse.rules import DIM_CITY, DIM_TIME, FACT_AQI, TABLES, TableRules
 from airlake.warehouse.star import Star
 
@@ -23,14 +26,17 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
-        self.path = path.rstrip("/")
+        self.folder = Folder(spark, path)
+
+    def _entry(self, table: str) -> str:
+        return table if self.folder.exists(table) else f"{table}.parquet"
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(f"{self.folder.path}/{self._entry(table)}").drop(PARTITION)
 
     def layout_for(self, table: str) -> Layout:
         """A layout that suits a stored table about as large as this snapshot."""
-        return Layout.for_volume(Folder(self.spark, self.path).size(f"{table}.parquet"))
+        return Layout.for_volume(self.folder.size(self._entry(table)))
 
     def registry(self) -> DataFrame:
         """The monitored cities, one row per `city_slug`."""

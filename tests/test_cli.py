@@ -42,6 +42,8 @@ def test_an_hourly_run_then_a_backfill_and_a_refresh(lake, capsys):
     assert shown(capsys) == [["2024-02-20", "3.0"], ["2024-03-01", "2.0"]]
     main(["sql", lake, "SELECT country, count(*) FROM fact_aqi JOIN dim_city USING (id_city) GROUP BY 1 ORDER BY 2"])
     assert shown(capsys) == [["Sudland, The", "1"], ["Norland", "2"]]
+    main(["query", f"{lake}/warehouse", "coverage_gaps"])
+    assert shown(capsys) == [["Alder", "Norland", "2024-02-20 01:00:00", "2024-03-01 09:00:00", "249"]]
 
 
 def test_a_named_query_is_written_to_parquet(spark, data_root, tmp_path):
