@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from airlake.functions import clock, numbers, paths
+from airlake.schemas import CSV_LINES
+from airlake.sources.clean_csv import parse_lines
 from airlake.sources.payloads import flatten, with_payload
 from airlake.warehouse.rules import MEASURE_FIELDS, conform
 from tests.awkward_data import BAD_DOCUMENTS, EMPTY_DOCUMENTS
@@ -44,6 +46,20 @@ def test_a_file_path_gives_back_its_slug_and_fetch_time(spark):
     ]
 
 
+def test_a_name_without_a_real_time_has_no_fetch_time(spark):
+    stamps = ["20230229T000000", "20240301T240000", "20240301T235960", "00000101T000000", "120240301T000000"]
+    rows = frame(spark, "path STRING", [(f"raw/a/a_{stamp}.json",) for stamp in stamps])
+    assert set(rows_of(rows.select(paths.fetch_time_of("path")))) == {(None,)}
+
+
+def test_very_long_texts_are_parsed_whole(spark):
+    name = 'a""b,' * 100_000
+    line = frame(spark, CSV_LINES, [(1, f'"{name}",B,1,2,2024-03-01 00:00:00+00:00,1,,,,,,,,')])
+    assert rows_of(parse_lines(line), "length(ville)") == [(400_000,)]
+    history = frame(spark, "content STRING", [(payload(*[entry("2024-03-01")] * 20_000),)])
+    assert rows_of(flatten(history), "max(pos)") == [(19_999,)]
+
+
 def test_only_one_strict_json_object_of_the_right_shape_is_readable(spark):
     # Made-up damage, including some that lenient parsers let through.
     bad = [*BAD_DOCUMENTS, None, '{"coord": {"lat": NaN}}', '{"list": [{},]}', "{},{}", '{}],"closed":true']

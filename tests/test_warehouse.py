@@ -100,6 +100,14 @@ def test_csv_files_load_in_order_into_a_reset_warehouse(warehouse, tmp_path):
     assert rows_of(warehouse.quarantine.read(), "reason") == [("malformed",)]
 
 
+def test_the_first_and_last_possible_years_load(spark, tmp_path):
+    times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
+    lines = frame(spark, schemas.CSV_LINES, enumerate(f"A,B,1,2,{time}+00:00,1,,,,,,,," for time in times))
+    warehouse = Warehouse(spark, str(tmp_path))
+    load_csv(lines, warehouse)
+    assert rows_of(warehouse.star().flat(), "date", "hour", "day_of_week") == [hour_row(0, at(t))[1:4] for t in times]
+
+
 def test_a_range_of_dates_reads_only_its_partitions(warehouse, tmp_path):
     # Made-up damage to January's files, which would raise if they were opened.
     for file in files_in(tmp_path / "fact_aqi/part=2024-01"):
