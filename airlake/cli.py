@@ -54,6 +54,8 @@ class _Commands:
     def create(self):
         """Drop the warehouse's tables and create them again, empty."""
         warehouse = self._warehouse()
+        if not self.options.drop and not warehouse.facts.read().isEmpty():
+            raise SystemExit(f"{warehouse.folder.path} holds facts; add --drop to discard them")
         warehouse.create()
         return warehouse.describe()
 
@@ -74,7 +76,7 @@ class _Commands:
     def refresh(self):
         """Bring the warehouse up to date from the raw documents that are new since the last refresh."""
         files = file_documents(stream_file_tree(self.spark, self._path("raw")))
-        job = WarehouseRefresh(self._path("refresh"), self._registry(), self._warehouse())
+        job = WarehouseRefresh(self._path("refresh"), self._registry, self._warehouse())
         job.start(files.unionByName(self._zone().stream_documents()), self.options.every).awaitTermination()
 
     def publish(self):
@@ -180,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--windows", type=int, default=collect.N_WINDOWS, help="how many 30-day windows")
     backfill.add_argument("--only-gaps", action="store_true", help="ask only for hours that the warehouse lacks")
     command(_Commands.clean, registry)
-    command(_Commands.create)
+    command(_Commands.create).add_argument("--drop", action="store_true", help="even if it holds facts")
     command(_Commands.load).add_argument("--csv", help="CSV files in the exchange format, possibly damaged")
     command(_Commands.hourly, registry, provider)
     command(_Commands.refresh, registry).add_argument("--every", help="keep running, such as every '1 hour'")

@@ -142,12 +142,15 @@ class PartitionedTable(Table):
         prefix = f"{PARTITION}="
         stored = next((name for name in self.folder.names() if name.startswith(prefix)), None)
         self.layout = Layout.of_partition(stored.removeprefix(prefix)) if stored else layout
-        self._partition = self.layout.partition(time, city)
+        self._layout_when_new = layout
+        self._located_by = (time, city)
         self._file_order = [name for name in (PARTITION, *sort_first, city, time) if name in self.schema.names]
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the partition column to rows that lack it."""
-        return rows if PARTITION in rows.columns else rows.withColumn(PARTITION, self._partition)
+        if PARTITION in rows.columns:
+            return rows
+        return rows.withColumn(PARTITION, self.layout.partition(*self._located_by))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which rows fall. There are at most as many as periods times buckets."""
@@ -168,7 +171,8 @@ class PartitionedTable(Table):
         return self.read().where(F.substring_index(PARTITION, "_", 1).between(*periods))
 
     def reset(self) -> None:
-        """Replace the table by an empty one. One empty partition shows its schema and layout."""
+        """Replace the table by a new, empty one. One empty partition shows its schema and layout."""
+        self.layout = self._layout_when_new
         self.overwrite(no_rows(self.spark, self.schema))
         first_partition = self.layout.partition(F.timestamp_seconds("id"), "id")
         self._blank(self.spark.range(1).select(first_partition).first()[0])

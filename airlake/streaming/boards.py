@@ -10,7 +10,7 @@ from airlake.schemas import DELIVERY, DELIVERY_ORDER, PLACE
 from airlake.sources.folders import Staging
 from airlake.sources.provider import endpoint, succeeded
 from airlake.sources.tables import MONTHLY, PARTITION, Layout, PartitionedTable
-from airlake.streaming.job import StreamJob
+from airlake.streaming.job import Registry, StreamJob, current
 
 _LATEST_IN_HOUR = ("observed_at", *DELIVERY_ORDER)
 _FEED_READING = f"city_slug STRING, observed_at TIMESTAMP, aqi INT, pm2_5 DOUBLE, {DELIVERY}"
@@ -22,14 +22,14 @@ class DailyIndex(StreamJob):
     _HOURS = f"city STRING, country STRING, hour BIGINT, observed_at TIMESTAMP, aqi INT, {DELIVERY}"
     _DAYS = "city STRING, country STRING, date DATE, n_hours INT, avg_aqi DOUBLE, max_aqi INT"
 
-    def __init__(self, spark: SparkSession, path: str, registry: DataFrame, layout: Layout = MONTHLY):
+    def __init__(self, spark: SparkSession, path: str, registry: Registry, layout: Layout = MONTHLY):
         super().__init__(spark, path)
         self.registry = registry
         self.hours = PartitionedTable(spark, f"{path}/hours", self._HOURS, "observed_at", "city", layout)
         self.days = PartitionedTable(spark, f"{path}/days", self._DAYS, "date", "city", self.hours.layout)
 
     def absorb(self, batch: DataFrame) -> None:
-        readings = batch.join(self.registry, "city_slug").withColumn("hour", epoch_hour("observed_at"))
+        readings = batch.join(current(self.registry), "city_slug").withColumn("hour", epoch_hour("observed_at"))
         partitions = self.hours.merge_latest(readings, [*PLACE, "hour"], _LATEST_IN_HOUR)
         days = (
             self.hours.read(partitions)

@@ -7,6 +7,7 @@ every job exactly-once.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from airlake.session import configure
 from airlake.sources.folders import Staging
 
+# A job that runs for long is best given a function that reads the registry, to see cities added meanwhile.
+Registry = DataFrame | Callable[[], DataFrame]
+
+
+def current(registry: Registry) -> DataFrame:
+    """The registry for the batch at hand."""
+    return registry if isinstance(registry, DataFrame) else registry()
+
 
 class StreamJob(ABC):
     """Keeps the tables below `path` current from a stream. Its progress is saved there too."""

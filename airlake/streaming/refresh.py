@@ -9,7 +9,7 @@ from airlake.session import concurrently
 from airlake.sources.folders import Staging
 from airlake.sources.raw_zone import LandingZone, judge_calls
 from airlake.sources.tables import MONTHLY, PARTITION, Layout
-from airlake.streaming.job import StreamJob
+from airlake.streaming.job import Registry, StreamJob, current
 from airlake.warehouse.store import Warehouse
 
 
@@ -33,13 +33,13 @@ class RawLanding(StreamJob):
 class CleanUpsert(StreamJob):
     """Keeps a `CleanTable` from a stream of unpacked readings. Those of unregistered slugs are dropped."""
 
-    def __init__(self, spark: SparkSession, path: str, registry: DataFrame, layout: Layout = MONTHLY):
+    def __init__(self, spark: SparkSession, path: str, registry: Registry, layout: Layout = MONTHLY):
         super().__init__(spark, path)
         self.registry = registry
         self.clean = CleanTable(spark, f"{path}/clean", layout)
 
     def absorb(self, batch: DataFrame) -> None:
-        self.clean.absorb(batch.join(self.registry, "city_slug"))
+        self.clean.absorb(batch.join(current(self.registry), "city_slug"))
 
     def result(self) -> DataFrame:
         return self.clean.read().drop(PARTITION, "call_id")
@@ -52,7 +52,7 @@ class WarehouseRefresh(StreamJob):
     the last acceptable reading of an hour unfit to store, the hour's fact is withdrawn.
     """
 
-    def __init__(self, path: str, registry: DataFrame, warehouse: Warehouse):
+    def __init__(self, path: str, registry: Registry, warehouse: Warehouse):
         super().__init__(warehouse.spark, path)
         self.registry = registry
         self.warehouse = warehouse
@@ -60,7 +60,7 @@ class WarehouseRefresh(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         with Staging(self.spark) as staging:
-            triaged = staging.keep(triage(batch, self.registry))
+            triaged = staging.keep(triage(batch, current(self.registry)))
             readings = readings_of(triaged)
             partitions, _ = concurrently(
                 self.spark, lambda: self.clean.absorb(readings), lambda: self.warehouse.quarantine.add("raw", triaged)

@@ -16,7 +16,7 @@ from airlake.functions.clock import SECOND_MICROS, utc_date
 from airlake.operators.timeline import merge_spans
 from airlake.schemas import BAD_LEVELS, DELIVERY, DELIVERY_ORDER, GOOD_LEVELS
 from airlake.sources.tables import DAY_IN_PARTITION, MONTHLY, PARTITION, Layout, PartitionedTable, Table
-from airlake.streaming.job import StreamJob
+from airlake.streaming.job import Registry, StreamJob, current
 
 
 class _SpellJob(StreamJob):
@@ -105,12 +105,12 @@ class BadAirAlerts(_SpellJob):
     _READING = f"city_slug STRING, observed_at TIMESTAMP, aqi INT, {DELIVERY}"
     _STRETCH = "city_slug STRING, raised_at TIMESTAMP, cleared_at TIMESTAMP, n_bad BIGINT, max_aqi INT"
 
-    def __init__(self, spark: SparkSession, path: str, registry: DataFrame, layout: Layout = MONTHLY):
+    def __init__(self, spark: SparkSession, path: str, registry: Registry, layout: Layout = MONTHLY):
         super().__init__(spark, path, layout, self._READING, "observed_at", self._STRETCH)
         self.registry = registry
 
     def absorb(self, batch: DataFrame) -> None:
-        self._update(batch.join(self.registry, "city_slug", "left_semi"), DELIVERY_ORDER)
+        self._update(batch.join(current(self.registry), "city_slug", "left_semi"), DELIVERY_ORDER)
 
     def _cut(self, events: DataFrame) -> DataFrame:
         bad = F.col("aqi").isin(*BAD_LEVELS)

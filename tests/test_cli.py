@@ -5,7 +5,8 @@ import pytest
 from airlake import schemas
 from airlake.cli import main
 from airlake.sources.registry import read_registry
-from tests.builders import at, entry, frame, payload, raw_file, rows_of
+from airlake.warehouse.store import Warehouse
+from tests.builders import at, entry, frame, payload, raw_file, rows_of, star_of
 
 REGISTRY_CSV = 'city,country,latitude,longitude\nAlder,Norland,48.8,2.3\nNew Birch,"Sudland, The",28.6,77.2\n'
 
@@ -46,6 +47,22 @@ def test_an_hourly_run_then_a_backfill_and_a_refresh(lake, capsys):
     assert shown(capsys) == [["Alder", "Norland", "2024-02-20 01:00:00", "2024-03-01 09:00:00", "249"]]
 
 
+def test_stored_facts_are_dropped_only_on_request(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.restore(star_of(spark, [{"id_city": 1, "start": at("2024-03-01")}]))
+    with pytest.raises(SystemExit, match="--drop"):
+        main(["create", str(tmp_path)])
+    assert warehouse.facts.read().count() == 1
+    main(["create", str(tmp_path), "--drop"])
+    assert warehouse.facts.read().isEmpty()
+
+
+@pytest.mark.parametrize("command", ["ranking", "load"])
+def test_a_mistyped_lake_is_an_error(spark, tmp_path, command):
+    with pytest.raises(SystemExit, match="does not exist"):
+        main([command, str(tmp_path / "lkae")])
+
+
 def test_a_named_query_is_written_to_parquet(spark, data_root, tmp_path):
     main(["query", str(data_root / "sf0.001"), "volume_reconciliation", "--output", str(tmp_path / "out")])
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "n_facts > 0") == [(True,)]

@@ -7,7 +7,7 @@ from airlake import schemas
 from airlake.sources.raw_zone import file_documents
 from airlake.sources.tables import Layout
 from airlake.streaming.boards import DailyIndex, FeedStatus, FetchHealth, LiveHistoryMatch
-from airlake.streaming.refresh import RawLanding, WarehouseRefresh
+from airlake.streaming.refresh import CleanUpsert, RawLanding, WarehouseRefresh
 from airlake.streaming.spells import BadAirAlerts, FeedSessions
 from airlake.warehouse.store import Warehouse
 from tests.builders import at, entry, frame, raw_file, registry, rows_of
@@ -75,6 +75,14 @@ def test_a_better_reading_replaces_its_hour_in_the_daily_index(spark, tmp_path):
     assert rows_of(job.result(), "n_hours", "avg_aqi") == [(2, 2.0)]
 
 
+def test_a_city_counts_from_the_batch_after_it_is_registered(spark, tmp_path):
+    versions = iter([registry(spark).limit(0), registry(spark)])
+    job = CleanUpsert(spark, str(tmp_path), lambda: next(versions))
+    feed(job, ("2024-03-01 10:00", 1))
+    feed(job, ("2024-03-01 11:00", 2))
+    assert rows_of(job.result(), "city", "aqi") == [("Alder", 2)]
+
+
 def test_history_matches_a_live_reading_of_a_year_before(spark, tmp_path):
     job = LiveHistoryMatch(spark, str(tmp_path), FINE)
     feed(job, ("2023-03-01 10:20", 2))

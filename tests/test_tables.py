@@ -31,7 +31,8 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     assert files_in(tmp_path / "part=2024-01") == january
 
 
-def test_a_stored_table_keeps_its_layout_even_while_empty(spark, tmp_path):
+def test_only_a_reset_changes_the_layout_of_a_stored_table(spark, tmp_path):
+    merge(table_at(spark, tmp_path), ("a", JANUARY, 1))
     table_at(spark, tmp_path, Layout("day", 4)).reset()
     reopened = table_at(spark, tmp_path)
     (partition,) = merge(reopened, ("a", FEBRUARY, 1))
