@@ -30,8 +30,8 @@ _CELLS_PER_STEP = 1 << 15
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Spaces and punctuation beyond ASCII; then kana and ideographs, which are written without spaces.
-_WIDE_SEPARATORS = "\x85\xa0\xa1\xab\xbb\xbf -⁯　-〿！-／：-？"
-_UNSPACED = "぀-ヿ㐀-鿿"
+_WIDE_SEPARATORS = r"\x85\xa0\xa1\xab\xbb\xbf\u2000-\u206f\u3000-\u303f\uff01-\uff0f\uff1a-\uff1f"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WIDE = re.compile(f"[{_WIDE_SEPARATORS}{_UNSPACED}]")
 
 
@@ -130,7 +130,8 @@ class Decontaminator:
     def _seeds(self, items: DataFrame) -> DataFrame:
         """Each `seed` of each `item`, with its first and last place there."""
         ngrams = items.select("item", F.size("words").alias("length"), F.posexplode("ngrams").alias("at", "seed"))
-        seeds = ngrams.groupBy("seed", "item", "length").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+        places = (F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+        seeds = ngrams.groupBy("seed", "item", "length").agg(*places)
         counted = seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("n_items")), "seed")
         allowed = F.greatest(F.min("n_items").over(Window.partitionBy("item")), F.lit(self.template_items))
         return counted.withColumn("allowed", allowed).where("n_items <= allowed").drop("n_items", "allowed")
@@ -193,8 +194,10 @@ class Decontaminator:
         starts, widths = offsets_of(lengths)[rows] + low, high - low
         for some in bounded_slices(widths, _CELLS_PER_STEP):
             items, item_lengths = flat_lists(candidates[some].field("words"))
-            scores, first, end = align(words[ranges(starts[some], widths[some])].view(np.int64), widths[some], items, item_lengths)
-            needed = np.clip(self.item_share * item_lengths, np.minimum(item_lengths, self.short_match), self.long_match)
+            passages = words[ranges(starts[some], widths[some])].view(np.int64)
+            scores, first, end = align(passages, widths[some], items, item_lengths)
+            least = np.minimum(item_lengths, self.short_match)
+            needed = np.clip(self.item_share * item_lengths, least, self.long_match)
             alignments = {
                 "row_key": batch["row_key"].take(rows[some]),
                 "doc_id": batch["doc_id"].take(rows[some]),

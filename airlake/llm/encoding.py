@@ -75,7 +75,8 @@ class TextEncoder:
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(added.content.encode())
-        self._pieces, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._pieces = pa.array([], pa.binary())
+        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts among them. Null is empty."""

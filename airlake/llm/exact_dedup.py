@@ -167,8 +167,8 @@ def _passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, stop in pairwise(np.unique([0, *filters, len(batch)])):
             head = batch[start : start + 1].to_pylist()[0]
             if head["cells"] is not None:
-                layout = FuseLayout(head["n_keys"], head["seed"])
-                shard, current, start = head["shard"], FuseFilter(layout, np.frombuffer(head["cells"], "<u2")), start + 1
+                current = FuseFilter(FuseLayout(head["n_keys"], head["seed"]), np.frombuffer(head["cells"], "<u2"))
+                shard, start = head["shard"], start + 1
             if current:
                 digests = batch[start:stop]
                 passed = current.may_contain(digests["key"].to_numpy()[:, None])

@@ -31,7 +31,7 @@ _HASH_MULTIPLIER = 0x9E3779B1
 _POSITIONS_PER_STEP = 1 << 14
 # Evidence is averaged over a text's length plus this, so very short texts get modest margins.
 _PRIOR_LENGTH = 8
-_EPOCHS, _EXCERPTS_PER_STEP, _LEARNING_RATE = 3, 256, 0.5
+_EPOCHS, _LEAST_STEPS, _EXCERPTS_PER_STEP, _LEARNING_RATE = 3, 32, 256, 0.5
 _PREDICTION = "STRUCT<lang_pred STRING, score DOUBLE, ambiguous BOOLEAN>"
 
 
@@ -86,12 +86,13 @@ def _margins(weights: np.ndarray, points: np.ndarray, lengths: np.ndarray) -> np
     return sums / (lengths + _PRIOR_LENGTH)[:, None]
 
 
-def _fit_bits(excerpts: np.ndarray, bits: np.ndarray, importance: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _fit_bits(excerpts: np.ndarray, bits: np.ndarray, importance: np.ndarray, seed: int) -> np.ndarray:
     """One logistic regression per column of `bits`, side by side, by AdaGrad."""
     weights = np.zeros((1 << _FEATURE_BITS, bits.shape[1]), np.float32)
     squares = np.full_like(weights, 1e-4)
+    random, n_steps = np.random.default_rng(seed), max(len(bits) // _EXCERPTS_PER_STEP, min(len(bits), _LEAST_STEPS))
     for _ in range(_EPOCHS):
-        for rows in np.array_split(random.permutation(len(bits)), max(len(bits) // _EXCERPTS_PER_STEP, min(len(bits), 32))):
+        for rows in np.array_split(random.permutation(len(bits)), n_steps):
             points, lengths = _letters(excerpts[rows])
             doubt = np.exp(-np.logaddexp(0, bits[rows] * _margins(weights, points, lengths)))
             pull = bits[rows] * doubt * (importance[rows] / (lengths + _PRIOR_LENGTH))[:, None]
@@ -126,7 +127,7 @@ class LanguageModel(NamedTuple):
         excerpts = np.array([excerpt for row in sample for excerpt in row.excerpts], object)
         labels = np.repeat([languages.index(row.lang) for row in sample], len(EXCERPT_LENGTHS))
         n_examples = np.bincount(labels)
-        weights = _fit_bits(excerpts, code[labels], n_examples.mean() / n_examples[labels], np.random.default_rng(seed))
+        weights = _fit_bits(excerpts, code[labels], n_examples.mean() / n_examples[labels], seed)
 
         n_right = np.ones_like(code)
         np.add.at(n_right, labels, code[labels] * _margins(weights, *_letters(excerpts)) > 0)
@@ -143,15 +144,17 @@ class LanguageModel(NamedTuple):
 
     def predict(self, texts: pa.Array, min_lead: float = MIN_LEAD) -> pa.StructArray:
         """The `lang_pred`, `score` and `ambiguous` of each text, as `identify_languages` describes them."""
+        # Two leading zeros stand for no language, so that there is always a winner and a runner-up.
         chances = np.zeros((len(texts), len(self.languages) + 2))
-        readable = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False)) if self.languages else []
-        readable = np.asarray(readable, np.int64)
+        has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+        readable = np.flatnonzero(has_letter & bool(self.languages))
         for some in bounded_slices(pc.binary_length(texts.take(readable)).to_numpy(), TEXT_BYTES_PER_STEP // 4):
             margins = _margins(self.weights, *_letters(texts.take(readable[some]).to_pylist()))
             chances[readable[some], 2:] = self.decode(margins)
         runner_up, score = np.sort(chances, axis=1)[:, -2:].T.round(6)
         names = pa.array([UNDETERMINED, UNDETERMINED, *self.languages]).take(chances.argmax(axis=1))
-        return pa.StructArray.from_arrays([names, score, score - runner_up < min_lead], ["lang_pred", "score", "ambiguous"])
+        ambiguous = (score == 0) | (score - runner_up < min_lead)
+        return pa.StructArray.from_arrays([names, score, ambiguous], ["lang_pred", "score", "ambiguous"])
 
 
 def _training_sample(docs: DataFrame, sample_rows: int, seed: int) -> DataFrame:

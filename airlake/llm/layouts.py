@@ -12,7 +12,7 @@ from html import escape
 
 from airlake.llm.markup import CUES
 
-MAIN_MARK = ""
+MAIN_MARK = "\N{OBJECT REPLACEMENT CHARACTER}"
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "content": "article"}
 _PLAIN_NAMES = "block box col column container grid holder inner item layout outer page panel row wrap wrapper".split()
@@ -25,6 +25,21 @@ _STOCK_PHRASES = {
     "sidebar": ("Related", "Read more", "Most popular", "See also"),
     "extras": ("Share this:", "Tags:", "Posted by"),
 }
+# What an article holds besides paragraphs: the element around it, its items, their most, and their mean words.
+_ARTICLE_BLOCKS = (
+    *(("{}", f"<h{level}>{{}}</h{level}>", 1, 5) for level in (2, 2, 2, 3, 3, 4, 5, 6)),
+    ("<ul>{}</ul>", "<li>{}</li>", 5, 10),
+    ("<ul>{}</ul>", "<li>{}</li>", 3, 30),
+    ("<ol>{}</ol>", "<li>{}</li>", 5, 10),
+    ("<blockquote>{}</blockquote>", "<p>{}</p>", 2, 25),
+    ("{}", "<blockquote>{}</blockquote>", 1, 25),
+    ("{}", "<pre>{}</pre>", 1, 20),
+    ("<dl>{}</dl>", "<dt>{0}</dt><dd>{0}</dd>", 2, 6),
+    ("<table><tbody>{}</tbody></table>", "<tr><td>{0}</td><td>{0}</td></tr>", 3, 4),
+    ("<table>{}</table>", "<caption>{0}</caption><thead><tr><th>{0}</th></tr></thead><tr><td>{0}</td></tr>", 1, 4),
+    ("<figure><img>{}</figure>", "<figcaption>{}</figcaption>", 1, 8),
+    ("<details>{}</details>", "<summary>{0}</summary><p>{0}</p>", 1, 8),
+)
 
 
 class PageMaker:
@@ -37,19 +52,19 @@ class PageMaker:
 
     def page(self) -> str:
         """The HTML of another page."""
-        choose = self._random.choice
+        choose, maybe = self._random.choice, self._maybe
         self._styles = choose([["tag"], ["tag", "name"], ["name"], ["name"], ["none"], ["tag", "name", "none"]])
-        column = self._maybe(0.1, self._menu) + self._maybe(0.15, self._box, "advert") + self._maybe(0.96, self._article)
-        column += self._shuffled(self._maybe(0.2, self._sidebar), self._maybe(0.2, self._box, "advert"))
-        column += self._maybe(0.5, self._comments) + self._maybe(0.2, self._form)
+        column = maybe(0.1, self._menu) + maybe(0.15, self._box, "advert") + maybe(0.96, self._article)
+        column += self._shuffled(maybe(0.2, self._sidebar), maybe(0.2, self._box, "advert"))
+        column += maybe(0.5, self._comments) + maybe(0.2, self._form)
         if self._chance(0.4):
             column = self._part("content", column, "main")
-        columns = [self._maybe(0.25, self._sidebar), column, self._maybe(0.4, self._sidebar)]
+        columns = [maybe(0.25, self._sidebar), column, maybe(0.4, self._sidebar)]
         if self._chance(0.12):
             columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
-        top = self._shuffled(self._maybe(0.6, self._header), self._maybe(0.7, self._menu), self._maybe(0.3, self._box, "notice"))
-        bottom = self._shuffled(self._maybe(0.85, self._footer), self._maybe(0.2, self._box, "notice"))
-        page = top + self._maybe(0.3, self._box, "advert") + self._wrapped("".join(columns)) + bottom
+        top = self._shuffled(maybe(0.6, self._header), maybe(0.7, self._menu), maybe(0.3, self._box, "notice"))
+        bottom = self._shuffled(maybe(0.85, self._footer), maybe(0.2, self._box, "notice"))
+        page = top + maybe(0.3, self._box, "advert") + self._wrapped("".join(columns)) + bottom
         if self._chance(0.06) and "none" not in self._styles:
             return choose([f"<form>{page}</form>", f'<div class="page-sidebar-layout">{page}</div>'])
         return self._part("content", page, "div") if self._chance(0.08) else self._wrapped(page)
@@ -102,7 +117,8 @@ class PageMaker:
         return f'<a href="/">{self._text(mean_words)}</a>'
 
     def _links(self, mean_words: float) -> str:
-        around, item = self._random.choice([("<ul>{}</ul>", "<li>{}</li>")] * 3 + [("{}", "{} | "), ("{}", "<p>{}</p>")])
+        shapes = [("<ul>{}</ul>", "<li>{}</li>")] * 3 + [("{}", "{} | "), ("{}", "<p>{}</p>")]
+        around, item = self._random.choice(shapes)
         return around.format(self._some(1, 7, lambda: item.format(self._link(mean_words))))
 
     def _menu(self) -> str:
@@ -150,48 +166,38 @@ class PageMaker:
         thread = self._some(1, 6, lambda: item.format(author.format(self._text(1)) + body.format(self._text(30))))
         return self._part("comments", self._maybe(0.6, self._heading, "comments") + self._wrapped(thread))
 
+    def _main(self, mean_words: float) -> str:
+        text = MAIN_MARK + self._text(mean_words)
+        return f"{text} {self._link(2)} {self._maybe(0.8, self._text, mean_words)}" if self._chance(0.12) else text
+
+    def _intrusion(self) -> str:
+        if self._chance(0.6):
+            return self._box(self._random.choice(["advert", "extras", "notice"]))
+        return self._random.choice([self._form, self._sidebar, self._menu])()
+
     def _article(self) -> str:
-        choose = self._random.choice
-        paragraph = choose(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br>", '<p class="text">{}</p>', self._plain("{}", "p")])
+        choose, maybe = self._random.choice, self._maybe
+        unusual = ["<div>{}</div>", "{}<br>", '<p class="text">{}</p>', self._plain("{}", "p")]
+        paragraph = choose(unusual) if self._chance(0.33) else "<p>{}</p>"
         mean_words, variety = choose([8, 25, 40, 40, 80]), choose([0, 0.15, 0.4])
-
-        def main(mean: float) -> str:
-            return MAIN_MARK + self._text(mean) + self._maybe(0.12, lambda: f" {self._link(2)} {self._maybe(0.8, self._text, mean)}")
+        announced = "none" not in self._styles
 
         def block() -> str:
             if not self._chance(variety):
-                return paragraph.format(main(mean_words))
-            if "none" not in self._styles and self._chance(0.3):
-                return choose([self._form, self._sidebar, self._menu, *[lambda: self._box(choose(["advert", "extras", "notice"]))] * 4])()
+                return paragraph.format(self._main(mean_words))
+            if announced and self._chance(0.3):
+                return self._intrusion()
             around, item, most, mean = choose(_ARTICLE_BLOCKS)
-            return around.format(self._some(1, most, lambda: item.format(main(mean))))
+            return around.format(self._some(1, most, lambda: item.format(self._main(mean))))
 
         def section() -> str:
             return "".join(block() for _ in range(1 + int(self._random.lognormvariate(1.3, 1.1))))
 
         body = self._some(2, 3, lambda: self._plain(section(), "section")) if self._chance(0.12) else section()
         body = self._part("content", body, "div") if self._chance(0.25) else self._wrapped(body)
-        title = self._maybe(0.85, lambda: "<{0}>{1}</{0}>".format(choose(["h1"] * 5 + ["h2"]), MAIN_MARK + self._text(7)))
-        after = ""
-        if "none" not in self._styles:
-            if self._chance(0.2):
-                title = self._part("header", title + self._maybe(0.5, self._line, 3, "extras"))
-            after = self._maybe(0.15, self._box, "extras") + self._maybe(0.1, self._footer) + self._maybe(0.15, self._comments)
-        return self._part("content", title + body + after)
-
-
-# What an article holds besides paragraphs: the element around it, its items, their most, and their mean words.
-_ARTICLE_BLOCKS = (
-    *(("{}", f"<h{level}>{{}}</h{level}>", 1, 5) for level in (2, 2, 2, 3, 3, 4, 5, 6)),
-    ("<ul>{}</ul>", "<li>{}</li>", 5, 10),
-    ("<ul>{}</ul>", "<li>{}</li>", 3, 30),
-    ("<ol>{}</ol>", "<li>{}</li>", 5, 10),
-    ("<blockquote>{}</blockquote>", "<p>{}</p>", 2, 25),
-    ("{}", "<blockquote>{}</blockquote>", 1, 25),
-    ("{}", "<pre>{}</pre>", 1, 20),
-    ("<dl>{}</dl>", "<dt>{0}</dt><dd>{0}</dd>", 2, 6),
-    ("<table><tbody>{}</tbody></table>", "<tr><td>{0}</td><td>{0}</td></tr>", 3, 4),
-    ("<table>{}</table>", "<caption>{0}</caption><thead><tr><th>{0}</th></tr></thead><tr><td>{0}</td></tr>", 1, 4),
-    ("<figure><img>{}</figure>", "<figcaption>{}</figcaption>", 1, 8),
-    ("<details>{}</details>", "<summary>{0}</summary><p>{0}</p>", 1, 8),
-)
+        title = maybe(0.85, "<{0}>{1}</{0}>".format, choose(["h1"] * 5 + ["h2"]), MAIN_MARK + self._text(7))
+        if announced and self._chance(0.2):
+            title = self._part("header", title + maybe(0.5, self._line, 3, "extras"))
+        if announced:
+            body += maybe(0.15, self._box, "extras") + maybe(0.1, self._footer) + maybe(0.15, self._comments)
+        return self._part("content", title + body)

@@ -10,6 +10,7 @@ from airlake.llm.ragged import offsets_of, owners
 
 _SEQUENCES_PER_STEP = 24
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.02
+_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -73,11 +74,12 @@ class BiLstm(NamedTuple):
             batches = np.array_split(np.argsort(lengths * random.uniform(0.5, 1.5, len(lengths))), n_batches)
             for step, batch in enumerate(random.permutation(n_batches), epoch * n_batches + 1):
                 inputs, labels = (np.concatenate(part) for part in zip(*(examples[n] for n in batches[batch])))
-                rate = _LEARNING_RATE * (1 - step / (epochs * n_batches + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+                unbiased = (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
+                rate = _LEARNING_RATE * unbiased * (1 - step / (epochs * n_batches + 1))
                 gradients = model.gradients(inputs, lengths[batches[batch]], labels)
                 for array, gradient, mean, square in zip(model, gradients, means, squares):
-                    mean += 0.1 * (gradient - mean)
-                    square += 0.01 * (gradient**2 - square)
+                    mean += (1 - _MEAN_DECAY) * (gradient - mean)
+                    square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
                     array -= rate * (mean / (np.sqrt(square) + 1e-6) + _WEIGHT_DECAY * array)
         return model
 

@@ -18,7 +18,7 @@ _BLOCKS = (
     "tbody td tfoot th thead tr ul"
 ).split()
 # Start tags that end an open element of the given names, unless one of `_SCOPES` was opened since.
-_IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+_IMPLIED_ENDS = {tag: group for group in ({"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"}) for tag in group}
 _SCOPES = frozenset("body dl menu ol table ul".split())
 
 # Words that sites commonly put into a class, id or role, by what they announce.
@@ -173,7 +173,8 @@ class LeafParser:
         path, n_linked, n_chars = -1, 0, 0
         for part, element in parts:
             if not part.isspace():
-                path, n_linked, n_chars = path & element.path, n_linked + len(part) * element.linked, n_chars + len(part)
+                path &= element.path
+                n_linked, n_chars = n_linked + len(part) * element.linked, n_chars + len(part)
         block = parts[-1][1].block
         container_of(block).n_chars += n_chars - n_linked
         self._leaves.append(Leaf(text, block, path, n_linked / n_chars, self._fork))

@@ -50,7 +50,8 @@ def source_targets(sizes: DataFrame, weights: DataFrame, volume: float, max_epoc
     shares = sizes.join(positive, F.expr("source <=> weighted"), "left").withColumn(
         "share", F.when(weight > 0, volume_left / weight_left).otherwise(0.0)
     )
-    return shares.select("source", "source_size", F.least(cap, weight * F.max("share").over(everything)).alias("target"))
+    target = F.least(cap, weight * F.max("share").over(everything))
+    return shares.select("source", "source_size", target.alias("target"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, volume: float, max_epochs: float, seed: int = 0) -> DataFrame:

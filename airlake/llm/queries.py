@@ -26,7 +26,12 @@ SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
 
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -62,7 +67,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, beside its source's size and target."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "source")
     plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE), MIX_VOLUME, MAX_EPOCHS)
-    return plan.selectExpr("row.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "row.source")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("row.doc_id", "size", "source_size", "target", taken, "copies", "row.source")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

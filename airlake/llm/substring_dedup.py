@@ -3,7 +3,8 @@
 A gear hash rolls over the UTF-8 bytes of a text, and a chunk ends wherever the hash is lower than anywhere else
 within `radius` bytes. A cut thus depends only on the bytes around it: a passage is cut alike wherever it stands,
 and an insertion disturbs only the chunks that it touches. Compared with testing a mask, this rule keeps chunk
-sizes close to their mean of 2 * `radius` + 1, so little of a short passage is lost at its two ends.
+sizes close to their mean of 2 * `radius` + 1, so little of a short passage is lost at its two ends. A stretch
+without such a low, like one word over and over, is cut at a fixed greatest size.
 
 Chunks are then de-duplicated by digest. The first in the order of `doc_id` and place stays. Later ones go where
 they form a long enough run, so common phrases, and chance collisions of the 64-bit digests, are left alone.
@@ -32,6 +33,7 @@ _ROW_KEY = "row_key STRUCT<id BIGINT, text_hash BIGINT>"
 _SPANS = "ARRAY<STRUCT<start INT, end INT>>"
 _WHITE_SPACE = b" \t\n\v\f\r"
 _LONGEST_WORD = 32
+_LONGEST_CHUNK_RADII = 6
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -54,6 +56,9 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray
     near_border = ranges(offsets - radius, np.full(len(offsets), 2 * radius + GEAR_WINDOW))
     cut[np.clip(near_border, 0, len(data))] = False
     cut[offsets] = True
+    cuts, longest = np.flatnonzero(cut), _LONGEST_CHUNK_RADII * radius
+    n_forced = (np.diff(cuts) - 1) // longest
+    cut[np.repeat(cuts[:-1], n_forced) + longest * ranges(np.ones_like(n_forced), n_forced)] = True
     return np.flatnonzero(cut)[1:]
 
 
@@ -92,8 +97,8 @@ class PassageDeduplicator:
         marked = chunks.drop("id").join(shared, "digest").groupBy("row_no")
         marks = marked.agg(F.collect_list(F.struct("chunk", "first_id")).alias("marks"))
         joined = chunked.drop("digests").join(marks, "row_no", "left").where("marks IS NOT NULL OR size(echoes) > 0")
-        described = joined.withColumn("marks", F.coalesce("marks", F.array())).select(
-            "row_key", "ends", "echoes", F.col("marks.chunk").alias("shared"), F.col("marks.first_id").alias("first_ids")
+        described = joined.withColumn("marks", F.coalesce("marks", F.array())).selectExpr(
+            "row_key", "ends", "echoes", "marks.chunk AS shared", "marks.first_id AS first_ids"
         )
         spans = described.mapInArrow(self._find_runs, f"{_ROW_KEY}, repeated_bytes BIGINT, spans {_SPANS}")
         return spans.distinct()

@@ -62,7 +62,8 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     lengths = rules.select("suffix", F.char_length("prefix").alias("length")).distinct()
     most_labels = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
 
-    parts = urls.select("url", F.split(host_of(F.col("url")), r"\.").alias("labels"), path_of(F.col("url")).alias("path"))
+    url = F.col("url")
+    parts = urls.select(url, F.split(host_of(url), r"\.").alias("labels"), path_of(url).alias("path"))
     depths = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(most_labels)))
     suffix = F.explode(F.transform(depths, lambda depth: F.array_join(F.slice("labels", -depth, depth), ".")))
     probes = parts.withColumn("suffix", suffix).join(lengths, "suffix").withColumn("prefix", F.left("path", "length"))
@@ -81,7 +82,8 @@ def page_links(pages: DataFrame) -> DataFrame:
 
     plain = pages.select(*(F.col(name).cast("string").alias(name) for name in ("url", "html")))
     likely = plain.where(F.col("url").isNotNull() & F.col("html").rlike("(?i)canonical|refresh"))
-    return likely.mapInArrow(find, "url STRING, targets ARRAY<STRING>").select("url", F.explode("targets").alias("target"))
+    found = likely.mapInArrow(find, "url STRING, targets ARRAY<STRING>")
+    return found.select("url", F.explode("targets").alias("target"))
 
 
 def _targets(url: str, html: str) -> list[str]:
