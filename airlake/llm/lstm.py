@@ -76,7 +76,7 @@ class BiLstm(NamedTuple):
                 inputs, labels = (np.concatenate(part) for part in zip(*(examples[n] for n in batches[batch])))
                 unbiased = (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
                 rate = _LEARNING_RATE * unbiased * (1 - step / (epochs * n_batches + 1))
-                gradients = model.gradients(inputs, lengths[batches[batch]], labels)
+                gradients = model.gradients(inputs.astype(np.float32), lengths[batches[batch]], labels)
                 for array, gradient, mean, square in zip(model, gradients, means, squares):
                     mean += (1 - _MEAN_DECAY) * (gradient - mean)
                     square += (1 - _SQUARE_DECAY) * (gradient**2 - square)

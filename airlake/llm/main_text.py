@@ -79,8 +79,16 @@ def fit_labeller(
     small = pages.select(F.col("html").cast("string").alias("html")).where(F.length("html") <= SAMPLE_PAGE_CHARS)
     drawn = small.withColumn("draw", F.xxhash64(F.lit(seed), "html"))
     lowest = [row.draw for row in drawn.select("draw").distinct().orderBy("draw").limit(sample_pages).collect()]
-    sample = drawn.where(F.col("draw").isin(lowest)).dropDuplicates(["draw"]).collect()
-    return train_labeller([row.html for row in sorted(sample, key=lambda row: row.draw)], built_pages, seed)
+    chosen = drawn.where(F.col("draw").isin(lowest)).agg(F.sort_array(F.collect_set("html")).alias("sample"))
+
+    # In a task NumPy keeps to one thread. For matrices this small, more would only wait for each other.
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = train_labeller(batch["sample"][0].as_py(), built_pages, seed)
+            yield pa.record_batch({"shape": [array.shape for array in arrays], "values": list(map(np.ravel, arrays))})
+
+    trained = chosen.mapInArrow(train, "shape ARRAY<BIGINT>, values ARRAY<FLOAT>").collect()
+    return BiLstm(*(np.array(values, np.float32).reshape(shape) for shape, values in trained))
 
 
 def train_labeller(sample: Sequence[str], built_pages: int = BUILT_PAGES, seed: int = 0) -> BiLstm:
@@ -97,7 +105,7 @@ def train_labeller(sample: Sequence[str], built_pages: int = BUILT_PAGES, seed:
             labels = np.array([MAIN_MARK in leaf.text for leaf in leaves])
             for leaf in leaves:
                 leaf.text = leaf.text.replace(MAIN_MARK, "") or "."
-            examples.append((leaf_vectors(leaves), labels))
+            examples.append((leaf_vectors(leaves).astype(np.float16), labels))
     return BiLstm.fit(examples, seed=seed)
 
 
