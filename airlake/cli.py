@@ -3,19 +3,22 @@
 import argparse
 import logging
 import os
+import time
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from airlake.catalog import named_queries
-from airlake.plans import clean, collect, hourly, load, publish
+from airlake.plans import clean, collect, hourly, load, publish, repair
 from airlake.reports import cities
 from airlake.session import configure
 from airlake.sources.database import Database
+from airlake.sources.file_tree import FileTree, TreeWatcher
 from airlake.sources.folders import Folder
 from airlake.sources.provider import HttpProvider, Provider, RecordedProvider
-from airlake.sources.raw_zone import LandingZone, file_documents, stream_file_tree
+from airlake.sources.raw_zone import LandingZone, tree_documents
 from airlake.sources.registry import read_registry
 from airlake.sources.tables import Layout
 from airlake.streaming.refresh import WarehouseRefresh
@@ -36,19 +39,26 @@ class _Commands:
 
     def collect(self):
         """Fetch every city's current reading into the raw zone."""
-        return collect.collect_current(self._registry(), self._provider(), self._zone())
+        return collect.collect_current(self._registry(), self._provider(), self._zone(), self.options.slices)
 
     def backfill(self):
         """Fetch every city's history into the raw zone."""
-        as_of = int(datetime.combine(self.options.as_of, time(), UTC).timestamp())
+        as_of = self.options.as_of
         if self.options.only_gaps:
             requests = collect.gap_requests(self._registry(), self._warehouse().star(), as_of, self.options.windows)
         else:
             requests = collect.history_requests(self._registry(), as_of, self.options.windows)
         return collect.fetch_history(requests, self._provider(), self._zone(), window_by_window=True)
 
+    def repair(self):
+        """Fetch and load the hours that the warehouse lacks."""
+        as_of, n_windows = self.options.as_of, self.options.windows
+        return repair.repair_gaps(self._registry(), as_of, self._provider(), self._zone(), self._warehouse(), n_windows)
+
     def clean(self):
         """Rebuild the clean data from the whole raw zone."""
+        if self.options.all_components:
+            return clean.rebuild_with_all_components(self._path("raw"), self._registry(), self._clean(), self._zone())
         return clean.rebuild_clean(self._path("raw"), self._registry(), self._clean(), self._zone())
 
     def create(self):
@@ -69,21 +79,31 @@ class _Commands:
 
     def hourly(self):
         """Collect, clean and load, retrying a stage that fails."""
-        return hourly.run_hourly(
-            self._registry(), self._provider(), self._path("raw"), self._zone(), self._clean(), self._warehouse()
-        )
+        stores = (self._path("raw"), self._zone(), self._clean(), self._warehouse())
+        return hourly.run_hourly(self._registry(), self._provider(), *stores, n_slices=self.options.slices)
 
     def refresh(self):
         """Bring the warehouse up to date from the raw documents that are new since the last refresh."""
-        files = file_documents(stream_file_tree(self.spark, self._path("raw")))
+        watcher = TreeWatcher(FileTree(self.spark, self._path("raw")), self._path("refresh/files"))
+        documents = tree_documents(watcher.tree, watcher.stream()).unionByName(self._zone().stream_documents())
         job = WarehouseRefresh(self._path("refresh"), self._registry, self._warehouse())
-        job.start(files.unionByName(self._zone().stream_documents()), self.options.every).awaitTermination()
+        while True:
+            started = time.monotonic()
+            watcher.look()
+            job.catch_up(documents)
+            if self.options.every is None:
+                return
+            time.sleep(max(0.0, started + self.options.every - time.monotonic()))
 
     def publish(self):
         """Publish the warehouse to a relational database, and show the totals that it then holds."""
         credentials = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
         database = Database(self.spark, self.options.jdbc_url, credentials)
-        publish.publish_star(self._star(), database)
+        if self.options.from_clean:
+            _require(self._clean().table.folder, "clean")
+            publish.load_database(self._clean().table.read(), database, self._clean().quarantine)
+        else:
+            publish.publish_star(self._star(), database)
         return publish.control_totals(publish.read_star(database))
 
     def overview(self):
@@ -142,6 +162,7 @@ class _Commands:
             self.options.provider_url,
             os.environ[PROVIDER_KEY_VARIABLE],
             pause_seconds=self.options.pause,
+            current_pause_seconds=self.options.current_pause,
             connections=self.options.connections,
         )
 
@@ -152,8 +173,18 @@ def _require(folder: Folder, made_by: str) -> None:
         raise SystemExit(f"{folder.path} does not exist; check the path, or run `{made_by}` first")
 
 
+def _instant(text: str) -> int:
+    """The epoch second of an ISO date or time, which is in UTC unless it says otherwise."""
+    instant = datetime.fromisoformat(text)
+    return int(instant.replace(tzinfo=instant.tzinfo or UTC).timestamp())
+
+
+def _seconds(interval: str) -> float:
+    return pd.Timedelta(interval).total_seconds()
+
+
 def _parser() -> argparse.ArgumentParser:
-    common, dates, registry, provider = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, dates, registry, provider, history = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("folder", help="the lake, or for `query` the folder of snapshots")
     common.add_argument("--output", help="write a table result to this new Parquet folder instead of showing it")
     common.add_argument("--rows", type=int, default=20, help="how many rows of a table result to show")
@@ -165,8 +196,12 @@ def _parser() -> argparse.ArgumentParser:
     source = provider.add_mutually_exclusive_group(required=True)
     source.add_argument("--provider-url", help=f"the base URL of the API; its key is in {PROVIDER_KEY_VARIABLE}")
     source.add_argument("--recorded", help="a Parquet table of earlier calls to answer from")
-    provider.add_argument("--pause", type=float, default=HttpProvider.pause_seconds, help="seconds between calls")
+    provider.add_argument("--pause", type=float, default=HttpProvider.pause_seconds, help="seconds per history call")
+    provider.add_argument("--current-pause", type=float, default=0.0, help="seconds per call for a current reading")
+    provider.add_argument("--slices", type=int, default=4, help="land current readings in this many parts")
     provider.add_argument("--connections", type=int, default=HttpProvider.connections, help="tasks that call")
+    history.add_argument("--as-of", type=_instant, default=int(time.time()), help="an ISO date or time (default: now)")
+    history.add_argument("--windows", type=int, default=collect.N_WINDOWS, help="how many 30-day windows")
 
     parser = argparse.ArgumentParser(prog="airlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -177,16 +212,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_Commands.collect, registry, provider)
-    backfill = command(_Commands.backfill, registry, provider)
-    backfill.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="the end date")
-    backfill.add_argument("--windows", type=int, default=collect.N_WINDOWS, help="how many 30-day windows")
+    backfill = command(_Commands.backfill, registry, provider, history)
     backfill.add_argument("--only-gaps", action="store_true", help="ask only for hours that the warehouse lacks")
-    command(_Commands.clean, registry)
+    command(_Commands.repair, registry, provider, history)
+    cleaning = command(_Commands.clean, registry)
+    cleaning.add_argument("--all-components", action="store_true", help="just the CSV, with every component ever sent")
     command(_Commands.create).add_argument("--drop", action="store_true", help="even if it holds facts")
     command(_Commands.load).add_argument("--csv", help="CSV files in the exchange format, possibly damaged")
     command(_Commands.hourly, registry, provider)
-    command(_Commands.refresh, registry).add_argument("--every", help="keep running, such as every '1 hour'")
-    command(_Commands.publish, dates).add_argument("jdbc_url")
+    command(_Commands.refresh, registry).add_argument("--every", type=_seconds, help="keep running, such as '1 hour'")
+    publishing = command(_Commands.publish, dates)
+    publishing.add_argument("jdbc_url")
+    publishing.add_argument("--from-clean", action="store_true", help="load the clean data instead of the warehouse")
     command(_Commands.overview, dates)
     command(_Commands.ranking, dates)
     command(_Commands.trend, dates).add_argument("city")

@@ -78,6 +78,16 @@ def entries_of(documents: str) -> str:
           FROM {documents})"""
 
 
+def components_of(entries: str) -> str:
+    """One row per `component` of each list entry of a file, with its last `value` there."""
+    return f"""
+    FROM (SELECT *, unnest(json_keys(e, '$.components')) AS component,
+                 unnest(json_extract_string(e, '$.components.*'))::DOUBLE AS value,
+                 generate_subscripts(json_keys(e, '$.components'), 1) AS member
+          FROM {entries})
+    QUALIFY member = max(member) OVER (PARTITION BY file_path, pos, component)"""
+
+
 MEASURE_LIST = ", ".join(MEASURES)
 PLAIN_MEASURES = f"aqi::INT AS aqi, {each('@::DOUBLE AS @')}"
 STORED_MEASURES = f"aqi, {each(decimal_of('@') + ' AS @')}"

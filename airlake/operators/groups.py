@@ -5,18 +5,26 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlake.session import shuffle_partitions
+
 # An aggregate that can be applied again to its own results, such as `F.sum`, `F.min` or `F.max`.
 Reducer = Callable[[Column | str], Column]
 
 _MAX_TASKS = 200_000
+_ID_CEILING = 7_123_456_789 * 10**9
 
 
 def _salt(rows: DataFrame, columns: Sequence[str]) -> tuple[Column, int]:
     """A repeatable number per row that spreads rows over all shuffle partitions, and its range."""
-    n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = 4 * shuffle_partitions(rows.sparkSession)
     return F.pmod(F.xxhash64(*columns), n_salts), n_salts
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition rows that are about to multiply. Left to itself, Spark would merge them by their present size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -55,7 +63,17 @@ def with_rank(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     return rows.join(ranks, [*keys, score], "left")
 
 
-def fill_ids(rows: DataFrame, id_column: str, keys: Sequence[str], last_id: Column) -> DataFrame:
+def greatest_id(id_column: str) -> Column:
+    """Aggregate: the id above which `fill_ids` should go on. Ids near the end of bigint do not count."""
+    return F.coalesce(F.max(F.when(F.col(id_column) < _ID_CEILING, F.col(id_column))), F.lit(0).cast("bigint"))
+
+
+def given_after(id_column: str, last_id: int) -> Column:
+    """Whether an id was given out after `greatest_id` was `last_id`."""
+    return (F.col(id_column) > last_id) & (F.col(id_column) < _ID_CEILING)
+
+
+def fill_ids(rows: DataFrame, id_column: str, keys: Sequence[str], last_id: Column | int) -> DataFrame:
     """Give each row without an id a new one above `last_id`. `keys` must be unique.
 
     Rows are hashed into lanes, and of n lanes each hands out every n-th id. So no task numbers all rows,

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from airlake.functions.clock import epoch_hour, hour_start
 from airlake.operators.latest import keep_last
-from airlake.schemas import CLEAN, CLEAN_COLUMNS, CLEAN_KEY, DELIVERY, MEASURES, PLACE
+from airlake.schemas import CLEAN, CLEAN_COLUMNS, CLEAN_KEY, DELIVERY, MEASURES, PLACE, POLLUTANTS
 from airlake.session import concurrently, configure
 from airlake.sources import clean_csv
-from airlake.sources.folders import Folder, Staging
-from airlake.sources.payloads import entries, flatten, is_complete, reading_columns, with_payload
+from airlake.sources.file_tree import FileTree
+from airlake.sources.folders import MARKED, Folder, Staging
+from airlake.sources.payloads import entries, flatten, is_complete, last_component, reading_columns, with_payload
 from airlake.sources.provider import succeeded
 from airlake.sources.quarantine import Quarantine
-from airlake.sources.raw_zone import LandingZone, found_documents, read_file_tree
+from airlake.sources.raw_zone import LandingZone, found_documents, tree_documents
 from airlake.sources.tables import MONTHLY, Layout, PartitionedTable, Table, store
 
 log = logging.getLogger(__name__)
@@ -24,12 +25,12 @@ log = logging.getLogger(__name__)
 _DOCUMENT_ORDER = ("fetched_at", "call_id", "source_file", "pos")
 
 
-def triage(documents: DataFrame, registry: DataFrame) -> DataFrame:
+def triage(documents: DataFrame, registry: DataFrame, keep_entry: bool = False) -> DataFrame:
     """Flatten documents to one row per list entry, or one for a document that has none.
 
     `state` is 'unknown_city', 'unreadable', 'no_entries', 'incomplete' or, for a reading, 'ok'. The place
     of a reading comes from the registry, because the coordinates in payloads drift. Unreadable documents and
-    incomplete entries get a `reason` and a `record` for the quarantine.
+    incomplete entries get a `reason` and a `record` for the quarantine. `keep_entry` adds the whole `entry`.
     """
     # The JSON text goes no further than this, so it is neither repeated per entry nor shuffled by the join.
     whole_record = F.when(F.col("payload").isNull(), F.to_json(F.struct("file_path", "call_id", "content")))
@@ -44,6 +45,7 @@ def triage(documents: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("file_path").alias("source_file"),
         "pos",
         *reading_columns(),
+        *["entry"] * keep_entry,
         F.when(unreadable, "unreadable").when(incomplete, "incomplete").alias("reason"),
         F.coalesce("whole_record", entry_record).alias("record"),
     )
@@ -62,6 +64,11 @@ def readings_of(triaged: DataFrame) -> DataFrame:
     return triaged.where("state = 'ok'").select(*CLEAN_COLUMNS, *_DOCUMENT_ORDER)
 
 
+def latest_readings(triaged: DataFrame) -> DataFrame:
+    """One reading per city and second: that of the latest fetch, whole."""
+    return keep_last(readings_of(triaged), CLEAN_KEY, _DOCUMENT_ORDER)
+
+
 def documents_of(triaged: DataFrame) -> DataFrame:
     """One triaged row per document."""
     return triaged.where("pos IS NULL OR pos = 0")
@@ -108,39 +115,67 @@ def rebuild_clean(
     output stays, since an empty raw zone is more likely a wrong path than the truth.
     """
     spark = output.spark
-    documents = found_documents(read_file_tree(spark, raw) if isinstance(raw, str) else raw)
-    if landed:
-        documents = documents.unionByName(landed.documents())
     with Staging(spark) as staging:
-        triaged = staging.keep(triage(documents, registry))
-        skipped = folder_summary(documents_of(triaged).where("state = 'unknown_city'"))
-        clean_rows, files, rows, *_ = concurrently(
+        documents = _documents_in(raw, landed, spark, staging)
+        state, opens_file = F.col("state"), F.expr("pos IS NULL OR pos = 0")
+        triaged, found = staging.keep_with(
+            triage(documents, registry),
+            files_found=F.count_if(opens_file),
+            files_skipped=F.count_if(opens_file & (state == "unknown_city")),
+            files_unreadable=F.count_if(state == "unreadable"),
+            entries_incomplete=F.count_if(state == "incomplete"),
+            readings=F.count_if(state == "ok"),
+        )
+        skipped = folder_summary(documents_of(triaged).where(state == "unknown_city"))
+        clean_rows, *_ = concurrently(
             spark,
-            lambda: _replace_output(readings_of(triaged), output),
-            lambda: dict(documents_of(triaged).groupBy("state").count().collect()),
-            lambda: dict(triaged.groupBy("state").count().collect()),
+            lambda: found["readings"] and _replace_output(latest_readings(triaged), output),
             lambda: output.quarantine.add("raw", triaged),
             lambda: store(skipped, output.skipped_path),
         )
-    counts = CleanCounts(
-        files_found=sum(files.values()),
-        files_skipped=files.get("unknown_city", 0),
-        files_unreadable=files.get("unreadable", 0),
-        entries_incomplete=rows.get("incomplete", 0),
-        readings=rows.get("ok", 0),
-        clean_rows=clean_rows,
-    )
+    counts = CleanCounts(**found, clean_rows=clean_rows)
     log.info("rebuilt %s: %s", output.csv_path, counts)
     return counts
 
 
-def _replace_output(readings: DataFrame, output: CleanFolder) -> int:
-    if readings.isEmpty():
-        return 0
-    output.table.overwrite(keep_last(readings, CLEAN_KEY, _DOCUMENT_ORDER))
+def _documents_in(raw: DataFrame | str, landed: LandingZone | None, spark: SparkSession, staging: Staging) -> DataFrame:
+    if isinstance(raw, DataFrame):
+        documents = found_documents(raw)
+    else:
+        tree = FileTree(spark, raw)
+        documents = tree_documents(tree, tree.list_into(staging))
+    return documents.unionByName(landed.documents()) if landed else documents
+
+
+def _replace_output(latest: DataFrame, output: CleanFolder) -> int:
+    output.table.overwrite(latest)
     clean = output.table.read()
-    clean_csv.write_export(clean, output.csv_path)
-    return clean.count()
+    return concurrently(output.spark, clean.count, lambda: clean_csv.write_export(clean, output.csv_path))[0]
+
+
+def rebuild_with_all_components(
+    raw: DataFrame | str, registry: DataFrame, output: CleanFolder, landed: LandingZone | None = None
+) -> list[str]:
+    """Rebuild just the CSV, with a column for every component that any reading has, and return their names.
+
+    The usual pollutants come first. Names are taken exactly, so `PM10` is not `pm10`; only one that the leading
+    columns already have is left out. Otherwise like `rebuild_clean`.
+    """
+    with Staging(output.spark) as staging:
+        triaged = staging.keep(triage(_documents_in(raw, landed, output.spark, staging), registry, keep_entry=True))
+        output.quarantine.add("raw", triaged)
+        readings = triaged.where("state = 'ok'")
+        if readings.isEmpty():
+            return []
+        sent = readings.select(F.explode(F.map_keys("entry.components"))).distinct().take(clean_csv.MAX_COMPONENTS + 1)
+        if len(sent) > clean_csv.MAX_COMPONENTS:
+            raise ValueError(f"a CSV cannot have more than {clean_csv.MAX_COMPONENTS} component columns")
+        sent = {name for (name,) in sent} - set(clean_csv.LEADING_COLUMNS)
+        names = [name for name in POLLUTANTS if name in sent] + sorted(sent - set(POLLUTANTS))
+        values = F.transform(F.lit(names).cast("array<string>"), last_component).alias("components")
+        candidates = readings.select(*CLEAN_KEY, "latitude", "longitude", "aqi", values, *_DOCUMENT_ORDER)
+        clean_csv.write_open_export(keep_last(candidates, CLEAN_KEY, _DOCUMENT_ORDER), names, output.csv_path)
+    return names
 
 
 def export_clean(clean: DataFrame, path: str) -> bool:
@@ -161,7 +196,7 @@ def import_clean(lines: DataFrame, path: str) -> DataFrame:
     numbers = {name: F.col(name).cast("double") for name in clean_csv.DECIMAL_COLUMNS}
     parsed = clean_csv.parse_lines(lines).withColumns(numbers)
     Folder(spark, f"{path}/lines").require_replaceable()
-    writer = parsed.write.option("partitionOverwriteMode", "static")
+    writer = parsed.write.options(**MARKED, partitionOverwriteMode="static")
     writer.parquet(f"{path}/lines", "overwrite", partitionBy="verdict")
     stored = spark.read.schema(parsed.schema).parquet(f"{path}/lines")
     Quarantine(spark, f"{path}/quarantine").add("clean_csv", clean_csv.malformed_lines(stored))
@@ -195,14 +230,14 @@ class CleanTable(PartitionedTable):
         """Merge readings that have their registry columns; return the partitions touched."""
         return self.merge_latest(readings, CLEAN_KEY, _DOCUMENT_ORDER)
 
-    def hours_touched_by(self, readings: DataFrame, partitions: list[str]) -> DataFrame:
+    def hours_touched_by(self, readings: DataFrame, partitions: list[str], staging: Staging) -> DataFrame:
         """All stored rows of the city-hours in which `readings` fall, with their `epoch_hour`.
 
         An hour must be recomputed from these and not from the arrivals alone: a late reading of 14:00 must
         not displace a stored one of 14:52.
         """
         hour = epoch_hour("observed_at").alias("epoch_hour")
-        touched = readings.select(*PLACE, hour).distinct()
+        touched = staging.keep(readings.select(*PLACE, hour).distinct())
         return self.read(partitions).select("*", hour).join(touched, touched.columns, "left_semi")
 
 
@@ -213,7 +248,8 @@ def replay_late_readings(arrivals: DataFrame, registry: DataFrame, clean: CleanT
     'late' if an arrival delivered it, or 'stored' if it came from an export.
     """
     readings = arrivals.join(registry, "city_slug")
-    touched = clean.hours_touched_by(readings, clean.absorb(readings))
-    rows = touched.selectExpr(*CLEAN_COLUMNS, "epoch_hour", "IF(source_file IS NULL, 'stored', 'late') AS origin")
-    latest = keep_last(rows, [*PLACE, "epoch_hour"], ["observed_at"])
-    return store(latest.withColumn("hour_start", hour_start(F.col("epoch_hour"))).drop("epoch_hour"), path)
+    with Staging(clean.spark) as staging:
+        touched = clean.hours_touched_by(readings, clean.absorb(readings), staging)
+        rows = touched.selectExpr(*CLEAN_COLUMNS, "epoch_hour", "IF(source_file IS NULL, 'stored', 'late') AS origin")
+        latest = keep_last(rows, [*PLACE, "epoch_hour"], ["observed_at"])
+        return store(latest.withColumn("hour_start", hour_start(F.col("epoch_hour"))).drop("epoch_hour"), path)

@@ -1,5 +1,7 @@
 """Collection: ask a provider for current readings or for history, and land the answers in the raw zone."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,10 +70,19 @@ def gap_requests(registry: DataFrame, star: Star, as_of: int, n_windows: int = N
     )
 
 
-def collect_current(registry: DataFrame, provider: Provider, zone: LandingZone) -> dict[str, int]:
-    """Fetch every city's current reading and land it. Returns the number of calls per outcome."""
-    with Staging(zone.spark) as staging:
-        return zone.land(staging.keep(judge_calls(provider.answer(current_requests(registry)))))
+def collect_current(registry: DataFrame, provider: Provider, zone: LandingZone, n_slices: int = 1) -> dict[str, int]:
+    """Fetch every city's current reading and land it. Returns the number of calls per outcome.
+
+    Each of `n_slices` shares of the cities lands before the next is fetched, so a stop loses one share at most.
+    """
+    if n_slices < 1:
+        raise ValueError("a collection needs at least one slice")
+    counts = Counter()
+    for number in range(n_slices):
+        requests = current_requests(registry.where(F.pmod(F.xxhash64("city_slug"), n_slices) == number))
+        with Staging(zone.spark) as staging:
+            counts.update(zone.land(staging.keep(judge_calls(provider.answer(requests)))))
+    return dict(counts)
 
 
 def backfill(

@@ -13,11 +13,12 @@ from airlake.duckdb_sql import (
     PLAIN_MEASURES,
     STAR,
     STORED_MEASURES,
+    components_of,
     decimal_of,
     each,
 )
 from airlake.schemas import MEASURES, POLLUTANTS
-from airlake.sources.clean_csv import COLUMNS, HEADER
+from airlake.sources.clean_csv import COLUMNS, HEADER, LEADING_COLUMNS
 
 _FILE_PATH = "format('raw/{0}/{0}_{1}.json', city_slug, strftime(fetched_at, '%Y%m%dT%H%M%S'))"
 _N_ENTRIES = "coalesce(json_array_length(doc, '$.list'), 0)::INT"
@@ -86,6 +87,27 @@ SELECT city_slug, window_no, latitude, longitude, epoch(min(hour_start))::BIGINT
        epoch(max(hour_start))::BIGINT AS end_epoch, count(*)::INT AS n_missing
 FROM hours ANTI JOIN star USING (city, country, hour_start) GROUP BY 1, 2, 3, 4"""
 
+GAP_REPAIR_RUN = f"""
+WITH {STAR}, {CALLS},
+offered AS (FROM call_entries WHERE {IS_HISTORY} AND 1709716643 - epoch(observed_at) BETWEEN 0 AND 31104000),
+clean AS ({clean_rows("(SELECT *, '' AS file_path FROM offered)", ", call_id DESC")}),
+inserted AS (FROM ({hourly_facts("clean")}) ANTI JOIN star USING (city, country, date, hour))
+SELECT city, country, date, hour::INT AS hour, id_fact AS stored_id, {PLAIN_MEASURES}
+FROM (FROM star UNION ALL BY NAME FROM inserted)"""
+
+RAW_TREE_RESTORE = f"""
+WITH {FILES},
+judged AS (
+    SELECT *, NOT list_bool_or([p IN ('', '.', '..') OR strlen(p) > 255 OR contains(p, chr(0))
+                                FOR p IN string_split(file_path, '/')])
+              AND NOT EXISTS (FROM raw_files other WHERE starts_with(other.file_path, r.file_path || '/')) AS restored
+    FROM raw_files r),
+counted AS (SELECT file_path, count(*) AS n FROM file_entries WHERE complete GROUP BY 1)
+SELECT file_path, restored, IF(restored, strlen(content), NULL) AS n_bytes,
+       IF(restored, sha256(content), NULL) AS sha256,
+       IF(restored AND city_slug IS NOT NULL, coalesce(n, 0)::INT, NULL) AS n_readings
+FROM judged JOIN files USING (file_path) LEFT JOIN counted USING (file_path)"""
+
 RAW_COMPACTION = f"""
 WITH {FILES}
 SELECT file_path, coalesce(strftime(fetched_at, '%Y-%m'), 'unknown') AS fetch_month, strlen(content) AS n_bytes,
@@ -104,6 +126,12 @@ WITH {FILES}
 SELECT city AS ville, country AS pays, latitude, longitude, observed_at AS date_heure, {MEASURE_LIST}
 FROM ({clean_rows("file_entries")})"""
 
+CLEAN_OPEN_COMPONENTS = f"""
+WITH {FILES}
+SELECT city AS ville, country AS pays, observed_at AS date_heure, component, value
+FROM ({components_of(f"({clean_rows('file_entries')})")})
+WHERE value IS NOT NULL AND component NOT IN {LEADING_COLUMNS}"""
+
 CLEAN_CSV_EXPORT = f"""
 SELECT row_number() OVER (ORDER BY ville, c.date_heure, pays) AS row_no, ville, pays,
        {each("IF(isnan(@), NULL, @) AS @", ("latitude", "longitude"))},
@@ -111,7 +139,7 @@ SELECT row_number() OVER (ORDER BY ville, c.date_heure, pays) AS row_no, ville,
 FROM clean_readings c"""
 
 _IS_NUMBER = "regexp_full_match(coalesce(@, '0'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
-_WELL_FORMED = f"""split AS (
+WELL_FORMED = f"""split AS (
     SELECT line_no, line_text, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"][^,]*|),', 1) AS parts,
            [nullif(IF(p[1] = '"', replace(p[2:-2], '""', '"'), p), '') FOR p IN parts] AS f
     FROM clean_csv_lines),
@@ -126,7 +154,7 @@ well_formed AS MATERIALIZED (
       AND TRY_CAST(fields.aqi AS INT) IS NOT DISTINCT FROM TRY_CAST(fields.aqi AS DOUBLE))"""
 
 CLEAN_CSV_IMPORT = f"""
-WITH {_WELL_FORMED}
+WITH {WELL_FORMED}
 SELECT line_no,
        CASE WHEN line_text = '' THEN 'blank' WHEN line_text = '{HEADER}' THEN 'header'
             WHEN ville IS NULL THEN 'malformed' ELSE 'ok' END AS verdict,
@@ -162,7 +190,7 @@ WAREHOUSE_CREATE = " UNION ALL ".join(
 )
 
 WAREHOUSE_FIRST_LOAD = f"""
-WITH {_WELL_FORMED},
+WITH {WELL_FORMED},
 clean AS (SELECT * RENAME (ville AS city, pays AS country) FROM well_formed),
 cities AS (
     SELECT city, country,
@@ -243,6 +271,12 @@ SELECT country, year::INT AS year, month::INT AS month, count(*) AS n_facts, cou
        sum(aqi)::BIGINT AS sum_aqi, sum(pm2_5)::DOUBLE AS sum_pm2_5, count(*) - count(pm10) AS n_null_pm10
 FROM star GROUP BY 1, 2, 3"""
 
+DATABASE_LOAD = f"""
+SELECT city, country, date, count(*) AS n_facts, count(*) - count(stored_id) AS n_inserted,
+       count(stored_id) FILTER ({each("l.@ IS DISTINCT FROM f.@::DOUBLE", MEASURES, " OR ")}) AS n_changed,
+       sum(l.aqi)::BIGINT AS sum_aqi, sum({decimal_of("l.pm2_5")})::DOUBLE AS sum_pm2_5
+FROM ({WAREHOUSE_LOAD}) l LEFT JOIN fact_aqi f ON id_fact = stored_id GROUP BY 1, 2, 3"""
+
 STAR_EXPORT = f"""
 WITH {STAR}
 SELECT id_fact, city, country, latitude::DOUBLE AS latitude, longitude::DOUBLE AS longitude, date,

@@ -1,5 +1,8 @@
 """Tables derived for other uses: the raw archive, the flat export and the daily summary."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from airlake.functions.clock import hour_start
 from airlake.functions.numbers import usable
 from airlake.functions.paths import fetch_time_of
 from airlake.schemas import MEASURES, PLACE, RAW_FILES
+from airlake.sources.folders import Staging
 from airlake.sources.tables import MONTHLY, PARTITION, Layout, PartitionedTable
 from airlake.warehouse.rules import DIM_TIME
 from airlake.warehouse.star import Star
@@ -55,19 +59,18 @@ class DailySummary(PartitionedTable):
         """Summarise all the facts."""
         self.overwrite(self._summarise(timed_facts))
 
-    def refresh(self, timed_facts: DataFrame, loaded: DataFrame) -> None:
+    def refresh(self, star_between: Callable[[date, date], Star], loaded: DataFrame) -> None:
         """Summarise again the city-days in which the `loaded` facts fall, and keep the others.
 
-        A touched day is recomputed from all its facts, so overwritten facts and repeated refreshes do no harm.
+        `star_between` gives at least the facts from one date to another, as `Warehouse.star` does without reading
+        the rest. A touched day is recomputed from all its facts, so overwritten facts and repeats do no harm.
         """
-        self.recover()
-        partitions = self.partitions_of(loaded)
-        first_date, last_date = loaded.select(F.min("date"), F.max("date")).first()
-        touched = loaded.select(self._KEY).distinct()
-        facts = timed_facts.where(F.col("date").between(first_date, last_date))
-        fresh = self._summarise(facts.join(touched, self._KEY, "left_semi"))
-        kept = self.read(partitions).drop(PARTITION).join(touched, self._KEY, "left_anti")
-        self.replace(kept.unionByName(fresh), partitions)
+        with Staging(self.spark) as staging:
+            days = loaded.select(self._KEY).distinct()
+            touched, span = staging.keep_with(days, first=F.min("date"), last=F.max("date"))
+            if span["first"]:
+                facts = star_between(span["first"], span["last"]).timed_facts()
+                self.upsert(self._summarise(facts.join(touched, self._KEY, "left_semi")), self._KEY)
 
     def _summarise(self, timed_facts: DataFrame) -> DataFrame:
         return timed_facts.groupBy(self._KEY).agg(

@@ -58,13 +58,14 @@ def run_hourly(
     clean: CleanFolder,
     warehouse: Warehouse,
     retry: Retry = DEFAULT_RETRY,
+    n_slices: int = 1,
 ) -> RunCounts:
     """Land current readings in `zone`, rebuild the clean data from it and `raw_files`, and load that.
 
     Stages hand over through storage and can be repeated without effect, so a failed one is retried alone.
     The rebuild reads all history; `streaming.refresh` gets the same result from new documents only.
     """
-    collected = retry.run("collect", lambda: collect_current(registry, provider, zone))
+    collected = retry.run("collect", lambda: collect_current(registry, provider, zone, n_slices))
     cleaned = retry.run("clean", lambda: rebuild_clean(raw_files, registry, clean, zone))
     loaded = retry.run("load", lambda: load_clean(clean.table.read(), warehouse))
     return RunCounts(collected, cleaned, loaded)

@@ -14,29 +14,34 @@ from pyspark.sql import functions as F
 
 from airlake.functions.clock import hour_start
 from airlake.functions.numbers import plain_numbers
-from airlake.plans import clean, collect, exports, hourly, load, publish, staged
+from airlake.operators.groups import given_after
+from airlake.plans import clean, collect, exports, hourly, load, publish, repair, staged
+from airlake.quality.raw_files import tree_inventory
 from airlake.schemas import MEASURES, PLACE
 from airlake.sources import clean_csv
 from airlake.sources.database import Database
 from airlake.sources.dataset import Dataset
+from airlake.sources.file_tree import FileTree
 from airlake.sources.folders import Folder, materialize, new_folder
-from airlake.sources.provider import WINDOW, RecordedProvider, request_path
+from airlake.sources.provider import WINDOW, RecordedHistory, RecordedProvider, request_path
+from airlake.sources.quarantine import Quarantine
 from airlake.sources.raw_zone import LandingZone
-from airlake.sources.tables import PARTITION, store
+from airlake.sources.tables import PARTITION, no_rows, store
 from airlake.warehouse.rules import DIM_CITY, DIM_TIME, FACT_AQI, TABLES, TableRules
 from airlake.warehouse.star import Star
 from airlake.warehouse.store import Warehouse
 
 BACKFILL_AS_OF = int(datetime(2024, 3, 4, tzinfo=UTC).timestamp())
+REPAIR_AS_OF = int(datetime(2024, 3, 6, 9, 17, 23, tzinfo=UTC).timestamp())
 FIRST_SUMMARY_UNTIL = datetime(2024, 3, 5, 12, tzinfo=UTC)
 
 
 def _new_landing_zone(data: Dataset) -> LandingZone:
-    return LandingZone(data.spark, new_folder(data.spark, "raw"), data.layout_for("api_responses"))
+    return LandingZone(data.spark, new_folder(data.spark, "raw"), data.layout)
 
 
-def _new_warehouse(data: Dataset, sized_like: str = FACT_AQI.name) -> Warehouse:
-    return Warehouse(data.spark, new_folder(data.spark, "warehouse"), data.layout_for(sized_like))
+def _new_warehouse(data: Dataset) -> Warehouse:
+    return Warehouse(data.spark, new_folder(data.spark, "warehouse"), data.layout)
 
 
 def collect_current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +70,22 @@ def backfill_gap_plan(spark: SparkSession, data_dir: str, as_of: int = BACKFILL_
     return store(collect.gap_requests(data.registry(), data.star(), as_of), new_folder(spark, "requests"))
 
 
+def gap_repair_run(spark: SparkSession, data_dir: str, as_of: int = REPAIR_AS_OF) -> DataFrame:
+    """Fill the missing hours of a copy of the warehouse from recorded history; every fact afterwards."""
+    data = Dataset(spark, data_dir)
+    warehouse = _new_warehouse(data).restore(data.star())
+    last_id = warehouse.last_id(FACT_AQI)
+    repair.repair_gaps(data.registry(), as_of, RecordedHistory(data.calls()), _new_landing_zone(data), warehouse)
+    return _facts_with_stored_id(warehouse, last_id)
+
+
+def raw_tree_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw files as a real folder tree; one row per path, with what a scan of that tree finds there."""
+    tree = FileTree(spark, new_folder(spark, "tree"))
+    refused = tree.restore(Dataset(spark, data_dir).raw_files()).withColumn("restored", F.lit(False))
+    return refused.unionByName(tree_inventory(tree).withColumn("restored", F.lit(True)), allowMissingColumns=True)
+
+
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw zone; one row per file, with the size and digest of what the archive gives back."""
     archive = exports.archive_raw_files(Dataset(spark, data_dir).raw_files(), new_folder(spark, "archive"))
@@ -90,6 +111,15 @@ def clean_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_csv.to_exchange(output.table.read())
 
 
+def clean_open_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the CSV with a column for every component ever sent; its filled component fields as read back."""
+    data = Dataset(spark, data_dir)
+    output = clean.CleanFolder(spark, new_folder(spark, "clean"))
+    if clean.rebuild_with_all_components(data.raw_files(), data.registry(), output):
+        return clean_csv.read_components(spark, output.csv_path)
+    return no_rows(spark, "ville STRING, pays STRING, date_heure TIMESTAMP, component STRING, value DOUBLE")
+
+
 def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean data as sorted CSV; its records as read back, numbered in order."""
     export = Folder(spark, new_folder(spark, "export"))
@@ -106,7 +136,7 @@ def clean_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw readings into the clean data as late arrivals; the city-hours that they touch."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "replay")
-    table = clean.CleanTable(spark, f"{folder}/clean", data.layout_for("raw_readings"))
+    table = clean.CleanTable(spark, f"{folder}/clean", data.layout)
     table.overwrite(data.clean())
     hours = clean.replay_late_readings(data.raw_readings(), data.registry(), table, f"{folder}/hours")
     return hours.select(*PLACE, "hour_start", "observed_at", "origin", *MEASURES)
@@ -133,7 +163,7 @@ def _row_counts(star: Star, column: str) -> DataFrame:
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV lines into an empty warehouse; every stored fact with both its dimensions."""
     data = Dataset(spark, data_dir)
-    warehouse = _new_warehouse(data, sized_like="clean_csv_lines")
+    warehouse = _new_warehouse(data)
     load.load_csv(data.csv_lines(), warehouse)
     calendar = (field.name for field in DIM_TIME.fields)
     return warehouse.star().flat().select(*PLACE, "latitude", "longitude", *calendar, *MEASURES)
@@ -142,11 +172,14 @@ def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the clean data into a copy of the warehouse; every fact afterwards, with its id if it had one."""
     data = Dataset(spark, data_dir)
-    before = data.star()
-    warehouse = _new_warehouse(data).restore(before)
+    warehouse = _new_warehouse(data).restore(data.star())
+    last_id = warehouse.last_id(FACT_AQI)
     load.load_clean(data.clean(), warehouse)
-    existed = F.col("id_fact") <= before.facts.select(F.max("id_fact")).scalar()
-    stored_id = F.when(existed, F.col("id_fact")).alias("stored_id")
+    return _facts_with_stored_id(warehouse, last_id)
+
+
+def _facts_with_stored_id(warehouse: Warehouse, last_id: int) -> DataFrame:
+    stored_id = F.when(~given_after(FACT_AQI.id, last_id), F.col(FACT_AQI.id)).alias("stored_id")
     return warehouse.star().flat().select(*PLACE, "date", "hour", stored_id, *MEASURES)
 
 
@@ -178,11 +211,11 @@ def merge_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged_dimension(data: Dataset, rules: TableRules) -> DataFrame:
-    warehouse, before = _new_warehouse(data, sized_like=rules.name), data.stored(rules)
-    warehouse.table(rules).overwrite(before)
+    warehouse = _new_warehouse(data)
+    warehouse.table(rules).overwrite(data.stored(rules))
+    last_id = warehouse.last_id(rules)
     staged.merge_dimension(rules, data.staged(rules), warehouse)
-    existed = F.col(rules.id) <= before.select(F.max(rules.id)).scalar()
-    return plain_numbers(warehouse.table(rules).read()).withColumn("is_new", ~existed.eqNullSafe(True))
+    return plain_numbers(warehouse.table(rules).read()).withColumn("is_new", given_after(rules.id, last_id))
 
 
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +234,8 @@ class _Stop(Exception):
 def warehouse_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: publish the three staging tables to a copy of the warehouse, with two stops on the way.
 
-    The load is stopped after the dimensions and again after the first partition of facts. Returns the counts
-    of the whole load per table.
+    The load is stopped after the dimensions and again while it replaces the first partition of facts. Returns
+    the counts of the whole load per table.
     """
     data = Dataset(spark, data_dir)
     path = _new_warehouse(data).restore(data.star()).folder.path
@@ -245,6 +278,20 @@ def database_publish(spark: SparkSession, data_dir: str, database: Database | No
     return publish.control_totals(publish.read_star(database))
 
 
+def database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Load the clean data into a database that holds the warehouse; per city and date, what that changed.
+
+    Without a `database`, one inside this process is used, which works on a single machine only.
+    """
+    if database is None:
+        with Database.in_process(spark) as private:
+            return materialize(database_load(spark, data_dir, private))
+    data = Dataset(spark, data_dir)
+    publish.publish_star(data.star(), database)
+    publish.load_database(data.clean(), database, Quarantine(spark, new_folder(spark, "quarantine")))
+    return publish.load_report(data.facts(), publish.read_star(database))
+
+
 def star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all facts with their city and calendar attributes as one flat table, and read it back."""
     return exports.export_flat(Dataset(spark, data_dir).star(), new_folder(spark, "flat"))
@@ -254,7 +301,7 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str, first_until: datet
     """Summarise the facts before `first_until` by city and day, then refresh that with the later ones."""
     data = Dataset(spark, data_dir)
     facts, is_later = data.star().timed_facts(), hour_start(F.col("epoch_hour")) >= F.lit(first_until)
-    summary = exports.DailySummary(spark, new_folder(spark, "summary"), data.layout_for(FACT_AQI.name))
+    summary = exports.DailySummary(spark, new_folder(spark, "summary"), data.layout)
     summary.rebuild(facts.where(~is_later))
-    summary.refresh(facts, loaded=facts.where(is_later))
+    summary.refresh(data.star_between, loaded=facts.where(is_later))
     return summary.read().drop(PARTITION)

@@ -90,7 +90,10 @@ class ResumableLoad:
         after_step: Callable[[str], None] = lambda table: None,
         partitions_per_step: int = PARTITIONS_PER_STEP,
     ) -> dict[str, TableCounts]:
-        """Publish what is left. `after_step` hears the table's name after each step, and may raise to stop."""
+        """Publish what is left. `after_step` hears the table's name once per step, and may raise to stop.
+
+        In a step that rewrites facts it does so at the worst moment: in the middle of replacing their partitions.
+        """
         for rules in (DIM_CITY, DIM_TIME):
             if not self._is_done(rules):
                 self._publish_dimension(rules)

@@ -8,11 +8,13 @@ from airlake.duckdb_sql import (
     MEASURES_FIT,
     STAR,
     STORED_MEASURES,
+    components_of,
     each,
     fits,
     kilometres,
     on_map,
 )
+from airlake.plans.duckdb_sql import WELL_FORMED
 from airlake.schemas import MEASURES, POLLUTANTS
 
 REGISTRY_CHECK = f"""
@@ -67,10 +69,7 @@ FROM files LEFT JOIN city_registry USING (city_slug) LEFT JOIN contents USING (f
 
 COMPONENT_CENSUS = f"""
 WITH {FILES},
-sent AS (
-    SELECT city_slug, observed_at, unnest(json_keys(e, '$.components')) AS component,
-           unnest(json_extract_string(e, '$.components.*'))::DOUBLE AS value
-    FROM file_entries WHERE observed_at IS NOT NULL)
+sent AS ({components_of("file_entries WHERE observed_at IS NOT NULL")})
 SELECT component, component IN {POLLUTANTS} AS is_stored, count(*) AS n_entries,
        count(*) - count(value) AS n_null, count(DISTINCT city_slug) AS n_folders, min(value) AS min_value,
        max(value) AS max_value, min(observed_at) AS first_seen, max(observed_at) AS last_seen
@@ -229,3 +228,19 @@ SELECT city, country, date, count(*) FILTER (in_clean AND kept AND same) AS n_sa
        count(*) FILTER (in_clean AND kept AND NOT same) AS n_different,
        count(*) FILTER (NOT kept) AS n_clean_only, count(*) FILTER (NOT in_clean) AS n_stored_only
 FROM pairs GROUP BY 1, 2, 3"""
+
+CLEAN_CONTRACT_CHECK = f"""
+WITH {WELL_FORMED},
+compared AS (
+    SELECT line_no, ville, pays, observed_at, aqi, lag(line_no) OVER in_order AS previous,
+           ville < lag(ville) OVER in_order
+               OR ville = lag(ville) OVER in_order AND observed_at < lag(observed_at) OVER in_order AS goes_back,
+           min(line_no) OVER (PARTITION BY ville, pays, observed_at) AS first_of_key,
+           min(line_no) OVER (PARTITION BY ville, pays, date_heure[:13]) AS first_of_hour
+    FROM well_formed WINDOW in_order AS (ORDER BY line_no))
+SELECT line_no, problem, ville, pays, observed_at AS date_heure, other_line_no FROM (
+    SELECT *, 'out_of_order' AS problem, previous AS other_line_no FROM compared WHERE goes_back
+    UNION ALL SELECT *, 'repeated_key', first_of_key FROM compared WHERE line_no > first_of_key
+    UNION ALL SELECT *, 'repeated_hour', first_of_hour FROM compared
+              WHERE line_no = first_of_key AND line_no > first_of_hour
+    UNION ALL SELECT *, 'off_scale', NULL FROM compared WHERE aqi NOT BETWEEN 1 AND 5)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlake.quality import calls, raw_files, readings, reconciliation, registry, sketches, staging
+from airlake.quality import calls, exchange, raw_files, readings, reconciliation, registry, sketches, staging
 from airlake.sources.dataset import Dataset
 from airlake.sources.folders import new_folder
 from airlake.sources.tables import store
@@ -135,3 +135,8 @@ def clean_warehouse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the clean data would add or change, by city and day."""
     data = Dataset(spark, data_dir)
     return reconciliation.differences(data.clean(), data.star())
+
+
+def clean_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of earlier exports that are out of order, repeat a second or an hour, or have an invalid index."""
+    return exchange.broken_promises(Dataset(spark, data_dir).csv_lines())

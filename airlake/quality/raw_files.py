@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from airlake.functions.clock import epoch_hour
 from airlake.functions.geo import distance_km, on_map
+from airlake.functions.paths import folder_of
 from airlake.plans.clean import folder_summary, triage
 from airlake.plans.collect import N_WINDOWS
 from airlake.schemas import PLACE, POLLUTANTS
-from airlake.sources.folders import materialize
-from airlake.sources.payloads import entries, entry_count, is_complete, with_payload
+from airlake.sources.file_tree import FileTree
+from airlake.sources.folders import Staging, materialize
+from airlake.sources.payloads import entries, entry_count, is_complete, last_component, with_payload
 from airlake.sources.raw_zone import file_documents, found_documents
 
 
@@ -48,10 +50,24 @@ def manifest(files: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def tree_inventory(tree: FileTree) -> DataFrame:
+    """Each file of a tree that holds `raw`: its size and digest and, if it is a document, its complete entries."""
+    files = tree.contents(tree.listing()).withColumnRenamed("path", "file_path")
+    is_document = folder_of("file_path").isNotNull()
+    parsed = with_payload(files, F.when(is_document, F.col("content").cast("string")))
+    return parsed.select(
+        "file_path",
+        F.octet_length("content").cast("bigint").alias("n_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+        F.when(is_document, F.zeroifnull(F.array_size(F.filter("payload.list", is_complete)))).alias("n_readings"),
+    )
+
+
 def components_sent(files: DataFrame) -> DataFrame:
     """Every component name in any folder, with how often and when it came and whether it is stored."""
     timed = entries(with_payload(found_documents(files))).where(F.col("entry.dt").isNotNull())
-    sent = timed.select("city_slug", "entry.dt", F.explode("entry.components").alias("component", "value"))
+    named = timed.withColumn("component", F.explode(F.array_distinct(F.map_keys("entry.components"))))
+    sent = named.select("city_slug", "entry.dt", "component", last_component(F.col("component")).alias("value"))
     return sent.groupBy("component").agg(
         F.col("component").isin(*POLLUTANTS).alias("is_stored"),
         F.count("*").alias("n_entries"),
@@ -84,8 +100,12 @@ def position_drift(files: DataFrame, registry: DataFrame, far_km: float = 5.0) -
 def stage_counts(files: DataFrame, registry: DataFrame) -> DataFrame:
     """A dry run as a table of `stage` and `n`: from the calls of a backfill to the rows a load would stage."""
     hour = epoch_hour("observed_at").alias("hour")
-    rows = materialize(triage(found_documents(files), registry).select("state", "pos", *PLACE, "observed_at", hour))
+    rows = triage(found_documents(files), registry).select("state", "pos", *PLACE, "observed_at", hour)
+    with Staging(files.sparkSession) as staging:
+        return materialize(_count_stages(staging.keep(rows), registry))
+
 
+def _count_stages(rows: DataFrame, registry: DataFrame) -> DataFrame:
     planned = registry.select((F.count("*") * N_WINDOWS).alias("planned_calls"))
     found = rows.selectExpr(
         "count_if(pos IS NULL OR pos = 0) AS files_found",

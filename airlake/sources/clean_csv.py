@@ -7,15 +7,23 @@ from airlake.functions.evaluation import once
 from airlake.functions.numbers import nan_as_null
 from airlake.schemas import CLEAN_COLUMNS, EXCHANGE, EXCHANGE_NAMES, POLLUTANTS
 from airlake.session import configure
-from airlake.sources.folders import Folder
+from airlake.sources.folders import MARKED, Folder
 
 # The agreed columns and the agreed spelling of times, such as 2024-03-05 07:00:41+00:00.
 COLUMNS = tuple(EXCHANGE_NAMES.get(name, name) for name in CLEAN_COLUMNS)
 HEADER = ",".join(COLUMNS)
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
 
+LEADING_COLUMNS = COLUMNS[: -len(POLLUTANTS)]
+# Spark's CSV reader takes 20,480 columns.
+MAX_COMPONENTS = 20_480 - len(LEADING_COLUMNS)
+
 DECIMAL_COLUMNS = ("latitude", "longitude", *POLLUTANTS)
 
+_ORDER = ("ville", "date_heure", "pays")
+# A quoted field may span lines, so one task reads a whole file. This keeps that to about 100 MB.
+_RECORDS_PER_FILE = 1_000_000
+
 _DIALECT = {
     "escape": '"',
     "lineSep": "\n",
@@ -54,9 +62,38 @@ def write_export(clean: DataFrame, path: str) -> None:
 
     Files are cut by ranges of that whole order, so a city with much data spreads over many of them.
     """
-    Folder(clean.sparkSession, path).require_replaceable()
-    rows = to_exchange(clean).select(*COLUMNS).withColumns(nan_as_null(DECIMAL_COLUMNS))
-    rows.orderBy("ville", "date_heure", "pays").write.options(**_DIALECT).csv(path, "overwrite", header=True)
+    _write(to_exchange(clean).select(*COLUMNS).withColumns(nan_as_null(DECIMAL_COLUMNS)).orderBy(*_ORDER), path)
+
+
+def write_open_export(clean: DataFrame, names: list[str], path: str) -> None:
+    """`write_export` for rows with an array of `components`, which become columns of the given names."""
+    rows, settings = to_exchange(clean).orderBy(*_ORDER), clean.sparkSession.conf
+    columns = rows.selectExpr(*LEADING_COLUMNS, *(f"components[{place}]" for place in range(len(names))))
+    # Otherwise Spark refuses to write two columns whose names differ only in case.
+    before = settings.get("spark.sql.caseSensitive")
+    settings.set("spark.sql.caseSensitive", "true")
+    try:
+        _write(columns.toDF(*LEADING_COLUMNS, *names), path)
+    finally:
+        settings.set("spark.sql.caseSensitive", before)
+
+
+def read_components(spark: SparkSession, path: str) -> DataFrame:
+    """Any export as one row per record and filled component field, with its column's name as `component`."""
+    headers = configure(spark).read.options(**_DIALECT).csv(path, multiLine=True)
+    names = [name or "" for name in headers.first()[len(LEADING_COLUMNS) :]]
+    fields = [f"component_{place}" for place in range(len(names))]
+    leading = EXCHANGE.split(", ")[: len(LEADING_COLUMNS)]
+    records = _read(spark, path, ", ".join([*leading, *(f"{field} DOUBLE" for field in fields)]))
+    filled = records.select("*", F.posexplode(F.array(*fields).cast("array<double>")).alias("place", "value"))
+    component = F.lit(names).cast("array<string>")[F.col("place")].alias("component")
+    return filled.where("value IS NOT NULL").select("ville", "pays", "date_heure", component, "value")
+
+
+def _write(ordered: DataFrame, path: str) -> None:
+    Folder(ordered.sparkSession, path).require_replaceable()
+    writer = ordered.write.options(**_DIALECT, **MARKED, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.csv(path, "overwrite", header=True)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

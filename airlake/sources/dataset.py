@@ -3,7 +3,10 @@
 Each is called `<table>.parquet` or just `<table>`, so a stored warehouse is such a folder too.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlake import schemas
@@ -13,6 +16,7 @@ from airlake.sources.folders import Folder
 from airlake.sources.tables import PARTITION, Layout
 from airlake.warehouse.rules import DIM_CITY, DIM_TIME, FACT_AQI, TABLES, TableRules
 from airlake.warehouse.star import Star
+from airlake.warehouse.store import Warehouse
 
 _STAGED_SCHEMAS = {
     DIM_CITY.name: schemas.STAGED_CITIES,
@@ -22,21 +26,21 @@ _STAGED_SCHEMAS = {
 
 
 class Dataset:
-    """Reads the snapshots below `path` with their declared schemas. It never writes there."""
+    """Reads the snapshots below `path` with their declared schemas. It never writes there.
+
+    `layout` is what the session asks of the tables that a query creates elsewhere.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
+        self.layout = Layout.of_session(spark)
 
     def _entry(self, table: str) -> str:
         return table if self.folder.exists(table) else f"{table}.parquet"
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder.path}/{self._entry(table)}").drop(PARTITION)
-
-    def layout_for(self, table: str) -> Layout:
-        """A layout that suits a stored table about as large as this snapshot."""
-        return Layout.for_volume(self.folder.size(self._entry(table)))
+        return self.spark.read.schema(schema).parquet(f"{self.folder.path}/{self._entry(table)}")
 
     def registry(self) -> DataFrame:
         """The monitored cities, one row per `city_slug`."""
@@ -68,12 +72,20 @@ class Dataset:
 
     def stored(self, rules: TableRules) -> DataFrame:
         """One table of the warehouse."""
-        return self._read(rules.name, rules.schema())
+        return self.facts() if rules is FACT_AQI else self._read(rules.name, rules.schema())
 
-    def facts(self) -> DataFrame:
-        """The stored facts alone."""
-        return self.stored(FACT_AQI)
+    def facts(self, dates: tuple[date, date] | None = None) -> DataFrame:
+        """The stored facts alone. With a range of dates, a warehouse's partitions outside it are not read."""
+        if not self.folder.exists(FACT_AQI.name):
+            return self._read(FACT_AQI.name, FACT_AQI.schema())
+        table = Warehouse(self.spark, self.folder.path).facts
+        return (table.read_dates(*dates) if dates else table.read()).drop(PARTITION)
 
     def star(self) -> Star:
         """The stored warehouse."""
         return Star(*map(self.stored, TABLES))
+
+    def star_between(self, first: date, last: date) -> Star:
+        """The stored warehouse with only the hours of a range of dates, and at least their facts."""
+        hours = self.stored(DIM_TIME).where(F.col("date").between(str(first), str(last)))
+        return Star(self.stored(DIM_CITY), hours, self.facts((first, last)))

@@ -1,18 +1,21 @@
 """Folders on any file system that Spark can reach, and working space in the cluster's shared folder."""
 
 import json
+import os
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from itertools import islice
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-# Data files, partition folders, and the markers and work folders of a commit.
-_SPARK_OUTPUT = re.compile(r"part-\d+-.+|\w+=.+|_SUCCESS|_temporary|_\w+\.json|\..+\.crc|\.spark-staging-.+")
-_NAMES_INSPECTED = 1000
+# A writer option that marks each data file, in its name, as one that a later job may replace.
+MARKED = {"mapreduce.output.basename": "part-airlake"}
+
+# Marked files, a commit's marker and work folders, and what a table keeps beside its rows.
+_OWN_ENTRIES = "{part-airlake-*,_SUCCESS,_temporary,.spark-staging-*,_pending,_pending.json,_last_id.json}"
 
 
 class Folder:
@@ -20,7 +23,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm_fs = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._jvm_fs.Path
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str = ""):
@@ -41,15 +45,24 @@ class Folder:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
-    def require_replaceable(self) -> None:
-        """Raise unless the folder is absent or looks like Spark's own output, since an overwrite clears it."""
-        for name in islice(self.names(), _NAMES_INSPECTED):
-            if not _SPARK_OUTPUT.fullmatch(name):
-                raise FileExistsError(f"will not replace {self.path}: it holds {name}, which no job wrote")
-
-    def size(self, name: str = "") -> int:
-        """The bytes stored in the folder, or in the named entry."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
+    def require_replaceable(self, name: str = "") -> None:
+        """Raise if the folder, or the named one in it, holds at any depth what an overwrite must not clear.
+
+        That is everything but `MARKED` files and the partition folders around them.
+        """
+        if not self.exists(name):
+            return
+        entries = self._fs.listStatus(self._at(name))
+        own = self._jvm_fs.GlobFilter(_OWN_ENTRIES)
+        if len(entries) == len(self._fs.listStatus(self._at(name), own)):
+            return
+        for entry in entries:
+            if own.accept(entry.getPath()):
+                continue
+            found = f"{name}/{entry.getPath().getName()}".lstrip("/")
+            if not (entry.isDirectory() and "=" in entry.getPath().getName()):
+                raise FileExistsError(f"will not replace {self.path}: it holds {found}, which no job wrote")
+            self.require_replaceable(found)
 
     def create(self, name: str = "") -> None:
         """Make the folder, or the named folder in it, unless it exists."""
@@ -81,6 +94,13 @@ class Folder:
             stream.close()
 
 
+def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """A folder as Python tasks reach it: on a mount that all machines share, or in HDFS, S3 or GCS."""
+    if "://" in path and not path.startswith("file:"):
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", path))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by `spark.checkpoint.dir`.
 
@@ -119,18 +139,25 @@ class Staging(Folder):
     Apart from Spark replacing a job's earlier output, this is the only place where anything is deleted.
     """
 
-    def __init__(self, spark: SparkSession, keep_on_error: bool = False):
-        super().__init__(spark, new_folder(spark, "staging"))
-        self._keep_on_error = keep_on_error
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        super().__init__(spark, f"{parent}/staging-{uuid.uuid4().hex}" if parent else new_folder(spark, "staging"))
+        # While this is set, the folder holds the only copy of some rows, and outlives an error.
+        self.irreplaceable = False
 
     def __enter__(self) -> "Staging":
         self.create()
         return self
 
-    def __exit__(self, error_type, *_) -> None:
-        if error_type is None or not self._keep_on_error:
+    def __exit__(self, *_) -> None:
+        if not self.irreplaceable:
             self._fs.delete(self._at(), True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """`materialize` rows until the block ends."""
         return materialize(rows, f"{self.path}/{uuid.uuid4().hex}")
+
+    def keep_with(self, rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """`keep` rows, and take some small aggregates of them on the way, which costs no further pass."""
+        observation = Observation()
+        kept = self.keep(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+        return kept, observation.get

@@ -1,5 +1,7 @@
 """The provider's JSON documents, parsed with a declared schema and flattened into readings."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from airlake.schemas import PAYLOAD, POLLUTANTS
 # 9999-12-31 23:59:59 UTC, the latest time that a payload may hold.
 _LAST_EPOCH = 253_402_300_799
 
-_ENVELOPE = f"documents ARRAY<{PAYLOAD}>, closed BOOLEAN, damage STRING"
+# No text can know these two, so none can close the envelope itself or open another like it.
+_DOCUMENTS, _SENTINEL = f"documents_{secrets.token_hex(8)}", secrets.randbits(52)
+_ENVELOPE = f"{_DOCUMENTS} ARRAY<{PAYLOAD}>, damage STRING"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
     "allowSingleQuotes": "false",
@@ -21,13 +25,14 @@ def with_payload(rows: DataFrame, text: Column | str = "content") -> DataFrame:
     """Add `payload`, which is null unless the text is exactly one JSON object of the payload shape.
 
     `from_json` stops after the first value and ignores what follows. So the text is parsed inside an
-    envelope, which closes properly only if nothing does follow.
+    envelope, as the first element of an array whose second and last must be a sentinel.
     """
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
+    wrapped = F.concat(F.lit('{"%s":[' % _DOCUMENTS), text, F.lit(',{"coord":{"lon":%d}}]}' % _SENTINEL))
     parsed = rows.withColumn("_envelope", once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
-    document = "get(_envelope.documents, 0)"
+    documents = f"_envelope.{_DOCUMENTS}"
+    document = f"get({documents}, 0)"
     readable = (
-        "_envelope.damage IS NULL AND _envelope.closed AND array_size(_envelope.documents) = 1"
+        f"_envelope.damage IS NULL AND array_size({documents}) = 2 AND get({documents}, 1).coord.lon = {_SENTINEL}"
         f" AND coalesce(array_min({document}.list.dt) >= 0, true)"
         f" AND coalesce(array_max({document}.list.dt) <= {_LAST_EPOCH}, true)"
     )
@@ -50,6 +55,12 @@ def entries(documents: DataFrame) -> DataFrame:
     return exploded.withColumn("pos", F.col("pos").cast("bigint")).drop("payload")
 
 
+def last_component(name: Column) -> Column:
+    """The value of a component of `entry`, whatever its name; the last one if the entry repeats that name."""
+    names, values = (F.reverse(part("entry.components")) for part in (F.map_keys, F.map_values))
+    return F.get(values, F.array_position(names, name).cast("int") - 1)
+
+
 def reading_columns(components: tuple[str, ...] = POLLUTANTS) -> list[Column]:
     """`observed_at`, `aqi` and one column per component, taken from `entry`; absent values are null."""
     return [

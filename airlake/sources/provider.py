@@ -70,6 +70,17 @@ class RecordedProvider:
         return self.calls.select("*", asked).join(requests.select(asked), "asked", "left_semi").drop("asked")
 
 
+@dataclass(frozen=True)
+class RecordedHistory:
+    """Answers any request for a city with all history calls on record for it, whatever their windows."""
+
+    calls: DataFrame
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Each such call once, however many requests its city has."""
+        return self.calls.where(is_history()).join(requests, "city_slug", "left_semi").select(self.calls.columns)
+
+
 def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
     """The status and body of a GET request. Raises only if no answer comes."""
     try:
@@ -84,15 +95,17 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
 class HttpProvider:
     """Calls the provider's web API from the executors.
 
-    The requests are spread over `connections` tasks. These take turns, so that together they start a call
-    every `pause_seconds` while a slow answer holds up no other. The key is added inside the task and
-    blanked in whatever comes back, so it reaches no plan, table or log.
+    The requests are spread over `connections` tasks. These take turns, so that together they start a history
+    call every `pause_seconds` while a slow answer holds up no other. Current readings must all be in within the
+    hour, so they have a pause of their own, by default none. The key is added inside the task and blanked in
+    whatever comes back, so it reaches no plan, table or log.
     """
 
     base_url: str
     key: str = field(repr=False)
     timeout_seconds: float = 15.0
     pause_seconds: float = 1.0
+    current_pause_seconds: float = 0.0
     connections: int = 8
     transport: Callable[[str, float], tuple[int, str]] = http_get
 
@@ -117,23 +130,27 @@ class HttpProvider:
 
     def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         added = pa.schema({"micros": pa.int64(), "status": pa.int32(), "body": pa.utf8(), "error": pa.utf8()})
-        turns = self._turns(TaskContext.get().partitionId())
+        turns = {
+            CURRENT_PATH: self._turns(TaskContext.get().partitionId(), self.current_pause_seconds),
+            HISTORY_PATH: self._turns(TaskContext.get().partitionId(), self.pause_seconds),
+        }
         for batch in batches:
             for offset in range(0, len(batch), _ANSWERS_PER_BATCH):
                 asked = batch.slice(offset, _ANSWERS_PER_BATCH)
-                calls = [self._call(path) for path, _ in zip(asked["path"].to_pylist(), turns)]
+                calls = [self._call(path, turns[path.partition("?")[0]]) for path in asked["path"].to_pylist()]
                 answers = pa.RecordBatch.from_pylist(calls, added)
                 yield pa.record_batch(asked.columns + answers.columns, asked.schema.names + added.names)
 
-    def _turns(self, connection: int) -> Iterator[None]:
+    def _turns(self, connection: int, pause_seconds: float) -> Iterator[None]:
         """Yields whenever it is this connection's turn to call."""
-        due = time.monotonic() + connection * self.pause_seconds
+        due = time.monotonic() + connection * pause_seconds
         while True:
             time.sleep(max(0.0, due - time.monotonic()))
-            due = time.monotonic() + self.connections * self.pause_seconds
+            due = time.monotonic() + self.connections * pause_seconds
             yield
 
-    def _call(self, path: str) -> dict:
+    def _call(self, path: str, turns: Iterator[None]) -> dict:
+        next(turns)
         url = f"{self.base_url.rstrip('/')}{path}&{KEY_PARAMETER}={urllib.parse.quote_plus(self.key)}"
         try:
             status, body = self.transport(url, self.timeout_seconds)

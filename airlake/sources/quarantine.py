@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake.sources.folders import Staging
 from airlake.sources.tables import Table
 
 _SCHEMA = "source STRING, reason STRING, record STRING, digest BINARY"
@@ -19,15 +20,17 @@ class Quarantine:
 
         Records are recognised by their digest, so a repeated load or a replayed batch adds nothing.
         """
+        digest = F.unhex(F.sha2(F.concat_ws("\n", F.lit(source), "reason", "record"), 256))
         refused = rows.where(F.col("reason").isNotNull())
-        n_refused = refused.count()
-        if n_refused:
-            digest = F.unhex(F.sha2(F.concat_ws("\n", F.lit(source), "reason", "record"), 256))
-            entries = refused.select(F.lit(source).alias("source"), "reason", "record", digest.alias("digest"))
-            unseen = entries.join(self._table.read(), "digest", "left_anti")
-            if not unseen.isEmpty():
-                self._table.append(unseen.distinct())
-        return n_refused
+        entries = refused.select(F.lit(source).alias("source"), "reason", "record", digest.alias("digest"))
+        stored = self._table.read().selectExpr("digest", "true AS seen")
+        counted = entries.groupBy(entries.columns).count().join(stored, "digest", "left")
+        unseen = F.col("seen").isNull()
+        with Staging(self._table.spark) as staging:
+            counted, found = staging.keep_with(counted, n_refused=F.sum("count"), n_unseen=F.count_if(unseen))
+            if found["n_unseen"]:
+                self._table.append(counted.where(unseen))
+        return found["n_refused"] or 0
 
     def read(self) -> DataFrame:
         """All refused records: source, reason, record."""

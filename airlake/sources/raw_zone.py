@@ -6,50 +6,46 @@ which hold many payloads per file. Both are read as *documents*: `file_path`, `c
 """
 
 import logging
+from collections import Counter, defaultdict
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from airlake.functions.paths import fetch_time_of, folder_of, raw_file_path
-from airlake.schemas import CALLS, RAW_FILES
+from airlake.schemas import CALLS
 from airlake.session import concurrently
-from airlake.sources.folders import Folder
+from airlake.sources.file_tree import FileTree
 from airlake.sources.payloads import entry_count, with_payload
 from airlake.sources.provider import succeeded
-from airlake.sources.tables import ANY_FILE_AGE, MONTHLY, PARTITION, Layout, PartitionedTable, no_rows
+from airlake.sources.tables import MONTHLY, PARTITION, Layout, PartitionedTable
 
 log = logging.getLogger(__name__)
 
 _JUDGED_CALLS = f"{CALLS}, outcome STRING, file_path STRING, n_entries INT"
-_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _CALL_KEY = ("call_id", "city_slug", "fetched_at")
-_AS_DOCUMENT = ("file_path", "city_slug", "fetched_at", "call_id", "body AS content")
 
 
 def read_file_tree(spark: SparkSession, path: str) -> DataFrame:
-    """The files below a folder as `file_path`, in which the folder is called `raw`, and `content`.
+    """Every file below a folder as `file_path`, in which the folder is called `raw`, and `content`."""
+    tree = FileTree(spark, path)
+    return tree_files(tree, tree.listing())
 
-    Spark's listing leaves out files of 0 bytes and names that start with `_` or `.`.
-    """
-    folder = Folder(spark, path)
-    if not folder.exists():
-        return no_rows(spark, RAW_FILES)
-    return _tree_files(spark.read, folder)
+
+def tree_files(tree: FileTree, listing: DataFrame) -> DataFrame:
+    """`read_file_tree` for the listed files only. The listing may be a stream."""
+    return tree.contents(listing).selectExpr("concat('raw/', path) AS file_path", "CAST(content AS STRING) AS content")
 
 
-def stream_file_tree(spark: SparkSession, path: str) -> DataFrame:
-    """`read_file_tree` as a stream of the files as they appear."""
-    folder = Folder(spark, path)
-    folder.create()
-    return _tree_files(spark.readStream.schema(_BINARY_FILES).options(**ANY_FILE_AGE), folder)
+def tree_documents(tree: FileTree, listing: DataFrame) -> DataFrame:
+    """The `found_documents` among the listed files. No other file is opened."""
+    found = listing.withColumn("file_path", F.concat(F.lit("raw/"), "path")).where(folder_of("file_path").isNotNull())
+    return file_documents(tree_files(tree, found))
 
 
-def _tree_files(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
-    files = reader.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
-    relative = F.substr("path", F.lit(len(folder.qualified()) + 1))
-    return files.select(F.concat(F.lit("raw"), relative).alias("file_path"), F.col("content").cast("string"))
+def call_documents(judged: DataFrame) -> DataFrame:
+    """The bodies of judged calls as documents."""
+    return judged.selectExpr("file_path", "city_slug", "fetched_at", "call_id", "body AS content")
 
 
 def file_documents(files: DataFrame) -> DataFrame:
@@ -95,20 +91,21 @@ class LandingZone:
 
     def land(self, judged: DataFrame) -> dict[str, int]:
         """Store materialized, judged calls unless they are stored already; count them by outcome."""
-        counts = dict(judged.groupBy("outcome").count().collect())
-        routes = (
-            (self.payloads, ["landed"]),
-            (self.failures, ["failed", "unreadable"]),
-            (self.superseded, ["superseded"]),
-        )
-        appends = (
-            partial(table.append_unseen, judged.where(F.col("outcome").isin(outcomes)), _CALL_KEY)
-            for table, outcomes in routes
-            if counts.keys() & outcomes
-        )
+        routes = {
+            self.payloads: ["landed"],
+            self.failures: ["failed", "unreadable"],
+            self.superseded: ["superseded"],
+        }
+        routed = {table: table.locate(judged.where(F.col("outcome").isin(names))) for table, names in routes.items()}
+        tally = reduce(DataFrame.union, routed.values()).groupBy("outcome", PARTITION).count().collect()
+        counts, partitions = Counter(), defaultdict(set)
+        for outcome, partition, n_calls in tally:
+            counts[outcome] += n_calls
+            partitions[next(table for table, names in routes.items() if outcome in names)].add(partition)
+        appends = (partial(sink.append_unseen, routed[sink], _CALL_KEY, sorted(partitions[sink])) for sink in routes)
         concurrently(self.spark, *appends)
-        log.info("calls by outcome: %s", counts)
-        return counts
+        log.info("calls by outcome: %s", dict(counts))
+        return dict(counts)
 
     def calls(self) -> DataFrame:
         """Every stored call, with its outcome."""
@@ -117,8 +114,8 @@ class LandingZone:
 
     def documents(self) -> DataFrame:
         """The landed payloads as documents."""
-        return self.payloads.read().selectExpr(*_AS_DOCUMENT)
+        return call_documents(self.payloads.read())
 
     def stream_documents(self) -> DataFrame:
         """A stream of the payloads as they land, as documents."""
-        return self.payloads.stream_appends().selectExpr(*_AS_DOCUMENT)
+        return call_documents(self.payloads.stream_appends())

@@ -1,6 +1,5 @@
 """Stored tables: plain Parquet folders with a declared schema, changed by one writer at a time."""
 
-import math
 import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from airlake.operators.latest import keep_last
 from airlake.session import configure
-from airlake.sources.folders import Folder, Staging
+from airlake.sources.folders import MARKED, Folder, Staging
 
 PARTITION = "part"
 # What the name of a daily partition has beyond that of the monthly one around it.
@@ -21,9 +20,10 @@ DAY_IN_PARTITION = r"-\d\d(?=_|$)"
 # By default a file stream passes over files that are a week older than the newest.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# Session options that give the named queries the `Layout` of the tables that they create.
+PERIOD_OPTION, BUCKETS_OPTION = "spark.airlake.layout.period", "spark.airlake.layout.buckets"
+
 _PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
-_PARTITION_BYTES = 4 << 30
-_FEW_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -42,11 +42,9 @@ class Layout:
             raise ValueError(f"a layout needs a period of 'month' or 'day' and at least one bucket: {self}")
 
     @classmethod
-    def for_volume(cls, bytes_per_year: int) -> "Layout":
-        """The coarsest layout whose partitions stay within a few gigabytes."""
-        if bytes_per_year <= 12 * _PARTITION_BYTES:
-            return cls()
-        return cls("day", math.ceil(bytes_per_year / 365 / _PARTITION_BYTES))
+    def of_session(cls, spark: SparkSession) -> "Layout":
+        """The layout that the session's options name; by default, plain months."""
+        return cls(spark.conf.get(PERIOD_OPTION, cls.period), int(spark.conf.get(BUCKETS_OPTION, str(cls.buckets))))
 
     @classmethod
     def of_partition(cls, name: str) -> "Layout":
@@ -114,10 +112,10 @@ class Table:
     def reset(self) -> None:
         """Replace the table, if there is one, by an empty one that still shows its schema."""
         self.folder.require_replaceable()
-        no_rows(self.spark, self.schema).write.parquet(self.path, "overwrite")
+        self._writer(no_rows(self.spark, self.schema)).parquet(self.path, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.to(self.schema).write
+        return rows.to(self.schema).write.options(**MARKED)
 
 
 class PartitionedTable(Table):
@@ -157,18 +155,29 @@ class PartitionedTable(Table):
         return sorted(row[0] for row in self.locate(rows).select(PARTITION).distinct().collect())
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of some partitions, or of all, with the partition column. No others are even listed."""
-        if partitions is None:
-            return super().read()
-        paths = [f"{self.path}/{PARTITION}={name}" for name in _present(self.folder, partitions)]
+        """The rows of some partitions, or of all, with the partition column. No others are even listed.
+
+        If a writer died inside `replace`, the rows are those that the table will hold once that is finished.
+        """
+        rows, pending = self._read_folder(self.folder, partitions), self.folder.read_note("pending")
+        if not pending:
+            return rows
+        staged = self._staged(pending)
+        if not staged.read_note("cleared"):
+            rows = rows.where(~F.col(PARTITION).isin(pending["partitions"]))
+        return rows.union(self._read_folder(staged, partitions))
+
+    def _read_folder(self, folder: Folder, partitions: Sequence[str] | None) -> DataFrame:
+        names = [""] if partitions is None else [f"{PARTITION}={name}" for name in partitions]
+        paths = [f"{folder.path}/{name}" for name in names if folder.exists(name)]
         if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        return self.spark.read.schema(self.schema).option("basePath", folder.path).parquet(*paths)
 
     def read_dates(self, first: date, last: date) -> DataFrame:
         """The rows of the partitions that overlap a range of dates. No others are read."""
         periods = (F.date_format(F.lit(str(day)), _PERIOD_FORMATS[self.layout.period]) for day in (first, last))
-        return self.read().where(F.substring_index(PARTITION, "_", 1).between(*periods))
+        return self.read().where(F.substring_index(PARTITION, "_", 1).between(*periods) | F.isnull(PARTITION))
 
     def reset(self) -> None:
         """Replace the table by a new, empty one. One empty partition shows its schema and layout."""
@@ -177,61 +186,123 @@ class PartitionedTable(Table):
         first_partition = self.layout.partition(F.timestamp_seconds("id"), "id")
         self._blank(self.spark.range(1).select(first_partition).first()[0])
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet. Stored files are never touched."""
-        partitions = self.partitions_of(rows)
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str], partitions: Sequence[str] | None = None) -> None:
+        """Add the rows whose key is not stored yet, given their `partitions` if known. No stored file is touched."""
+        partitions = self.partitions_of(rows) if partitions is None else partitions
         if partitions:
             self.append(rows.join(self.read(partitions), list(keys), "left_anti"))
 
     def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Pool rows with those stored in their partitions and keep what `settle` leaves; name the partitions."""
+        """Pool rows with those stored in their partitions and keep what `settle` leaves; name the partitions.
+
+        The partitions are rewritten whole, so this is for state that does not grow with history.
+        """
         self.recover()
         partitions = self.partitions_of(rows)
         self.replace(settle(self.read(partitions).union(self.locate(rows).to(self.schema))), partitions)
         return partitions
 
     def merge_latest(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-        """`merge`, keeping the row of each key that is greatest in `order`.
+        """Keep, of the stored and the given rows of each key, the greatest in `order`; name the rows' partitions.
+
+        The outcome is the same for any split and order of the batches. See `upsert` for what is written.
+        """
+        ranked = [*order, *(name for name in self.schema.names if name not in (*keys, *order))]
+        return self._upsert(keep_last(self.locate(rows).to(self.schema), keys, order), keys, ranked, ">")
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Store rows, one per key, in place of any with the same key; name their partitions. Keys are not null.
 
-        The outcome is the same for any split and order of the batches, and for batches given twice.
+        Only a partition in which a stored row loses is rewritten. New keys are appended to the others, so a batch
+        of new keys touches no stored file, and a batch that is given again writes none.
         """
-        return self.merge(rows, lambda candidates: keep_last(candidates, keys, order))
+        compared = [name for name in self.schema.names if name not in keys]
+        return self._upsert(self.locate(rows).to(self.schema), keys, compared, "<>")
+
+    def _upsert(self, rows: DataFrame, keys: Sequence[str], compared: Sequence[str], beats: str) -> list[str]:
+        """A given row wins if the operator `beats` holds between its `compared` columns and the stored ones."""
+        self.recover()
+        partition, version, wins = F.col(PARTITION), F.struct(*compared), f"given {beats} stored"
+        with Staging(self.spark) as staging:
+            batch, found = staging.keep_with(rows, partitions=F.collect_set(partition))
+
+            def paired(partitions: list[str], how: str) -> DataFrame:
+                given = batch.where(partition.isin(partitions)).select(*keys, version.alias("given"))
+                return given.join(self.read(partitions).select(*keys, version.alias("stored")), list(keys), how)
+
+            # Spark knows the staged batch's size. If it is small, the stored rows pass it without a shuffle.
+            votes = paired(found["partitions"], "inner").selectExpr(f"given.{PARTITION}", "-1 AS n_new", f"{wins} wins")
+            votes = votes.union(batch.selectExpr(PARTITION, "1", "false"))
+            tally = votes.groupBy(partition).agg(F.sum("n_new"), F.bool_or("wins")).collect()
+            extended = sorted(name for name, n_new, displaces in tally if n_new and not displaces)
+            self.append_unseen(batch.where(partition.isin(extended)), keys, extended)
+            if rewritten := sorted(name for name, _, displaces in tally if displaces):
+                winner = F.expr(f"IF(stored IS NULL OR {wins}, given, stored) AS winner")
+                self.replace(paired(rewritten, "full").select(*keys, winner).select(*keys, "winner.*"), rewritten)
+        return sorted(found["partitions"])
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Replace those of `partitions` in which rows fall, for rows that can be computed again after a crash."""
         if partitions:
-            self._overwrite_dynamically(self._writer_for(rows, partitions))
+            self._require_replaceable(partitions)
+            self._overwrite_dynamically(self._writer(rows))
 
-    def replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+    def replace(self, rows: DataFrame, partitions: Sequence[str], midway: Callable[[], None] = lambda: None) -> None:
         """Make `rows` the whole content of `partitions`; they may be computed from what is stored there.
 
-        Spark's overwrite deletes a partition before it moves the new files in, so a crash between the two
-        would lose rows. They are therefore staged first, and `recover` can finish the change from there.
+        Spark's overwrite deletes a partition before it moves the new files in, so a crash between the two would
+        lose rows. They are therefore staged inside the table first, and count from the moment that a note names
+        them: `read` serves them, and `recover` finishes the change. `midway` is called then, and may raise to stop.
         """
-        if not _present(self.folder, partitions):
+        if not _present(self.folder, partitions) and not self.folder.read_note("pending"):
             self.overwrite_partitions(rows, partitions)
             return
-        with Staging(self.spark, keep_on_error=True) as staging:
-            staged = f"{staging.path}/rows"
-            self._writer_for(rows, partitions).parquet(staged)
-            self.folder.write_note("pending", {"staged": staged, "partitions": list(partitions)})
+        self._require_replaceable(partitions)
+        with Staging(self.spark, f"{self.path}/_pending") as staging:
+            self._writer(rows).parquet(staging.path, "append")
             self.recover()
+            staging.irreplaceable = True
+            note = {"staged": staging.path.removeprefix(f"{self.path}/"), "partitions": list(partitions)}
+            self.folder.write_note("pending", note)
+            midway()
+            self._overwrite_dynamically(self._sorted_writer(self._read_folder(staging, None)))
+            for name in _present(self.folder, sorted(set(partitions) - set(_present(staging, partitions)))):
+                self._blank(name)
+            self.folder.write_note("pending", None)
+            staging.irreplaceable = False
 
     def recover(self) -> None:
-        """Finish a pending `replace`, if there is one. Writers call this before they read the table."""
+        """Finish the `replace` of a writer that died, if there is one. Writers call this before they read.
+
+        That writer's staged files are moved into their partitions, so none of them is left behind or deleted.
+        """
         pending = self.folder.read_note("pending")
         if not pending:
             return
-        staged = self.spark.read.schema(self.schema).parquet(pending["staged"])
-        self._overwrite_dynamically(self._sorted_writer(staged))
-        filled = set(_present(Folder(self.spark, pending["staged"]), pending["partitions"]))
-        for name in _present(self.folder, sorted(set(pending["partitions"]) - filled)):
-            self._blank(name)
+        staged = self._staged(pending)
+        if not staged.read_note("cleared"):
+            self._require_replaceable(pending["partitions"])
+            for name in pending["partitions"]:
+                self._blank(name)
+            staged.write_note("cleared", True)
+        for name in (f"{PARTITION}={name}" for name in pending["partitions"]):
+            for file in list(Folder(self.spark, f"{staged.path}/{name}").names()):
+                self.folder.rename(f"{pending['staged']}/{name}/{file}", f"{name}/{file}")
         self.folder.write_note("pending", None)
 
+    def _staged(self, pending: dict) -> Folder:
+        staged = Folder(self.spark, f"{self.path}/{pending['staged']}")
+        if not staged.exists():
+            raise FileNotFoundError(f"{staged.path} is gone, and with it rows of {self.path}")
+        return staged
+
+    def _require_replaceable(self, partitions: Sequence[str]) -> None:
+        for name in partitions:
+            self.folder.require_replaceable(f"{PARTITION}={name}")
+
     def _blank(self, partition: str) -> None:
         empty = no_rows(self.spark, self.schema[:-1])
-        empty.write.parquet(f"{self.path}/{PARTITION}={partition}", "overwrite")
+        empty.write.options(**MARKED).parquet(f"{self.path}/{PARTITION}={partition}", "overwrite")
 
     def _overwrite_dynamically(self, writer: DataFrameWriter) -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -240,14 +311,8 @@ class PartitionedTable(Table):
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return self._sorted_writer(self.locate(rows).to(self.schema).hint("rebalance", PARTITION))
 
-    def _writer_for(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrameWriter:
-        # A file per task for each of a few partitions is cheaper than another shuffle.
-        if len(partitions) <= _FEW_PARTITIONS:
-            return self._sorted_writer(self.locate(rows).to(self.schema))
-        return self._writer(rows)
-
     def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.sortWithinPartitions(*self._file_order).write.partitionBy(PARTITION)
+        return rows.sortWithinPartitions(*self._file_order).write.options(**MARKED).partitionBy(PARTITION)
 
 
 def _present(folder: Folder, partitions: Sequence[str]) -> list[str]:

@@ -31,12 +31,16 @@ class DailyIndex(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         readings = batch.join(current(self.registry), "city_slug").withColumn("hour", epoch_hour("observed_at"))
         partitions = self.hours.merge_latest(readings, [*PLACE, "hour"], _LATEST_IN_HOUR)
-        days = (
-            self.hours.read(partitions)
-            .groupBy(*PLACE, utc_date("observed_at").alias("date"))
-            .agg(F.count("*").alias("n_hours"), F.avg("aqi").alias("avg_aqi"), F.max("aqi").alias("max_aqi"))
-        )
-        self.days.overwrite_partitions(days, partitions)
+        with Staging(self.spark) as staging:
+            touched = staging.keep(readings.select(*PLACE, utc_date("observed_at").alias("date")).distinct())
+            days = (
+                self.hours.read(partitions)
+                .withColumn("date", utc_date("observed_at"))
+                .join(touched, touched.columns, "left_semi")
+                .groupBy(touched.columns)
+                .agg(F.count("*").alias("n_hours"), F.avg("aqi").alias("avg_aqi"), F.max("aqi").alias("max_aqi"))
+            )
+            self.days.upsert(days, touched.columns)
 
     def result(self) -> DataFrame:
         return self.days.read().drop(PARTITION)
@@ -111,9 +115,12 @@ class LiveHistoryMatch(StreamJob):
             for side, chosen in (("live", "is_live"), ("history", "NOT is_live"))
             for name in ("observed_at", "aqi", "pm2_5")
         )
-        hours = self.sides.read(partitions).groupBy(city_hour).agg(*side_by_side)
-        matched = hours.dropna(subset=["live_observed_at", "history_observed_at"])
-        self.matches.overwrite_partitions(matched.withColumn("same_aqi", F.expr("live_aqi = history_aqi")), partitions)
+        with Staging(self.spark) as staging:
+            touched = staging.keep(batch.select(city_hour).distinct())
+            sides = self.sides.read(partitions).join(touched, city_hour, "left_semi")
+            hours = sides.groupBy(city_hour).agg(*side_by_side)
+            matched = hours.dropna(subset=["live_observed_at", "history_observed_at"])
+            self.matches.upsert(matched.withColumn("same_aqi", F.expr("live_aqi = history_aqi")), city_hour)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop(PARTITION)

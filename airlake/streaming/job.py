@@ -1,9 +1,9 @@
 """What all streaming jobs share.
 
 Backfills deliver readings up to a year late, so no job has a watermark. State that would grow with history
-is kept in partitioned tables rather than in the state store, and a batch reads and rewrites only the
-partitions that it touches. Absorbing a batch twice changes nothing, which together with the checkpoint makes
-every job exactly-once.
+is kept in partitioned tables rather than in the state store, and a batch reads only the partitions
+that it touches. It appends its new keys, and rewrites a partition only to correct a stored row. Absorbing a batch
+twice changes nothing, which together with the checkpoint makes every job exactly-once.
 """
 
 from abc import ABC, abstractmethod
@@ -63,10 +63,10 @@ class StreamJob(ABC):
     def replay(self, rows: DataFrame, n_batches: int = 3) -> DataFrame:
         """Stream a stored table through a new job, and return the result.
 
-        The rows reach an inbox folder in instalments of no particular order. The job stops after each, and
-        resumes from its checkpoint for the next.
+        The rows reach an inbox folder in instalments of no particular order, which also part repeated rows. The
+        job stops after each, and resumes from its checkpoint for the next.
         """
-        instalment = F.pmod(F.xxhash64(*rows.columns), n_batches)
+        instalment = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_batches)
         with Staging(self.spark) as staging:
             rows.withColumn("instalment", instalment).write.parquet(f"{staging.path}/due", partitionBy="instalment")
             staging.create("inbox")

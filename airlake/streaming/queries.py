@@ -20,14 +20,14 @@ def _readings(data: Dataset, *measures: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw files into an empty warehouse; every fact at the end."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "refresh")
-    warehouse = Warehouse(spark, f"{folder}/warehouse", data.layout_for("raw_files"))
+    warehouse = Warehouse(spark, f"{folder}/warehouse", data.layout)
     return WarehouseRefresh(folder, data.registry(), warehouse).replay(file_documents(data.raw_files()))
 
 
 def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the calls into a landing zone; where each was stored, with the digest of its stored body."""
     data = Dataset(spark, data_dir)
-    job = RawLanding(spark, new_folder(spark, "raw"), data.layout_for("api_responses"))
+    job = RawLanding(spark, new_folder(spark, "raw"), data.layout)
     return job.replay(data.calls()).selectExpr(
         "call_id", "sink", "city_slug", "fetched_at", "status", "sha2(body, 256) AS body_sha256"
     )
@@ -36,28 +36,28 @@ def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings into a clean table; the winning delivery for each city and second."""
     data = Dataset(spark, data_dir)
-    job = CleanUpsert(spark, new_folder(spark, "clean"), data.registry(), data.layout_for("raw_readings"))
+    job = CleanUpsert(spark, new_folder(spark, "clean"), data.registry(), data.layout)
     return job.replay(data.raw_readings())
 
 
 def stream_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's daily index, kept live and corrected when late readings arrive."""
     data = Dataset(spark, data_dir)
-    job = DailyIndex(spark, new_folder(spark, "daily"), data.registry(), data.layout_for("raw_readings"))
+    job = DailyIndex(spark, new_folder(spark, "daily"), data.registry(), data.layout)
     return job.replay(_readings(data, "aqi"))
 
 
 def stream_city_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each feed's newest reading and the day before it."""
     data = Dataset(spark, data_dir)
-    job = FeedStatus(spark, new_folder(spark, "status"), data.layout_for("raw_readings"))
+    job = FeedStatus(spark, new_folder(spark, "status"), data.layout)
     return job.replay(_readings(data, "aqi", "pm2_5"))
 
 
 def stream_live_history_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live readings beside the history that came later for the same city and hour."""
     data = Dataset(spark, data_dir)
-    job = LiveHistoryMatch(spark, new_folder(spark, "matches"), data.layout_for("raw_readings"))
+    job = LiveHistoryMatch(spark, new_folder(spark, "matches"), data.layout)
     return job.replay(_readings(data, "aqi", "pm2_5"))
 
 
@@ -69,12 +69,12 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's stretches of uninterrupted collection."""
     data = Dataset(spark, data_dir)
-    job = FeedSessions(spark, new_folder(spark, "sessions"), data.layout_for("raw_readings"))
+    job = FeedSessions(spark, new_folder(spark, "sessions"), data.layout)
     return job.replay(_readings(data))
 
 
 def stream_bad_air_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each city's air turned bad, and when it was good again."""
     data = Dataset(spark, data_dir)
-    job = BadAirAlerts(spark, new_folder(spark, "alerts"), data.registry(), data.layout_for("raw_readings"))
+    job = BadAirAlerts(spark, new_folder(spark, "alerts"), data.registry(), data.layout)
     return job.replay(_readings(data, "aqi"))

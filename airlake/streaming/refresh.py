@@ -66,7 +66,7 @@ class WarehouseRefresh(StreamJob):
                 self.spark, lambda: self.clean.absorb(readings), lambda: self.warehouse.quarantine.add("raw", triaged)
             )
             if partitions:
-                load_clean(self.clean.hours_touched_by(readings, partitions), self.warehouse, withdraw=True)
+                load_clean(self.clean.hours_touched_by(readings, partitions, staging), self.warehouse, withdraw=True)
 
     def result(self) -> DataFrame:
         return self.warehouse.star().flat().select(*PLACE, "date", "hour", *MEASURES)

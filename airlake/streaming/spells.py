@@ -1,8 +1,9 @@
 """Stretches of time per feed, which late data can move, join or split: collection sessions and alerts.
 
-A batch cuts the partitions that it touches into *pieces* again. Most pieces are whole stretches; only those at the
-edge of a partition, at most two per slug, may go on in another. Those alone are stitched together, from days to
-months and from months to the whole feed. So no batch rereads a feed's history, and no task holds it.
+A batch cuts the feeds that it touches into *pieces* again, in the partitions where it touches them. Most pieces
+are whole stretches; only those at the edge of a partition, at most two per slug, may go on in another. Those alone
+are stitched together, from days to months and from months to the whole feed. So no batch rereads a feed's history,
+and no task holds it.
 """
 
 import re
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from airlake.functions.clock import SECOND_MICROS, utc_date
 from airlake.operators.timeline import merge_spans
 from airlake.schemas import BAD_LEVELS, DELIVERY, DELIVERY_ORDER, GOOD_LEVELS
+from airlake.sources.folders import Staging
 from airlake.sources.tables import DAY_IN_PARTITION, MONTHLY, PARTITION, Layout, PartitionedTable, Table
 from airlake.streaming.job import Registry, StreamJob, current
 
@@ -46,7 +48,11 @@ class _SpellJob(StreamJob):
         if not partitions:
             return
         finest, monthly = self.levels[0], self.levels[-1]
-        finest.replace(self._stitch(self._cut(self.events.read(partitions)), finest.layout), partitions)
+        with Staging(self.spark) as staging:
+            touched = staging.keep(self.events.locate(events).select("city_slug", PARTITION).distinct())
+            pieces = self._cut(self.events.read(partitions).join(touched, touched.columns, "left_semi"))
+            others = finest.read(partitions).join(touched, touched.columns, "left_anti")
+            finest.replace(self._stitch(pieces, finest.layout).to(finest.schema).unionByName(others), partitions)
         if monthly is not finest:
             months = sorted({re.sub(DAY_IN_PARTITION, "", name) for name in partitions})
             month = F.regexp_replace(PARTITION, DAY_IN_PARTITION, "")

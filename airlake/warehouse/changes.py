@@ -1,6 +1,6 @@
 """What a load would do to each table, worked out as DataFrames before anything is written.
 
-A table of changes has one row per key, with the id that the row has or will get, and an `action`.
+A table of changes has one row per key, with an `action` and the stored row's id, which is null for a new key.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlake.operators.groups import fill_ids
 from airlake.operators.latest import keep_first
 from airlake.schemas import MEASURES
 from airlake.warehouse.rules import FACT_AQI, TABLES, TableRules
@@ -19,6 +18,7 @@ INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 WITHDRAWN = "withdrawn"
+ACTIONS = (INSERTED, UPDATED, UNCHANGED, WITHDRAWN)
 
 
 class IntegrityError(Exception):
@@ -29,12 +29,10 @@ def dimension_changes(rules: TableRules, rows: DataFrame, stored: DataFrame, ord
     """Unseen keys are inserted with their first row in `order`. Stored rows never change."""
     first = keep_first(rows.select(*(field.name for field in rules.fields), *order), rules.key, order)
     known = first.drop(*order).join(stored.select(rules.id, *rules.key), list(rules.key), "left")
-    changes = known.withColumn("action", F.when(F.col(rules.id).isNull(), INSERTED).otherwise(UNCHANGED))
-    last_id = stored.select(F.coalesce(F.max(rules.id), F.lit(0))).scalar()
-    return fill_ids(changes, rules.id, rules.key, last_id)
+    return known.withColumn("action", F.when(F.col(rules.id).isNull(), INSERTED).otherwise(UNCHANGED))
 
 
-def fact_changes(rows: DataFrame, stored: DataFrame, last_id: int) -> DataFrame:
+def fact_changes(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Each row, one per key, inserts a fact or overwrites all its measures, nulls included.
 
     A row with a false `is_accepted` column withdraws its fact instead, if one is stored.
@@ -51,8 +49,7 @@ def fact_changes(rows: DataFrame, stored: DataFrame, last_id: int) -> DataFrame:
     paired = rows.join(before, list(FACT_AQI.key), "left").where(~(vacant & is_new))
     # Most rows of a full reload are unchanged. They are only counted, so their measures go no further.
     new_values = {name: F.expr(f"IF(action = '{UNCHANGED}', NULL, {name})") for name in MEASURES}
-    changes = paired.withColumn("action", action).withColumns(new_values).drop("before", "is_accepted")
-    return fill_ids(changes, FACT_AQI.id, FACT_AQI.key, F.lit(last_id).cast("bigint"))
+    return paired.withColumn("action", action).withColumns(new_values).drop("before", "is_accepted")
 
 
 def with_action(changes: DataFrame, *actions: str) -> DataFrame:
@@ -62,7 +59,7 @@ def with_action(changes: DataFrame, *actions: str) -> DataFrame:
 
 def violations(star: Star, checked: Sequence[TableRules] = TABLES) -> DataFrame:
     """One row per broken rule, with the number of rows or keys that break it: `rule`, `n_violations`."""
-    tables, found = star.tables(), []
+    tables, found, keys = star.tables(), [], []
     for rules in checked:
         rows = tables[rules.name]
         row_rules = (
@@ -71,18 +68,19 @@ def violations(star: Star, checked: Sequence[TableRules] = TABLES) -> DataFrame:
             for problem, condition in field.problems().items()
         )
         found.append(rows.selectExpr(f"explode(array({', '.join(row_rules)})) AS rule").dropna())
-        for key in ((rules.id,), rules.key):
-            repeated = rows.groupBy(*key).count().where("count > 1")
-            found.append(repeated.selectExpr(f"'{rules.name} ({', '.join(key)}) repeated' AS rule"))
+        key_columns = (rules.id, ", ".join(rules.key))
+        unique = (f"'{rules.name} ({key}) repeated', to_json(struct({key}))" for key in key_columns)
+        keys.append(rows.selectExpr(f"stack(2, {', '.join(unique)}) AS (rule, key)"))
         for field in rules.fields:
             if field.refers_to:
                 orphans = rows.join(tables[field.refers_to].select(field.name), field.name, "left_anti")
                 found.append(orphans.selectExpr(f"'{rules.name}.{field.name} unknown' AS rule"))
+    found.append(reduce(DataFrame.union, keys).groupBy("rule", "key").count().where("count > 1").select("rule"))
     return reduce(DataFrame.union, found).groupBy("rule").agg(F.count("*").alias("n_violations"))
 
 
 def require_integrity(star: Star, checked: Sequence[TableRules] = TABLES) -> None:
     """Raise `IntegrityError` if any rule of the checked tables is broken."""
-    broken = sorted(violations(star, checked).collect())
+    broken = sorted(violations(star, checked).collect()) if checked else []
     if broken:
         raise IntegrityError("; ".join(f"{rule}: {count}" for rule, count in broken))

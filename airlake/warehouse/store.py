@@ -3,17 +3,27 @@
 from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake.operators.groups import fill_ids, greatest_id
 from airlake.operators.latest import keep_last
 from airlake.session import concurrently
 from airlake.sources.folders import Folder, Staging
 from airlake.sources.quarantine import Quarantine
 from airlake.sources.tables import MONTHLY, PARTITION, Layout, PartitionedTable, Table
-from airlake.warehouse.changes import INSERTED, UPDATED, WITHDRAWN, dimension_changes, fact_changes, with_action
+from airlake.warehouse.changes import (
+    ACTIONS,
+    INSERTED,
+    UPDATED,
+    WITHDRAWN,
+    dimension_changes,
+    fact_changes,
+    with_action,
+)
 from airlake.warehouse.rules import DIM_CITY, DIM_TIME, FACT_AQI, TABLES, TableRules
 from airlake.warehouse.star import Star
 
@@ -26,21 +36,28 @@ _DESCRIPTION = (
 
 
 class StagedChanges:
-    """A table of changes, written to staging so that it stays the same while its target changes."""
+    """A table of changes, written to staging so that it stays the same while its target changes.
+
+    The inserted rows, and only they, are then numbered above `last_id()`.
+    """
 
-    def __init__(self, staging: Staging, rules: TableRules, changes: DataFrame):
+    def __init__(self, staging: Staging, rules: TableRules, changes: DataFrame, last_id: Callable[[], int]):
         self.rules = rules
-        self.rows = staging.keep(changes)
-        groups = self.rows.groupBy(*(name for name in (PARTITION, "action") if name in changes.columns))
-        self._tally = groups.agg(F.count("*").alias("n_keys"), F.max(rules.id).alias("last_id")).collect()
-        self.last_id = max((group.last_id for group in self._tally), default=None)
-        self.counts = Counter()
-        for group in self._tally:
-            self.counts[group.action] += group.n_keys
+        action = F.col("action")
+        figures = {name: F.count_if(action == name) for name in ACTIONS}
+        if PARTITION in changes.columns:
+            figures |= {f"{name}_in": F.collect_set(F.when(action == name, F.col(PARTITION))) for name in ACTIONS}
+        self.rows, self._found = staging.keep_with(changes, **figures)
+        self.counts = +Counter({name: self._found[name] for name in ACTIONS})
+        self.last_id = None
+        if self.counts[INSERTED]:
+            numbered = fill_ids(self.rows.where(action == INSERTED), rules.id, rules.key, last_id())
+            inserted, found = staging.keep_with(numbered, last_id=F.max(rules.id))
+            self.rows, self.last_id = self.rows.where(action != INSERTED).union(inserted), found["last_id"]
 
     def partitions(self, *actions: str) -> set[str]:
         """The partitions in which any of the actions occurs."""
-        return {group[PARTITION] for group in self._tally if group.action in actions}
+        return {partition for action in actions for partition in self._found[f"{action}_in"]}
 
 
 class Warehouse:
@@ -95,39 +112,46 @@ class Warehouse:
 
     def restore(self, star: Star) -> "Warehouse":
         """Replace the tables by a copy of another star schema, ids included."""
-        concurrently(
+        ids = (star.tables()[rules.name].select(F.lit(rules.name), rules.id) for rules in TABLES)
+        last_ids, *_ = concurrently(
             self.spark,
+            reduce(DataFrame.union, ids).toDF("name", "id").groupBy("name").agg(greatest_id("id")).collect,
             lambda: self.cities.overwrite(star.cities),
             lambda: self.hours.overwrite(star.hours),
             lambda: self.facts.overwrite(star.timed_facts()),
         )
+        for rules in TABLES:
+            self.table(rules).folder.write_note(_LAST_ID, dict(last_ids).get(rules.name, 0))
         return self
 
     def stage_dimension(
         self, staging: Staging, rules: TableRules, rows: DataFrame, order: Sequence[str] = ()
     ) -> StagedChanges:
         """Work out which keys of `rows` are unseen. Each takes its first row in `order`, and a new id."""
-        return StagedChanges(staging, rules, dimension_changes(rules, rows, self.table(rules).read(), order))
+        changes = dimension_changes(rules, rows, self.table(rules).read(), order)
+        return StagedChanges(staging, rules, changes, lambda: self.last_id(rules))
 
     def stage_facts(self, staging: Staging, rows: DataFrame, order: Sequence[str]) -> StagedChanges:
         """Work out what upserting each key's last row in `order` does. Rows need the `date` of their hour."""
         self.facts.recover()
-        partitions, last_id = concurrently(self.spark, lambda: self.facts.partitions_of(rows), self._last_fact_id)
         latest = self.facts.locate(keep_last(rows, FACT_AQI.key, order))
-        return StagedChanges(staging, FACT_AQI, fact_changes(latest, self.facts.read(partitions), last_id))
+        latest, found = staging.keep_with(latest, partitions=F.collect_set(PARTITION))
+        changes = fact_changes(latest, self.facts.read(found["partitions"]))
+        return StagedChanges(staging, FACT_AQI, changes, lambda: self.last_id(FACT_AQI))
 
     def publish_dimension(self, changes: StagedChanges) -> None:
         """Append the inserted rows."""
         if changes.counts[INSERTED]:
-            self.table(changes.rules).append(with_action(changes.rows, INSERTED).hint("rebalance"))
+            self.table(changes.rules).folder.write_note(_LAST_ID, changes.last_id)
+            self.table(changes.rules).append(with_action(changes.rows, INSERTED))
 
     def publish_facts(
         self,
         changes: StagedChanges,
         partitions_per_step: int = PARTITIONS_PER_STEP,
-        after_step: Callable[[], None] = lambda: None,
+        may_stop: Callable[[], None] = lambda: None,
     ) -> None:
-        """Apply the changes, some partitions at a time.
+        """Apply the changes, some partitions at a time. `may_stop` is called once in each step, and may raise.
 
         Only a partition in which a stored fact changes is rewritten. One that only gains facts is appended
         to, and one without changes is left alone, so repeating a load writes nothing.
@@ -135,29 +159,31 @@ class Warehouse:
         if changes.counts[INSERTED]:
             self.facts.folder.write_note(_LAST_ID, changes.last_id)
         rewritten = changes.partitions(UPDATED, WITHDRAWN)
-        changed = sorted(rewritten | changes.partitions(INSERTED))
+        changed = sorted(rewritten) + sorted(changes.partitions(INSERTED) - rewritten)
         for start in range(0, len(changed), partitions_per_step):
             step = set(changed[start : start + partitions_per_step])
-            self._rewrite(changes.rows, sorted(step & rewritten))
             self._extend(changes.rows, sorted(step - rewritten))
-            after_step()
-
-    def _rewrite(self, changes: DataFrame, partitions: list[str]) -> None:
-        if partitions:
-            changes = changes.where(F.col(PARTITION).isin(partitions))
-            outdated = with_action(changes, UPDATED, WITHDRAWN).select(*FACT_AQI.key)
-            kept = self.facts.read(partitions).join(outdated, list(FACT_AQI.key), "left_anti")
-            fresh = with_action(changes, INSERTED, UPDATED).select(kept.columns)
-            self.facts.replace(kept.union(fresh), partitions)
+            if step & rewritten:
+                self._rewrite(changes.rows, sorted(step & rewritten), midway=may_stop)
+            else:
+                may_stop()
+
+    def _rewrite(self, changes: DataFrame, partitions: list[str], midway: Callable[[], None]) -> None:
+        changes = changes.where(F.col(PARTITION).isin(partitions))
+        outdated = with_action(changes, UPDATED, WITHDRAWN).select(*FACT_AQI.key)
+        kept = self.facts.read(partitions).join(outdated, list(FACT_AQI.key), "left_anti")
+        fresh = with_action(changes, INSERTED, UPDATED).select(kept.columns)
+        self.facts.replace(kept.union(fresh), partitions, midway)
 
     def _extend(self, changes: DataFrame, partitions: list[str]) -> None:
         if partitions:
             self.facts.append(with_action(changes.where(F.col(PARTITION).isin(partitions)), INSERTED))
 
-    def _last_fact_id(self) -> int:
-        """The greatest id given out. It is noted beside the table, so that a load need not scan all facts."""
-        last_id = self.facts.folder.read_note(_LAST_ID)
+    def last_id(self, rules: TableRules) -> int:
+        """The greatest id given out. It is noted beside the table, so that a load need not scan it."""
+        table = self.table(rules)
+        last_id = table.folder.read_note(_LAST_ID)
         if last_id is None:
-            last_id = self.facts.read().select(F.max(FACT_AQI.id)).first()[0] or 0
-            self.facts.folder.write_note(_LAST_ID, last_id)
+            last_id = table.read().select(greatest_id(rules.id)).first()[0]
+            table.folder.write_note(_LAST_ID, last_id)
         return last_id

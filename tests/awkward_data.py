@@ -14,11 +14,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from airlake import schemas
 from airlake.schemas import POLLUTANTS
 from airlake.sources.clean_csv import HEADER
-from airlake.warehouse.rules import DIM_CITY, DIM_TIME, FACT_AQI
-from tests.builders import HOUR, arrow_table, at, hour_row, stored
+from tests.builders import HOUR, SNAPSHOTS, arrow_table, at, hour_row, stored
 
 CITIES = [
     ("vessary_quay", "Vessary Quay", "Norland", 10.0, 179.95),
@@ -47,6 +45,11 @@ BAD_DOCUMENTS = [
     "{} and more",
     "{}{}",
     "{}]",
+    "{},{}",
+    '{}],"x":[',
+    '{}],"x":[{}',
+    '{}],"closed":true} <html>',
+    '{}],"documents":[{}',
     "{'list': []}",
     "<html></html>",
     '{"list": [{"dt": 1709251200',
@@ -192,23 +195,23 @@ class _Maker:
         odd_cities = [["", "Fresh"], [" "], [math.nan, 999.9999994, 999.9999995], [-math.inf, 0.0000005]]
         odd_hours = [[], [-1, 24, 40000], ["Wednesday !"], [], [0, 13], [-32768, 32768]]
         return {
-            "city_registry": (schemas.REGISTRY, CITIES),
-            "api_responses": (schemas.CALLS, self.calls()),
-            "raw_files": (schemas.RAW_FILES, self.raw_files()),
-            "raw_readings": (schemas.RAW_READINGS, self.raw_readings()),
-            "clean_readings": (schemas.EXCHANGE, self.clean()),
-            "clean_csv_lines": (schemas.CSV_LINES, self.csv_lines()),
-            "staging_city": (schemas.STAGED_CITIES, self.staged(cities, odd_cities)),
-            "staging_time": (schemas.STAGED_HOURS, self.staged(hours, odd_hours)),
-            "staging_fact": (schemas.STAGED_FACTS, self.staged(facts + facts[:50], [[]] * 11)),
-            "dim_city": (DIM_CITY.schema(), self.cities),
-            "dim_time": (DIM_TIME.schema(), [hour_row(n, start) for start, n in self.id_time.items()]),
-            "fact_aqi": (FACT_AQI.schema(), self.facts()),
+            "city_registry": CITIES,
+            "api_responses": self.calls(),
+            "raw_files": self.raw_files(),
+            "raw_readings": self.raw_readings(),
+            "clean_readings": self.clean(),
+            "clean_csv_lines": self.csv_lines(),
+            "staging_city": self.staged(cities, odd_cities),
+            "staging_time": self.staged(hours, odd_hours),
+            "staging_fact": self.staged(facts + facts[:50], [[]] * 11),
+            "dim_city": self.cities,
+            "dim_time": [hour_row(n, start) for start, n in self.id_time.items()],
+            "fact_aqi": self.facts(),
         }
 
 
 def write_snapshots(folder: Path, seed: int = 1, empty: bool = False) -> Path:
     """Write the twelve tables into a folder; with `empty`, only their schemas."""
-    for name, (schema, rows) in _Maker(seed).tables().items():
-        pq.write_table(arrow_table(schema, [] if empty else rows), folder / f"{name}.parquet")
+    for name, rows in _Maker(seed).tables().items():
+        pq.write_table(arrow_table(SNAPSHOTS[name], [] if empty else rows), folder / f"{name}.parquet")
     return folder

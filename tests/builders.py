@@ -12,11 +12,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airlake import schemas
-from airlake.warehouse.rules import DIM_CITY, DIM_TIME, FACT_AQI
+from airlake.warehouse.rules import DIM_CITY, DIM_TIME, FACT_AQI, TABLES
 from airlake.warehouse.star import Star
 
 HOUR = timedelta(hours=1)
 
+SNAPSHOTS = {
+    "city_registry": schemas.REGISTRY,
+    "api_responses": schemas.CALLS,
+    "raw_files": schemas.RAW_FILES,
+    "raw_readings": schemas.RAW_READINGS,
+    "clean_readings": schemas.EXCHANGE,
+    "clean_csv_lines": schemas.CSV_LINES,
+    "staging_city": schemas.STAGED_CITIES,
+    "staging_time": schemas.STAGED_HOURS,
+    "staging_fact": schemas.STAGED_FACTS,
+} | {rules.name: rules.schema() for rules in TABLES}
+
 REGISTRY = [
     ("alder", "Alder", "Norland", 48.8, 2.3),
     ("new_birch", "New Birch", "Sudland", 28.6, 77.2),
@@ -74,21 +86,24 @@ def stored(value: float | None, places: int = 4) -> Decimal | None:
     return None if value is None else Decimal(f"{value:.{places}f}")
 
 
-def star_of(spark: SparkSession, facts: list[dict]) -> Star:
-    """A star schema around facts given as dicts of `id_city`, the hour's `start` and any measures."""
+def star_tables(facts: list[dict]) -> dict[str, list]:
+    """The rows of a star schema around facts given as dicts of `id_city`, the hour's `start` and any measures."""
     starts = sorted({fact["start"] for fact in facts}, reverse=True)
     id_time = {start: number for number, start in enumerate(starts, 1)}
-    cities = [(i, f"City {i}", "Norland", stored(0), stored(i)) for i in {fact["id_city"] for fact in facts}]
-    rows = (
-        {**fact, "id_fact": number, "id_time": id_time[fact["start"]]}
-        | {name: stored(fact.get(name)) for name in schemas.POLLUTANTS}
-        for number, fact in enumerate(facts, 1)
-    )
-    return Star(
-        frame(spark, DIM_CITY.schema(), cities),
-        frame(spark, DIM_TIME.schema(), (hour_row(number, start) for start, number in id_time.items())),
-        frame(spark, FACT_AQI.schema(), rows),
-    )
+    return {
+        DIM_CITY.name: [(i, f"City {i}", "Norland", stored(0), stored(i)) for i in {f["id_city"] for f in facts}],
+        DIM_TIME.name: [hour_row(number, start) for start, number in id_time.items()],
+        FACT_AQI.name: [
+            {**fact, "id_fact": number, "id_time": id_time[fact["start"]]}
+            | {name: stored(fact.get(name)) for name in schemas.POLLUTANTS}
+            for number, fact in enumerate(facts, 1)
+        ],
+    }
+
+
+def star_of(spark: SparkSession, facts: list[dict]) -> Star:
+    tables = star_tables(facts)
+    return Star(*(frame(spark, rules.schema(), tables[rules.name]) for rules in TABLES))
 
 
 def files_in(folder: Path | str) -> set[Path]:

@@ -1,10 +1,13 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from airlake.catalog import named_queries
 from airlake.session import configure
+from tests.builders import SNAPSHOTS, arrow_table, rows_of
 
 # The tests plan far more than they compute, so the optimising compiler would cost more than it saves.
 SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -31,6 +34,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample snapshots", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,3 +52,16 @@ def settings(spark):
     yield apply
     for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Runs a named query on snapshots that are given as rows, and returns some or all of its columns."""
+
+    def run(name: str, *columns: str, **tables: list) -> list[tuple]:
+        folder = tmp_path_factory.mktemp("snapshots")
+        for table, schema in SNAPSHOTS.items():
+            pq.write_table(arrow_table(schema, tables.get(table, [])), folder / f"{table}.parquet")
+        return rows_of(named_queries()[name](spark, str(folder)), *columns)
+
+    return run

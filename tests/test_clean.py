@@ -1,5 +1,8 @@
 """The clean data set: rebuilt from raw files, exported, imported, and corrected by late readings."""
 
+import csv
+import io
+
 import pytest
 
 from airlake import schemas
@@ -55,6 +58,20 @@ def test_a_file_tree_becomes_sorted_csv_and_an_empty_one_leaves_it(spark, tmp_pa
     assert lines_of(output.csv_path) == exported
 
 
+def test_every_component_becomes_a_column_under_its_exact_name(spark, tmp_path):
+    odd = {"pm10": 1, "PM10": 2, "pm2.5": 3, 'a,"b"\n': 4, "": 5, "`": 6e-05}
+    winner = payload(entry("2024-03-01", **odd, co=None)).replace('"PM10": 2', '"PM10": 9, "PM10": 2')
+    files = [("raw/alder/b.json", winner), ("raw/alder/a.json", payload(entry("2024-03-01", co=1, ch4=1)))]
+    output = clean.CleanFolder(spark, str(tmp_path))
+    names = clean.rebuild_with_all_components(frame(spark, schemas.RAW_FILES, files), registry(spark), output)
+    assert clean.rebuild_with_all_components(frame(spark, schemas.RAW_FILES, []), registry(spark), output) == []
+
+    (file,) = files_in(output.csv_path)
+    assert next(csv.reader(io.StringIO(file.read_text()))) == [*clean_csv.LEADING_COLUMNS, *names]
+    assert set(names) == {*odd, "co", "ch4"}
+    assert dict(rows_of(clean_csv.read_components(spark, output.csv_path), "component", "value")) == odd
+
+
 def test_any_name_survives_an_export(spark, tmp_path):
     names = ["", " ", '"', '""', "a,b", "#a", "a\\", '\\"', "a\r\nb", "a\rb", "\n", " a\t"]
     names += ["NaN", "null", "ville", "新港"]

@@ -36,7 +36,7 @@ def test_an_hourly_run_then_a_backfill_and_a_refresh(lake, capsys):
     main(["ranking", lake])
     assert shown(capsys) == [["New Birch", "5.0"], ["Alder", "2.0"]]
 
-    main(["backfill", lake, "--recorded", f"{lake}/recorded", "--as-of", "2024-03-04", "--windows", "1"])
+    main(["backfill", lake, "--recorded", f"{lake}/recorded", "--as-of", "2024-03-04T01:00+01:00", "--windows", "1"])
     assert sorted(row[5] for row in shown(capsys)) == ["landed", "unanswered"]
     main(["refresh", lake])
     main(["trend", lake, "Alder"])

@@ -11,9 +11,11 @@ import pytest
 
 from airlake import schemas
 from airlake.plans.collect import WINDOW_SECONDS, backfill, collect_current, fetch_history, history_requests
+from airlake.plans.repair import repair_gaps
 from airlake.sources.provider import HttpProvider, RecordedProvider, http_get
 from airlake.sources.raw_zone import LandingZone
-from tests.builders import at, files_in, frame, payload, registry, rows_of
+from airlake.warehouse.store import Warehouse
+from tests.builders import HOUR, at, entry, files_in, frame, payload, registry, rows_of, star_of
 
 URL = "https://provider.invalid/v1"
 KEY = "made-up key"
@@ -96,6 +98,34 @@ def test_calls_are_paced(spark, zone):
     assert len(times) == 4 and (times[-1] - times[0]).total_seconds() > 0.25
 
 
+def test_current_readings_have_their_own_pace(spark, zone):
+    assert collect_current(registry(spark), echo_provider(pause_seconds=3600), zone) == {"landed": 2}
+
+
+def test_slices_collected_before_a_stop_stay_landed(spark, zone):
+    cities = frame(spark, schemas.REGISTRY, [(f"c{n}", "C", "N", float(n), 0.0) for n in range(40)])
+    answers = iter([echo_provider().answer, Mock(side_effect=OSError)])
+    with pytest.raises(OSError):
+        collect_current(cities, Mock(answer=lambda requests: next(answers)(requests)), zone, n_slices=2)
+    assert 10 < zone.payloads.read().count() < 30
+
+
+def test_a_repair_asks_for_missing_hours_to_the_second_and_changes_no_fact(spark, zone, tmp_path):
+    as_of = at("2024-03-04 09:17:23")
+    starts = [as_of.replace(minute=0, second=0) - n * HOUR for n in range(1441) if n not in (0, 2)]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.restore(star_of(spark, [{"id_city": 1, "start": start, "aqi": 1} for start in starts]))
+    offered = payload(*(entry(f"2024-03-04 {time}", 5) for time in ("06:59:59", "07:00:00", "09:17:24")), {"dt": 1})
+    provider = HttpProvider(URL, KEY, pause_seconds=0, transport=lambda url, timeout: (200, offered))
+    cities, second = registry(spark).limit(1).replace("Alder", "City 1"), int(as_of.timestamp())
+
+    first, again = (repair_gaps(cities, second, provider, zone, warehouse, n_windows=2) for _ in range(2))
+    assert [(run.missing_before, run.requests, run.missing_after) for run in (first, again)] == [(2, 1, 1), (1, 1, 1)]
+    assert rows_of(zone.payloads.read(), f"{second} - start_epoch", "end_epoch") == [(1043, second), (8243, second)]
+    assert rows_of(warehouse.star().flat().where("aqi = 5"), "hour") == [(7,)]
+    assert set(rows_of(warehouse.quarantine.read(), "reason")) == {("incomplete",)}
+
+
 def test_a_refusal_is_an_answer(monkeypatch):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))

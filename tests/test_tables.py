@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from airlake.sources import folders
 from airlake.sources.folders import Folder, Staging, shared_folder
 from airlake.sources.quarantine import Quarantine
-from airlake.sources.tables import MONTHLY, Layout, PartitionedTable
+from airlake.sources.tables import BUCKETS_OPTION, MONTHLY, PERIOD_OPTION, Layout, PartitionedTable
 from tests.builders import at, files_in, frame, rows_of
 
 SCHEMA = "city STRING, t TIMESTAMP, version INT"
@@ -22,13 +23,32 @@ def merge(table: PartitionedTable, *rows: tuple) -> list[str]:
     return table.merge_latest(frame(table.spark, SCHEMA, rows), ["city", "t"], ["version"])
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+def test_a_merge_rewrites_only_the_partitions_in_which_a_stored_row_loses(spark, tmp_path):
     table = table_at(spark, tmp_path)
-    assert merge(table, ("a", JANUARY, 1), ("a", FEBRUARY, 2)) == ["2024-01", "2024-02"]
-    january = files_in(tmp_path / "part=2024-01")
-    assert merge(table, ("a", FEBRUARY, 1), ("b", FEBRUARY, 1)) == ["2024-02"]
-    assert rows_of(table.read(["2024-02", "2030-01"]), "city", "version") == [("a", 2), ("b", 1)]
-    assert files_in(tmp_path / "part=2024-01") == january
+    assert merge(table, ("a", JANUARY, 1), ("a", FEBRUARY, 2), ("b", FEBRUARY, 2)) == ["2024-01", "2024-02"]
+    january, february = files_in(tmp_path / "part=2024-01"), files_in(tmp_path / "part=2024-02")
+    merge(table, ("a", JANUARY, None), ("a", FEBRUARY, 1), ("b", FEBRUARY, 3), ("c", FEBRUARY, 1))
+    assert rows_of(table.read(["2024-02", "2030-01"]), "city", "version") == [("a", 2), ("b", 3), ("c", 1)]
+    assert files_in(tmp_path / "part=2024-01") == january and not february & files_in(tmp_path)
+
+
+def test_new_keys_touch_no_stored_file_and_a_replayed_batch_writes_none(spark, tmp_path):
+    table = table_at(spark, tmp_path)
+    merge(table, *((f"city {n}", JANUARY, 1) for n in range(50)))
+    stored = files_in(tmp_path)
+    batch = (("city 1", JANUARY, 1), ("new", JANUARY, 1))
+    merge(table, *batch)
+    (added,) = files_in(tmp_path) - stored
+    assert spark.read.parquet(str(added)).count() == 1
+    assert merge(table, *batch) == ["2024-01"]
+    assert files_in(tmp_path) == stored | {added}
+
+
+def test_an_upsert_also_lowers_values_and_sets_them_to_null(spark, tmp_path):
+    table = table_at(spark, tmp_path)
+    merge(table, ("a", JANUARY, 5), ("b", JANUARY, 5), ("c", JANUARY, 5))
+    table.upsert(frame(spark, SCHEMA, [("a", JANUARY, 1), ("b", JANUARY, None)]), ["city", "t"])
+    assert rows_of(table.read(), "city", "version") == [("a", 1), ("b", None), ("c", 5)]
 
 
 def test_only_a_reset_changes_the_layout_of_a_stored_table(spark, tmp_path):
@@ -39,10 +59,10 @@ def test_only_a_reset_changes_the_layout_of_a_stored_table(spark, tmp_path):
     assert reopened.layout == Layout.of_partition(partition) == Layout("day", 4)
 
 
-def test_layouts_get_finer_with_the_volume():
-    assert Layout.for_volume(10**9) == Layout("month")
-    assert Layout.for_volume(10**12) == Layout("day")
-    assert Layout.for_volume(10**14) == Layout("day", 64)
+def test_the_layout_is_a_session_option_with_one_default(spark, settings):
+    assert Layout.of_session(spark) == Layout("month", 1)
+    settings({PERIOD_OPTION: "day", BUCKETS_OPTION: "64"})
+    assert Layout.of_session(spark) == Layout("day", 64)
     with pytest.raises(ValueError):
         Layout("week")
 
@@ -54,9 +74,11 @@ def test_a_partition_can_be_emptied(spark, tmp_path):
     assert rows_of(table.read(), "t") == [(FEBRUARY,)]
 
 
-def test_no_row_is_lost_when_a_writer_dies_with_a_partition_cleared(spark, tmp_path, monkeypatch):
-    table = table_at(spark, tmp_path)
-    merge(table, ("a", JANUARY, 1))
+@pytest.fixture
+def interrupted(spark, tmp_path, monkeypatch) -> PartitionedTable:
+    """A table whose writer died in the middle of correcting city `a`, with the partition already cleared."""
+    table = table_at(spark, tmp_path / "table")
+    merge(table, ("a", JANUARY, 1), ("b", JANUARY, 1), ("a", FEBRUARY, 1))
 
     def clear_and_die(_):
         table._blank("2024-01")
@@ -64,11 +86,64 @@ def test_no_row_is_lost_when_a_writer_dies_with_a_partition_cleared(spark, tmp_p
 
     monkeypatch.setattr(table, "_overwrite_dynamically", clear_and_die)
     with pytest.raises(ConnectionError):
-        merge(table, ("b", JANUARY, 1))
-    assert table.read().isEmpty()
+        merge(table, ("a", JANUARY, 2))
+    return table_at(spark, tmp_path / "table")
+
+
+CORRECTED = [("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_a_read_after_a_crash_is_complete(interrupted):
+    assert rows_of(interrupted.read(), "city", "version") == CORRECTED
+    assert rows_of(interrupted.read(["2024-01"]), "city", "version") == CORRECTED[1:]
+    assert rows_of(interrupted.read(["2024-02"]), "city", "version") == CORRECTED[:1]
+
 
-    merge(table_at(spark, tmp_path), ("c", JANUARY, 1))
-    assert rows_of(table.read(), "city") == [("a",), ("b",), ("c",)]
+def test_recovery_needs_no_scratch_folder_and_leaves_no_staged_rows(interrupted, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "shared_folder", lambda _: str(tmp_path / "another scratch folder"))
+    merge(interrupted, ("c", JANUARY, 1))
+    assert rows_of(interrupted.spark.read.parquet(interrupted.path), "city", "version") == [*CORRECTED, ("c", 1)]
+    assert not files_in(tmp_path / "table/_pending")
+
+
+def test_a_crash_during_recovery_loses_and_doubles_nothing(interrupted, monkeypatch):
+    rename = interrupted.folder.rename
+
+    def move_one_and_die(*names: str):
+        rename(*names)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(interrupted.folder, "rename", move_one_and_die)
+        interrupted.recover()
+    assert rows_of(interrupted.read(), "city", "version") == CORRECTED
+    interrupted.recover()
+    assert rows_of(interrupted.read(), "city", "version") == CORRECTED
+
+
+@pytest.mark.parametrize(
+    "foreign",
+    ["zzz.txt", "_manual.json", "part-00000-other.parquet", "year=2024/thesis.txt", "part=2024-01/a=1/b=2/notes"],
+)
+def test_a_foreign_file_is_refused_at_any_place_and_depth(spark, tmp_path, foreign):
+    table = table_at(spark, tmp_path)
+    merge(table, ("a", JANUARY, 1))
+    for number in range(1200):
+        (tmp_path / f"part=2024-01/part-airlake-{number}.parquet").touch()
+    (tmp_path / foreign).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / foreign).write_text("keep")
+    with pytest.raises(FileExistsError, match=foreign):
+        table.reset()
+    assert (tmp_path / foreign).read_text() == "keep"
+
+
+def test_a_partition_with_a_foreign_file_is_not_replaced(spark, tmp_path):
+    table = table_at(spark, tmp_path)
+    merge(table, ("a", JANUARY, 1))
+    (tmp_path / "part=2024-01/_notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="_notes.txt"):
+        merge(table, ("a", JANUARY, 2))
+    assert rows_of(table.read(), "version") == [(1,)]
 
 
 def test_an_append_ignores_the_uncommitted_files_of_a_writer_that_died(spark, tmp_path):

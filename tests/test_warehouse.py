@@ -13,6 +13,7 @@ from airlake.plans.exports import DailySummary, export_flat
 from airlake.plans.load import LoadCounts, load_clean, load_csv
 from airlake.plans.staged import ResumableLoad, TableCounts, merge_dimension
 from airlake.sources.clean_csv import HEADER
+from airlake.sources.dataset import Dataset
 from airlake.sources.folders import Staging
 from airlake.warehouse.changes import IntegrityError, violations
 from airlake.warehouse.rules import DIM_CITY
@@ -140,6 +141,7 @@ def test_a_load_stopped_after_every_step_loses_nothing(spark, warehouse, staging
     for step in ("dim_city", "dim_time", "fact_aqi", "fact_aqi"):
         with pytest.raises(InterruptedError, match=step):
             ResumableLoad(staged, warehouse, "monday").run(stop, partitions_per_step=1)
+        assert bool(warehouse.facts.folder.read_note("pending")) == (step == "fact_aqi")
         assert rows_of(warehouse.facts.read(), "id_fact", "id_time") == [(1, 3), (2, 2), (3, 1)]
 
     assert ResumableLoad(staged, warehouse, "monday").run() == {
@@ -148,16 +150,33 @@ def test_a_load_stopped_after_every_step_loses_nothing(spark, warehouse, staging
         "fact_aqi": TableCounts(3, 41, 39, 0, 2),
     }
     assert rows_of(warehouse.facts.read(), "id_fact", "aqi") == [(1, 5), (2, 4), (3, 3)]
-    assert not any(staging.exists() for staging in stagings)
+    assert not any(files_in(staging.path.removeprefix("file:")) for staging in stagings)
+
+
+def test_new_ids_are_found_below_a_stored_id_at_the_end_of_bigint(spark, star, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.cities.overwrite(star.cities.selectExpr(f"{2**63 - 1} AS id_city", *star.cities.columns[1:]))
+    merge_dimension(DIM_CITY, frame(spark, schemas.STAGED_CITIES, [(0, "New", "Norland", 1.0, 1.0)]), warehouse)
+    assert len(set(rows_of(warehouse.cities.read(), "id_city"))) == 2
+
+
+def test_a_summary_refresh_reads_only_the_touched_partitions(spark, warehouse, tmp_path):
+    summary = DailySummary(spark, str(tmp_path / "summary"))
+    # Made-up damage to January's files, which would raise if they were opened.
+    for file in files_in(tmp_path / "fact_aqi/part=2024-01"):
+        file.write_text("damaged")
+    data = Dataset(spark, str(tmp_path))
+    summary.refresh(data.star_between, loaded=warehouse.star(since=date(2024, 3, 1)).timed_facts())
+    assert rows_of(summary.read(), "max_aqi") == [(3,)]
 
 
 def test_a_summary_refresh_follows_overwritten_facts_and_keeps_other_months(spark, star, tmp_path):
     summary = DailySummary(spark, str(tmp_path))
     summary.rebuild(star.timed_facts())
     january = files_in(tmp_path / "part=2024-01")
-    facts = star.timed_facts().replace(3, 5, "aqi")
+    later = Star(star.cities, star.hours, star.facts.replace(3, 5, "aqi"))
     for _ in range(2):
-        summary.refresh(facts, loaded=facts.where("month = 3"))
+        summary.refresh(lambda first, last: later, loaded=later.timed_facts().where("month = 3"))
         assert rows_of(summary.read(), "n_facts", "max_aqi") == [(1, 1), (1, 2), (1, 5)]
     assert files_in(tmp_path / "part=2024-01") == january
 
