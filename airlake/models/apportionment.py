@@ -2,7 +2,8 @@
 
 This is a non-negative matrix factorisation, by alternating least squares. Tasks fit the strength of each
 source to their facts and return only small sums, from which the profiles are updated. Pollutants are scaled
-by their means first, or carbon monoxide alone would decide the fit. Absent values take no part in it.
+by their typical levels first, or carbon monoxide alone would decide the fit. Absent values take no part in it.
+Every fact counts, but none more than a heavily polluted hour does, so a spike cannot claim a source for itself.
 """
 
 from collections.abc import Iterator
@@ -35,25 +36,38 @@ _SIZE = len(POLLUTANTS)
 _MIX_STEPS = 12
 _FIRST_GUESS_STEPS = 300
 _RIDGE = 1e-9
+# A mix that is longer than this weighs only as much as one of this length: about four times the typical levels.
+_FULL_WEIGHT_LENGTH = 12.0
+# An error below this share of the facts' squared length is not worth another pass.
+_NEGLIGIBLE = 1e-5
 
 
 @dataclass(frozen=True)
 class Sources:
-    """A row of `profiles` per source, summing to 1, in units of each pollutant's mean (`scale`)."""
+    """A row of `profiles` per source, summing to 1, in units of each pollutant's typical level (`scale`)."""
 
     profiles: np.ndarray
     scale: np.ndarray
 
     def kinds(self) -> list[str]:
-        """A name for each source, after the pollutant that marks it most."""
-        return [MARKERS[POLLUTANTS[index]] for index in self.profiles.argmax(axis=1)]
+        """A different name for each source, after the pollutant that marks it most. Stronger marks choose first."""
+        kinds: dict[int, str] = {}
+        for place in np.argsort(-self.profiles, axis=None, kind="stable"):
+            source, kind = place // _SIZE, MARKERS[POLLUTANTS[place % _SIZE]]
+            if source not in kinds and kind not in kinds.values():
+                kinds[source] = kind
+        return [kinds.get(source, f"other {source + 1}") for source in range(len(self.profiles))]
 
 
-def learn_sources(facts: DataFrame, n_sources: int = 4, max_passes: int = 20, tolerance: float = 0.01) -> Sources:
-    """Fit source profiles to all facts, until a pass lowers the squared error by less than `tolerance` of it."""
-    means = facts.select(*(F.avg(usable(name).cast("double")) for name in POLLUTANTS)).first()
-    scale = np.array([float(f"{mean:.6g}") if mean else 1.0 for mean in means])
-    mixes = facts.select(_scaled(scale).alias("mix")).where(F.array_max("mix") > 0)
+def learn_sources(facts: DataFrame, n_sources: int = 4, max_passes: int = 200, tolerance: float = 0.01) -> Sources:
+    """Fit source profiles to all facts, until a pass lowers the squared error by less than `tolerance` of it.
+
+    Raises if `max_passes` are not enough for that.
+    """
+    # The squared mean of the roots is near the mean, but hardly moves for a spike.
+    roots = facts.select(*(F.avg(F.sqrt(usable(name))) for name in POLLUTANTS)).first()
+    scale = np.array([float(f"{root**2:.6g}") if root else 1.0 for root in roots])
+    mixes = _damped(facts.select(_scaled(scale).alias("mix")).where(F.array_max("mix") > 0))
 
     profiles, last_error = _first_guess(mixes, n_sources), np.inf
     for _ in range(max_passes):
@@ -61,9 +75,11 @@ def learn_sources(facts: DataFrame, n_sources: int = 4, max_passes: int = 20, to
         if sums is None:
             break
         profiles, error = _improved(profiles, sums)
-        if error >= (1 - tolerance) * last_error:
+        if error >= (1 - tolerance) * last_error or error <= _NEGLIGIBLE * sums[:, -1, -1].sum():
             break
         last_error = error
+    else:
+        raise RuntimeError(f"the source profiles did not settle within {max_passes} passes")
     return Sources(profiles[np.argsort(profiles.argmax(axis=1), kind="stable")].round(6), scale)
 
 
@@ -102,11 +118,18 @@ def apportion(star: Star, sources: Sources) -> DataFrame:
 
 
 def _scaled(scale: np.ndarray) -> Column:
-    """The pollutants in units of their means, with -1 for an absent one."""
+    """The pollutants in units of their typical levels, with -1 for an absent one."""
     values = (f"IF({name} >= 0, {name} / {mean!r}D, -1D)" for name, mean in zip(POLLUTANTS, scale.tolist()))
     return F.expr(f"array({', '.join(values)})")
 
 
+def _damped(mixes: DataFrame) -> DataFrame:
+    """Mixes shrunk to at most `_FULL_WEIGHT_LENGTH`, which keeps their proportions and lowers their weight."""
+    length = "sqrt({})".format(" + ".join(f"pow(greatest(mix[{i}], 0), 2)" for i in range(_SIZE)))
+    weighted = mixes.withColumn("excess", F.expr(f"greatest({length} / {_FULL_WEIGHT_LENGTH}D, 1)"))
+    return weighted.select(F.array(*(F.col("mix")[i] / F.col("excess") for i in range(_SIZE))).alias("mix"))
+
+
 def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Mixes as a matrix with 0 for absent values, and which values are present."""
     values = column.flatten().to_numpy().reshape(-1, _SIZE)
@@ -124,8 +147,8 @@ def _first_guess(mixes: DataFrame, n_sources: int) -> np.ndarray:
     )
     # Weighted by the root of its count, a cell's mean adds about as much squared error as its facts would.
     table = np.array(sorted(cells.collect())).reshape(-1, _SIZE + 1)[:, 1:]
-    random = np.random.default_rng(42)
-    strengths, profiles = random.random((len(table), n_sources)), random.random((n_sources, _SIZE))
+    # The start must not depend on the number of cells, or one more fact could lead to another local optimum.
+    strengths, profiles = np.ones((len(table), n_sources)), np.random.default_rng(42).random((n_sources, _SIZE))
     for _ in range(_FIRST_GUESS_STEPS):
         strengths *= (table @ profiles.T + _RIDGE) / (strengths @ (profiles @ profiles.T) + _RIDGE)
         profiles *= (strengths.T @ table + _RIDGE) / (strengths.T @ strengths @ profiles + _RIDGE)

@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,20 +20,19 @@ def adjusted_index(star: Star, tolerance: float = 1e-4) -> DataFrame:
     A city's daily mean is modelled as the overall mean plus a city effect plus a day effect, by least squares
     with a penalty of 1 on each squared effect. Given the day effects, a city's effect is its summed residual
     over `n_days + 1`. Substituting that leaves one linear equation per date, which conjugate gradients solve
-    with one pass over the cities per step. Only vectors with an entry per date ever leave the cluster, and a
-    city's row holds no more than its dates.
+    with one pass over the cities per step. Only vectors with an entry per date that occurs ever leave the
+    cluster, and a city's row holds no more than its dates.
     """
     days = materialize(star.daily_index().select("id_city", F.unix_date("date").alias("day"), "avg_aqi"))
-    per_day = days.groupBy("day").agg(F.count("*"), F.sum("avg_aqi")).collect()
-    first_day = min((day for day, _, _ in per_day), default=0)
-    counts, sums = np.zeros((2, max((day for day, _, _ in per_day), default=0) - first_day + 1))
-    for day, count, total in per_day:
-        counts[day - first_day], sums[day - first_day] = count, total
+    per_day = days.groupBy("day").agg(F.count("*"), F.sum("avg_aqi")).toArrow().sort_by("day")
+    occurring, counts, sums = (column.to_numpy() for column in per_day.columns)
     mean = float(sums.sum() / max(counts.sum(), 1))
 
+    places = pa.table({"day": occurring, "place": np.arange(len(occurring), dtype=np.int32)})
+    placed = days.join(days.sparkSession.createDataFrame(places), "day")
     cities = materialize(
-        days.groupBy("id_city").agg(
-            F.collect_list(F.col("day") - first_day).alias("days"),
+        placed.groupBy("id_city").agg(
+            F.collect_list("place").alias("days"),
             F.count("*").alias("n_days"),
             F.avg("avg_aqi").alias("raw_aqi"),
         )

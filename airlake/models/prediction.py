@@ -57,17 +57,18 @@ def forecast_fine_particles(star: Star, cutoff: date) -> DataFrame:
         return means | {"actual": F.max("pm2_5").over(series.rangeBetween(HORIZON_HOURS, HORIZON_HOURS))}
 
     levels = star.series("pm2_5").withColumn("level", F.log1p("pm2_5"))
-    rows = materialize(
-        sliding(levels, ["id_city"], "epoch_hour", history_and_outcome, max(_MEMORY_HOURS), HORIZON_HOURS)
-    )
     hour, first_hour = F.col("epoch_hour"), F.unix_date(F.lit(cutoff)) * 24
-    pairs = rows.where(F.col("actual").isNotNull() & (hour + HORIZON_HOURS < first_hour))
+
+    def with_history(needed: Column) -> DataFrame:
+        memory = max(_MEMORY_HOURS)
+        return sliding(levels.where(needed), ["id_city"], "epoch_hour", history_and_outcome, memory, HORIZON_HOURS)
+
+    pairs = with_history(hour < first_hour).where(F.col("actual").isNotNull())
     inputs = ["level", *(f"mean_{n}h" for n in _MEMORY_HOURS)]
     model = LinearModel.fit(pairs.withColumn("outcome", F.log1p("actual")), inputs, "outcome")
     forecast = _concentration(model.prediction()) if model else F.col("pm2_5")
-    return rows.where(hour >= first_hour).select(
-        "id_city", hour_start(hour).alias("hour_start"), "pm2_5", "actual", forecast.alias("forecast")
-    )
+    recent = with_history(hour >= first_hour - max(_MEMORY_HOURS)).where(hour >= first_hour)
+    return recent.select("id_city", hour_start(hour).alias("hour_start"), "pm2_5", "actual", forecast.alias("forecast"))
 
 
 def impute_coarse_particles(star: Star, cutoff: date) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.geo import EARTH_RADIUS_KM, cartesian, distance_km
-from airlake.operators.groups import with_group_totals
+from airlake.operators.groups import spread, with_group_totals
 from airlake.sources.folders import Staging, materialize
 
 POSITION = ("latitude", "longitude")
+POINTS_PER_BLOCK = 128
 
 _POINTS_PER_CELL = 16
 _SPLIT = 4
@@ -28,16 +29,28 @@ _MAX_DEPTH = 12
 _SLACK_KM = 1e-9
 
 
-def pairs_within(points: DataFrame, label: str, km: float) -> DataFrame:
-    """Every pair of points at most `km` apart: labels `a` < `b` and `distance_km`.
+def pairs_within(points: DataFrame, label: str, km: float, points_per_block: int = POINTS_PER_BLOCK) -> DataFrame:
+    """Every pair of points at most `km` apart: labels `a` < `b`, `distance_km`, `block_a` and `block_b`.
 
-    This is for reports that list the pairs themselves. To group points, use `spanning_links`.
+    A block is a zone of the grid or, where that is crowded, a share of about `points_per_block` of it. Each point
+    meets each nearby block, so a dense area is spread over many tasks. This is for reports that list the pairs
+    themselves. To group points, use `spanning_links`.
     """
+    zone = ["zone_x", "zone_y", "zone_z"]
     placed = _Grid(km).place(points).withColumn("cell", _cell(0))
+    zoned = placed.select(label, *POSITION, "cell", *(F.expr(f"floor(cell.{v} / 4) AS zone_{v}") for v in "xyz"))
+    shares = zoned.groupBy(zone).agg(F.ceil(F.count("*") / points_per_block).alias("n_shares"))
+    blocked = zoned.join(shares, zone).withColumn("share", F.pmod(F.xxhash64(label), F.col("n_shares")))
+    point = F.struct(F.col(label).alias("label"), *POSITION, "cell", F.xxhash64(*zone, "share").alias("block"))
+
+    visitors = _with_zones_in_reach(blocked.select(point.alias("a"))).join(shares, zone)
+    visitors = visitors.withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
     return (
-        _nearby(placed, placed)
-        .select(F.col(f"a.{label}").alias("a"), F.col(f"b.{label}").alias("b"), _apart().alias("distance_km"))
-        .where((F.col("a") < F.col("b")) & (F.col("distance_km") <= km))
+        spread(visitors, *zone, "share")
+        .join(blocked.select(*zone, "share", point.alias("b")), [*zone, "share"])
+        .withColumn("distance_km", _apart())
+        .where((F.col("a.label") < F.col("b.label")) & (F.col("distance_km") <= km))
+        .selectExpr("a.label AS a", "b.label AS b", "distance_km", "a.block AS block_a", "b.block AS block_b")
     )
 
 
@@ -145,15 +158,20 @@ def _show(spots: DataFrame, depth: int, by: Sequence[str] = ()) -> DataFrame:
     return shown.withColumn("crowded", F.col("_place") == _POINTS_PER_CELL).drop("_place")
 
 
-def _nearby(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows of both sides, as structs `a` and `b`, whose cells may be within reach of each other.
+def _with_zones_in_reach(rows: DataFrame) -> DataFrame:
+    """Each row once per zone that its point `a` may reach.
 
     The reach is under two cells. In zones four cells wide, it therefore spans two zones along each axis.
     """
-    a = left.select(*by, F.struct("*").alias("a"))
     for v in "xyz":
         zones = f"array(floor((a.cell.{v} - 2) / 4), floor((a.cell.{v} + 2) / 4))"
-        a = a.withColumn(f"zone_{v}", F.explode(F.expr(zones)))
+        rows = rows.withColumn(f"zone_{v}", F.explode(F.expr(zones)))
+    return rows
+
+
+def _nearby(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows of both sides, as structs `a` and `b`, whose cells may be within reach of each other."""
+    a = _with_zones_in_reach(left.select(*by, F.struct("*").alias("a")))
     b = right.selectExpr(*by, "struct(*) AS b", *(f"floor(cell.{v} / 4) AS zone_{v}" for v in "xyz"))
     return a.join(b, [*by, "zone_x", "zone_y", "zone_z"]).select(*by, "a", "b")
 

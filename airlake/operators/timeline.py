@@ -191,6 +191,8 @@ def decayed_mean(rows: DataFrame, keys: Sequence[str], position: str, value: str
         F.max(position).alias("last"),
         F.min_by(value, position).alias("first_value"),
         F.sum("_gain").alias("later_gains"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
     )
     in_series = Window.partitionBy(*keys).orderBy("_start")
     blocks = blocks.withColumn("first_gain", gain(F.col("first"), F.lag("last").over(in_series), F.col("first_value")))
@@ -201,6 +203,13 @@ def decayed_mean(rows: DataFrame, keys: Sequence[str], position: str, value: str
         lambda total, earlier: total + earlier["gains"] * decay(F.col("_start") - earlier["_start"]),
     )
     level = (F.col("_opening") + F.sum("_gain").over(in_block)) * decay(at - F.col("_start"))
-    return gains.join(blocks.select(*keys, "_start", opening.alias("_opening")), [*keys, "_start"]).select(
-        *rows.columns, level.alias("level")
+
+    # A level is a mean of the values so far, and rounding must not carry it beyond them.
+    earlier = in_series.rowsBetween(Window.unboundedPreceding, -1)
+    extremes = (F.min("least").over(earlier).alias("_least"), F.max("greatest").over(earlier).alias("_greatest"))
+    least = F.least("_least", F.min(value).over(in_block))
+    greatest = F.greatest("_greatest", F.max(value).over(in_block))
+    carried = blocks.select(*keys, "_start", opening.alias("_opening"), *extremes)
+    return gains.join(carried, [*keys, "_start"]).select(
+        *rows.columns, F.greatest(least, F.least(greatest, level)).alias("level")
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.clock import hour_start
-from airlake.operators.timeline import BLOCK, find_runs, run_hours, running_sum, with_next
+from airlake.operators.groups import spread
+from airlake.operators.timeline import BLOCK, merge_spans, run_hours, running_sum, with_next
 from airlake.schemas import MEASURES, PLACE
 from airlake.sources.folders import materialize
 from airlake.warehouse.star import Star
@@ -34,13 +35,17 @@ def network_outages(star: Star, min_share: float = 0.5) -> DataFrame:
     events = events.union(facts.selectExpr("epoch_hour", "0", "1")).groupBy("hour")
     changes = materialize(events.agg(F.sum("n_cities").alias("n_cities"), F.sum("n_facts").alias("n_facts")))
 
-    # An hour without any fact has no row, so each row also speaks for the silent hours after it.
+    # An hour without any fact has no row, so each row gives two spans: its own hour, and the silence after it.
     monitored = with_next(running_sum(changes, [], "hour", "n_cities"), [], "hour").where("n_cities > 0")
-    hours = monitored.withColumn("at", F.expr("explode(sequence(hour, next.hour - 1))"))
-    hours = hours.withColumn("n_missing", F.expr("n_cities - IF(at = hour, n_facts, 0)"))
-    down = hours.where(F.col("n_missing") > (1 - min_share) * F.col("n_cities"))
-    outage = find_runs(down, [], "at", {"n_cities": F.max, "n_missing": F.sum})
-    return outage.select(*run_hours(), "n_cities", "n_missing")
+    spans = monitored.selectExpr(
+        "n_cities", "stack(2, hour, hour, n_facts, hour + 1, next.hour - 1, 0L) AS (first, last, n_facts)"
+    )
+    n_absent = F.col("n_cities") - F.col("n_facts")
+    down = spans.where((F.col("first") <= F.col("last")) & (n_absent > (1 - min_share) * F.col("n_cities")))
+    down = down.withColumn("n_rows", F.expr("last - first + 1")).withColumn("n_missing", n_absent * F.col("n_rows"))
+    totals = {"n_cities": F.max, "n_missing": F.sum}
+    pieces = merge_spans(down.withColumn("block", F.floor(F.col("first") / BLOCK)), ["block"], 1, totals)
+    return merge_spans(pieces, [], 1, totals).select(*run_hours(), "n_cities", "n_missing")
 
 
 def by_month(star: Star) -> DataFrame:
@@ -107,10 +112,11 @@ def regular_series(star: Star, pollutant: str = "pm2_5", max_bridged_hours: int
     """
     known = with_next(star.series(pollutant), ["id_city"], "epoch_hour", [pollutant])
     known = known.withColumn("span", F.coalesce(F.col("next.epoch_hour") - F.col("epoch_hour"), F.lit(1)))
-    # Two steps keep the generated arrays short, however long an outage is.
-    hours = known.withColumn("chunk", F.expr(f"explode(sequence(0, span - 1, {BLOCK}))")).withColumn(
-        "step", F.expr(f"explode(sequence(chunk, least(chunk + {BLOCK}, span) - 1))")
-    )
+    # A long outage is filled in chunks, and all but the first go to other tasks.
+    starts = F.expr(f"explode(sequence({BLOCK}, span - 1, {BLOCK}))")
+    further = spread(known.where(F.col("span") > BLOCK).withColumn("chunk", starts), "id_city", "chunk")
+    chunks = known.withColumn("chunk", F.lit(0)).union(further)
+    hours = chunks.withColumn("step", F.expr(f"explode(sequence(chunk, least(chunk + {BLOCK}, span) - 1))"))
     value, step, span = F.col(pollutant), F.col("step"), F.col("span")
     observed, bridged = step == 0, span - 1 <= max_bridged_hours
     on_line = value + (F.col(f"next.{pollutant}") - value) * step / span

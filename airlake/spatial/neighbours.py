@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airlake.functions.geo import on_map
 from airlake.functions.numbers import pearson, plain_numbers
-from airlake.operators.proximity import POSITION, nearest_within, pairs_within
+from airlake.operators.groups import spread
+from airlake.operators.proximity import POINTS_PER_BLOCK, POSITION, nearest_within, pairs_within
 from airlake.sources.folders import materialize
 from airlake.sources.payloads import with_payload
 from airlake.sources.raw_zone import found_documents
@@ -20,14 +21,32 @@ def city_positions(star: Star) -> DataFrame:
     return plain_numbers(star.cities.select("id_city", *POSITION).where(on_map()))
 
 
-def agreement(star: Star, km: float = NEIGHBOUR_KM) -> DataFrame:
-    """For each pair of neighbouring cities, how well their fine particles agree in the hours they share."""
-    pairs = materialize(pairs_within(city_positions(star), "id_city", km))
+def agreement(
+    star: Star, km: float = NEIGHBOUR_KM, cities_per_block: int = POINTS_PER_BLOCK, n_hour_buckets: int = 4
+) -> DataFrame:
+    """For each pair of neighbouring cities, how well their fine particles agree in the hours they share.
+
+    A task takes two blocks of nearby cities and a bucket of the hours. It forms the hours of each pair and sums
+    them on the spot, so what is shuffled is each fact once per nearby block, and a partial sum per pair and bucket.
+    """
+    pairs = materialize(pairs_within(city_positions(star), "id_city", km, cities_per_block))
+    tile = ["low", "high"]
+    members = pairs.selectExpr(
+        "least(block_a, block_b) AS low",
+        "greatest(block_a, block_b) AS high",
+        "stack(2, a, block_a, b, block_b) AS (id_city, block)",
+    ).distinct()
     values = star.facts.where("pm2_5 >= 0").select("id_city", "id_time", F.col("pm2_5").cast("double"))
+    values = values.join(members, "id_city").withColumn("bucket", F.pmod(F.xxhash64("id_time"), n_hour_buckets))
+    sides = (F.expr(f"collect_list(IF(block = {side}, struct(id_city, pm2_5), NULL)) AS in_{side}") for side in tile)
     shared_hours = (
-        values.toDF("a", "id_time", "x")
-        .join(pairs.select("a", "b"), "a")
-        .join(values.toDF("b", "id_time", "y"), ["b", "id_time"])
+        spread(values, *tile, "bucket")
+        .groupBy(*tile, "bucket", "id_time")
+        .agg(*sides)
+        .selectExpr("low <> high AS apart", "in_high", "inline(in_low) AS (one, x)")
+        .selectExpr("apart", "one", "x", "inline(in_high) AS (other, y)")
+        .where("apart OR one < other")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "x", "y")
     )
     compared = shared_hours.groupBy("a", "b").agg(
         F.count("*").alias("n_hours"),

@@ -214,3 +214,23 @@ def test_apportionment_recovers_the_planted_sources(star, facts):
     assert len(found) == 3 * len(facts) and (found[ALL] >= 0).all(axis=None)
     assert totals.share.to_numpy() == pytest.approx(1)
     assert ((totals.loc[actual.index, ALL] - actual).abs().mean() < 0.05 * actual.mean()).all()
+
+
+@pytest.mark.parametrize("spike", [5000, 999_999])
+def test_one_spike_leaves_every_source_as_it_was(spark, data_root, spike):
+    facts = Dataset(spark, str(data_root / "sf0.1")).facts()
+    first_id = facts.select(F.min("id_fact")).first()[0]
+    spiked = facts.withColumn("nh3", F.when(F.col("id_fact") == first_id, spike).otherwise(F.col("nh3")))
+    calm, disturbed = map(apportionment.learn_sources, (facts, spiked))
+    a, b = (fit.profiles / np.linalg.norm(fit.profiles, axis=1, keepdims=True) for fit in (calm, disturbed))
+    assert (a * b).sum(axis=1).min() > 0.99 and calm.kinds() == disturbed.kinds()
+
+
+def test_sources_with_one_marker_get_different_names():
+    profiles = np.array([[0, 0.5, 0.1, 0, 0, 0.4, 0, 0], [0, 0.1, 0.9, 0, 0, 0, 0, 0]])
+    assert apportionment.Sources(profiles, np.ones(8)).kinds() == ["smoke", "traffic"]
+
+
+def test_a_fit_that_has_not_settled_is_an_error(star):
+    with pytest.raises(RuntimeError, match="settle"):
+        apportionment.learn_sources(star.facts, max_passes=1)
