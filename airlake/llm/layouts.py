@@ -14,6 +14,8 @@ from airlake.llm.markup import CUES
 
 MAIN_MARK = "\N{OBJECT REPLACEMENT CHARACTER}"
 
+# How the parts of a page show what they are: by tag, by name, not at all, or only by their cell in a table.
+_STYLES = (*["tag", "tag name", "name", "name", "none", "tag name none"] * 2, "cell")
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "content": "article"}
 _PLAIN_NAMES = "block box col column container grid holder inner item layout outer page panel row wrap wrapper".split()
 _STOCK_PHRASES = {
@@ -49,23 +51,27 @@ class PageMaker:
         self._words = [escape(word.replace(MAIN_MARK, "")) for word in words]
         self._random = random.Random(seed)
         self._styles: Sequence[str] = ()
+        self._announced = False
 
     def page(self) -> str:
         """The HTML of another page."""
         choose, maybe = self._random.choice, self._maybe
-        self._styles = choose([["tag"], ["tag", "name"], ["name"], ["name"], ["none"], ["tag", "name", "none"]])
+        self._styles = choose(_STYLES).split()
+        self._announced = set(self._styles) <= {"tag", "name"}
         column = maybe(0.1, self._menu) + maybe(0.15, self._box, "advert") + maybe(0.96, self._article)
-        column += self._shuffled(maybe(0.2, self._sidebar), maybe(0.2, self._box, "advert"))
+        column += self._shuffled(self._plain(maybe(0.2, self._sidebar)), maybe(0.2, self._box, "advert"))
         column += maybe(0.5, self._comments) + maybe(0.2, self._form)
         if self._chance(0.4):
             column = self._part("content", column, "main")
         columns = [maybe(0.25, self._sidebar), column, maybe(0.4, self._sidebar)]
-        if self._chance(0.12):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         top = self._shuffled(maybe(0.6, self._header), maybe(0.7, self._menu), maybe(0.3, self._box, "notice"))
         bottom = self._shuffled(maybe(0.85, self._footer), maybe(0.2, self._box, "notice"))
-        page = top + maybe(0.3, self._box, "advert") + self._wrapped("".join(columns)) + bottom
-        if self._chance(0.06) and "none" not in self._styles:
+        if "cell" in self._styles or self._chance(0.08):
+            rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom]))
+            page = "<table>{}</table>".format("".join(f"<tr>{row}</tr>" for row in rows))
+        else:
+            page = top + maybe(0.3, self._box, "advert") + self._wrapped("".join(columns)) + bottom
+        if self._announced and self._chance(0.06):
             return choose([f"<form>{page}</form>", f'<div class="page-sidebar-layout">{page}</div>'])
         return self._part("content", page, "div") if self._chance(0.08) else self._wrapped(page)
 
@@ -102,7 +108,9 @@ class PageMaker:
     def _part(self, kind: str, html: str, tag: str | None = None) -> str:
         """An element of one of the kinds of `CUES`, in one of the page's styles."""
         style, tag = self._random.choice(self._styles), tag or _SEMANTIC_TAGS.get(kind)
-        if style == "none":
+        if style == "cell" and kind in ("header", "footer", "sidebar", "content"):
+            return html
+        if style in ("none", "cell"):
             return self._plain(self._wrapped(html))
         name = self._random.choice(["{}", "{}", "{} " + self._random.choice(_PLAIN_NAMES), "site-{}"])
         name = name.format(self._random.choice(CUES[kind].split()))
@@ -158,7 +166,7 @@ class PageMaker:
         author = choose(["<b>{}</b>", '<div><a href="/">{}</a></div>', "<h4>{}</h4>", "<p>{} wrote:</p>"])
         items = ["<div>{}</div>", "<li>{}</li>"]
         body = "<p>{}</p>"
-        if "none" not in self._styles:
+        if self._announced:
             author = choose([author, ""])
             items += ['<div class="comment">{}</div>', "<article>{}</article>", "<blockquote>{}</blockquote>", "{}"]
             body = choose([body, body, "<div>{}</div>", '<div class="content"><p>{}</p></div>'])
@@ -180,13 +188,12 @@ class PageMaker:
         unusual = ["<div>{}</div>", "{}<br>", '<p class="text">{}</p>', self._plain("{}", "p")]
         paragraph = choose(unusual) if self._chance(0.33) else "<p>{}</p>"
         mean_words, variety = choose([8, 25, 40, 40, 80]), choose([0, 0.15, 0.4])
-        announced = "none" not in self._styles
 
         def block() -> str:
             if not self._chance(variety):
                 return paragraph.format(self._main(mean_words))
-            if announced and self._chance(0.3):
-                return self._intrusion()
+            if self._chance(0.3):
+                return self._intrusion() if self._announced else self._plain(self._link(12))
             around, item, most, mean = choose(_ARTICLE_BLOCKS)
             return around.format(self._some(1, most, lambda: item.format(self._main(mean))))
 
@@ -196,8 +203,8 @@ class PageMaker:
         body = self._some(2, 3, lambda: self._plain(section(), "section")) if self._chance(0.12) else section()
         body = self._part("content", body, "div") if self._chance(0.25) else self._wrapped(body)
         title = maybe(0.85, "<{0}>{1}</{0}>".format, choose(["h1"] * 5 + ["h2"]), MAIN_MARK + self._text(7))
-        if announced and self._chance(0.2):
+        if self._announced and self._chance(0.2):
             title = self._part("header", title + maybe(0.5, self._line, 3, "extras"))
-        if announced:
+        if self._announced:
             body += maybe(0.15, self._box, "extras") + maybe(0.1, self._footer) + maybe(0.15, self._comments)
-        return self._part("content", title + body)
+        return title + body if self._chance(0.08) else self._part("content", title + body)

@@ -23,7 +23,7 @@ from airlake.llm.ragged import bounded_slices, offsets_of, owners, text_steps
 
 SAMPLE_PAGES = 300
 SAMPLE_PAGE_CHARS = 100_000
-BUILT_PAGES = 3_000
+BUILT_PAGES = 4_000
 
 _WORD_BUCKETS = 64
 _OWN_TAG_BITS = 48
@@ -73,7 +73,7 @@ def fit_labeller(
 ) -> BiLstm:
     """Train a labeller without hand-made labels, from a bounded sample of the column `html`.
 
-    The sample is at most `sample_pages` pages of at most `SAMPLE_PAGE_CHARS` characters. Those with an `<article>`
+    The sample is at most `sample_pages` pages of at most `SAMPLE_PAGE_CHARS` characters. Those with one `<article>`
     are labelled by their landmarks. The sample's words also fill `built_pages` pages of known make (`layouts`).
     """
     small = pages.select(F.col("html").cast("string").alias("html")).where(F.length("html") <= SAMPLE_PAGE_CHARS)
@@ -94,9 +94,10 @@ def fit_labeller(
 def train_labeller(sample: Sequence[str], built_pages: int = BUILT_PAGES, seed: int = 0) -> BiLstm:
     """`fit_labeller` for pages that are at hand. With none, the built pages use stand-in words."""
     parser, examples, words = LeafParser(), [], []
-    for leaves in map(parser.parse, sample):
+    for page, leaves in zip(sample, map(parser.parse, sample)):
         words += [word for leaf in leaves if leaf.link_share < 0.5 for word in leaf.text.split()][:2_000]
-        if len(leaves) <= _LEAVES_PER_EXAMPLE and any(labels := [_by_landmarks(leaf) for leaf in leaves]):
+        labels = [_by_landmarks(leaf) for leaf in leaves]
+        if page.lower().count("<article") == 1 and any(labels) and len(leaves) <= _LEAVES_PER_EXAMPLE:
             examples.append((leaf_vectors(leaves), np.array(labels)))
 
     maker = PageMaker(words + " ".join(CUES.values()).split(), seed)
@@ -106,7 +107,7 @@ def train_labeller(sample: Sequence[str], built_pages: int = BUILT_PAGES, seed:
             for leaf in leaves:
                 leaf.text = leaf.text.replace(MAIN_MARK, "") or "."
             examples.append((leaf_vectors(leaves).astype(np.float16), labels))
-    return BiLstm.fit(examples, seed=seed)
+    return BiLstm.fit(examples, epochs=10, seed=seed)
 
 
 def _by_landmarks(leaf: Leaf) -> bool:

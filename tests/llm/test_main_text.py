@@ -26,6 +26,10 @@ LAYOUTS = {
         <tr><td colspan=2 class=footer>{x}</td></tr></table>""",
     "no names": """<div class="k1">{links}</div><div class="k2"><div class="k3"><h1>{title}</h1>{body}{body}</div>
         <div class="k4"><h3>More</h3>{links}</div></div><div class="k5">&copy; 2024 {links}</div>""",
+    "no names, with comments": """<div><div>{x}</div>{links}</div><div><h1>{title}</h1>{body}{body}</div>
+        <div><div><b>ann</b><p>{x}</p></div><div><b>bo</b><p>{x}</p></div></div><div>&copy; {x}</div>""",
+    "form around all": """<form><div id="header">{x}</div><div role="navigation">{links}</div>
+        <div role="main"><h2>{title}</h2>{body}<span class="sponsored">{x}</span>{body}</div></form>""",
     "comments inside": """<nav>{links}</nav><article><h1>{title}</h1>{body}{body}
         <div class="comments"><p>{x}</p><p>{x}</p></div></article><footer>{x}</footer>""",
 }
