@@ -5,16 +5,19 @@ there, and the library encodes just the pieces that it has not seen lately. The
 """
 
 import json
+import os
 import string
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from airlake.llm.ragged import binary_array, bounded_slices, flat_bytes, offsets_of, ranges
 
-_PIECES_REMEMBERED = 750_000
+_PIECES_REMEMBERED = 600_000
+_PIECES_PER_TEXT = 256
 _BYTES_PER_CALL = 1 << 16
 
 
@@ -66,6 +69,8 @@ class TextEncoder:
     """Encodes whole texts without adding special tokens. `definition` is the JSON of a tokenizer."""
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core, and each thread of the library keeps a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -75,8 +80,7 @@ class TextEncoder:
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(added.content.encode())
-        self._pieces = pa.array([], pa.binary())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts among them. Null is empty."""
@@ -86,31 +90,28 @@ class TextEncoder:
         cut = _cuts(data)
         cut[text_offsets] = True
         piece_offsets = np.flatnonzero(cut)
-        pieces = self._remember(binary_array(data, piece_offsets))
-        lengths = np.diff(self._offsets)[pieces]
-        ids = self._ids[ranges(self._offsets[pieces], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(piece_offsets, text_offsets)]
-
-    def _remember(self, pieces: pa.Array) -> np.ndarray:
-        """The place of each piece among the remembered ones, after encoding those that are new."""
-        if len(self._pieces) > _PIECES_REMEMBERED:
-            # Frequent words came early, so the older half is the more useful one.
-            half = _PIECES_REMEMBERED // 2
-            self._pieces, self._offsets = self._pieces[:half], self._offsets[: half + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-        n_known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        data, offsets = flat_bytes(coded.dictionary[n_known:])
-
-        # Pieces that lead with a word's space go to the library in one text with the piece before them.
-        joined = np.isin(offsets[:-1], _word_starts(data)) & (np.diff(offsets) > 1)
-        joined[::256] = False
+        pieces = binary_array(data, piece_offsets).dictionary_encode()
+        ids, byte_offsets = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
+        return ids.view(np.uint32), byte_offsets[np.searchsorted(piece_offsets, text_offsets)] // 4
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of some distinct pieces as bytes, from memory where possible."""
+        ids = pa.array(list(map(self._known.get, pieces.to_numpy(zero_copy_only=False))), pa.binary())
+        new = pieces.filter(ids.is_null())
+        new_ids = self._encode_pieces(new)
+        # Frequent words come early, so the latest are the first to be forgotten.
+        for _ in range(len(self._known) - _PIECES_REMEMBERED):
+            self._known.popitem()
+        self._known.update(zip(new.to_numpy(zero_copy_only=False), new_ids.to_numpy(zero_copy_only=False)))
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """A piece that leads with a word's space goes to the library in one text with the piece before it."""
+        data, offsets = flat_bytes(pieces)
+        joined = np.isin(offsets[:-1], _word_starts(data), kind="table") & (np.diff(offsets) > 1)
+        joined[::_PIECES_PER_TEXT] = False
         ids, _ = self._encode_each(data, np.append(offsets[:-1][~joined], offsets[-1]))
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets[1:], "right")
-        self._pieces = coded.dictionary
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
-        return coded.indices.to_numpy()[n_known:]
+        return binary_array(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right"))
 
     def _encode_each(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts = binary_array(data, offsets).cast(pa.string())

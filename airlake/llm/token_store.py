@@ -171,12 +171,15 @@ def _write_shards(
     docs: DataFrame, path: str, definition: str, id_type: str, end_id: int, tokens_per_shard: int
 ) -> DataFrame:
     """Write the payloads. Returns each document's `shard`, its `offset` and `place` there, and its `n_tokens`."""
-    tokenizer = docs.sparkSession.sparkContext.broadcast(definition)
+    # A Python worker keeps a broadcast value from task to task, and with it the encoder and the words that it knows.
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, pa.RecordBatch]]:
-        encoder = TextEncoder(tokenizer.value)
+        if "encoder" not in tokenizer.value:
+            tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
+        encoder = tokenizer.value["encoder"]
         shard, n_tokens, n_docs = TaskContext.get().partitionId() * _SHARDS_PER_TASK, 0, 0
-        for batch in text_steps(batches, limit=4 << 20):
+        for batch in text_steps(batches):
             ids, offsets = encoder.encode(batch["text"])
             ids, offsets = np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
             first = 0
