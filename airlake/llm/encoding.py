@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from airlake.llm.ragged import binary_array, bounded_slices, flat_bytes, offsets_of, ranges
+from airlake.llm.ragged import binary_array, bounded_slices, flat_bytes, offsets_of
 
-_PIECES_REMEMBERED = 600_000
+_PIECES_REMEMBERED, _LONGEST_REMEMBERED = 600_000, 32
 _PIECES_PER_TEXT = 256
 _BYTES_PER_CALL = 1 << 16
 
@@ -102,7 +102,8 @@ class TextEncoder:
         # Frequent words come early, so the latest are the first to be forgotten.
         for _ in range(len(self._known) - _PIECES_REMEMBERED):
             self._known.popitem()
-        self._known.update(zip(new.to_numpy(zero_copy_only=False), new_ids.to_numpy(zero_copy_only=False)))
+        short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)
+        self._known.update(zip(*(part.filter(short).to_numpy(zero_copy_only=False) for part in (new, new_ids))))
         return pc.replace_with_mask(ids, ids.is_null(), new_ids)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:

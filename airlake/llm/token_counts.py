@@ -8,7 +8,6 @@ rest goes on (its *failure link*). See Song et al., "Fast WordPiece Tokenization
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,7 +21,7 @@ from airlake.llm.ragged import text_steps, utf8
 CONTINUATION = "##"
 
 _WORD_ROOT, _CONTINUATION_ROOT, _NO_LINK = 0, 1, -1
-_WORDS_REMEMBERED = 1 << 16
+_WORDS_REMEMBERED, _LONGEST_REMEMBERED = 300_000, 32
 
 
 def read_vocabulary(path: str) -> list[str]:
@@ -96,16 +95,30 @@ class PieceAutomaton(NamedTuple):
         return n_pieces
 
 
+class _RememberedCounts(dict):
+    """The counts of words, of which the first short ones are kept. Those include all the frequent ones."""
+
+    def __init__(self, automaton: PieceAutomaton):
+        self._count = automaton.count
+
+    def __missing__(self, word: bytes) -> int:
+        n_pieces = self._count(word)
+        if len(self) < _WORDS_REMEMBERED and len(word) <= _LONGEST_REMEMBERED:
+            self[word] = n_pieces
+        return n_pieces
+
+
 def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """For each row (`doc_id`, `text`): `doc_id`, `n_words`, `n_tokens` and `n_unknown`. Nothing is shuffled.
 
     Words are separated by ASCII white space and may be of any length. One that the vocabulary cannot spell is
-    unknown and counts as one token. A null or empty text has three zeros. Other columns are ignored.
+    unknown and counts as one token. A null or empty text has three zeros. Null and repeated ids pass through, and
+    other columns are ignored.
     """
     tables = docs.sparkSession.sparkContext.broadcast(tuple(PieceAutomaton.of(vocabulary)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces_of = lru_cache(_WORDS_REMEMBERED)(PieceAutomaton(*tables.value).count)
+        pieces_of = _RememberedCounts(PieceAutomaton(*tables.value)).__getitem__
         for batch in text_steps(batches):
             counts = [list(map(pieces_of, text.split())) for text in utf8(batch["text"])]
             n_unknown = [words.count(0) for words in counts]
