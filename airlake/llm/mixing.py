@@ -54,12 +54,15 @@ def source_targets(sizes: DataFrame, weights: DataFrame, volume: float, max_epoc
     return shares.select("source", "source_size", target.alias("target"))
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, volume: float, max_epochs: float, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: DataFrame, volume: float, max_epochs: float, seed: int = 0, carry: Sequence[str] = ("*",)
+) -> DataFrame:
     """Decide how often each document (`doc_id`, `text`, `source`) is taken; see `source_targets` for the rest.
 
-    Returns for each input row: the whole `row` as a struct, its `size` in words, its source's `source_size` and
-    `target`, and its `copies`. Null is a source like any other. A null text has size 0, and a source without words
-    gives no copies. Repeated rows are separate documents. The result depends on the rows and `seed` alone.
+    Returns for each input row: its `carry` columns as the struct `row`, its `size` in words, its source's
+    `source_size` and `target`, and its `copies`. Null is a source like any other. A null text has size 0, and a source
+    without words gives no copies. Rows with a null or repeated id are documents like any other, and no rows give no
+    rows. The result depends on the rows and `seed` alone.
 
     The running sum has three levels (sizes of a source, hashed lanes of a size, rows of a lane), so neither a
     large source nor many copies of one text meet in one task.
@@ -67,7 +70,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, volume: float, max_epochs: flo
     spark = configure_for_text(docs.sparkSession)
     shuffled = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*carry).alias("row"),
         F.col("source").cast("string").alias("source"),
         word_count(F.col("text")).alias("size"),
         shuffled.alias("turn"),
@@ -79,7 +82,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, volume: float, max_epochs: flo
         sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n_rows")).alias("source_size"))
         starts = materialize(_cell_starts(cells, source_targets(sizes, weights, volume, max_epochs), seed))
 
-    placed = rows.select("row", "size", "turn", F.struct("source", "size", "lane").alias("cell")).join(starts, "cell")
+    # One shuffle serves both the join and the window.
+    celled = rows.select("row", "size", "turn", F.struct("source", "size", "lane").alias("cell"))
+    placed = celled.repartition("cell").join(starts, "cell")
     so_far = Window.partitionBy("cell").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reached = placed.withColumn("end", F.col("start") + F.sum("expected").over(so_far))
     copies = F.floor("end") - F.floor(F.col("end") - F.col("expected"))

@@ -65,8 +65,8 @@ def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, beside its source's size and target."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "source")
-    plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE), MIX_VOLUME, MAX_EPOCHS)
+    docs = read_table(spark, sf_dir, "documents")
+    plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE), MIX_VOLUME, MAX_EPOCHS, carry=("doc_id", "source"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("row.doc_id", "size", "source_size", "target", taken, "copies", "row.source")
 
