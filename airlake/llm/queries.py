@@ -48,9 +48,7 @@ def stored_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Write a token store, by default in the shared folder, and read every document back through its index."""
     spark = docs.sparkSession
     store = write_token_store(docs, path or new_folder(spark, "tokens"), tokenizer_file(TRAINING_TOKENIZER))
-    return store.fetch(store.keys(spark)).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy", F.lit(store.path).alias("store")
-    )
+    return store.fetch(store.keys(spark)).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32", "copy")
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,7 +58,7 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from a token store."""
-    return stored_tokens(read_table(spark, sf_dir, "documents")).drop("copy", "store")
+    return stored_tokens(read_table(spark, sf_dir, "documents")).drop("copy")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,9 +13,8 @@ complete, and a task that runs again writes the same bytes under the same names.
 """
 
 import json
+import logging
 import math
-import os
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,7 +25,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +35,9 @@ from airlake.llm.frames import id_and_text, shuffle_partitions, workspace
 from airlake.llm.hashing import mix
 from airlake.llm.peeling import HASH_BLOCK, FuseLayout, PerfectHash
 from airlake.llm.ragged import binary_array, bounded_slices, offsets_of, run_starts, text_steps
-from airlake.sources.folders import Folder, Staging
+from airlake.sources.folders import Folder, Staging, task_file_system
+
+log = logging.getLogger(__name__)
 
 TOKENS_PER_SHARD = 1 << 28
 KEYS_PER_PART = 250_000
@@ -63,7 +63,7 @@ class TokenStore:
     @classmethod
     def open(cls, path: str) -> "TokenStore":
         """The store in a folder. Raises `FileNotFoundError` unless it was written to the end."""
-        system, root = _file_system(path)
+        system, root = task_file_system(path)
         with system.open_input_stream(f"{root}/_store.json") as note:
             return cls(path, **json.loads(note.read()))
 
@@ -113,7 +113,7 @@ class TokenStore:
         return rows.mapInArrow(add, ", ".join(f"{name} BIGINT" for name in [*rows.columns, "part"]))
 
     def _locate(self, keys: pa.RecordBatch, part: int) -> pa.RecordBatch:
-        system, root = _file_system(self.path)
+        system, root = task_file_system(self.path)
         with system.open_input_file(f"{root}/{_part_name(part)}") as file:
             layout = FuseLayout(*np.frombuffer(file.read_at(_HEADER.itemsize, 0), _HEADER).item())
             blocks = _FileArray(file, _HEADER.itemsize, HASH_BLOCK, PerfectHash.n_blocks(layout))
@@ -126,7 +126,7 @@ class TokenStore:
 
     def _read_ids(self, located: pa.RecordBatch) -> np.ndarray:
         """The ids of documents of one shard, end to end. Neighbours are read together."""
-        system, root = _file_system(self.path)
+        system, root = task_file_system(self.path)
         width = np.dtype(self.id_type).itemsize
         offsets, placed = located["offset"].to_numpy(), offsets_of(located["n_tokens"].to_numpy())
         with system.open_input_file(f"{root}/{_shard_name(located['shard'][0].as_py())}") as file:
@@ -164,6 +164,7 @@ def write_token_store(
         _write_index(store, entries)
         entries.select("doc_id", "copy").write.parquet(f"{path}/keys")
     folder.write_note("store", {"id_type": id_type, "n_parts": n_parts})
+    log.info("wrote the token store %s", path)
     return store
 
 
@@ -291,16 +292,10 @@ def _part_name(part: int) -> str:
     return f"index/{part:08d}.mph"
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    if "://" in path and not path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", path))
-
-
 @contextmanager
 def _new_file(path: str, name: str) -> Iterator[pa.NativeFile]:
     """A file that appears under its name when the block ends well. Until then it is hidden."""
-    system, root = _file_system(path)
+    system, root = task_file_system(path)
     folder = f"{root}/{name}".rpartition("/")[0]
     system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}"

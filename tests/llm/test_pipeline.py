@@ -21,7 +21,8 @@ def folder(spark, tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_takes_effect_on_whole_rows(spark, folder):
+def test_each_stage_takes_effect_on_whole_rows(spark, folder, settings):
+    settings({corpus_pipeline.OUTPUT_OPTION: f"{folder}/tokens"})
     languages = {"aa": Prose(), "bb": Prose(1, "абвгдежзик")}
     languages["aa"].random.seed(5)
     rows = [(n, languages[lang].text(150), lang, f"s{n % 3}") for n, lang in enumerate(["aa", "bb"] * 20)]
@@ -42,7 +43,7 @@ def test_each_stage_takes_effect_on_whole_rows(spark, folder):
     assert set(kept["source_mix"]) <= set(clean) and max(kept["source_mix"].values()) == 2
     assert kept["token_shards"] == kept["source_mix"]
     last = docs.orderBy("start").tail(1)[0]
-    assert last.doc_id is None and len(TokenStore.open(last.store).get(None, last["copy"])) == last.n_tokens
+    assert last.doc_id is None and len(TokenStore.open(f"{folder}/tokens").get(None, last["copy"])) == last.n_tokens
 
 
 def test_an_empty_corpus_passes_through(spark, folder):
