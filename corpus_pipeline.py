@@ -14,6 +14,9 @@ from airlake.llm.queries import MAX_EPOCHS, MIX_VOLUME, SOURCE_WEIGHT_CYCLE, rea
 from airlake.llm.shingles import Shingling
 from airlake.sources.folders import Staging, materialize
 
+# The session option that names a new folder for the token store. Without it, one is made in the shared folder.
+OUTPUT_OPTION = "spark.airlake.corpus.output"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no clear language. The labelled rows teach the model."""
@@ -36,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store the ids of every row. Returns each one's key, place, length and checksum, and the `store` folder."""
-    return stored_tokens(docs)
+    """Store the ids of every row, a null text as empty. Returns each one's key, place, length and checksum."""
+    return stored_tokens(docs, spark.conf.get(OUTPUT_OPTION, None))
 
 
 STAGES = [
