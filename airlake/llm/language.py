@@ -165,11 +165,11 @@ def _training_sample(docs: DataFrame, sample_rows: int, seed: int) -> DataFrame:
         F.substring("text", F.pmod(F.hash("draw", F.lit(n)), F.greatest(F.col("n_chars") - n + 1, F.lit(1))) + 1, n)
         for n in EXCERPT_LENGTHS
     ]
-    # Each of many lanes gives its lowest draw. So copies of a text count once, and no task sorts a whole language.
-    lowest = F.min(F.struct("draw", F.array(*excerpts).alias("excerpts")))
-    lanes = drawn.groupBy("lang", F.pmod("draw", 4 * sample_rows)).agg(lowest.alias("row"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("row.draw"))
-    return lanes.withColumn("turn", turn).orderBy("turn", "lang").limit(sample_rows).select("lang", "row.excerpts")
+    # Each lane of a language gives its lowest draw. So copies of a text count once, and no task sorts a language.
+    n_lanes = max(sample_rows // max(docs.select("lang").dropna().distinct().count(), 1), 1)
+    lowest = F.min(F.struct("draw", F.array(*excerpts).alias("excerpts"))).alias("row")
+    lanes = drawn.groupBy(F.pmod("draw", n_lanes).alias("lane"), "lang").agg(lowest)
+    return lanes.orderBy("lane", "lang").limit(sample_rows).select("lang", "row.excerpts")
 
 
 def _with_prediction(docs: DataFrame, model: LanguageModel, min_lead: float) -> DataFrame:
