@@ -1,6 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Documents with the same set become one set, and each set is ordered rarest first (`shingles`).
+1. Documents with the same set become one set, and each set is ordered rarest first (`shingles`). Sets of one size
+   that differ only in shingles which no other has, like pages from one template, are *twins*: one stands for all.
 2. Sets are put into *blocks* of bounded weight. Similar sets mostly share a block, but nothing relies on it.
 3. Each set's prefix is joined, on its shingles, with the prefixes of the blocks. The set then *visits* each
    block that holds a possible smaller partner, once, however many shingles and partners lead there.
@@ -31,6 +32,7 @@ from airlake.sources.folders import Staging, materialize
 _Report = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
 _SETS_PER_BLOCK = 512
+_TWIN_KEY = ["size", "likeness"]
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,8 @@ class JaccardJoin:
             return pa.table({"a": ids.take(smaller), "b": ids.take(larger), "overlap": overlap, "jaccard": jaccard})
 
         with workspace(docs.sparkSession) as staging:
-            members, sets, tiles = self._tiles(docs, staging)
+            members, sets, records = self._records(docs, staging)
+            tiles = self._tiles(staging.keep(records.drop("tokens").join(sets, SET_KEY)), records, staging)
             links = self._verify(tiles, report, "a BIGINT, b BIGINT, overlap BIGINT, jaccard DOUBLE")
             membership = members.join(sets, SET_KEY, "left").selectExpr(
                 "doc_id", "coalesce(first_id, doc_id) AS representative"
@@ -92,47 +95,70 @@ class JaccardJoin:
 
     def _grouped(self, docs: DataFrame, staging: Staging) -> DataFrame:
         """The members, with their `n_links` and a `group` number that linked rows share; null for an empty set."""
-        members, sets, tiles = self._tiles(docs, staging)
+        members, sets, records = self._records(docs, staging)
+        heads = staging.keep(records.drop("tokens").join(sets, SET_KEY))
+        twins = heads.groupBy(*_TWIN_KEY, "n_tokens", "family", "weight").agg(
+            F.min("digest").alias("digest"), F.min("set_id").alias("set_id"), F.sum("n_copies").alias("n_copies")
+        )
+        twins = staging.keep(twins)
+        tiles = self._tiles(twins, records, staging)
         forests = staging.keep(self._verify(tiles, _spanning_forest, "set_id BIGINT, root BIGINT, n_links BIGINT"))
         components = connected_components(forests.selectExpr("set_id AS a", "root AS b"))
-        degrees = forests.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-        linked = sets.join(degrees, "set_id", "left").join(components, F.expr("set_id = node"), "left")
-        groups = linked.selectExpr(
-            *SET_KEY, "coalesce(component, set_id) AS `group`", "coalesce(n_links, 0) + n_copies - 1 AS n_links"
+
+        # Twins are connected if they link with each other, or else through any set that they all link with.
+        size = F.col("size")
+        mutual = Threshold.of(self.similarity).links(F.col("n_tokens"), size, size)
+        degrees = forests.groupBy("set_id").agg(F.sum("n_links").alias("n_others"))
+        outcomes = twins.join(degrees, "set_id", "left").join(components, F.expr("set_id = node"), "left")
+        outcomes = outcomes.where(mutual | F.col("n_others").isNotNull()).select(
+            *_TWIN_KEY,
+            F.coalesce("component", "set_id").alias("group"),
+            F.when(mutual, F.col("n_copies")).alias("n_twins"),
+            "n_others",
+        )
+        linked = heads.select("digest", *_TWIN_KEY).join(outcomes, _TWIN_KEY)
+        groups = sets.join(linked, SET_KEY, "left").select(
+            *SET_KEY,
+            F.coalesce("group", "set_id").alias("group"),
+            (F.zeroifnull("n_others") + F.coalesce("n_twins", "n_copies") - 1).alias("n_links"),
         )
         return members.join(staging.keep(groups), SET_KEY, "left").fillna(0, ["n_links"])
 
-    def _tiles(self, docs: DataFrame, staging: Staging) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The members and sets of `survey`, and each set in each tile (`block`, `share`) that needs it."""
-        threshold = Threshold.of(self.similarity)
+    def _records(self, docs: DataFrame, staging: Staging) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The members and sets of `survey`, and the `tokens` of those sets that can link with another."""
         members, sets, tallies = survey(docs, self.shingling, staging)
-        shared = shared_shingles(docs, sets, tallies, self.shingling, threshold.share)
-        # Edits are rare, so they lie in the prefix. The least hash beyond it is common to most near copies.
+        shared = shared_shingles(docs, sets, tallies, self.shingling, Threshold.of(self.similarity).share)
+        # Edits are rare, so they lie in the prefix. The least hash well beyond it is common to most near copies.
         suffix = F.slice("tokens", -F.ceil(F.col("size") * 0.9 * self.similarity).cast("int"), F.size("tokens"))
-        family = F.array_min(F.transform(suffix, lambda token: F.xxhash64(token)))
-        weight = F.size("tokens") + self.tokens_per_block // _SETS_PER_BLOCK
-        records = staging.keep(shared.withColumns({"family": family, "weight": weight}))
-
-        heads = records.drop("tokens").join(sets, SET_KEY)
-        homes = self._split(heads, "family", records).withColumn("block", F.xxhash64("family", "share"))
-        homes = staging.keep(homes.drop("family", "share"))
-        visits = staging.keep(_visits(records, homes, threshold, staging))
-        visitors = staging.keep(self._split(visits, "block", visits).select(*SET_KEY, "block", "share"))
-        hosts = homes.select(*SET_KEY, "block").join(visitors.select("block", "share").distinct(), "block")
+        described = {
+            "n_tokens": F.size("tokens").cast("bigint"),
+            "likeness": F.xxhash64("tokens"),
+            "family": F.array_min(F.transform(suffix, lambda token: F.xxhash64(token))),
+            "weight": F.size("tokens") + self.tokens_per_block // _SETS_PER_BLOCK,
+        }
+        return members, sets, staging.keep(shared.withColumns(described))
+
+    def _tiles(self, sets: DataFrame, records: DataFrame, staging: Staging) -> DataFrame:
+        """Each of the sets, with its tokens, in each tile (`block`, `share`) that needs it."""
+        homes = self._split(sets, "family").withColumn("block", F.xxhash64("family", "share"))
+        homes = staging.keep(homes.select(*SET_KEY, "weight", "block"))
+        visits = staging.keep(_visits(records, homes, Threshold.of(self.similarity), staging))
+        visitors = staging.keep(self._split(visits, "block").select(*SET_KEY, "block", "share"))
+        hosts = homes.drop("weight").join(visitors.select("block", "share").distinct(), "block")
         roles = (
             visitors.withColumn("visits", F.lit(True))
             .unionByName(hosts.withColumn("visits", F.lit(False)))
             .groupBy(*SET_KEY, "block", "share")
             .agg(F.bool_or("visits").alias("probes"), (~F.bool_and("visits")).alias("indexed"))
         )
-        return members, sets, staging.keep(roles.join(sets, SET_KEY)).join(records.drop("family", "weight"), SET_KEY)
+        return staging.keep(roles.join(sets, SET_KEY)).join(records.select(*SET_KEY, "tokens"), SET_KEY)
 
-    def _split(self, rows: DataFrame, key: str, weights: DataFrame) -> DataFrame:
+    def _split(self, sets: DataFrame, key: str) -> DataFrame:
         """Add a `share` that cuts the sets of each key into parts of about `tokens_per_block`."""
         n_shares = F.ceil(F.sum("weight") / self.tokens_per_block).alias("n_shares")
-        heavy = weights.groupBy(key).agg(n_shares).where("n_shares > 1")
+        heavy = sets.groupBy(key).agg(n_shares).where("n_shares > 1")
         share = F.pmod(F.xxhash64(*SET_KEY), F.coalesce("n_shares", F.lit(1)))
-        return rows.join(heavy, key, "left").withColumn("share", share).drop("n_shares")
+        return sets.join(heavy, key, "left").withColumn("share", share).drop("n_shares")
 
     def _verify(self, tiles: DataFrame, report: _Report, schema: str) -> DataFrame:
         threshold = Threshold.of(self.similarity)
@@ -149,9 +175,9 @@ def _visits(records: DataFrame, homes: DataFrame, threshold: Threshold, staging:
     """Each set with each `block` in which a smaller set passes the prefix, length and positional filters."""
     size, left = F.col("size"), F.col("n_left")
     prefix = F.slice("tokens", 1, (F.size("tokens") - _least_overlap(threshold) + 1).cast("int"))
-    heads = records.select(*SET_KEY, F.size("tokens").alias("n_tokens"), prefix.alias("prefix")).join(homes, SET_KEY)
+    heads = records.select(*SET_KEY, "n_tokens", prefix.alias("prefix")).join(homes, SET_KEY)
     postings = heads.select(*SET_KEY, "weight", "block", "n_tokens", F.posexplode("prefix").alias("place", "token"))
-    postings = postings.withColumn("n_left", (F.col("n_tokens") - F.col("place")).cast("bigint"))
+    postings = postings.withColumn("n_left", F.col("n_tokens") - F.col("place"))
 
     rank = F.struct("size", "digest")
     by_block = postings.where(threshold.links(left, size, size)).groupBy("token", "block")

@@ -42,13 +42,16 @@ def texts() -> list[str | None]:
     passage, crowd, long, chain = prose.text(40), prose.text(120), prose.text(30_000), [prose.text(100)]
     while len(chain) < 25:
         chain.append(prose.edited(chain[-1], 2))
-    counted = [f"w{n}" for n in range(23)]
+    counted, template = [f"w{n}" for n in range(23)], prose.text(40)
     return [
         *(None, "", " \n", "", "one", "ONE ", "one two", "one\ttwo", "É", "é", "a a a a a a", "a a a a a a a a"),
         *(" ".join(counted[:n]) for n in (19, 20, 23)),
         *(prose.edited(crowd, n % 6) for n in range(120)),
         *(f"{passage} {prose.text(n % 12)}" for n in range(60)),
         *(prose.text(30) for _ in range(40)),
+        # Twins that link with each other, only through the bare passage, or not at all.
+        *(passage + "".join(f" own{n}_{word}" for word in range(n % 3 * 3 + 1)) for n in range(15)),
+        *(template + "".join(f" mine{n}_{word}" for word in range(n % 2 + 5)) for n in range(6)),
         *chain,
         long,
         prose.edited(long, 200),
@@ -95,6 +98,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert len(found) == 5 and set(found) == {(5, a[:50]), (5, b[:50]), (8, None), (9, ""), (None, c[:50])}
 
 
+def test_a_hundred_thousand_pages_from_one_template_need_no_pairs(spark):
+    pages = spark.range(100_000).selectExpr("id AS doc_id", f"concat('{Prose().text(30)} page', id) AS text")
+    assert rows_of(JaccardJoin().components(pages).select("component_id", "n_links").distinct()) == [(0, 99_999)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(spark, rows):
     assert rows_of(JaccardJoin().components(documents(spark, rows))) == [(1, 0, 1, 0)] * len(rows)
