@@ -3,7 +3,7 @@
 Each batch leaves an immutable *snapshot*: the texts that it was the first to bring, in buckets by digest, and
 binary fuse filters over those digests. A later batch groups its own copies, screens its digests against the
 filters, and joins only the positives to the buckets, where the texts are compared byte by byte. So history is
-never shuffled: its filters take two to three bytes a text, and its buckets are joined where they lie.
+never shuffled: its filters take two to three bytes a text, and only buckets with a positive are read.
 
 Texts are equal if they are identical once each run of ASCII white space is one space. Null counts as empty.
 """
@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from airlake.llm.frames import id_and_text, id_order, shuffle_partitions, workspace
 from airlake.llm.peeling import FuseFilter, FuseLayout
-from airlake.sources.folders import Folder, materialize
+from airlake.sources.folders import Folder, Staging, materialize
 
 KEYS_PER_FILTER = 500_000
 
 _MAX_BUCKETS = 100_000
+_BUCKET_IN_FILE_NAME = r"_(\d+)\."
 _TEXTS = "text_sha256 STRING, text STRING"
 _STORED_TEXTS = f"{_TEXTS}, keep_id BIGINT"
 _FILTERS = "shard INT, n_keys BIGINT, seed INT, cells BINARY"
@@ -80,18 +81,18 @@ class SnapshotStore:
         with workspace(self.spark) as staging:
             rows = staging.keep(texts.select("doc_id", "text_sha256", F.monotonically_increasing_id().alias("row_no")))
             first_row = F.min(F.struct(id_order(), "doc_id", "row_no")).alias("first")
-            firsts = staging.keep(rows.groupBy("text_sha256").agg(first_row))
+            firsts, found = staging.keep_with(rows.groupBy("text_sha256").agg(first_row), n=F.count("*"))
             snapshot = Snapshot(
                 folder=f"{name}-{uuid.uuid4().hex}",
                 n_buckets=min(shuffle_partitions(self.spark), _MAX_BUCKETS),
-                n_filters=max(math.ceil(firsts.count() / self.keys_per_filter), 4 * shuffle_partitions(self.spark)),
+                n_filters=max(math.ceil(found["n"] / self.keys_per_filter), 4 * shuffle_partitions(self.spark)),
             )
 
             distinct = texts.drop("doc_id").dropDuplicates(["text_sha256"])
             _write_buckets(distinct, f"{staging.path}/incoming", snapshot.n_buckets)
             incoming = _read_buckets(self.spark, f"{staging.path}/incoming", _TEXTS, snapshot.n_buckets)
             nothing = rows.select("text_sha256", F.col("doc_id").alias("keep_id"), F.lit(True).alias("known")).limit(0)
-            checks = (self._compare(incoming, self.screen(firsts, stored), stored) for stored in earlier)
+            checks = (self._compare(incoming, self.screen(firsts, stored), stored, staging) for stored in earlier)
             known = staging.keep(reduce(DataFrame.union, checks, nothing)).where("known")
 
             new = firsts.join(known, "text_sha256", "left_anti").selectExpr("text_sha256", "first.doc_id AS keep_id")
@@ -118,8 +119,13 @@ class SnapshotStore:
         ordered = merged.repartition("shard").sortWithinPartitions("shard", F.col("cells").isNull())
         return ordered.mapInArrow(_passing, "text_sha256 STRING")
 
-    def _compare(self, incoming: DataFrame, positives: DataFrame, snapshot: Snapshot) -> DataFrame:
+    def _compare(self, incoming: DataFrame, positives: DataFrame, snapshot: Snapshot, staging: Staging) -> DataFrame:
+        """Each positive that the snapshot has a text for, and whether that is `known`: the same, byte for byte."""
+        bucket = F.pmod(F.hash("text_sha256"), snapshot.n_buckets)
+        positives, found = staging.keep_with(positives, buckets=F.collect_set(bucket))
         stored = _read_buckets(self.spark, self._path(snapshot, "texts"), _STORED_TEXTS, snapshot.n_buckets)
+        file_bucket = F.regexp_extract("_metadata.file_name", _BUCKET_IN_FILE_NAME, 1).cast("int")
+        stored = stored.where(file_bucket.isin(found["buckets"]))
         suspects = incoming.join(positives, "text_sha256", "left_semi").withColumnRenamed("text", "suspect")
         # As a join condition the comparison would become a join key, and Spark would shuffle the buckets.
         return stored.join(suspects, "text_sha256").selectExpr("text_sha256", "keep_id", "text = suspect AS known")
