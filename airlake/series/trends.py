@@ -1,9 +1,7 @@
 """Lasting changes in each city's daily mean index."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,14 +42,14 @@ def steady_periods(star: Star, min_gain: float = 1.5, min_days: int = 3) -> Data
     whatever share of the data the city holds.
     """
 
-    @F.pandas_udf("array<struct<start: int, stop: int, mean: double>>")
-    def periods_of(series: pd.Series) -> pd.Series:
-        return series.map(
-            lambda values: [
-                {"start": start, "stop": stop, "mean": values[start:stop].mean()}
-                for start, stop in _segments(values, min_gain, min_days)
-            ]
-        )
+    @F.arrow_udf("array<struct<start: bigint, stop: bigint, mean: double>>")
+    def periods_of(series: pa.Array) -> pa.Array:
+        values, offsets = series.flatten().to_numpy(), np.cumsum([0, *series.value_lengths().to_numpy()])
+        cuts = _segment(values, offsets, min_gain, min_days)
+        firsts = np.searchsorted(cuts, offsets)
+        base = np.repeat(offsets[:-1], np.diff(firsts))
+        fields = [cuts[:-1] - base, cuts[1:] - base, np.add.reduceat(values, cuts[:-1]) / np.diff(cuts)]
+        return pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(fields, ["start", "stop", "mean"]))
 
     in_order = F.sort_array(F.collect_list(F.struct("date", "avg_aqi")))
     cities = star.daily_index().groupBy("id_city").agg(in_order.alias("days"))
@@ -59,22 +57,23 @@ def steady_periods(star: Star, min_gain: float = 1.5, min_days: int = 3) -> Data
         "id_city",
         "date[start] AS first_date",
         "date[stop - 1] AS last_date",
-        "CAST(stop - start AS BIGINT) AS n_days",
+        "stop - start AS n_days",
         "mean AS avg_aqi",
     )
 
 
-def _segments(values: np.ndarray, min_gain: float, min_length: int) -> Iterator[tuple[int, int]]:
-    """Slices that no further cut improves by over `min_gain` in squared deviations from their means."""
-    pending = [(0, len(values))]
-    while pending:
-        start, stop = pending.pop()
-        piece = values[start:stop]
-        lengths = np.arange(min_length, len(piece) - min_length + 1)
-        surplus = np.cumsum(piece - piece.mean())[lengths - 1]
-        gains = surplus**2 * len(piece) / (lengths * (len(piece) - lengths))
-        if gains.max(initial=0.0) <= min_gain + _GAIN_TOLERANCE:
-            yield start, stop
-        else:
-            cut = start + int(lengths[np.argmax(gains >= gains.max() - _GAIN_TOLERANCE)])
-            pending += [(cut, stop), (start, cut)]
+def _segment(values: np.ndarray, cuts: np.ndarray, min_gain: float, min_length: int) -> np.ndarray:
+    """Add cuts until none lowers a piece's squared deviations by over `min_gain`. All pieces are tried at once."""
+    while True:
+        lengths = np.diff(cuts)
+        piece = np.repeat(np.arange(len(lengths)), lengths)
+        surplus = np.cumsum(values - (np.add.reduceat(values, cuts[:-1]) / lengths)[piece])
+        surplus -= np.append(0, surplus)[cuts[piece]]
+        before = np.arange(1, len(values) + 1) - cuts[piece]
+        after = lengths[piece] - before
+        gains = (np.minimum(before, after) >= min_length) * surplus**2 * lengths[piece] / np.maximum(before * after, 1)
+        best = np.maximum.reduceat(gains, cuts[:-1])[piece]
+        worthy = np.flatnonzero((best > min_gain + _GAIN_TOLERANCE) & (gains >= best - _GAIN_TOLERANCE))
+        if not len(worthy):
+            return cuts
+        cuts = np.union1d(cuts, worthy[np.unique(piece[worthy], return_index=True)[1]] + 1)
