@@ -11,11 +11,14 @@ from typing import Any
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-# A writer option that marks each data file, in its name, as one that a later job may replace.
+# Writer options that mark each file, in its name, as one that a later job may replace.
 MARKED = {"mapreduce.output.basename": "part-airlake"}
+CLEARED = {"mapreduce.output.basename": "_cleared-airlake"}
 
 # Marked files, a commit's marker and work folders, and what a table keeps beside its rows.
-_OWN_ENTRIES = "{part-airlake-*,_SUCCESS,_temporary,.spark-staging-*,_pending,_pending.json,_last_id.json}"
+_OWN_ENTRIES = (
+    "{part-airlake-*,_cleared-airlake-*,_SUCCESS,_temporary,.spark-staging-*,_pending,_pending.json,_last_id.json}"
+)
 
 
 class Folder:
@@ -23,8 +26,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm_fs = spark._jvm.org.apache.hadoop.fs
-        self._hadoop_path = self._jvm_fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str = ""):
@@ -53,7 +56,7 @@ class Folder:
         if not self.exists(name):
             return
         entries = self._fs.listStatus(self._at(name))
-        own = self._jvm_fs.GlobFilter(_OWN_ENTRIES)
+        own = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(_OWN_ENTRIES)
         if len(entries) == len(self._fs.listStatus(self._at(name), own)):
             return
         for entry in entries:

@@ -7,11 +7,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from airlake.operators.latest import keep_last
-from airlake.session import configure
-from airlake.sources.folders import MARKED, Folder, Staging
+from airlake.session import concurrently, configure
+from airlake.sources.folders import CLEARED, MARKED, Folder, Staging
 
 PARTITION = "part"
 # What the name of a daily partition has beyond that of the monthly one around it.
@@ -66,8 +66,8 @@ MONTHLY = Layout()
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in _parsed(schema))
-    return spark.range(0).select(*nulls).limit(0)
+    nullable = StructType([StructField(f.name, f.dataType, metadata=f.metadata) for f in _parsed(schema)])
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(nullable)))).limit(0)
 
 
 def _parsed(schema: StructType | str) -> StructType:
@@ -184,7 +184,8 @@ class PartitionedTable(Table):
         self.layout = self._layout_when_new
         self.overwrite(no_rows(self.spark, self.schema))
         first_partition = self.layout.partition(F.timestamp_seconds("id"), "id")
-        self._blank(self.spark.range(1).select(first_partition).first()[0])
+        folder = f"{self.path}/{PARTITION}={self.spark.range(1).select(first_partition).first()[0]}"
+        no_rows(self.spark, self.schema[:-1]).write.options(**MARKED).parquet(folder)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], partitions: Sequence[str] | None = None) -> None:
         """Add the rows whose key is not stored yet, given their `partitions` if known. No stored file is touched."""
@@ -208,7 +209,7 @@ class PartitionedTable(Table):
         The outcome is the same for any split and order of the batches. See `upsert` for what is written.
         """
         ranked = [*order, *(name for name in self.schema.names if name not in (*keys, *order))]
-        return self._upsert(keep_last(self.locate(rows).to(self.schema), keys, order), keys, ranked, ">")
+        return self._upsert(rows, keys, ranked, ">", lambda stored, given: keep_last(stored.union(given), keys, order))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """Store rows, one per key, in place of any with the same key; name their partitions. Keys are not null.
@@ -216,43 +217,59 @@ class PartitionedTable(Table):
         Only a partition in which a stored row loses is rewritten. New keys are appended to the others, so a batch
         of new keys touches no stored file, and a batch that is given again writes none.
         """
-        compared = [name for name in self.schema.names if name not in keys]
-        return self._upsert(self.locate(rows).to(self.schema), keys, compared, "<>")
 
-    def _upsert(self, rows: DataFrame, keys: Sequence[str], compared: Sequence[str], beats: str) -> list[str]:
-        """A given row wins if the operator `beats` holds between its `compared` columns and the stored ones."""
+        def settle(stored: DataFrame, given: DataFrame) -> DataFrame:
+            return given.unionByName(stored.join(given, list(keys), "left_anti"))
+
+        return self._upsert(rows, keys, [name for name in self.schema.names if name not in keys], "<>", settle)
+
+    def _upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        compared: Sequence[str],
+        beats: str,
+        settle: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> list[str]:
+        """A given row wins if its `compared` columns stand in the relation `beats` to the stored row's."""
         self.recover()
-        partition, version, wins = F.col(PARTITION), F.struct(*compared), f"given {beats} stored"
+        partition, version, nothing = F.col(PARTITION), F.struct(*compared), no_rows(self.spark, self.schema)
         with Staging(self.spark) as staging:
-            batch, found = staging.keep_with(rows, partitions=F.collect_set(partition))
-
-            def paired(partitions: list[str], how: str) -> DataFrame:
-                given = batch.where(partition.isin(partitions)).select(*keys, version.alias("given"))
-                return given.join(self.read(partitions).select(*keys, version.alias("stored")), list(keys), how)
-
-            # Spark knows the staged batch's size. If it is small, the stored rows pass it without a shuffle.
-            votes = paired(found["partitions"], "inner").selectExpr(f"given.{PARTITION}", "-1 AS n_new", f"{wins} wins")
-            votes = votes.union(batch.selectExpr(PARTITION, "1", "false"))
-            tally = votes.groupBy(partition).agg(F.sum("n_new"), F.bool_or("wins")).collect()
-            extended = sorted(name for name, n_new, displaces in tally if n_new and not displaces)
-            self.append_unseen(batch.where(partition.isin(extended)), keys, extended)
-            if rewritten := sorted(name for name, _, displaces in tally if displaces):
-                winner = F.expr(f"IF(stored IS NULL OR {wins}, given, stored) AS winner")
-                self.replace(paired(rewritten, "full").select(*keys, winner).select(*keys, "winner.*"), rewritten)
+            batch, found = staging.keep_with(self.locate(rows).to(self.schema), partitions=F.collect_set(partition))
+            extended, rewritten = sorted(found["partitions"]), []
+            if _present(self.folder, extended):
+                # Spark knows the staged batch's size. If it is small, the stored rows pass it without a shuffle.
+                stored = self.read(extended).select(*keys, version.alias("stored"))
+                rivals = batch.select(*keys, partition, version.alias("given")).join(stored, list(keys))
+                votes = rivals.selectExpr(PARTITION, "-1 AS n_new", f"given {beats} stored AS wins")
+                votes = votes.union(batch.selectExpr(PARTITION, "1", "false"))
+                tally = sorted(votes.groupBy(partition).agg(F.sum("n_new"), F.bool_or("wins")).collect())
+                extended = [name for name, n_new, wins in tally if n_new and not wins]
+                rewritten = [name for name, _, wins in tally if wins]
+
+            def extend() -> None:
+                unseen = batch.where(partition.isin(extended)).join(self.read(extended), list(keys), "left_anti")
+                self.append(settle(nothing, unseen.select(batch.columns)))
+
+            def rewrite() -> None:
+                self.replace(settle(self.read(rewritten), batch.where(partition.isin(rewritten))), rewritten)
+
+            concurrently(self.spark, *(step for step, needed in ((extend, extended), (rewrite, rewritten)) if needed))
         return sorted(found["partitions"])
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Replace those of `partitions` in which rows fall, for rows that can be computed again after a crash."""
         if partitions:
             self._require_replaceable(partitions)
-            self._overwrite_dynamically(self._writer(rows))
+            self._overwrite_dynamically(self._writer(rows).format("parquet"))
 
     def replace(self, rows: DataFrame, partitions: Sequence[str], midway: Callable[[], None] = lambda: None) -> None:
         """Make `rows` the whole content of `partitions`; they may be computed from what is stored there.
 
         Spark's overwrite deletes a partition before it moves the new files in, so a crash between the two would
         lose rows. They are therefore staged inside the table first, and count from the moment that a note names
-        them: `read` serves them, and `recover` finishes the change. `midway` is called then, and may raise to stop.
+        them: `read` serves them, and `recover` finishes the change. `midway` is called when the partitions have
+        just been cleared, and may raise to stop there.
         """
         if not _present(self.folder, partitions) and not self.folder.read_note("pending"):
             self.overwrite_partitions(rows, partitions)
@@ -262,28 +279,26 @@ class PartitionedTable(Table):
             self._writer(rows).parquet(staging.path, "append")
             self.recover()
             staging.irreplaceable = True
-            note = {"staged": staging.path.removeprefix(f"{self.path}/"), "partitions": list(partitions)}
-            self.folder.write_note("pending", note)
-            midway()
-            self._overwrite_dynamically(self._sorted_writer(self._read_folder(staging, None)))
-            for name in _present(self.folder, sorted(set(partitions) - set(_present(staging, partitions)))):
-                self._blank(name)
-            self.folder.write_note("pending", None)
+            pending = {"staged": staging.path.removeprefix(f"{self.path}/"), "partitions": list(partitions)}
+            self.folder.write_note("pending", pending)
+            self._finish(pending, midway)
             staging.irreplaceable = False
 
     def recover(self) -> None:
-        """Finish the `replace` of a writer that died, if there is one. Writers call this before they read.
+        """Finish the `replace` of a writer that died, if there is one. Writers call this before they read."""
+        if pending := self.folder.read_note("pending"):
+            self._require_replaceable(pending["partitions"])
+            self._finish(pending)
 
-        That writer's staged files are moved into their partitions, so none of them is left behind or deleted.
-        """
-        pending = self.folder.read_note("pending")
-        if not pending:
-            return
+    def _finish(self, pending: dict, midway: Callable[[], None] = lambda: None) -> None:
+        """Clear the partitions and move the staged files in, so rows are written once and none stays behind."""
         staged = self._staged(pending)
         if not staged.read_note("cleared"):
-            self._require_replaceable(pending["partitions"])
-            for name in pending["partitions"]:
-                self._blank(name)
+            # One job overwrites them all, each with a marker that no reader takes for data.
+            names = F.explode(F.lit(pending["partitions"]).cast("array<string>")).alias(PARTITION)
+            markers = self.spark.range(0, 1, 1, 1).select(F.lit(""), names).write.format("text")
+            self._overwrite_dynamically(markers.options(**CLEARED).partitionBy(PARTITION))
+            midway()
             staged.write_note("cleared", True)
         for name in (f"{PARTITION}={name}" for name in pending["partitions"]):
             for file in list(Folder(self.spark, f"{staged.path}/{name}").names()):
@@ -300,19 +315,13 @@ class PartitionedTable(Table):
         for name in partitions:
             self.folder.require_replaceable(f"{PARTITION}={name}")
 
-    def _blank(self, partition: str) -> None:
-        empty = no_rows(self.spark, self.schema[:-1])
-        empty.write.options(**MARKED).parquet(f"{self.path}/{PARTITION}={partition}", "overwrite")
-
     def _overwrite_dynamically(self, writer: DataFrameWriter) -> None:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return self._sorted_writer(self.locate(rows).to(self.schema).hint("rebalance", PARTITION))
-
-    def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.sortWithinPartitions(*self._file_order).write.options(**MARKED).partitionBy(PARTITION)
+        balanced = self.locate(rows).to(self.schema).hint("rebalance", PARTITION)
+        return balanced.sortWithinPartitions(*self._file_order).write.options(**MARKED).partitionBy(PARTITION)
 
 
 def _present(folder: Folder, partitions: Sequence[str]) -> list[str]:

@@ -6,7 +6,7 @@ A table of changes has one row per key, with an `action` and the stored row's id
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airlake.operators.latest import keep_first
@@ -59,6 +59,10 @@ def with_action(changes: DataFrame, *actions: str) -> DataFrame:
 
 def violations(star: Star, checked: Sequence[TableRules] = TABLES) -> DataFrame:
     """One row per broken rule, with the number of rows or keys that break it: `rule`, `n_violations`."""
+    return _breaches(star, checked).groupBy("rule").agg(F.count("*").alias("n_violations"))
+
+
+def _breaches(star: Star, checked: Sequence[TableRules]) -> DataFrame:
     tables, found, keys = star.tables(), [], []
     for rules in checked:
         rows = tables[rules.name]
@@ -76,11 +80,15 @@ def violations(star: Star, checked: Sequence[TableRules] = TABLES) -> DataFrame:
                 orphans = rows.join(tables[field.refers_to].select(field.name), field.name, "left_anti")
                 found.append(orphans.selectExpr(f"'{rules.name}.{field.name} unknown' AS rule"))
     found.append(reduce(DataFrame.union, keys).groupBy("rule", "key").count().where("count > 1").select("rule"))
-    return reduce(DataFrame.union, found).groupBy("rule").agg(F.count("*").alias("n_violations"))
+    return reduce(DataFrame.union, found)
 
 
 def require_integrity(star: Star, checked: Sequence[TableRules] = TABLES) -> None:
     """Raise `IntegrityError` if any rule of the checked tables is broken."""
-    broken = sorted(violations(star, checked).collect()) if checked else []
-    if broken:
+    if not checked:
+        return
+    breaches = Observation()
+    _breaches(star, checked).observe(breaches, F.count("*").alias("n")).write.format("noop").mode("append").save()
+    if breaches.get["n"]:
+        broken = sorted(violations(star, checked).collect())
         raise IntegrityError("; ".join(f"{rule}: {count}" for rule, count in broken))

@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,22 +38,19 @@ _DESCRIPTION = (
 class StagedChanges:
     """A table of changes, written to staging so that it stays the same while its target changes.
 
-    The inserted rows, and only they, are then numbered above `last_id()`.
+    The inserted rows, and only they, are numbered above `last_id` on the way.
     """
 
-    def __init__(self, staging: Staging, rules: TableRules, changes: DataFrame, last_id: Callable[[], int]):
+    def __init__(self, staging: Staging, rules: TableRules, changes: DataFrame, last_id: int):
         self.rules = rules
-        action = F.col("action")
+        action, is_new = F.col("action"), F.isnull(rules.id)
         figures = {name: F.count_if(action == name) for name in ACTIONS}
         if PARTITION in changes.columns:
             figures |= {f"{name}_in": F.collect_set(F.when(action == name, F.col(PARTITION))) for name in ACTIONS}
-        self.rows, self._found = staging.keep_with(changes, **figures)
+        numbered = changes.where(~is_new).union(fill_ids(changes.where(is_new), rules.id, rules.key, last_id))
+        self.rows, self._found = staging.keep_with(numbered, last_id=greatest_id(rules.id), **figures)
         self.counts = +Counter({name: self._found[name] for name in ACTIONS})
-        self.last_id = None
-        if self.counts[INSERTED]:
-            numbered = fill_ids(self.rows.where(action == INSERTED), rules.id, rules.key, last_id())
-            inserted, found = staging.keep_with(numbered, last_id=F.max(rules.id))
-            self.rows, self.last_id = self.rows.where(action != INSERTED).union(inserted), found["last_id"]
+        self.last_id = self._found["last_id"]
 
     def partitions(self, *actions: str) -> set[str]:
         """The partitions in which any of the actions occurs."""
@@ -129,7 +126,7 @@ class Warehouse:
     ) -> StagedChanges:
         """Work out which keys of `rows` are unseen. Each takes its first row in `order`, and a new id."""
         changes = dimension_changes(rules, rows, self.table(rules).read(), order)
-        return StagedChanges(staging, rules, changes, lambda: self.last_id(rules))
+        return StagedChanges(staging, rules, changes, self.last_id(rules))
 
     def stage_facts(self, staging: Staging, rows: DataFrame, order: Sequence[str]) -> StagedChanges:
         """Work out what upserting each key's last row in `order` does. Rows need the `date` of their hour."""
@@ -137,7 +134,7 @@ class Warehouse:
         latest = self.facts.locate(keep_last(rows, FACT_AQI.key, order))
         latest, found = staging.keep_with(latest, partitions=F.collect_set(PARTITION))
         changes = fact_changes(latest, self.facts.read(found["partitions"]))
-        return StagedChanges(staging, FACT_AQI, changes, lambda: self.last_id(FACT_AQI))
+        return StagedChanges(staging, FACT_AQI, changes, self.last_id(FACT_AQI))
 
     def publish_dimension(self, changes: StagedChanges) -> None:
         """Append the inserted rows."""
@@ -162,10 +159,12 @@ class Warehouse:
         changed = sorted(rewritten) + sorted(changes.partitions(INSERTED) - rewritten)
         for start in range(0, len(changed), partitions_per_step):
             step = set(changed[start : start + partitions_per_step])
-            self._extend(changes.rows, sorted(step - rewritten))
+            extend = partial(self._extend, changes.rows, sorted(step - rewritten))
             if step & rewritten:
-                self._rewrite(changes.rows, sorted(step & rewritten), midway=may_stop)
+                rewrite = partial(self._rewrite, changes.rows, sorted(step & rewritten), midway=may_stop)
+                concurrently(self.spark, extend, rewrite)
             else:
+                extend()
                 may_stop()
 
     def _rewrite(self, changes: DataFrame, partitions: list[str], midway: Callable[[], None]) -> None:

@@ -80,8 +80,11 @@ def interrupted(spark, tmp_path, monkeypatch) -> PartitionedTable:
     table = table_at(spark, tmp_path / "table")
     merge(table, ("a", JANUARY, 1), ("b", JANUARY, 1), ("a", FEBRUARY, 1))
 
-    def clear_and_die(_):
-        table._blank("2024-01")
+    clear = table._overwrite_dynamically
+
+    def clear_and_die(markers):
+        clear(markers)
+        assert not files_in(tmp_path / "table/part=2024-01")
         raise ConnectionError
 
     monkeypatch.setattr(table, "_overwrite_dynamically", clear_and_die)
