@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.llm.alignment import MATCH, align
@@ -70,7 +70,8 @@ class Decontaminator:
     A seed is rare if the corpus has it at most `rare_count` times. A seed in over `template_items` different items
     is their template and not used, except by an item that has no rarer one. Items with the same words count as
     one, under their smallest id. Null or empty texts are clean; so is everything if the benchmark is empty.
-    Null and repeated ids are judged row by row. Other columns are ignored.
+    Null and repeated ids are judged row by row, whole texts are read, and other columns are ignored. Of equally
+    good leaks, that of the smallest `item_id` and the earliest place is reported. No rows give no rows.
     """
 
     seed_words: int = 3

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.llm.frames import id_and_text, id_order, shuffle_partitions, workspace
+from airlake.llm.frames import id_and_text, id_order, workspace
 from airlake.llm.peeling import FuseFilter, FuseLayout
+from airlake.session import shuffle_partitions
 from airlake.sources.folders import Folder, Staging, materialize
 
 KEYS_PER_FILTER = 500_000

@@ -33,11 +33,6 @@ def workspace(spark: SparkSession) -> Iterator[Staging]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session deems right for its data."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just `doc_id` as bigint and `text` as string, so that no other column can clash with a working one."""
     configure_for_text(docs.sparkSession)

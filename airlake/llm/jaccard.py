@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from airlake.llm.frames import keyed_rows, workspace
 from airlake.llm.prefix_filter import Threshold, Tile
 from airlake.llm.ragged import flat_lists
-from airlake.llm.shingles import SET_KEY, Shingling, shared_shingles, survey
+from airlake.llm.shingles import SET_KEY, Shingling, describe_sets, shared_shingles
 from airlake.operators.components import connected_components
 from airlake.sources.folders import Staging, materialize
 
@@ -125,8 +125,8 @@ class JaccardJoin:
         return members.join(staging.keep(groups), SET_KEY, "left").fillna(0, ["n_links"])
 
     def _records(self, docs: DataFrame, staging: Staging) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The members and sets of `survey`, and the `tokens` of those sets that can link with another."""
-        members, sets, tallies = survey(docs, self.shingling, staging)
+        """The members and sets of `describe_sets`, and the `tokens` of the sets that can link with another."""
+        members, sets, tallies = describe_sets(docs, self.shingling, staging)
         shared = shared_shingles(docs, sets, tallies, self.shingling, Threshold.of(self.similarity).share)
         # Edits are rare, so they lie in the prefix. The least hash well beyond it is common to most near copies.
         suffix = F.slice("tokens", -F.ceil(F.col("size") * 0.9 * self.similarity).cast("int"), F.size("tokens"))

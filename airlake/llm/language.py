@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm.frames import configure_for_text
@@ -157,9 +157,13 @@ class LanguageModel(NamedTuple):
         return pa.StructArray.from_arrays([names, score, ambiguous], ["lang_pred", "score", "ambiguous"])
 
 
+def _has_letter() -> Column:
+    return F.col("text").cast("string").rlike(r"\p{L}")
+
+
 def _training_sample(docs: DataFrame, sample_rows: int, seed: int) -> DataFrame:
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("lang").isNotNull() & _has_letter())
     drawn = labelled.withColumns({"draw": F.xxhash64(F.lit(seed), "text"), "n_chars": F.char_length("text")})
     excerpts = [
         F.substring("text", F.pmod(F.hash("draw", F.lit(n)), F.greatest(F.col("n_chars") - n + 1, F.lit(1))) + 1, n)
@@ -190,12 +194,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     The whole text is read, and nothing else. It is ambiguous if its language leads the next by less than `min_lead`;
     a tie goes to the first in alphabetical order. A text that is null or has no letter is `und` with score 0 and
-    ambiguous, and so is every text if the model had nothing to learn from. Other columns are ignored.
+    ambiguous, and so is every text if the model had nothing to learn from. Null and repeated ids pass through, other
+    columns are ignored, and no rows give no rows.
     """
     return _with_prediction(docs.select("doc_id", "text"), model, min_lead).select("row.doc_id", "prediction.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD) -> DataFrame:
-    """The whole rows that `identify_languages` finds neither `und` nor ambiguous."""
+    """The whole rows that `identify_languages` finds neither `und` nor ambiguous.
+
+    A model that had nothing to learn from has no grounds to reject a text, unless that has no letter.
+    """
+    if not model.languages:
+        return docs.where(_has_letter())
     identified = ~F.col("prediction.ambiguous") & (F.col("prediction.lang_pred") != UNDETERMINED)
     return _with_prediction(docs, model, min_lead).where(identified).select("row.*")

@@ -131,7 +131,8 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     """For each row (`page_id`, `url`, `html`): `page_id`, `url`, the main `text`, and its code points `n_chars`.
 
     The whole page is read, however long or broken, and nothing is shuffled. A page that is null, empty or has no
-    article gives an empty text. Null and repeated ids and URLs pass through. Other columns are ignored.
+    article gives an empty text. Null and repeated ids and URLs pass through, other columns are ignored, and no
+    rows give no rows.
     """
     weights = configure_for_text(pages.sparkSession).sparkContext.broadcast(tuple(labeller))
 

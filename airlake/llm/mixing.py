@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlake.llm.frames import configure_for_text, shuffle_partitions, workspace
+from airlake.llm.frames import configure_for_text, workspace
+from airlake.session import shuffle_partitions
 from airlake.sources.folders import materialize
 
 # Sums of this type are exact, so they do not depend on the order in which tasks add them.
@@ -35,7 +36,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, volume: float, max_epoc
 
     The sources share `volume` times their total size by weight. A target stops at `max_epochs` times its source's
     size, and the excess is shared out again until none is above. A source without a positive weight gets 0; one
-    that is listed twice gets the sum of its weights.
+    that is listed twice gets the sum of its weights. One task sorts the sources, a row each.
     """
     by_source = weights.groupBy(F.col("source").cast("string").alias("weighted"))
     positive = by_source.agg(F.sum(F.col("weight").cast("double")).alias("weight")).where("weight > 0")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlake.llm.frames import id_and_text, id_order, row_key, shuffle_partitions
+from airlake.llm.frames import id_and_text, id_order, row_key
 from airlake.llm.hashing import hash_ngrams, hash_words
 from airlake.llm.ragged import (
     binary_array,
@@ -32,6 +32,7 @@ from airlake.llm.ragged import (
     text_steps,
     utf8,
 )
+from airlake.session import shuffle_partitions
 from airlake.sources.folders import Staging
 
 SET_KEY = ["digest", "size"]
@@ -72,7 +73,7 @@ class Shingling:
         return hashes, np.diff(offsets_of(hashes)[offsets_of(sizes)]), sizes
 
 
-def survey(docs: DataFrame, shingling: Shingling, staging: Staging) -> tuple[DataFrame, DataFrame, DataFrame]:
+def describe_sets(docs: DataFrame, shingling: Shingling, staging: Staging) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read the corpus once, for three tables.
 
     Members: each row's `doc_id`, `row_key` and `SET_KEY`. Sets: each distinct set that is not empty, with a unique

@@ -76,7 +76,8 @@ class PassageDeduplicator:
         `repeated_bytes` also counts passages of which this is the first copy, and `has_repeat` says if there is any.
 
         A null text stays null and an empty one empty. A null id is the greatest. Rows that share an id are
-        versions of one document and take nothing from each other. Other columns are ignored.
+        versions of one document and take nothing from each other. Texts of any length are read whole, other columns
+        are ignored, and no rows give no rows.
         """
         texts = id_and_text(docs).withColumn("row_key", row_key())
         with workspace(docs.sparkSession) as staging:

@@ -112,8 +112,8 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """For each row (`doc_id`, `text`): `doc_id`, `n_words`, `n_tokens` and `n_unknown`. Nothing is shuffled.
 
     Words are separated by ASCII white space and may be of any length. One that the vocabulary cannot spell is
-    unknown and counts as one token. A null or empty text has three zeros. Null and repeated ids pass through, and
-    other columns are ignored.
+    unknown and counts as one token. A null or empty text has three zeros. Null and repeated ids pass through,
+    other columns are ignored, and no rows give no rows.
     """
     tables = docs.sparkSession.sparkContext.broadcast(tuple(PieceAutomaton.of(vocabulary)))
 

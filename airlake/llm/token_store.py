@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airlake.llm.encoding import TextEncoder
-from airlake.llm.frames import id_and_text, shuffle_partitions, workspace
+from airlake.llm.frames import id_and_text, workspace
 from airlake.llm.hashing import mix
 from airlake.llm.peeling import HASH_BLOCK, FuseLayout, PerfectHash
 from airlake.llm.ragged import binary_array, bounded_slices, offsets_of, run_starts, text_steps
+from airlake.session import shuffle_partitions
 from airlake.sources.folders import Folder, Staging, task_file_system
 
 log = logging.getLogger(__name__)

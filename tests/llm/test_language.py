@@ -77,4 +77,5 @@ def test_the_model_depends_on_the_rows_alone(labelled, model):
 def test_no_language_or_a_single_one(spark, rows, expected):
     model = LanguageModel.fit(documents(spark, rows))
     assert rows_of(identify_languages(documents(spark, [(1, "text")]), model)) == [(1, *expected)]
+    assert rows_of(keep_identified(documents(spark, [(1, "text"), (2, "42"), (3, None)]), model), "doc_id") == [(1,)]
     assert identify_languages(documents(spark, []), model).isEmpty()
