@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from airlake.operators.latest import keep_last
 from airlake.session import concurrently, configure
 from airlake.sources.folders import CLEARED, MARKED, Folder, Staging
 
@@ -209,7 +208,13 @@ class PartitionedTable(Table):
         The outcome is the same for any split and order of the batches. See `upsert` for what is written.
         """
         ranked = [*order, *(name for name in self.schema.names if name not in (*keys, *order))]
-        return self._upsert(rows, keys, ranked, ">", lambda stored, given: keep_last(stored.union(given), keys, order))
+        place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {' DESC, '.join(ranked)} DESC)")
+
+        # Spark drops a key's losing rows in every task before the shuffle, so many deliveries of one key do no harm.
+        def settle(stored: DataFrame, given: DataFrame) -> DataFrame:
+            return stored.union(given).withColumn("place", place).where("place = 1")
+
+        return self._upsert(rows, keys, ranked, ">", settle)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """Store rows, one per key, in place of any with the same key; name their partitions. Keys are not null.

@@ -1,6 +1,6 @@
 """Cities and files that lie near each other, across borders, the date line and the poles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.geo import on_map
@@ -38,13 +38,12 @@ def agreement(
     ).distinct()
     values = star.facts.where("pm2_5 >= 0").select("id_city", "id_time", F.col("pm2_5").cast("double"))
     values = values.join(members, "id_city").withColumn("bucket", F.pmod(F.xxhash64("id_time"), n_hour_buckets))
-    sides = (F.expr(f"collect_list(IF(block = {side}, struct(id_city, pm2_5), NULL)) AS in_{side}") for side in tile)
+    in_high = F.collect_list(F.expr("IF(block = high, struct(id_city, pm2_5), NULL)"))
     shared_hours = (
         spread(values, *tile, "bucket")
-        .groupBy(*tile, "bucket", "id_time")
-        .agg(*sides)
-        .selectExpr("low <> high AS apart", "in_high", "inline(in_low) AS (one, x)")
-        .selectExpr("apart", "one", "x", "inline(in_high) AS (other, y)")
+        .withColumn("in_high", in_high.over(Window.partitionBy(*tile, "bucket", "id_time")))
+        .where("block = low")
+        .selectExpr("low <> high AS apart", "id_city AS one", "pm2_5 AS x", "inline(in_high) AS (other, y)")
         .where("apart OR one < other")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "x", "y")
     )
