@@ -83,9 +83,9 @@ def plan_mix(
         sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n_rows")).alias("source_size"))
         starts = materialize(_cell_starts(cells, source_targets(sizes, weights, volume, max_epochs), seed))
 
-    # One shuffle serves both the join and the window.
-    celled = rows.select("row", "size", "turn", F.struct("source", "size", "lane").alias("cell"))
-    placed = celled.repartition("cell").join(starts, "cell")
+    # With exactly the stored type as its key, one shuffle serves both the join and the window.
+    cell = F.struct("source", "size", "lane").cast(starts.schema["cell"].dataType)
+    placed = rows.select("row", "size", "turn", cell.alias("cell")).repartition("cell").join(starts, "cell")
     so_far = Window.partitionBy("cell").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reached = placed.withColumn("end", F.col("start") + F.sum("expected").over(so_far))
     copies = F.floor("end") - F.floor(F.col("end") - F.col("expected"))
