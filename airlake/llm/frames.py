@@ -46,7 +46,8 @@ def id_order() -> Column:
 
 def row_key() -> Column:
     """A key that sorts like `id_order` and leads back to a row's text even if its id is null or repeated."""
-    return F.struct(id_order().alias("id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    # The cast gives it the nullable type that it has in a stored table, so a join can reuse its partitioning.
+    return F.struct(id_order(), F.xxhash64(F.col("text").cast("string"))).cast("struct<id: bigint, text_hash: bigint>")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
