@@ -148,9 +148,9 @@ def _documents_in(raw: DataFrame | str, landed: LandingZone | None, spark: Spark
 
 
 def _replace_output(latest: DataFrame, output: CleanFolder) -> int:
-    output.table.overwrite(latest)
-    clean = output.table.read()
-    return concurrently(output.spark, clean.count, lambda: clean_csv.write_export(clean, output.csv_path))[0]
+    n_rows = output.table.overwrite(latest, n_rows=F.count("*"))["n_rows"]
+    clean_csv.write_export(output.table.read(), output.csv_path)
+    return n_rows
 
 
 def rebuild_with_all_components(

@@ -136,6 +136,22 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Figures:
+    """Named small aggregates that are taken of rows while they are written, which costs no further pass."""
+
+    def __init__(self, **figures: Column):
+        self._figures = [figure.alias(name) for name, figure in figures.items()]
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows. Call it after their last shuffle, so that a task that runs twice counts once."""
+        return rows.observe(self._observation, *self._figures) if self._figures else rows
+
+    def values(self) -> dict[str, Any]:
+        """The aggregates by name, once the watched rows are written."""
+        return self._observation.get if self._figures else {}
+
+
 class Staging(Folder):
     """Working space for the length of a `with` block: a new folder that is removed at its end.
 
@@ -160,7 +176,6 @@ class Staging(Folder):
         return materialize(rows, f"{self.path}/{uuid.uuid4().hex}")
 
     def keep_with(self, rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """`keep` rows, and take some small aggregates of them on the way, which costs no further pass."""
-        observation = Observation()
-        kept = self.keep(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
-        return kept, observation.get
+        """`keep` rows, and take some `Figures` of them on the way."""
+        found = Figures(**figures)
+        return self.keep(found.watch(rows)), found.values()

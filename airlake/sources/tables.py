@@ -4,13 +4,14 @@ import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from airlake.session import concurrently, configure
-from airlake.sources.folders import CLEARED, MARKED, Folder, Staging
+from airlake.sources.folders import CLEARED, MARKED, Figures, Folder, Staging
 
 PARTITION = "part"
 # What the name of a daily partition has beyond that of the monthly one around it.
@@ -23,6 +24,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 PERIOD_OPTION, BUCKETS_OPTION = "spark.airlake.layout.period", "spark.airlake.layout.buckets"
 
 _PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+_NO_FIGURES = Figures()
 
 
 @dataclass(frozen=True)
@@ -103,18 +105,20 @@ class Table:
         attempt = secrets.randbits(31)
         self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows by others that are not computed from this table."""
+    def overwrite(self, rows: DataFrame, **figures: Column) -> dict[str, Any]:
+        """Replace all rows by others that are not computed from this table. Returns any `Figures` asked of them."""
         self.folder.require_replaceable()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        found = Figures(**figures)
+        self._writer(rows, found).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        return found.values()
 
     def reset(self) -> None:
         """Replace the table, if there is one, by an empty one that still shows its schema."""
         self.folder.require_replaceable()
         self._writer(no_rows(self.spark, self.schema)).parquet(self.path, "overwrite")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.to(self.schema).write.options(**MARKED)
+    def _writer(self, rows: DataFrame, figures: Figures = _NO_FIGURES) -> DataFrameWriter:
+        return figures.watch(rows.to(self.schema)).write.options(**MARKED)
 
 
 class PartitionedTable(Table):
@@ -186,11 +190,17 @@ class PartitionedTable(Table):
         folder = f"{self.path}/{PARTITION}={self.spark.range(1).select(first_partition).first()[0]}"
         no_rows(self.spark, self.schema[:-1]).write.options(**MARKED).parquet(folder)
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str], partitions: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored in `partitions`. They are read twice, so they should be staged."""
+        # An anti join cannot broadcast its left side, so by itself it would shuffle every stored key for a few rows.
+        known = self.read(partitions).join(rows, list(keys), "left_semi")
+        return rows.join(known, list(keys), "left_anti").select(rows.columns)
+
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], partitions: Sequence[str] | None = None) -> None:
         """Add the rows whose key is not stored yet, given their `partitions` if known. No stored file is touched."""
         partitions = self.partitions_of(rows) if partitions is None else partitions
         if partitions:
-            self.append(rows.join(self.read(partitions), list(keys), "left_anti"))
+            self.append(self.unseen(rows, keys, partitions))
 
     def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Pool rows with those stored in their partitions and keep what `settle` leaves; name the partitions.
@@ -241,20 +251,21 @@ class PartitionedTable(Table):
         partition, version, nothing = F.col(PARTITION), F.struct(*compared), no_rows(self.spark, self.schema)
         with Staging(self.spark) as staging:
             batch, found = staging.keep_with(self.locate(rows).to(self.schema), partitions=F.collect_set(partition))
-            extended, rewritten = sorted(found["partitions"]), []
+            extended, overlapped, rewritten = sorted(found["partitions"]), [], []
             if _present(self.folder, extended):
                 # Spark knows the staged batch's size. If it is small, the stored rows pass it without a shuffle.
                 stored = self.read(extended).select(*keys, version.alias("stored"))
                 rivals = batch.select(*keys, partition, version.alias("given")).join(stored, list(keys))
                 votes = rivals.selectExpr(PARTITION, "-1 AS n_new", f"given {beats} stored AS wins")
-                votes = votes.union(batch.selectExpr(PARTITION, "1", "false"))
+                votes = votes.union(batch.selectExpr(PARTITION, "1", "NULL"))
                 tally = sorted(votes.groupBy(partition).agg(F.sum("n_new"), F.bool_or("wins")).collect())
                 extended = [name for name, n_new, wins in tally if n_new and not wins]
+                # Where no given key is stored, `wins` is null, and the partition need not be read again.
+                overlapped = [name for name, n_new, wins in tally if n_new and wins is False]
                 rewritten = [name for name, _, wins in tally if wins]
 
             def extend() -> None:
-                unseen = batch.where(partition.isin(extended)).join(self.read(extended), list(keys), "left_anti")
-                self.append(settle(nothing, unseen.select(batch.columns)))
+                self.append(settle(nothing, self.unseen(batch.where(partition.isin(extended)), keys, overlapped)))
 
             def rewrite() -> None:
                 self.replace(settle(self.read(rewritten), batch.where(partition.isin(rewritten))), rewritten)
@@ -323,9 +334,9 @@ class PartitionedTable(Table):
     def _overwrite_dynamically(self, writer: DataFrameWriter) -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, figures: Figures = _NO_FIGURES) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = self.locate(rows).to(self.schema).hint("rebalance", PARTITION)
+        balanced = figures.watch(self.locate(rows).to(self.schema).hint("rebalance", PARTITION))
         return balanced.sortWithinPartitions(*self._file_order).write.options(**MARKED).partitionBy(PARTITION)
 
 

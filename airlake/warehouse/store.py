@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,19 +36,15 @@ _DESCRIPTION = (
 
 
 class StagedChanges:
-    """A table of changes, written to staging so that it stays the same while its target changes.
+    """A table of changes with all its ids, written to staging so that it stays the same while its target changes."""
 
-    The inserted rows, and only they, are numbered above `last_id` on the way.
-    """
-
-    def __init__(self, staging: Staging, rules: TableRules, changes: DataFrame, last_id: int):
+    def __init__(self, staging: Staging, rules: TableRules, changes: DataFrame):
         self.rules = rules
-        action, is_new = F.col("action"), F.isnull(rules.id)
+        action = F.col("action")
         figures = {name: F.count_if(action == name) for name in ACTIONS}
         if PARTITION in changes.columns:
             figures |= {f"{name}_in": F.collect_set(F.when(action == name, F.col(PARTITION))) for name in ACTIONS}
-        numbered = changes.where(~is_new).union(fill_ids(changes.where(is_new), rules.id, rules.key, last_id))
-        self.rows, self._found = staging.keep_with(numbered, last_id=greatest_id(rules.id), **figures)
+        self.rows, self._found = staging.keep_with(changes, last_id=greatest_id(rules.id), **figures)
         self.counts = +Counter({name: self._found[name] for name in ACTIONS})
         self.last_id = self._found["last_id"]
 
@@ -109,32 +105,35 @@ class Warehouse:
 
     def restore(self, star: Star) -> "Warehouse":
         """Replace the tables by a copy of another star schema, ids included."""
-        ids = (star.tables()[rules.name].select(F.lit(rules.name), rules.id) for rules in TABLES)
-        last_ids, *_ = concurrently(
+        concurrently(
             self.spark,
-            reduce(DataFrame.union, ids).toDF("name", "id").groupBy("name").agg(greatest_id("id")).collect,
-            lambda: self.cities.overwrite(star.cities),
-            lambda: self.hours.overwrite(star.hours),
-            lambda: self.facts.overwrite(star.timed_facts()),
+            lambda: self._overwrite(DIM_CITY, star.cities),
+            lambda: self._overwrite(DIM_TIME, star.hours),
+            lambda: self._overwrite(FACT_AQI, star.timed_facts()),
         )
-        for rules in TABLES:
-            self.table(rules).folder.write_note(_LAST_ID, dict(last_ids).get(rules.name, 0))
         return self
 
+    def _overwrite(self, rules: TableRules, rows: DataFrame) -> None:
+        table = self.table(rules)
+        table.folder.write_note(_LAST_ID, table.overwrite(rows, last_id=greatest_id(rules.id))["last_id"])
+
     def stage_dimension(
         self, staging: Staging, rules: TableRules, rows: DataFrame, order: Sequence[str] = ()
     ) -> StagedChanges:
         """Work out which keys of `rows` are unseen. Each takes its first row in `order`, and a new id."""
         changes = dimension_changes(rules, rows, self.table(rules).read(), order)
-        return StagedChanges(staging, rules, changes, self.last_id(rules))
+        # The keys are far fewer than the rows. Numbering the new ones apart would aggregate all rows a second time.
+        return StagedChanges(staging, rules, fill_ids(changes, rules.id, rules.key, self.last_id(rules)))
 
     def stage_facts(self, staging: Staging, rows: DataFrame, order: Sequence[str]) -> StagedChanges:
         """Work out what upserting each key's last row in `order` does. Rows need the `date` of their hour."""
         self.facts.recover()
         latest = self.facts.locate(keep_last(rows, FACT_AQI.key, order))
         latest, found = staging.keep_with(latest, partitions=F.collect_set(PARTITION))
-        changes = fact_changes(latest, self.facts.read(found["partitions"]))
-        return StagedChanges(staging, FACT_AQI, changes, self.last_id(FACT_AQI))
+        changes, is_new = fact_changes(latest, self.facts.read(found["partitions"])), F.isnull(FACT_AQI.id)
+        # Only the inserted facts are shuffled to be numbered.
+        inserted = fill_ids(changes.where(is_new), FACT_AQI.id, FACT_AQI.key, self.last_id(FACT_AQI))
+        return StagedChanges(staging, FACT_AQI, changes.where(~is_new).union(inserted))
 
     def publish_dimension(self, changes: StagedChanges) -> None:
         """Append the inserted rows."""

@@ -9,7 +9,7 @@ import pytest
 
 from airlake.spatial.neighbours import agreement
 from airlake.warehouse.rules import DIM_CITY
-from tests.builders import HOUR, REGISTRY, at, frame, star_of, star_tables, stored
+from tests.builders import HOUR, REGISTRY, at, frame, rows_shuffled, star_of, star_tables, stored
 
 T0 = at("2024-03-01")
 LAST_HOUR = at("9999-12-31 23:00")
@@ -144,15 +144,6 @@ def test_a_stray_file_goes_to_the_least_slug_within_reach(answer):
     assert [slug for _, slug in found] == ["a", None, None]
 
 
-def rows_shuffled(plan) -> int:
-    """The records that all exchanges of an executed physical plan wrote."""
-    kind = plan.getClass().getSimpleName()
-    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
-        return rows_shuffled(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
-    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
-    return own + sum(rows_shuffled(plan.children().apply(n)) for n in range(plan.children().size()))
-
-
 def test_a_dense_area_shuffles_no_pair_hours_and_equals_brute_force(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     n_cities, n_hours = 150, 200

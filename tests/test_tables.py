@@ -4,12 +4,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from airlake.sources import folders
-from airlake.sources.folders import Folder, Staging, shared_folder
+from airlake.sources.folders import Folder, Staging, materialize, shared_folder
 from airlake.sources.quarantine import Quarantine
 from airlake.sources.tables import BUCKETS_OPTION, MONTHLY, PERIOD_OPTION, Layout, PartitionedTable
-from tests.builders import at, files_in, frame, rows_of
+from tests.builders import at, files_in, frame, rows_of, rows_shuffled
 
 SCHEMA = "city STRING, t TIMESTAMP, version INT"
 JANUARY, FEBRUARY = at("2024-01-31 23:59:59"), at("2024-02-01")
@@ -44,6 +45,23 @@ def test_new_keys_touch_no_stored_file_and_a_replayed_batch_writes_none(spark, t
     assert files_in(tmp_path) == stored | {added}
 
 
+def test_a_small_batch_finds_its_new_keys_without_shuffling_the_stored_ones(spark, tmp_path, settings):
+    table = table_at(spark, tmp_path)
+    january = frame(spark, SCHEMA, [(None, JANUARY, 1)])
+    table.append(january.withColumn("city", F.expr("explode(CAST(sequence(1, 50000) AS ARRAY<STRING>))")))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    batch = materialize(frame(spark, SCHEMA, [("7", JANUARY, 2), ("new", JANUARY, 2)]))
+    unseen = table.unseen(batch, ["city", "t"], ["2024-01"])
+    assert [row.city for row in unseen.collect()] == ["new"]
+    assert rows_shuffled(unseen._jdf.queryExecution().executedPlan()) < 10
+
+
+@pytest.mark.parametrize(("least", "expected"), [(1, {"n": 2, "top": 2}), (9, {"n": 0, "top": None})])
+def test_an_overwrite_returns_figures_of_its_rows_even_if_there_are_none(spark, tmp_path, least, expected):
+    rows = materialize(frame(spark, SCHEMA, [("a", JANUARY, 1), ("a", FEBRUARY, 2)])).where(F.col("version") >= least)
+    assert table_at(spark, tmp_path).overwrite(rows, n=F.count("*"), top=F.max("version")) == expected
+
+
 def test_an_upsert_also_lowers_values_and_sets_them_to_null(spark, tmp_path):
     table = table_at(spark, tmp_path)
     merge(table, ("a", JANUARY, 5), ("b", JANUARY, 5), ("c", JANUARY, 5))
