@@ -6,6 +6,7 @@ does any run of neighbours. Documents are lined up by size, which makes the word
 of documents, come within one document of the target.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,14 +37,17 @@ def source_targets(sizes: DataFrame, weights: DataFrame, volume: float, max_epoc
 
     The sources share `volume` times their total size by weight. A target stops at `max_epochs` times its source's
     size, and the excess is shared out again until none is above. A source without a positive weight gets 0; one
-    that is listed twice gets the sum of its weights. One task sorts the sources, a row each.
+    that is listed twice gets the sum of its weights. A weight that is null, NaN or infinite counts as not given.
+    One task sorts the sources, a row each.
     """
-    by_source = weights.groupBy(F.col("source").cast("string").alias("weighted"))
-    positive = by_source.agg(F.sum(F.col("weight").cast("double")).alias("weight")).where("weight > 0")
+    given = F.col("weight").cast("double")
+    by_source = weights.where(F.abs(given) < math.inf).groupBy(F.col("source").cast("string").alias("weighted"))
+    positive = by_source.agg(F.sum(given).alias("weight")).where("weight > 0")
     weight, cap = F.coalesce("weight", F.lit(0.0)), F.col("source_size") * float(max_epochs)
     # Sources fill up in the order of cap per weight. If those before a row are full, the rest get `share` per
     # unit of weight. Assuming too many or too few to be full understates it, so the greatest share is the true one.
-    filling = Window.orderBy(F.try_divide(cap, weight), "source")
+    # A source without weight never fills, so it comes last.
+    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     volume_left = F.sum("source_size").over(everything) * float(volume) - F.sum(cap).over(so_far) + cap

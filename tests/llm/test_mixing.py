@@ -43,6 +43,19 @@ def test_the_excess_of_full_sources_is_shared_again(spark, volume):
     assert targets == pytest.approx(reshared(sizes, weights, volume, 2))
 
 
+def test_sources_without_weight_leave_the_whole_volume_to_the_others(spark):
+    sizes = frame(spark, "source STRING, source_size BIGINT", [(source, 100) for source in "abcd"])
+    targets = source_targets(sizes, frame(spark, WEIGHTS, [("a", 9.0), ("b", 1.0), ("c", 0.0)]), 0.75, max_epochs=2)
+    assert dict(rows_of(targets, "source", "target")) == pytest.approx({"a": 200, "b": 100, "c": 0, "d": 0})
+
+
+def test_a_weight_that_is_no_finite_number_does_not_spoil_the_others(spark):
+    sizes = frame(spark, "source STRING, source_size BIGINT", [(source, 100) for source in "abcde"])
+    weights = [("a", 3.0), ("b", 1.0), ("b", math.nan), ("c", math.nan), ("d", math.inf), ("e", None)]
+    targets = source_targets(sizes, frame(spark, WEIGHTS, weights), volume=0.2, max_epochs=2)
+    assert dict(rows_of(targets, "source", "target")) == pytest.approx({"a": 75, "b": 25, "c": 0, "d": 0, "e": 0})
+
+
 def test_weights_cycle_through_the_sources_by_code_point(docs):
     expected = {"": 5, "B": 2, "a": 1, "hot": 5, "wordless": 2, "é": 1, None: 5}
     assert dict(rows_of(cyclic_weights(docs, (5, 2, 1)))) == expected
