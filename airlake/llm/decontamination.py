@@ -27,6 +27,7 @@ from airlake.sources.folders import Staging, materialize
 
 _ROW_KEY = "row_key STRUCT<id BIGINT, text_hash BIGINT>"
 _CELLS_PER_STEP = 1 << 15
+_CANDIDATES_PER_ROW = 1 << 12
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Spaces and punctuation beyond ASCII; then kana and ideographs, which are written without spaces.
@@ -67,8 +68,11 @@ class Decontaminator:
     scores `item_share` of a perfect copy, or as much as `long_match` equal words. A short item needs the score of
     `short_match` words, or a perfect copy. An item with fewer than `seed_words` words, or none, matches nothing.
 
-    A seed is rare if the corpus has it at most `rare_count` times. A seed in over `template_items` different items
-    is their template and not used, except by an item that has no rarer one. Items with the same words count as
+    Wording found in over `template_items` different items is searched and scored like any other. It is an item's
+    template if it makes up less than `item_share` of it and less than twice `long_match` words. A template alone
+    is no leak: in a passage that has no other seed, `long_match` is raised by the template's words.
+
+    A seed is rare if the corpus has it at most `rare_count` times. Items with the same words count as
     one, under their smallest id. Null or empty texts are clean; so is everything if the benchmark is empty.
     Null and repeated ids are judged row by row, whole texts are read, and other columns are ignored. Of equally
     good leaks, that of the smallest `item_id` and the earliest place is reported. No rows give no rows.
@@ -129,13 +133,20 @@ class Decontaminator:
         return distinct.withColumn("item", F.monotonically_increasing_id())
 
     def _seeds(self, items: DataFrame) -> DataFrame:
-        """Each `seed` of each `item`, with its first and last place there."""
+        """Each `seed` of each `item`, with its first and last place there, and the words of its `template`, or 0."""
         ngrams = items.select("item", F.size("words").alias("length"), F.posexplode("ngrams").alias("at", "seed"))
+        sharing = ngrams.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
+        shared = sharing.where(F.col("n_items") > self.template_items)
+        covered = F.explode(F.sequence("at", F.col("at") + self.seed_words - 1)).alias("word")
+        shared_words = ngrams.join(shared, "seed").select("item", "length", covered)
+        sizes = shared_words.groupBy("item", "length").agg(F.count_distinct("word").alias("n_words"))
+        too_long = F.least(self.item_share * F.col("length"), F.lit(2 * self.long_match))
+        templates = sizes.where(F.col("n_words") < too_long).drop("length")
+
         places = (F.min("at").alias("first_at"), F.max("at").alias("last_at"))
         seeds = ngrams.groupBy("seed", "item", "length").agg(*places)
-        counted = seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("n_items")), "seed")
-        allowed = F.greatest(F.min("n_items").over(Window.partitionBy("item")), F.lit(self.template_items))
-        return counted.withColumn("allowed", allowed).where("n_items <= allowed").drop("n_items", "allowed")
+        template = F.coalesce(F.when(F.isnotnull("n_items"), F.col("n_words")), F.lit(0)).alias("template")
+        return seeds.join(shared, "seed", "left").join(templates, "item", "left").select(*seeds.columns, template)
 
     def _hits(self, texts: DataFrame, screen: _Screen) -> DataFrame:
         """Each `place` in a text at which an n-gram begins that may be a `seed`."""
@@ -164,8 +175,9 @@ class Decontaminator:
             convincing.alias("convincing"),
             (F.min(place - F.col("last_at")) - length).alias("low"),
             (F.max(place - F.col("first_at")) + 2 * length).alias("high"),
+            F.min("template").alias("template"),
         )
-        return stretches.where("convincing").select("row_key", "item", "low", "high")
+        return stretches.where("convincing").select("row_key", "item", "low", "high", "template")
 
     def _align(self, texts: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
         """The alignments that are leaks."""
@@ -179,8 +191,11 @@ class Decontaminator:
             for batch in text_steps(batches):
                 yield from self._score(batch)
 
-        candidate = F.struct("item", "item_id", "words", "low", "high")
-        per_text = passages.join(items, "item").groupBy("row_key").agg(F.collect_list(candidate).alias("candidates"))
+        # Shared wording can give a text more candidates than one row should hold.
+        number = F.row_number().over(Window.partitionBy("row_key").orderBy("item", "low"))
+        parts = passages.withColumn("part", F.floor(number / _CANDIDATES_PER_ROW)).join(items, "item")
+        candidate = F.struct("item", "item_id", "words", "low", "high", "template")
+        per_text = parts.groupBy("row_key", "part").agg(F.collect_list(candidate).alias("candidates"))
         suspected = texts.mapInArrow(suspects, f"doc_id BIGINT, text STRING, {_ROW_KEY}")
         schema = (
             f"{_ROW_KEY}, doc_id BIGINT, item BIGINT, item_id {dict(items.dtypes)['item_id']}, "
@@ -198,7 +213,8 @@ class Decontaminator:
             passages = words[ranges(starts[some], widths[some])].view(np.int64)
             scores, first, end = align(passages, widths[some], items, item_lengths)
             least = np.minimum(item_lengths, self.short_match)
-            needed = np.clip(self.item_share * item_lengths, least, self.long_match)
+            most = self.long_match + candidates[some].field("template").to_numpy()
+            needed = np.clip(self.item_share * item_lengths, least, most)
             alignments = {
                 "row_key": batch["row_key"].take(rows[some]),
                 "doc_id": batch["doc_id"].take(rows[some]),

@@ -81,3 +81,34 @@ def test_empty_tables(case):
     benchmark, docs, _ = case
     assert Decontaminator().report(docs, benchmark.limit(0)).where("contaminated").isEmpty()
     assert Decontaminator().report(docs.limit(0), benchmark).isEmpty()
+
+
+def numbered(stem: str, n_words: int) -> str:
+    return " ".join(f"{stem}x{n}" for n in range(n_words))
+
+
+def verdicts(spark, items: list[str], texts: list[str]) -> list[tuple]:
+    """For each text: how many items it holds, the best of them, and its score."""
+    docs, benchmark = documents(spark, list(enumerate(texts))), frame(spark, BENCHMARK, enumerate(items))
+    report = Decontaminator().report(docs, benchmark)
+    return [row[1:] for row in rows_of(report, "doc_id", "n_items", "item_id", "alignment_score")]
+
+
+def test_items_that_differ_in_their_last_word_are_found_in_every_copy(spark):
+    items = [f"what is the capital of land{n}" for n in range(25)]
+    texts = [items[3]] * 25 + [" ".join([items[4]] * 25), "what is the capital of nowhere"]
+    assert verdicts(spark, items, texts) == [(1, 3, 12)] * 25 + [(1, 4, 12), (0, None, 0)]
+
+
+def test_a_passage_that_many_items_share_leaks_them_all(spark):
+    items = [f"{numbered('story', 60)} {numbered(f'question{n}', 50)}" for n in range(25)]
+    texts = [numbered("story", n_words) for n_words in (60, 13, 12)] + [items[7]]
+    assert verdicts(spark, items, texts) == [(25, 0, 120), (25, 0, 26), (0, None, 0), (25, 7, 220)]
+
+
+def test_a_copy_is_found_when_only_its_template_is_intact(spark):
+    template = numbered("ask", 16)
+    items = [f"{template} {numbered(f'own{n}', 24)}" for n in range(25)]
+    # The corrupted copy is made up for this test.
+    rest = " ".join(word if n % 3 else "changed" for n, word in enumerate(numbered("own5", 24).split()))
+    assert verdicts(spark, items, [f"{template} {rest}", template]) == [(1, 5, 56), (0, None, 0)]
