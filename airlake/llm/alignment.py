@@ -8,6 +8,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 # A cell holds its score above the place at which its alignment starts, so one maximum carries both.
 _START_BITS = 28
+_N_SLOTS = 1 << 20
 
 
 def align(
@@ -42,3 +43,23 @@ def align(
     ends = np.minimum.reduceat(np.where(best == top[pair], column, borders[-1]), borders[:-1])
     back = np.argsort(order)
     return top[back] >> _START_BITS, top[back] & (1 << _START_BITS) - 1, ends[back]
+
+
+def score_bounds(
+    passages: np.ndarray, passage_lengths: np.ndarray, items: np.ndarray, item_lengths: np.ndarray
+) -> np.ndarray:
+    """For each passage and its item: a score that `align` cannot exceed, in linear time.
+
+    It is that of the passage's best stretch if every word that the item has anywhere were a match. Words that fall
+    into one slot of the table can only raise it.
+    """
+
+    def slots(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return (words + owners(lengths)) & _N_SLOTS - 1
+
+    held = np.zeros(_N_SLOTS, bool)
+    held[slots(items, item_lengths)] = True
+    gains = np.where(held[slots(passages, passage_lengths)], MATCH, max(MISMATCH, GAP))
+    # A border before each passage costs more than anything before it can gain.
+    totals = np.cumsum(np.insert(gains, offsets_of(passage_lengths)[:-1], -MATCH * len(passages)))
+    return np.maximum.reduceat(totals - np.minimum.accumulate(totals), offsets_of(passage_lengths + 1)[:-1])

@@ -1,9 +1,9 @@
 """Finding documents that hold a benchmark item, word for word, edited or in part.
 
-1. The items' word n-grams are *seeds*. One scan finds their places in the corpus and counts them.
-2. Those places are joined with the items. A passage is a candidate if it holds a rare seed of an item, or two
-   common ones. The second way keeps an item findable when it has leaked so often that no seed of it is rare.
-3. Each candidate passage is aligned with its item (`alignment`), and the score decides.
+1. The items' word n-grams are *seeds*. One scan finds their places in the corpus.
+2. Those places are joined with the items. A passage is a candidate if it holds any seed of an item, however
+   common, so a document's verdict does not depend on the other documents.
+3. Each candidate passage with enough of its item's words to be a leak is aligned (`alignment`); the score decides.
 
 The benchmark is never broadcast, only a bitmap of fixed size that spares most of the corpus both joins.
 """
@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlake.llm.alignment import MATCH, align
+from airlake.llm.alignment import GAP, MATCH, align, score_bounds
 from airlake.llm.frames import id_and_text, keyed_rows, row_key, workspace
 from airlake.llm.hashing import hash_ngrams, hash_words
 from airlake.llm.ragged import bounded_slices, flat_lists, list_array, offsets_of, ranges, text_steps
-from airlake.sources.folders import Staging, materialize
+from airlake.sources.folders import materialize
 
 _ROW_KEY = "row_key STRUCT<id BIGINT, text_hash BIGINT>"
 _CELLS_PER_STEP = 1 << 15
@@ -72,14 +72,13 @@ class Decontaminator:
     template if it makes up less than `item_share` of it and less than twice `long_match` words. A template alone
     is no leak: in a passage that has no other seed, `long_match` is raised by the template's words.
 
-    A seed is rare if the corpus has it at most `rare_count` times. Items with the same words count as
+    One intact seed is enough to find a leak, however often the corpus has it. Items with the same words count as
     one, under their smallest id. Null or empty texts are clean; so is everything if the benchmark is empty.
     Null and repeated ids are judged row by row, whole texts are read, and other columns are ignored. Of equally
     good leaks, that of the smallest `item_id` and the earliest place is reported. No rows give no rows.
     """
 
     seed_words: int = 3
-    rare_count: int = 20
     template_items: int = 20
     item_share: float = 0.6
     short_match: int = 8
@@ -96,7 +95,7 @@ class Decontaminator:
             items = staging.keep(self._items(benchmark))
             seeds = staging.keep(self._seeds(items))
             hits = staging.keep(self._hits(texts, _Screen(seeds, "seed")))
-            passages = staging.keep(self._passages(hits, seeds, staging))
+            passages = staging.keep(self._passages(hits, seeds))
             aligned = self._align(texts, passages, items)
             found = F.struct("doc_id", "item_id", "alignment_score", "similarity", "first_word", "end_word")
             quality = F.struct("alignment_score", -F.col("first_word"), -F.col("end_word"))
@@ -162,22 +161,19 @@ class Decontaminator:
 
         return texts.select("row_key", "text").mapInArrow(search, f"{_ROW_KEY}, seed BIGINT, place BIGINT")
 
-    def _passages(self, hits: DataFrame, seeds: DataFrame, staging: Staging) -> DataFrame:
-        """The stretches of words, from `low` to `high`, in which an item would lie if its seeds are no accident."""
-        rarity = hits.groupBy("seed").agg((F.count("*") <= self.rare_count).alias("rare"))
+    def _passages(self, hits: DataFrame, seeds: DataFrame) -> DataFrame:
+        """Stretches of words, from `low` to `high`, that hold every alignment through a seed."""
         length, place = F.col("length"), F.col("place")
-        near = hits.join(staging.keep(seeds.join(rarity, "seed")), "seed").groupBy(
-            "row_key", "item", "length", F.floor((place - F.col("first_at")) / length)
-        )
-        convincing = F.bool_or("rare") | (F.min("first_at") < F.max("last_at")) | (length == self.seed_words)
-        # An alignment cannot afford many more added words than the item has.
+        # Seeds on nearby diagonals share a stretch, which saves alignments and loses none.
+        near = hits.join(seeds, "seed").groupBy("row_key", "item", F.floor((place - F.col("first_at")) / length))
+        # A word of the item spans itself and the added words that its match can pay for.
+        span = 1 + MATCH // -GAP
         stretches = near.agg(
-            convincing.alias("convincing"),
-            (F.min(place - F.col("last_at")) - length).alias("low"),
-            (F.max(place - F.col("first_at")) + 2 * length).alias("high"),
+            F.min(place - span * F.col("last_at")).alias("low"),
+            F.max(place + span * (length - F.col("first_at"))).alias("high"),
             F.min("template").alias("template"),
         )
-        return stretches.where("convincing").select("row_key", "item", "low", "high", "template")
+        return stretches.select("row_key", "item", "low", "high", "template")
 
     def _align(self, texts: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
         """The alignments that are leaks."""
@@ -208,21 +204,29 @@ class Decontaminator:
         candidates, rows = pc.list_flatten(batch["candidates"]), pc.list_parent_indices(batch["candidates"]).to_numpy()
         low, high = (np.clip(candidates.field(end).to_numpy(), 0, lengths[rows]) for end in ("low", "high"))
         starts, widths = offsets_of(lengths)[rows] + low, high - low
-        for some in bounded_slices(widths, _CELLS_PER_STEP):
-            items, item_lengths = flat_lists(candidates[some].field("words"))
+        item_words, item_lengths = flat_lists(candidates.field("words"))
+        item_starts = offsets_of(item_lengths)[:-1]
+        least = np.minimum(item_lengths, self.short_match)
+        most = self.long_match + candidates.field("template").to_numpy()
+        needed = MATCH * np.clip(self.item_share * item_lengths, least, most)
+
+        def pairs(some: slice | np.ndarray) -> tuple[np.ndarray, ...]:
             passages = words[ranges(starts[some], widths[some])].view(np.int64)
-            scores, first, end = align(passages, widths[some], items, item_lengths)
-            least = np.minimum(item_lengths, self.short_match)
-            most = self.long_match + candidates[some].field("template").to_numpy()
-            needed = np.clip(self.item_share * item_lengths, least, most)
+            return passages, widths[some], item_words[ranges(item_starts[some], item_lengths[some])], item_lengths[some]
+
+        bounds = np.concatenate([score_bounds(*pairs(some)) for some in bounded_slices(widths, _CELLS_PER_STEP)])
+        possible = np.flatnonzero(bounds >= needed)
+        for step in bounded_slices(widths[possible], _CELLS_PER_STEP):
+            some = possible[step]
+            scores, first, end = align(*pairs(some))
             alignments = {
                 "row_key": batch["row_key"].take(rows[some]),
                 "doc_id": batch["doc_id"].take(rows[some]),
-                "item": candidates[some].field("item"),
-                "item_id": candidates[some].field("item_id"),
+                "item": candidates.field("item").take(some),
+                "item_id": candidates.field("item_id").take(some),
                 "alignment_score": scores,
-                "similarity": scores / (MATCH * item_lengths),
+                "similarity": scores / (MATCH * item_lengths[some]),
                 "first_word": low[some] + first,
                 "end_word": low[some] + end,
             }
-            yield pa.record_batch(alignments).filter(scores >= MATCH * needed)
+            yield pa.record_batch(alignments).filter(scores >= needed[some])

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airlake.llm.alignment import GAP, MATCH, MISMATCH, align
+from airlake.llm.alignment import GAP, MATCH, MISMATCH, align, score_bounds
 from airlake.llm.decontamination import Decontaminator, plain_words
 from tests.builders import frame, rows_of
 from tests.llm.samples import BENCHMARK, Prose, documents, with_clashing_columns
@@ -30,6 +30,14 @@ def test_batched_alignment_equals_the_plain_one(pairs):
         assert score == plain_score(passage, item) == plain_score(passage[start:end], item)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.tuples(WORDS, WORDS), min_size=1, max_size=6))
+def test_no_alignment_exceeds_its_bound(pairs):
+    sides = [(np.array(sum(side, []), np.int64), np.array(list(map(len, side)))) for side in zip(*pairs)]
+    for (passage, item), bound in zip(pairs, score_bounds(*sides[0], *sides[1]), strict=True):
+        assert plain_score(passage, item) <= bound <= MATCH * len(passage)
+
+
 def test_words_ignore_case_and_punctuation():
     assert [word.decode() for word in plain_words("“Élan”—it's\xa02B: 東京。")] == ["élan", "it", "s", "2b", "東", "京"]
 
@@ -112,3 +120,14 @@ def test_a_copy_is_found_when_only_its_template_is_intact(spark):
     # The corrupted copy is made up for this test.
     rest = " ".join(word if n % 3 else "changed" for n, word in enumerate(numbered("own5", 24).split()))
     assert verdicts(spark, items, [f"{template} {rest}", template]) == [(1, 5, 56), (0, None, 0)]
+
+
+@pytest.mark.parametrize("n_copies", [1, 25])
+def test_edited_copies_are_found_however_many_there_are(spark, n_copies):
+    items = [numbered("first", 15), numbered("second", 15)]
+    # The corrupted copies are made up for this test. They keep one seed, and two with an added word between them.
+    one_seed = " ".join("changed" if n in (3, 6, 9, 12) else word for n, word in enumerate(items[0].split()))
+    edits = {3: "changed added", 7: "changed", 10: "changed", 13: "added secondx13"}
+    two_seeds = " ".join(edits.get(n, word) for n, word in enumerate(items[1].split()))
+    texts = [f"{numbered('lead', 14 + n)} {copy}" for copy in (one_seed, two_seeds) for n in range(n_copies)]
+    assert verdicts(spark, items, texts) == [(1, 0, 18)] * n_copies + [(1, 1, 19)] * n_copies
