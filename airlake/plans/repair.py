@@ -60,7 +60,9 @@ def repair_gaps(
         warehouse.quarantine.add("raw", triaged)
 
         wanted = triaged.where(F.unix_seconds("observed_at").between(since, as_of))
-        wanted = wanted.withColumn("epoch_hour", epoch_hour("observed_at")).join(filled, filled.columns, "left_anti")
+        wanted = wanted.withColumn("epoch_hour", epoch_hour("observed_at"))
+        # Parquet packs runs of hours so tightly that Spark would take millions for a small table, and broadcast them.
+        wanted = wanted.join(filled.hint("merge"), filled.columns, "left_anti")
         loaded = load_clean(latest_readings(wanted), warehouse)
 
     missing = places.count() * (last_hour - first_hour + 1) - stored["n"]
@@ -81,7 +83,7 @@ def _narrowed_requests(registry: DataFrame, filled: DataFrame, as_of: int, n_win
     hours = F.sequence(*(F.floor(F.col(bound) / HOUR_SECONDS) for bound in ("start_epoch", "end_epoch")))
     return (
         history_requests(registry, as_of, n_windows)
-        .join(stored, [*PLACE, "window_no"], "left")
+        .join(stored.hint("merge"), [*PLACE, "window_no"], "left")
         .where(F.coalesce(F.array_size("stored"), F.lit(0)) <= _WINDOW_HOURS)
         .withColumn("missing", F.array_except(hours, F.coalesce("stored", F.array())))
         .select(

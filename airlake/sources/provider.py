@@ -78,7 +78,8 @@ class RecordedHistory:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Each such call once, however many requests its city has."""
-        return self.calls.where(is_history()).join(requests, "city_slug", "left_semi").select(self.calls.columns)
+        asked = requests.select("city_slug").distinct()
+        return self.calls.where(is_history()).join(asked, "city_slug", "left_semi").select(self.calls.columns)
 
 
 def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:

@@ -118,3 +118,18 @@ def rows_shuffled(plan) -> int:
         return rows_shuffled(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
     own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
     return own + sum(rows_shuffled(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def metric_values(plans: Iterable, node: str, metric: str) -> list[int]:
+    """A metric of every node of one kind in some executed physical plans."""
+    values = []
+    for plan in plans:
+        kind = plan.getClass().getSimpleName()
+        if kind == node:
+            values.append(plan.metrics().apply(metric).value())
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            below = [plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan()]
+        else:
+            below = [plan.children().apply(n) for n in range(plan.children().size())]
+        values += metric_values(below, node, metric)
+    return values

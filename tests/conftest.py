@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from airlake.catalog import named_queries
 from airlake.session import configure
@@ -54,6 +54,21 @@ def settings(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list:
+    """Gathers an executed physical plan for all rows that the test writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def execute_and_write(writer, *args, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        plans.append(plan)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", execute_and_write)
+    return plans
+
+
 @pytest.fixture
 def answer(spark, tmp_path_factory):
     """Runs a named query on snapshots that are given as rows, and returns some or all of its columns."""

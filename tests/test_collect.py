@@ -12,10 +12,10 @@ import pytest
 from airlake import schemas
 from airlake.plans.collect import WINDOW_SECONDS, backfill, collect_current, fetch_history, history_requests
 from airlake.plans.repair import repair_gaps
-from airlake.sources.provider import HttpProvider, RecordedProvider, http_get
+from airlake.sources.provider import HttpProvider, RecordedHistory, RecordedProvider, http_get
 from airlake.sources.raw_zone import LandingZone
 from airlake.warehouse.store import Warehouse
-from tests.builders import HOUR, at, entry, files_in, frame, payload, registry, rows_of, star_of
+from tests.builders import HOUR, at, entry, files_in, frame, metric_values, payload, registry, rows_of, star_of
 
 URL = "https://provider.invalid/v1"
 KEY = "made-up key"
@@ -126,6 +126,19 @@ def test_a_repair_asks_for_missing_hours_to_the_second_and_changes_no_fact(spark
     assert set(rows_of(warehouse.quarantine.read(), "reason")) == {("incomplete",)}
 
 
+def test_a_repair_never_broadcasts_the_stored_hours(spark, zone, tmp_path, written_plans):
+    as_of, numbers = at("2024-03-04 09:00"), range(1, 81)
+    facts = [{"id_city": city, "start": as_of - n * HOUR, "aqi": 1} for city in numbers for n in range(1, 201)]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).restore(star_of(spark, facts))
+    cities = frame(spark, schemas.REGISTRY, [(f"city_{n}", f"City {n}", "Norland", 0.0, 1.0) for n in numbers])
+    offered = payload(entry("2024-03-04 08:00", 5), entry("2024-03-04 09:00", 5))
+    provider = RecordedHistory(frame(spark, schemas.CALLS, [(1, "city_1", 1, 2, as_of, 200, offered)]))
+
+    assert repair_gaps(cities, int(as_of.timestamp()), provider, zone, warehouse).load.fact_aqi == {"inserted": 1}
+    n_hours = warehouse.hours.read().count()
+    assert max(metric_values(written_plans, "BroadcastExchangeExec", "numOutputRows")) <= n_hours == 201
+
+
 def test_a_refusal_is_an_answer(monkeypatch):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))
