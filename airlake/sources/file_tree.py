@@ -5,8 +5,11 @@ well hold. So tasks list the tree one level at a time, and other tasks read the
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import reduce
+from itertools import groupby
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +22,8 @@ from airlake.sources.tables import Table, no_rows
 
 _LISTING = "path STRING, n_bytes BIGINT"
 _FILES_PER_TASK = 2_000
+_MOST_FILES_PER_TASK = 50_000
+_TASKS_PER_CORE = 4
 _BYTES_PER_BATCH = 16 << 20
 _MAX_NAME_BYTES = 255
 
@@ -52,12 +57,20 @@ class FileTree:
         levels, n_files = [no_rows(self.spark, _LISTING)], 0
         folders, n_folders = self.spark.range(1).select(F.lit("").alias("path")), int(self.folder.exists())
         while n_folders:
-            spread = folders.repartition(min(n_folders, self.spark.sparkContext.defaultParallelism))
+            spread = folders.repartition(min(n_folders, self._enough_tasks()))
             counts = {"files": F.count("n_bytes"), "folders": F.count_if(F.isnull("n_bytes"))}
             entries, found = staging.keep_with(spread.mapInArrow(list_folders, _LISTING), **counts)
             levels.append(entries.dropna())
             folders, n_folders, n_files = entries.where("n_bytes IS NULL"), found["folders"], n_files + found["files"]
-        return reduce(DataFrame.union, levels).repartition(n_files // _FILES_PER_TASK + 1)
+        return self._in_path_order(reduce(DataFrame.union, levels), "path", n_files)
+
+    def _enough_tasks(self) -> int:
+        return _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+
+    def _in_path_order(self, files: DataFrame, path: str, n_files: int) -> DataFrame:
+        """Give each task a run of neighbouring paths: it visits few folders, and a large folder is shared out."""
+        n_tasks = max(min(n_files // _FILES_PER_TASK, self._enough_tasks()), n_files // _MOST_FILES_PER_TASK + 1)
+        return files.repartitionByRange(n_tasks, path).sortWithinPartitions(path)
 
     def contents(self, listing: DataFrame) -> DataFrame:
         """The `path` and the binary `content` of the listed files. The listing may be a stream."""
@@ -68,7 +81,7 @@ class FileTree:
             for batch in batches:
                 contents, n_bytes = [], 0
                 for end, path in enumerate(batch["path"].to_pylist(), 1):
-                    with system.open_input_stream(f"{base}/{path}", compression=None) as file:
+                    with _open(system, f"{base}/{path}", "rb") as file:
                         contents.append(file.read())
                     n_bytes += len(contents[-1])
                     if n_bytes >= _BYTES_PER_BATCH or end == len(batch):
@@ -85,8 +98,9 @@ class FileTree:
         """
         parts = F.split("file_path", "/")
         unsafe = F.exists(parts, lambda part: part.isin("", ".", "..") | (F.octet_length(part) > _MAX_NAME_BYTES))
-        above = F.transform(parts, lambda _, depth: F.array_join(F.slice(parts, 1, depth), "/"))
-        folders = files.select(F.explode(above).alias("file_path")).distinct()
+        parents = files.select(F.slice(parts, 1, F.array_size(parts) - 1).alias("parts")).distinct()
+        above = F.transform("parts", lambda _, depth: F.array_join(F.slice("parts", 1, depth + 1), "/"))
+        folders = parents.select(F.explode(above).alias("file_path")).distinct()
         malformed = files.where(unsafe | F.contains("file_path", F.lit("\0"))).select("file_path")
         refused = materialize(files.select("file_path").join(folders, "file_path").union(malformed).distinct())
 
@@ -97,21 +111,56 @@ class FileTree:
             def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 system, base = task_file_system(root)
                 draft = f"{task_file_system(drafts_path)[1]}/{TaskContext.get().taskAttemptId()}"
-                for batch in batches:
-                    for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                        if system.get_file_info(f"{base}/{path}").type == fs.FileType.NotFound:
-                            with system.open_output_stream(draft, compression=None) as file:
-                                file.write(content.as_buffer())
-                            system.create_dir(f"{base}/{path}".rpartition("/")[0])
-                            system.move(draft, f"{base}/{path}")
-                    yield batch.select(["file_path"])
+                rows = (
+                    (*f"{base}/{path}".rsplit("/", 1), content.as_buffer())
+                    for batch in batches
+                    for path, content in zip(batch["file_path"].to_pylist(), batch["content"])
+                )
+                for folder, inside in groupby(rows, lambda row: row[0]):
+                    _fill_folder(system, folder, (row[1:] for row in inside), draft)
+                yield from ()
 
             accepted = files.join(refused, "file_path", "left_anti").select("file_path", "content")
-            spread = accepted.repartition(math.ceil(files.count() / _FILES_PER_TASK) or 1)
+            spread = self._in_path_order(accepted, "file_path", files.count())
             spread.mapInArrow(write, "file_path STRING").write.format("noop").mode("append").save()
         return refused
 
 
+def _open(system: fs.FileSystem, path: str, mode: str) -> BinaryIO:
+    # Arrow's streams take longer to set up than a small local file takes to read or write.
+    if isinstance(system, fs.LocalFileSystem):
+        return open(path, mode)
+    return (system.open_input_stream if mode == "rb" else system.open_output_stream)(path, compression=None)
+
+
+def _is_absent(system: fs.FileSystem, path: str) -> bool:
+    return system.get_file_info(path).type == fs.FileType.NotFound
+
+
+def _fill_folder(system: fs.FileSystem, folder: str, files: Iterable[tuple[str, pa.Buffer]], draft: str) -> None:
+    """Add the files, given by name and content, that a folder lacks. They are completed in the folder `draft`.
+
+    A mount moves only one entry at a time between folders, however many tasks ask. So a new folder is moved whole.
+    """
+    is_new, names = _is_absent(system, folder), set()
+    system.create_dir(draft)
+    for name, content in files:
+        if name not in names and (is_new or _is_absent(system, f"{folder}/{name}")):
+            with _open(system, f"{draft}/{name}", "wb") as file:
+                file.write(content)
+            names.add(name)
+    if isinstance(system, fs.LocalFileSystem) and _is_absent(system, folder):
+        # The move fails if another task has just put files there.
+        with suppress(OSError):
+            system.create_dir(folder.rpartition("/")[0])
+            system.move(draft, folder)
+            return
+    system.create_dir(folder)
+    for name in sorted(names):
+        if _is_absent(system, f"{folder}/{name}"):
+            system.move(f"{draft}/{name}", f"{folder}/{name}")
+
+
 class TreeWatcher:
     """Turns a `FileTree` into a stream, by way of a table at `path` that lists the files seen so far."""
 

@@ -7,6 +7,7 @@ import pytest
 from airlake import schemas
 from airlake.plans.clean import CleanFolder, rebuild_clean
 from airlake.sources.file_tree import FileTree, TreeWatcher
+from airlake.sources.folders import Staging
 from airlake.sources.raw_zone import file_documents, read_file_tree, tree_documents
 from airlake.streaming.refresh import WarehouseRefresh
 from airlake.warehouse.store import Warehouse
@@ -49,6 +50,26 @@ def test_a_restored_tree_reads_back_and_is_never_edited(spark, files, raw):
     assert sum(path.is_file() for path in raw.parent.rglob("*")) == len(FILES)
 
 
+def test_tasks_take_runs_of_neighbouring_files_and_share_a_large_folder(spark, tmp_path):
+    folders = ("large" if n % 3 else f"city_{n % 100}" for n in range(9000))
+    paths = sorted(f"raw/{folder}/{'old/' * (n % 7 == 0)}{n}.json" for n, folder in enumerate(folders))
+    tree = FileTree(spark, str(tmp_path / "tree"))
+    assert tree.restore(frame(spark, schemas.RAW_FILES, [(path, path) for path in paths + paths[::50]])).isEmpty()
+    with Staging(spark) as staging:
+        listing = tree.list_into(staging)
+        dealt = listing.selectExpr("path", "spark_partition_id() AS task").collect()
+        assert rows_of(tree.contents(listing)) == [(path, path.encode()) for path in paths]
+    assert [row.path for row in dealt] == paths
+    assert len({row.task for row in dealt if row.path.startswith("raw/large/")}) > 1
+
+
+def test_a_restore_fills_up_a_folder_that_is_partly_there(spark, files, tmp_path):
+    (tmp_path / "raw/alder").mkdir(parents=True)
+    (tmp_path / "raw/alder/empty.json").write_text("kept")
+    FileTree(spark, str(tmp_path)).restore(files)
+    assert dict(rows_of(read_file_tree(spark, str(tmp_path / "raw")))) == dict(FILES) | {"raw/alder/empty.json": "kept"}
+
+
 def test_paths_that_name_no_file_inside_the_folder_are_refused(spark, tmp_path):
     refused = ["", "/root", "../out", "a/./b", "a//b", "a/", "é" * 128, "nul\0", "folder"]
     files = frame(spark, schemas.RAW_FILES, [(path, "x") for path in [*refused, "folder/" + "x" * 255]])
