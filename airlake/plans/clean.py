@@ -17,7 +17,7 @@ from airlake.sources.payloads import entries, flatten, is_complete, last_compone
 from airlake.sources.provider import succeeded
 from airlake.sources.quarantine import Quarantine
 from airlake.sources.raw_zone import LandingZone, found_documents, tree_documents
-from airlake.sources.tables import MONTHLY, Layout, PartitionedTable, Table, store
+from airlake.sources.tables import MONTHLY, Batch, Layout, PartitionedTable, Table, store
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +59,9 @@ def triage(documents: DataFrame, registry: DataFrame, keep_entry: bool = False)
     )
 
 
-def readings_of(triaged: DataFrame) -> DataFrame:
+def readings_of(triaged: DataFrame, *more_columns: str) -> DataFrame:
     """The readings among triaged rows, repeats included."""
-    return triaged.where("state = 'ok'").select(*CLEAN_COLUMNS, *_DOCUMENT_ORDER)
+    return triaged.where("state = 'ok'").select(*CLEAN_COLUMNS, *_DOCUMENT_ORDER, *more_columns)
 
 
 def latest_readings(triaged: DataFrame) -> DataFrame:
@@ -226,19 +226,21 @@ class CleanTable(PartitionedTable):
     def __init__(self, spark: SparkSession, path: str, layout: Layout = MONTHLY):
         super().__init__(spark, path, f"{CLEAN}, {DELIVERY}, call_id BIGINT", "observed_at", "city", layout)
 
-    def absorb(self, readings: DataFrame) -> list[str]:
+    def absorb(self, readings: DataFrame | Batch) -> list[str]:
         """Merge readings that have their registry columns; return the partitions touched."""
         return self.merge_latest(readings, CLEAN_KEY, _DOCUMENT_ORDER)
 
-    def hours_touched_by(self, readings: DataFrame, partitions: list[str], staging: Staging) -> DataFrame:
+    def hours_touched_by(self, readings: Batch) -> DataFrame:
         """All stored rows of the city-hours in which `readings` fall, with their `epoch_hour`.
 
         An hour must be recomputed from these and not from the arrivals alone: a late reading of 14:00 must
         not displace a stored one of 14:52.
         """
         hour = epoch_hour("observed_at").alias("epoch_hour")
-        touched = staging.keep(readings.select(*PLACE, hour).distinct())
-        return self.read(partitions).select("*", hour).join(touched, touched.columns, "left_semi")
+        touched = readings.rows.select(*PLACE, hour).distinct()
+        if readings.is_large:
+            touched = touched.hint("merge")
+        return self.read(readings.partitions).select("*", hour).join(touched, touched.columns, "left_semi")
 
 
 def replay_late_readings(arrivals: DataFrame, registry: DataFrame, clean: CleanTable, path: str) -> DataFrame:
@@ -247,9 +249,10 @@ def replay_late_readings(arrivals: DataFrame, registry: DataFrame, clean: CleanT
     Each is the latest clean row of its hour, ready for `load_clean`, with `hour_start` and an `origin`:
     'late' if an arrival delivered it, or 'stored' if it came from an export.
     """
-    readings = arrivals.join(registry, "city_slug")
     with Staging(clean.spark) as staging:
-        touched = clean.hours_touched_by(readings, clean.absorb(readings), staging)
+        readings = clean.stage(arrivals.join(registry, "city_slug"), staging)
+        clean.absorb(readings)
+        touched = clean.hours_touched_by(readings)
         rows = touched.selectExpr(*CLEAN_COLUMNS, "epoch_hour", "IF(source_file IS NULL, 'stored', 'late') AS origin")
         latest = keep_last(rows, [*PLACE, "epoch_hour"], ["observed_at"])
         return store(latest.withColumn("hour_start", hour_start(F.col("epoch_hour"))).drop("epoch_hour"), path)

@@ -1,6 +1,7 @@
 """The pipeline itself as streams: calls to the raw zone, readings to clean data, raw files to the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlake.plans.clean import CleanTable, readings_of, triage
 from airlake.plans.load import load_clean
@@ -8,7 +9,7 @@ from airlake.schemas import MEASURES, PLACE
 from airlake.session import concurrently
 from airlake.sources.folders import Staging
 from airlake.sources.raw_zone import LandingZone, judge_calls
-from airlake.sources.tables import MONTHLY, PARTITION, Layout
+from airlake.sources.tables import MONTHLY, PARTITION, Batch, Layout
 from airlake.streaming.job import Registry, StreamJob, current
 from airlake.warehouse.store import Warehouse
 
@@ -60,13 +61,18 @@ class WarehouseRefresh(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         with Staging(self.spark) as staging:
-            triaged = staging.keep(triage(batch, current(self.registry)))
-            readings = readings_of(triaged)
+            is_reading = F.col("state") == "ok"
+            triaged, found = staging.keep_with(
+                self.clean.locate(triage(batch, current(self.registry))),
+                n_rows=F.count_if(is_reading),
+                partitions=F.collect_set(F.when(is_reading, F.col(PARTITION))),
+            )
+            readings = Batch(readings_of(triaged, PARTITION), **found)
             partitions, _ = concurrently(
                 self.spark, lambda: self.clean.absorb(readings), lambda: self.warehouse.quarantine.add("raw", triaged)
             )
             if partitions:
-                load_clean(self.clean.hours_touched_by(readings, partitions, staging), self.warehouse, withdraw=True)
+                load_clean(self.clean.hours_touched_by(readings), self.warehouse, withdraw=True)
 
     def result(self) -> DataFrame:
         return self.warehouse.star().flat().select(*PLACE, "date", "hour", *MEASURES)

@@ -10,7 +10,7 @@ from airlake.sources import folders
 from airlake.sources.folders import Folder, Staging, materialize, shared_folder
 from airlake.sources.quarantine import Quarantine
 from airlake.sources.tables import BUCKETS_OPTION, MONTHLY, PERIOD_OPTION, Layout, PartitionedTable
-from tests.builders import at, files_in, frame, rows_of, rows_shuffled
+from tests.builders import at, files_in, frame, metric_values, rows_of, rows_shuffled
 
 SCHEMA = "city STRING, t TIMESTAMP, version INT"
 JANUARY, FEBRUARY = at("2024-01-31 23:59:59"), at("2024-02-01")
@@ -56,6 +56,33 @@ def test_a_small_batch_finds_its_new_keys_without_shuffling_the_stored_ones(spar
     assert rows_shuffled(unseen._jdf.queryExecution().executedPlan()) < 10
 
 
+def test_a_large_batch_is_shuffled_whole_only_once(spark, tmp_path, settings, written_plans):
+    def deliveries(version: int):
+        columns = (F.col("id").cast("string"), F.lit(JANUARY), F.lit(version), F.lit(str(version) * 400))
+        return spark.range(110_000).select(*columns).toDF("city", "t", "version", "note")
+
+    table = PartitionedTable(spark, str(tmp_path), f"{SCHEMA}, note STRING", "t", "city")
+    table.append(deliveries(1).where("city LIKE '%00'"))
+    written_plans.clear()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table.merge_latest(deliveries(2), ["city", "t"], ["version"])
+    assert rows_of(table.read().groupBy("version", "note").count()) == [(2, "2" * 400, 110_000)]
+    assert sum(metric_values(written_plans, "ShuffleExchangeExec", "dataSize")) < 1.5 * 400 * 110_000
+
+
+def test_a_large_batch_breaks_ties_exactly_and_spares_the_partitions_that_it_does_not_change(spark, tmp_path):
+    schema, march = f"{SCHEMA}, pos INT", at("2024-03-01")
+    table = PartitionedTable(spark, str(tmp_path), schema, "t", "city")
+    table.append(frame(spark, schema, [("a", month, 1, 1) for month in (JANUARY, FEBRUARY, march)]))
+    stored = files_in(tmp_path / "part=2024-03")
+    rivals = frame(spark, schema, [("a", JANUARY, 2, 0), ("a", FEBRUARY, 1, 2), ("a", march, None, 9)])
+    unseen = spark.range(110_000).select(F.col("id").cast("string"), F.lit(march), F.lit(1), F.lit(1))
+    assert len(table.merge_latest(rivals.union(unseen), ["city", "t"], ["version", "pos"])) == 3
+    kept = rows_of(table.read().where("city = 'a'"), "t", "version", "pos")
+    assert kept == [(JANUARY, 2, 0), (FEBRUARY, 1, 2), (march, 1, 1)]
+    assert stored < files_in(tmp_path) and table.read().count() == 110_003
+
+
 @pytest.mark.parametrize(("least", "expected"), [(1, {"n": 2, "top": 2}), (9, {"n": 0, "top": None})])
 def test_an_overwrite_returns_figures_of_its_rows_even_if_there_are_none(spark, tmp_path, least, expected):
     rows = materialize(frame(spark, SCHEMA, [("a", JANUARY, 1), ("a", FEBRUARY, 2)])).where(F.col("version") >= least)
