@@ -10,7 +10,7 @@ from airlake.streaming.boards import DailyIndex, FeedStatus, FetchHealth, LiveHi
 from airlake.streaming.refresh import CleanUpsert, RawLanding, WarehouseRefresh
 from airlake.streaming.spells import BadAirAlerts, FeedSessions
 from airlake.warehouse.store import Warehouse
-from tests.builders import at, entry, frame, raw_file, registry, rows_of
+from tests.builders import HOUR, at, entry, frame, metric_values, raw_file, registry, rows_of
 
 FINE = Layout("day", 3)
 
@@ -109,3 +109,14 @@ def test_a_crash_between_storing_and_saving_progress_repeats_nothing(spark, tmp_
     assert rows_of(restarted.result(), n_calls) == [(2,)]
     restarted.catch_up(stream)
     assert rows_of(restarted.result(), n_calls) == [(4,)]
+
+
+def test_a_large_batch_of_documents_is_loaded_without_broadcasting_its_hours(spark, tmp_path, written_plans):
+    n_cities, n_hours = 220, 500
+    _, content = raw_file("any", "2024-03-01", *(entry(str(at("2024-02-01") + n * HOUR)) for n in range(n_hours)))
+    files = frame(spark, schemas.RAW_FILES, [(f"raw/city_{n}/history.json", content) for n in range(n_cities)])
+    cities = frame(spark, schemas.REGISTRY, [(f"city_{n}", f"City {n}", "Norland", 0.0, 1.0) for n in range(n_cities)])
+    job = WarehouseRefresh(str(tmp_path), cities, Warehouse(spark, str(tmp_path / "warehouse")))
+    job.absorb(file_documents(files))
+    assert job.result().count() == n_cities * n_hours
+    assert max(metric_values(written_plans, "BroadcastExchangeExec", "numOutputRows")) <= n_hours
