@@ -42,16 +42,19 @@ def data_root() -> Path:
 @pytest.fixture
 def settings(spark):
     """Sets Spark options for the length of one test."""
-    changed = set()
+    before = {}
 
     def apply(options: dict[str, str]) -> None:
-        changed.update(options)
         for key, value in options.items():
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield apply
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
