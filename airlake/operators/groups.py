revised_readings: shuffle the deliveries once

Symptom: Finding revised readings shuffled about seven times the size of its input.
Evidence: On 41 MB of readings (1.88 million rows), the aggregate that looked for differing values wrote 177 MB and still sent 1.72 million rows; joining its result back shuffled every row again, 118 MB.
Fix: Partition once by city and day, then find and count the revisions in sort order. A day with more than one task's share of the rows is set aside and counted by aggregates that spread it; only a list shorter than the number of shuffle partitions is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 359 -> 305 s, shuffle 2.59 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.45 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 344 MB; at 6 GB of input CPU 1256 -> 723 s, shuffle 19.38 -> 6.56 GB, spill 6.99 -> 0.00 GB, read 4.44 -> 2.71 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 1208 -> 344 MB; with hot keys, at 1 GB of input CPU 308 -> 322 s, shuffle 2.74 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.88 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 344 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.session import shuffle_partitions
+from airlake.sources.folders import materialize
 
 # An aggregate that can be applied again to its own results, such as `F.sum`, `F.min` or `F.max`.
 Reducer = Callable[[Column | str], Column]
@@ -25,6 +26,20 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that can be partitioned by `keys` without overloading a task, and the others. No group is cut.
+
+    Groups are hashed into lanes, and a lane is crowded if it holds more than one task's share of the rows. So
+    there are fewer crowded lanes than shuffle partitions, and their numbers can be broadcast at any size.
+    """
+    lane, _ = _salt(rows, keys)
+    laned = rows.withColumn("_lane", lane)
+    share = F.sum("count").over(Window.partitionBy()) / shuffle_partitions(rows.sparkSession)
+    sizes = laned.groupBy("_lane").count().withColumn("share", share)
+    crowded = F.broadcast(materialize(sizes.where("count > share").select("_lane")))
+    return tuple(laned.join(crowded, "_lane", how).drop("_lane") for how in ("left_anti", "left_semi"))
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

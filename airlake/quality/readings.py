@@ -1,14 +1,15 @@
 """Audits of unpacked raw readings: are they sensible, do they get revised, and how late do they come?"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.clock import DAY_SECONDS, HOUR_SECONDS, epoch_hour, utc_date
 from airlake.functions.numbers import nan_as_null
+from airlake.operators.groups import split_crowded
 from airlake.schemas import AQI_LEVELS, DELIVERY_ORDER, MEASURES, PLACE, POLLUTANTS
-from airlake.sources.folders import materialize
 
 _READING = ("city_slug", "observed_at")
+_CITY_DAY = ("city_slug", "day")
 
 _FLAWS = {
     "off_scale": f"aqi NOT IN {AQI_LEVELS}",
@@ -55,15 +56,31 @@ def plausibility(readings: DataFrame) -> DataFrame:
 def revisions(readings: DataFrame) -> DataFrame:
     """The readings that were delivered with different values, with their first and last delivery.
 
-    Few readings are ever revised. A cheap aggregate finds them, and only their deliveries are put in order.
+    Deliveries are shuffled once, by city and day, which keeps the similar rows of a file together and so compresses
+    well. In order, a dense rank counts the distinct ones. A day that is too crowded for one task is counted by
+    aggregates instead, which spread it. Rows without a city or a time belong to no reading.
     """
-    differs = (f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in MEASURES)
-    revised = readings.groupBy(*_READING).agg(F.expr(" OR ".join(differs)).alias("revised")).where("revised")
-    deliveries = readings.join(materialize(revised), list(_READING), "left_semi").distinct()
-    delivery = F.struct(*DELIVERY_ORDER, "aqi", "pm2_5")
-    groups = deliveries.groupBy(*_READING).agg(
-        F.count("*").alias("n_deliveries"),
-        F.count_distinct(F.struct(*MEASURES)).alias("n_versions"),
+    dated = readings.dropna(subset=list(_READING)).withColumn("day", utc_date("observed_at"))
+    ordinary, crowded = split_crowded(dated, _CITY_DAY)
+    of_reading = Window.partitionBy(*_CITY_DAY, "observed_at")
+    revised = (
+        ordinary.repartition(*_CITY_DAY)
+        .withColumn("version_no", F.dense_rank().over(of_reading.orderBy(*MEASURES)))
+        .withColumn("revised", F.max("version_no").over(of_reading) > 1)
+        .where("revised")
+        .withColumn("delivery_no", F.dense_rank().over(of_reading.orderBy(*DELIVERY_ORDER, *MEASURES)))
+    )
+    return _revision_summary(revised, F.max("delivery_no"), F.max("version_no")).unionByName(
+        _revision_summary(crowded.distinct(), F.count("*"), F.count_distinct(F.struct(*MEASURES)))
+    )
+
+
+def _revision_summary(deliveries: DataFrame, n_deliveries: Column, n_versions: Column) -> DataFrame:
+    # Adding zero turns -0.0 into 0.0, as `distinct` does, so that it does not matter whether a day was crowded.
+    delivery = F.struct(*DELIVERY_ORDER, "aqi", (F.col("pm2_5") + 0.0).alias("pm2_5"))
+    groups = deliveries.groupBy(*_CITY_DAY, "observed_at").agg(
+        n_deliveries.cast("bigint").alias("n_deliveries"),
+        n_versions.cast("bigint").alias("n_versions"),
         F.min(delivery).alias("first"),
         F.max(delivery).alias("last"),
     )
@@ -72,7 +89,7 @@ def revisions(readings: DataFrame) -> DataFrame:
         for end in ("first", "last")
         for name, column in (("file", "source_file"), ("aqi", "aqi"), ("pm2_5", "pm2_5"))
     )
-    return groups.selectExpr(*_READING, "n_deliveries", "n_versions", *ends)
+    return groups.where("n_versions > 1").selectExpr(*_READING, "n_deliveries", "n_versions", *ends)
 
 
 def arrival_lags(readings: DataFrame) -> DataFrame:

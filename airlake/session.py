@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Dates, hours and file names are all in UTC.
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no broadcast hints. Spark broadcasts a side that it has measured as small; otherwise it
+    # Growing tables carry no broadcast hints. Spark broadcasts a side that it has measured as small; otherwise it
     # shuffles, and splits the partition of a hot key even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

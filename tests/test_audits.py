@@ -170,6 +170,20 @@ def test_a_revision_needs_different_measures(answer):
     assert answer("revised_readings", *columns, raw_readings=same + revised * 2) == [(3, 2, "z", 2, "b", None)]
 
 
+@pytest.mark.parametrize("n_quiet_days", [0, 2000], ids=["crowded day", "ordinary day"])
+def test_revisions_with_null_keys_copies_and_odd_numbers(answer, n_quiet_days):
+    pairs = [(None, None), (math.nan, math.nan), (0.0, -0.0), (None, math.nan), (None, 0.0), (1.0, 1.00001)]
+    readings = [reading(n, pos, file=f"f{n}", pos=pos, nh3=x) for n, xs in enumerate(pairs) for pos, x in enumerate(xs)]
+    readings += [reading(6, 0, file="g", pm2_5=-0.0), reading(6, 0, file="h", pm10=-0.0)]
+    for key in ("city_slug", "observed_at"):
+        readings += [reading(7, 0, file=key, pos=n, aqi=n) | {key: None} for n in (1, 2)]
+    quiet = [reading(86400 * n, None, pos=n) for n in range(1, n_quiet_days + 1)]
+    columns = ("observed_at", "n_deliveries", "n_versions", "string(first_pm2_5)")
+    found = answer("revised_readings", *columns, raw_readings=readings * 2 + quiet)
+    assert found == [(after(n), 2, 2, None) for n in (3, 4, 5)] + [(after(6), 2, 2, "0.0")]
+    assert answer("revised_readings", raw_readings=quiet) == []
+
+
 def test_lag_classes_end_just_below_their_bounds(answer):
     lags = [-1, 0, 3599, 3600, 86400, 2591999, 2592000]
     readings = [reading(n, n + lag, pos=n) for n, lag in enumerate(lags)] + [reading(9, None), reading(0, 9**7)]

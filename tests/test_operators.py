@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airlake.operators import proximity, timeline
 from airlake.operators.components import connected_components
-from airlake.operators.groups import fill_ids, with_group_totals, with_rank
+from airlake.operators.groups import fill_ids, split_crowded, with_group_totals, with_rank
 from airlake.operators.latest import keep_first, keep_last
 from airlake.operators.moments import LinearModel, covariance_matrices, moments, small_moments
 from airlake.operators.quantiles import exact_percentiles
@@ -53,6 +53,15 @@ def test_group_totals_and_ranks_equal_windows(series):
     assert rows_of(with_rank(series, ["key"], "value"), "key", "at", "rank", "n_ranked") == rows_of(naive)
 
 
+def test_a_group_too_large_for_a_task_is_set_aside_whole(spark):
+    rows = spark.range(10_000).selectExpr("id", "IF(id % 5 = 0, -1, nullif(id % 999, 7)) AS key")
+    ordinary, crowded = map(rows_of, split_crowded(rows, ["key"]))
+    assert sorted(ordinary + crowded) == rows_of(rows) and len(crowded) < 2500
+    crowded_keys = {key for _, key in crowded}
+    assert -1 in crowded_keys and crowded_keys.isdisjoint(key for _, key in ordinary)
+    assert split_crowded(rows, ["id"])[1].isEmpty()
+
+
 def test_new_ids_are_unique_nearly_dense_and_independent_of_partitioning(spark):
     rows = spark.range(20_000).selectExpr("id AS key", "IF(id < 100, id, NULL) AS id")
     first, second = (rows_of(fill_ids(rows.repartition(n), "id", ["key"], F.lit(99))) for n in (2, 7))

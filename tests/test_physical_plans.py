@@ -5,8 +5,11 @@ import re
 import pytest
 
 from airlake.catalog import named_queries
+from airlake.quality.readings import revisions
 from airlake.reports import cities
-from tests.builders import at, star_of
+from airlake.schemas import RAW_READINGS
+from airlake.sources.folders import materialize
+from tests.builders import HOUR, at, frame, rows_shuffled, star_of
 
 QUERIES = named_queries()
 
@@ -51,6 +54,17 @@ def test_a_document_is_parsed_once_and_never_shuffled(plan_of, name):
     assert not re.search(r"Exchange\nInput .*content#", plan)
 
 
+def test_revisions_shuffle_each_delivery_once(spark, settings, written_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    readings = [
+        {"city_slug": "alder", "observed_at": at("2024-01-01") + n * HOUR, "aqi": aqi, "source_file": file, "pos": n}
+        for n in range(5000)
+        for file, aqi in (("first", 1), ("second", 1 if n % 10 else 2))
+    ]
+    assert materialize(revisions(frame(spark, RAW_READINGS, readings).coalesce(4))).count() == 500
+    assert sum(map(rows_shuffled, written_plans)) < 1.1 * len(readings)
+
+
 def test_sorted_reports_come_in_order(spark):
     facts = [(1, "03-03", 1), (1, "03-01", 2), (1, "03-02", 3), (2, "03-01", 5), (3, "03-01", None), (3, "03-02", None)]
     star = star_of(spark, [{"id_city": city, "start": at(f"2024-{day}"), "aqi": aqi} for city, day, aqi in facts])
