last_known_at_failure: shorten the timeline of deliveries

Symptom: Looking up the newest reading at each failed call shuffled two to three times the size of its input.
Evidence: On 52 MB of input with 9,503 failures, every fetch got its own row on the timeline. Those 1.01 million rows were shuffled by moment (46 MB, read twice), again by day (48 MB), and summed up per day (17 MB).
Fix: Shuffle about one row per fetch by city and day, where deliveries before a day's first failure, or after its last, collapse into one row. Only what is left goes through the running maximum. No broadcast is asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 267 -> 285 s, shuffle 1.34 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.30 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 576 -> 336 MB; at 6 GB of input CPU 867 -> 595 s, shuffle 9.68 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.82 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 253 -> 282 s, shuffle 1.23 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 542 -> 336 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.clock import DAY_MICROS, SECOND_MICROS, utc_date
+from airlake.operators.latest import keep_last
 from airlake.operators.timeline import running_max, sliding
 from airlake.schemas import DELIVERY_ORDER
 from airlake.sources.provider import WINDOW, endpoint, succeeded
@@ -43,12 +44,12 @@ def newest_reading_at_failure(calls: DataFrame, readings: DataFrame) -> DataFram
     """For every failed call, the newest reading of its city that had been fetched by then, and its age.
 
     This is an as-of join. Failures and deliveries go on one timeline per city, along which the newest reading
-    is carried forward, so no call is ever paired with all the readings before it.
+    is carried forward, so no call is ever paired with all the readings before it. Most deliveries have no failure
+    between them and can share a moment, which keeps the timeline short.
     """
     moment = ["city_slug", "at"]
-    at = F.unix_micros("fetched_at")
-    failures = calls.where(~succeeded()).withColumn("at", at)
-    deliveries = readings.withColumn("at", at).where(F.col("at").isNotNull())
+    failures = calls.where(~succeeded()).withColumn("at", F.unix_micros("fetched_at"))
+    deliveries = _at_shared_moments(_candidates(readings), failures)
     reading = F.struct("observed_at", *DELIVERY_ORDER, "aqi", "pm2_5").alias("newest")
 
     events = deliveries.select(*moment, reading).unionByName(failures.select(moment), allowMissingColumns=True)
@@ -64,3 +65,34 @@ def newest_reading_at_failure(calls: DataFrame, readings: DataFrame) -> DataFram
         "newest.pm2_5",
         (F.unix_seconds("fetched_at") - F.unix_seconds("newest.observed_at")).alias("age_seconds"),
     )
+
+
+def _candidates(readings: DataFrame) -> DataFrame:
+    """The fetched readings, with long lists cut down to their first entry and the newest of the rest.
+
+    A current answer has only a first entry, so an aggregate would shuffle those without making them fewer.
+    """
+    fetched = readings.where(F.col("fetched_at").isNotNull())
+    fetched = fetched.select("city_slug", "observed_at", *DELIVERY_ORDER, "aqi", "pm2_5")
+    opens_list = F.col("pos").eqNullSafe(0)
+    rest = keep_last(fetched.where(~opens_list), ["city_slug", "fetched_at"], ["observed_at", "source_file", "pos"])
+    return fetched.where(opens_list).unionByName(rest)
+
+
+def _at_shared_moments(deliveries: DataFrame, failures: DataFrame) -> DataFrame:
+    """Add `at`: the time of the fetch, put off to one that many deliveries share, but never past a failure.
+
+    Those up to a day's first failure count from that failure. Those after its last, or on a day without any, count
+    from the next midnight. The days with a failure grow with the data, so each task hashes only its share of them.
+    """
+    at = F.unix_micros("fetched_at")
+    day_end = at - F.pmod(at, DAY_MICROS) + DAY_MICROS
+    spans = failures.groupBy("city_slug", day_end.alias("day_end")).agg(
+        F.min("at").alias("first_failure"), F.max("at").alias("last_failure")
+    )
+    same_day = F.when(at <= F.col("last_failure"), F.greatest(at, "first_failure"))
+    return (
+        deliveries.withColumn("day_end", day_end)
+        .join(spans.hint("shuffle_hash"), ["city_slug", "day_end"], "left")
+        .withColumn("at", F.coalesce(same_day, "day_end"))
+    )

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import date, timedelta
 
 import pytest
@@ -100,6 +101,34 @@ def test_the_newest_reading_in_hand_ignores_later_deliveries_and_fresh_history(a
     assert found == [(1, 1, 90), (2, None, None)]
 
 
+def test_the_newest_reading_in_hand_equals_a_search_around_midnights_and_ties(answer):
+    chance = random.Random(1)
+    slugs = [f"town_{n}" for n in range(60)]
+    times = [86400 * day + second for day in (-20_000, 0, 1, 2, 40) for second in (-0.000001, 0, 0.000001, 60, 7200)]
+    readings = [
+        reading(n // 4 * 60, times[n], chance.choice(slugs), f"f{chance.random()}", chance.randrange(3), aqi=aqi)
+        for aqi, n in enumerate(chance.choices(range(len(times)), k=1500))
+    ]
+    calls = [(n, chance.choice(slugs), None, None, after(chance.choice(times)), 500) for n in range(400)]
+
+    def newest(slug, failed_at):
+        in_hand = [row for row in readings if row["city_slug"] == slug and row["fetched_at"] <= failed_at]
+        order = ("observed_at", "fetched_at", "source_file", "pos", "aqi")
+        return max(([row[name] for name in order] for row in in_hand), default=[None])[-1]
+
+    found = answer("last_known_at_failure", "call_id", "aqi", api_responses=calls, raw_readings=readings)
+    assert found == [(n, newest(slug, failed_at)) for n, slug, _, _, failed_at, _ in calls]
+
+
+def test_the_newest_reading_in_hand_with_null_keys_and_copies(answer):
+    readings = [reading(1, 5, pos=None, aqi=1), reading(2, None, pos=1, aqi=2), reading(3, 5, slug=None, aqi=3)]
+    readings += [reading(4, 6, pos=2, aqi=4) | {"observed_at": None}]
+    calls = [(1, "alder", None, None, after(9)), (2, None, None, None, after(9)), (3, "alder")]
+    found = answer("last_known_at_failure", "call_id", "aqi", api_responses=calls * 2, raw_readings=readings * 2)
+    assert found == [(1, 1)] * 2
+    assert answer("last_known_at_failure", "call_id", "aqi", api_responses=calls) == [(1, None)]
+
+
 FILES = [
     raw_file("alder", "2024-03-01 01:00", entry("2024-03-01 00:00", co=1), {"dt": 5}, entry("2024-03-01 00:59:59")),
     raw_file("alder", "2024-03-01 02:00", entry("2024-03-01 00:00", co=None, CO=7)),

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from airlake.catalog import named_queries
+from airlake.quality.calls import newest_reading_at_failure
 from airlake.quality.readings import revisions
 from airlake.reports import cities
-from airlake.schemas import RAW_READINGS
+from airlake.schemas import CALLS, RAW_READINGS
 from airlake.sources.folders import materialize
 from tests.builders import HOUR, at, frame, rows_shuffled, star_of
 
@@ -65,6 +66,17 @@ def test_revisions_shuffle_each_delivery_once(spark, settings, written_plans):
     assert sum(map(rows_shuffled, written_plans)) < 1.1 * len(readings)
 
 
+def test_the_newest_reading_at_failures_shuffles_about_one_row_per_fetch(spark, settings, written_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    times = [at("2024-01-01") + n * HOUR / 12 for n in range(5000)]
+    current = [{"observed_at": time, "fetched_at": time, "source_file": f"{time}", "pos": 0} for time in times]
+    history = [row | {"fetched_at": times[-1], "source_file": "history", "pos": n} for n, row in enumerate(current)]
+    readings = frame(spark, RAW_READINGS, [row | {"city_slug": "alder"} for row in current + history])
+    calls = frame(spark, CALLS, [(n, "alder", None, None, time, 503) for n, time in enumerate(times[::500])])
+    assert materialize(newest_reading_at_failure(calls, readings)).where("age_seconds = 0").count() == 10
+    assert sum(map(rows_shuffled, written_plans)) < 1.1 * len(times)
+
+
 def test_sorted_reports_come_in_order(spark):
     facts = [(1, "03-03", 1), (1, "03-01", 2), (1, "03-02", 3), (2, "03-01", 5), (3, "03-01", None), (3, "03-02", None)]
     star = star_of(spark, [{"id_city": city, "start": at(f"2024-{day}"), "aqi": aqi} for city, day, aqi in facts])
