exact_duplicates: keep texts out of the shuffle

Symptom: Exact de-duplication shuffled one and a half times the size of the corpus.
Evidence: On 0.51 GB of documents, 571 of 752 MB were whole texts on their way into buckets by digest, although under 4% of them are ever compared. The rest was the same digests, shuffled again for each join.
Fix: Each task now stores the texts that it read, and a narrow index in buckets by digest points to them. Only texts that pass a fuse filter travel to the byte comparison, and only copies look up a keeper or have a group size stored. Snapshots in the earlier layout are still read.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 467 -> 455 s, shuffle 0.86 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.86 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1473 -> 1141 s, shuffle 9.30 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 32.96 -> 27.69 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 237 -> 239 MB; with hot keys, at 0.6 GB of input CPU 318 -> 417 s, shuffle 0.33 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.07 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 101 -> 68 MB.

@@ -1,16 +1,20 @@
 """Exact de-duplication of a corpus that grows batch by batch.
 
-Each batch leaves an immutable *snapshot*: the texts that it was the first to bring, in buckets by digest, and
-binary fuse filters over those digests. A later batch groups its own copies, screens its digests against the
-filters, and joins only the positives to the buckets, where the texts are compared byte by byte. So history is
+Each batch leaves an immutable *snapshot*: the texts that it was the first to bring, an index of them in buckets by
+digest, and binary fuse filters over those digests. A later batch groups its own copies, screens its digests against
+the filters, and joins only the positives to the buckets, where the texts are compared byte by byte. So history is
 never shuffled: its filters take two to three bytes a text, and only buckets with a positive are read.
 
+Nor are the batch's own texts shuffled, apart from the positives. Texts lie in buckets by *part*, a share of the rows
+that one task read, so each task writes its own. Whatever needs a text sends its `part` and `row_no` to that bucket.
+
 Texts are equal if they are identical once each run of ASCII white space is one space. Null counts as empty.
 """
 
 import math
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import pairwise
@@ -28,9 +32,18 @@ from airlake.sources.folders import Folder, Staging, materialize
 KEYS_PER_FILTER = 500_000
 
 _MAX_BUCKETS = 100_000
+# Parts are hashed to buckets, and several small ones fill a bucket more evenly than a few large ones.
+_PARTS_PER_TASK = 8
 _BUCKET_IN_FILE_NAME = r"_(\d+)\."
-_TEXTS = "text_sha256 STRING, text STRING"
-_STORED_TEXTS = f"{_TEXTS}, keep_id BIGINT"
+
+# Lets a join use buckets by just one of its keys. By default, Spark would shuffle them by all keys.
+_JOINS_WITHIN_BUCKETS = ("spark.sql.requireAllClusterKeysForCoPartition", "false")
+# With a writer to spare, a task that holds a single bucket streams its rows instead of sorting them.
+_STREAMED_BUCKETS = ("spark.sql.maxConcurrentOutputFileWriters", "2")
+
+_PLACE = ["part", "row_no"]
+_ENTRY = "text_sha256 STRING, keep_id BIGINT, part BIGINT, row_no BIGINT"
+_BUCKETED = {"index": f"{_ENTRY}, repeated BOOLEAN", "texts": f"{_ENTRY}, text STRING"}
 _FILTERS = "shard INT, n_keys BIGINT, seed INT, cells BINARY"
 _DECISIONS = "doc_id BIGINT, keep_id BIGINT, kept BOOLEAN, text_sha256 STRING"
 
@@ -42,11 +55,12 @@ def normalised(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """What one batch left in the store."""
+    """What one batch left in the store. Older snapshots have no index, and their texts lie in buckets by digest."""
 
     folder: str
     n_buckets: int
     n_filters: int
+    indexed: bool = False
 
 
 class SnapshotStore:
@@ -79,36 +93,29 @@ class SnapshotStore:
     def _write_snapshot(self, batch: DataFrame, name: str, earlier: list[Snapshot]) -> Snapshot:
         texts = id_and_text(batch).withColumn("text", normalised(F.col("text")))
         texts = texts.withColumn("text_sha256", F.sha2("text", 256))
-        with workspace(self.spark) as staging:
-            rows = staging.keep(texts.select("doc_id", "text_sha256", F.monotonically_increasing_id().alias("row_no")))
-            first_row = F.min(F.struct(id_order(), "doc_id", "row_no")).alias("first")
-            firsts, found = staging.keep_with(rows.groupBy("text_sha256").agg(first_row), n=F.count("*"))
+        n_buckets = min(shuffle_partitions(self.spark), _MAX_BUCKETS)
+        with workspace(self.spark) as staging, _option(self.spark, *_JOINS_WITHIN_BUCKETS):
+            incoming = _keep_buckets(_placed(texts), f"{staging.path}/incoming", "part", n_buckets)
+            firsts = _keep_buckets(_first_rows(incoming), f"{staging.path}/firsts", "text_sha256", n_buckets)
             snapshot = Snapshot(
                 folder=f"{name}-{uuid.uuid4().hex}",
-                n_buckets=min(shuffle_partitions(self.spark), _MAX_BUCKETS),
-                n_filters=max(math.ceil(found["n"] / self.keys_per_filter), 4 * shuffle_partitions(self.spark)),
+                n_buckets=n_buckets,
+                n_filters=max(math.ceil(firsts.count() / self.keys_per_filter), 4 * shuffle_partitions(self.spark)),
+                indexed=True,
             )
 
-            distinct = texts.drop("doc_id").dropDuplicates(["text_sha256"])
-            _write_buckets(distinct, f"{staging.path}/incoming", snapshot.n_buckets)
-            incoming = _read_buckets(self.spark, f"{staging.path}/incoming", _TEXTS, snapshot.n_buckets)
-            nothing = rows.select("text_sha256", F.col("doc_id").alias("keep_id"), F.lit(True).alias("known")).limit(0)
-            checks = (self._compare(incoming, self.screen(firsts, stored), stored, staging) for stored in earlier)
-            known = staging.keep(reduce(DataFrame.union, checks, nothing)).where("known")
+            nothing = firsts.select("text_sha256", "keep_id", F.lit(True).alias("known")).limit(0)
+            checks = (self._compare(incoming, firsts, stored, staging) for stored in earlier)
+            known = staging.keep(reduce(DataFrame.union, checks, nothing)).where("known").drop("known")
 
-            new = firsts.join(known, "text_sha256", "left_anti").selectExpr("text_sha256", "first.doc_id AS keep_id")
-            _write_buckets(incoming.join(new, "text_sha256"), self._path(snapshot, "texts"), snapshot.n_buckets)
-            filters = _sharded(new, snapshot).groupBy("shard").applyInArrow(_build_filter, _FILTERS)
+            new = firsts.join(known, "text_sha256", "left_anti")
+            new = _keep_buckets(new, self._path(snapshot, "index"), "text_sha256", n_buckets)
+            new_texts = _at_places(incoming, new).withColumnRenamed("doc_id", "keep_id")
+            with _option(self.spark, *_STREAMED_BUCKETS):
+                _write_buckets(new_texts, self._path(snapshot, "texts"), "part", n_buckets)
+            filters = _sharded(new, snapshot).drop("text_sha256").groupBy("shard").applyInArrow(_build_filter, _FILTERS)
             filters.write.parquet(self._path(snapshot, "filters"))
-
-            keepers = firsts.join(known, "text_sha256", "left")
-            decisions = rows.join(staging.keep(keepers), "text_sha256").select(
-                "doc_id",
-                F.when(F.col("known"), F.col("keep_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
-                (F.col("known").isNull() & (F.col("row_no") == F.col("first.row_no"))).alias("kept"),
-                "text_sha256",
-            )
-            decisions.write.parquet(self._path(snapshot, "decisions"))
+            _decisions(incoming, new, known).write.parquet(self._path(snapshot, "decisions"))
         self.folder.write_note(name, asdict(snapshot))
         return snapshot
 
@@ -120,16 +127,31 @@ class SnapshotStore:
         ordered = merged.repartition("shard").sortWithinPartitions("shard", F.col("cells").isNull())
         return ordered.mapInArrow(_passing, "text_sha256 STRING")
 
-    def _compare(self, incoming: DataFrame, positives: DataFrame, snapshot: Snapshot, staging: Staging) -> DataFrame:
+    def _compare(self, incoming: DataFrame, firsts: DataFrame, snapshot: Snapshot, staging: Staging) -> DataFrame:
         """Each positive that the snapshot has a text for, and whether that is `known`: the same, byte for byte."""
-        bucket = F.pmod(F.hash("text_sha256"), snapshot.n_buckets)
-        positives, found = staging.keep_with(positives, buckets=F.collect_set(bucket))
-        stored = _read_buckets(self.spark, self._path(snapshot, "texts"), _STORED_TEXTS, snapshot.n_buckets)
+        by_digest = "index" if snapshot.indexed else "texts"
+        positives = self.screen(firsts, snapshot)
+        positives, stored = self._buckets_for(positives, snapshot, by_digest, "text_sha256", staging)
+        if snapshot.indexed:
+            places = firsts.select("text_sha256", F.struct(*_PLACE).alias("incoming"))
+            matches = stored.join(positives, "text_sha256", "left_semi").join(places, "text_sha256")
+            matches, texts = self._buckets_for(matches, snapshot, "texts", "part", staging)
+            suspects = _at_places(incoming, matches.select("incoming.*", F.struct(*_PLACE).alias("stored")), "inner")
+            pairs = _at_places(texts, matches).join(suspects.selectExpr("stored.*", "text AS suspect"), _PLACE)
+        else:
+            suspects = _at_places(incoming, firsts.join(positives, "text_sha256", "left_semi"))
+            pairs = stored.join(suspects.selectExpr("text_sha256", "text AS suspect"), "text_sha256")
+        # As a join condition the comparison would become a join key, and Spark would sort by whole texts.
+        return pairs.selectExpr("text_sha256", "keep_id", "text = suspect AS known")
+
+    def _buckets_for(
+        self, wanted: DataFrame, snapshot: Snapshot, table: str, key: str, staging: Staging
+    ) -> tuple[DataFrame, DataFrame]:
+        """The wanted rows, staged, and those buckets of a snapshot's table in which their `key` falls."""
+        wanted, found = staging.keep_with(wanted, buckets=F.collect_set(F.pmod(F.hash(key), snapshot.n_buckets)))
+        stored = _read_buckets(self.spark, self._path(snapshot, table), _BUCKETED[table], key, snapshot.n_buckets)
         file_bucket = F.regexp_extract("_metadata.file_name", _BUCKET_IN_FILE_NAME, 1).cast("int")
-        stored = stored.where(file_bucket.isin(found["buckets"]))
-        suspects = incoming.join(positives, "text_sha256", "left_semi").withColumnRenamed("text", "suspect")
-        # As a join condition the comparison would become a join key, and Spark would shuffle the buckets.
-        return stored.join(suspects, "text_sha256").selectExpr("text_sha256", "keep_id", "text = suspect AS known")
+        return wanted, stored.where(file_bucket.isin(found["buckets"]))
 
 
 def deduplicate(docs: DataFrame, store: SnapshotStore, n_batches: int = 3) -> DataFrame:
@@ -144,8 +166,9 @@ def deduplicate(docs: DataFrame, store: SnapshotStore, n_batches: int = 3) -> Da
     batches = (docs.where(_id_between(low, high)) for low, high in pairwise([None, *cuts, None]))
     run = uuid.uuid4().hex[:8]
     decisions = reduce(DataFrame.union, [store.ingest(batch, f"{run}_{n}") for n, batch in enumerate(batches)])
-    sizes = materialize(decisions.groupBy("text_sha256").agg(F.count("*").alias("group_size")))
-    return decisions.join(sizes, "text_sha256").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    sizes = materialize(decisions.groupBy("text_sha256").agg(F.count("*").alias("group_size")).where("group_size > 1"))
+    sized = decisions.join(sizes, "text_sha256", "left").fillna({"group_size": 1})
+    return sized.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def _id_between(low: int | None, high: int | None) -> Column:
@@ -154,6 +177,32 @@ def _id_between(low: int | None, high: int | None) -> Column:
     return above | doc_id.isNull() if high is None else above & (doc_id <= high)
 
 
+def _placed(texts: DataFrame) -> DataFrame:
+    """Add each row's `row_no` and `part`. They depend on the tasks, so write the rows before using them."""
+    part = F.spark_partition_id() * _PARTS_PER_TASK + F.col("row_no") % _PARTS_PER_TASK
+    return texts.withColumn("row_no", F.monotonically_increasing_id()).withColumn("part", part)
+
+
+def _at_places(texts: DataFrame, places: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Join texts in buckets by part to some of their places. A task hashes one bucket's places and sorts no text."""
+    return texts.join(places.hint("shuffle_hash"), _PLACE, how)
+
+
+def _first_rows(incoming: DataFrame) -> DataFrame:
+    """Per digest, the id and place of the row that comes first, and whether the batch has others."""
+    first_row = F.min(F.struct(id_order(), "doc_id", "row_no", "part")).alias("first")
+    groups = incoming.groupBy("text_sha256").agg(first_row, (F.count("*") > 1).alias("repeated"))
+    return groups.selectExpr("text_sha256", "first.doc_id AS keep_id", "first.part", "first.row_no", "repeated")
+
+
+def _decisions(incoming: DataFrame, new: DataFrame, known: DataFrame) -> DataFrame:
+    """The first row of a new text keeps itself, so only the other rows have to look up their keeper."""
+    kept = new.selectExpr("keep_id AS doc_id", "keep_id", "true AS kept", "text_sha256")
+    keepers = new.where("repeated").select(known.columns).union(known)
+    copies = _at_places(incoming, new, "left_anti").join(keepers, "text_sha256")
+    return kept.union(copies.selectExpr("doc_id", "keep_id", "false AS kept", "text_sha256"))
+
+
 def _sharded(digests: DataFrame, snapshot: Snapshot) -> DataFrame:
     key = F.xxhash64("text_sha256")
     return digests.select("text_sha256", key.alias("key"), F.pmod(key, snapshot.n_filters).cast("int").alias("shard"))
@@ -182,21 +231,37 @@ def _passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield digests.select(["text_sha256"]).filter(passed & (digests["shard"].to_numpy() == shard))
 
 
-def _write_buckets(texts: DataFrame, path: str, n_buckets: int) -> None:
+@contextmanager
+def _option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _keep_buckets(rows: DataFrame, path: str, key: str, n_buckets: int) -> DataFrame:
+    """Write bucket files and read them back."""
+    _write_buckets(rows, path, key, n_buckets)
+    return _read_buckets(rows.sparkSession, path, rows.schema.toNullable().toDDL(), key, n_buckets)
+
+
+def _write_buckets(rows: DataFrame, path: str, key: str, n_buckets: int) -> None:
     """Write bucket files. Spark does that only for a catalog table, so an external one exists meanwhile."""
-    spark, table = texts.sparkSession, f"airlake_{uuid.uuid4().hex}"
-    writer = texts.write.format("parquet").bucketBy(n_buckets, "text_sha256").sortBy("text_sha256")
+    spark, table = rows.sparkSession, f"airlake_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").bucketBy(n_buckets, key)
     writer.saveAsTable(table, path=Folder(spark, path).qualified())
     spark.sql(f"DROP TABLE {table}")
 
 
-def _read_buckets(spark: SparkSession, path: str, schema: str, n_buckets: int) -> DataFrame:
-    """Bucket files as a DataFrame that Spark knows to be partitioned by digest."""
+def _read_buckets(spark: SparkSession, path: str, schema: str, key: str, n_buckets: int) -> DataFrame:
+    """Bucket files as a DataFrame that Spark knows to be partitioned by `key`."""
     table = f"airlake_{uuid.uuid4().hex}"
     location = Folder(spark, path).qualified().replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {table} ({schema}) USING parquet "
-        f"CLUSTERED BY (text_sha256) INTO {n_buckets} BUCKETS LOCATION '{location}'"
+        f"CLUSTERED BY ({key}) INTO {n_buckets} BUCKETS LOCATION '{location}'"
     )
     try:
         return spark.table(table)

@@ -60,15 +60,19 @@ def settings(spark):
 @pytest.fixture
 def written_plans(monkeypatch) -> list:
     """Gathers an executed physical plan for all rows that the test writes as Parquet."""
-    plans, write = [], DataFrameWriter.parquet
+    plans = []
 
-    def execute_and_write(writer, *args, **options):
-        plan = writer._df._jdf.queryExecution().executedPlan()
-        plan.execute().count()
-        plans.append(plan)
-        write(writer, *args, **options)
+    def gathering(write):
+        def execute_and_write(writer, *args, **options):
+            plan = writer._df._jdf.queryExecution().executedPlan()
+            plan.execute().count()
+            plans.append(plan)
+            write(writer, *args, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", execute_and_write)
+        return execute_and_write
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, gathering(getattr(DataFrameWriter, method)))
     return plans
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airlake.llm import exact_dedup
 from airlake.llm.exact_dedup import SnapshotStore, deduplicate
-from tests.builders import files_in, rows_of
+from tests.builders import files_in, metric_values, rows_of
 from tests.llm.samples import Prose, documents
 
 
@@ -55,5 +55,36 @@ def test_the_bytes_decide_where_digests_collide(spark, store, monkeypatch):
     assert rows_of(decisions, "doc_id", "keep_id") == [(3, 3), (4, 2)]
 
 
+def test_only_the_texts_of_positives_are_shuffled(spark, store, settings, written_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    prose = Prose()
+    texts = [prose.text(3000) for _ in range(200)]
+    assert deduplicate(documents(spark, list(enumerate(texts + texts[:10]))), store).where("kept").count() == len(texts)
+    assert sum(metric_values(written_plans, "ShuffleExchangeExec", "dataSize")) < sum(map(len, texts)) / 4
+
+
+def test_the_number_of_buckets_may_change_between_batches(spark, store, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for batch, n_buckets in enumerate((3, 7, 2)):
+        settings({"spark.sql.shuffle.partitions": str(n_buckets)})
+        rows = [(100 * batch + n, f"text {n}") for n in range(20 * batch + 20)]
+        decisions = store.ingest(documents(spark, rows), f"batch_{batch}")
+        assert rows_of(decisions, "keep_id") == [(100 * (n // 20) + n,) for n in range(len(rows))]
+    assert rows_of(spark.read.parquet(f"{store.folder.path}/*/texts"), "text") == sorted((text,) for _, text in rows)
+
+
+def test_a_snapshot_without_an_index_still_counts(spark, store):
+    store.ingest(documents(spark, [(10, "old"), (11, "other")]), "monday")
+    note = store.folder.read_note("monday")
+    written, older = f"{store.folder.path}/{note['folder']}", f"{store.folder.path}/older"
+    texts = spark.read.parquet(f"{written}/texts").select("text_sha256", "text", "keep_id")
+    exact_dedup._write_buckets(texts, f"{older}/texts", "text_sha256", 5)
+    spark.read.parquet(f"{written}/filters").write.parquet(f"{older}/filters")
+    store.folder.write_note("monday", {"folder": "older", "n_buckets": 5, "n_filters": note["n_filters"]})
+
+    decisions = store.ingest(documents(spark, [(1, "old"), (2, "new")]), "tuesday")
+    assert rows_of(decisions, "doc_id", "keep_id", "kept") == [(1, 10, False), (2, 2, True)]
+
+
 def test_no_rows_give_no_rows(spark, store):
     assert deduplicate(documents(spark, []), store).isEmpty()
